@@ -1,0 +1,214 @@
+"""The arithmetic that one task applies to one mini-batch.
+
+Flat values are laid out as (features, batch) and maps as (height, channels, width, batch). With the
+batch last, every shifted view is made of long contiguous runs, which is what NumPy is fast on.
+
+`forward` returns the output and a function that turns the output's gradient into the input's. It gets
+a random generator only in training.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Literal
+
+import numpy as np
+from numpy.lib.stride_tricks import as_strided
+
+Shape = tuple[int, ...]
+Tensors = dict[str, np.ndarray]
+Random = np.random.Generator | None
+Backward = Callable[[np.ndarray], np.ndarray]
+
+
+class Layer:
+    """By default a layer keeps its input's shape and has no tensors."""
+
+    def output_shape(self, shape: Shape) -> Shape:
+        return shape
+
+    def tensor_shapes(self, shape: Shape) -> dict[str, Shape]:
+        return {}
+
+    def forward(self, x: np.ndarray, tensors: Tensors, gradients: Tensors, random: Random) -> tuple[np.ndarray, Backward]:
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class Dense(Layer):
+    """A fully connected layer. It reads a map by channel, y and x."""
+
+    name: str
+    units: int
+
+    def output_shape(self, shape):
+        return (self.units,)
+
+    def tensor_shapes(self, shape):
+        return {"weight": (self.units, math.prod(shape)), "bias": (self.units,)}
+
+    def forward(self, x, tensors, gradients, random):
+        flat = flatten(x)
+
+        def backward(dy, is_first=False):
+            np.matmul(dy, flat.T, out=gradients["weight"])
+            dy.sum(axis=1, out=gradients["bias"])
+            if is_first:
+                return None
+            dx = tensors["weight"].T @ dy
+            return dx if x.ndim == 2 else np.ascontiguousarray(dx.reshape(x.swapaxes(0, 1).shape).swapaxes(0, 1))
+
+        return tensors["weight"] @ flat + tensors["bias"][:, None], backward
+
+
+@dataclass(frozen=True)
+class Convolution(Layer):
+    """Unflipped filters indexed by output channel, input channel, y and x. Sizes are (height, width)."""
+
+    name: str
+    filters: int
+    kernel: tuple[int, int]
+    padding: Literal["valid", "same"] = "valid"
+    strides: tuple[int, int] = (1, 1)
+
+    def output_shape(self, shape):
+        height, width = (math.ceil(size / stride) for size, stride in zip(self._unstrided(shape), self.strides))
+        return height, self.filters, width
+
+    def tensor_shapes(self, shape):
+        return {"weight": (self.filters, shape[1], *self.kernel), "bias": (self.filters,)}
+
+    def forward(self, x, tensors, gradients, random):
+        (height, width), batch, weight = self._unstrided(x.shape), x.shape[-1], tensors["weight"]
+        windows, taken = _windows(x, self.kernel, self._margins()), np.s_[:: self.strides[0], :, :: self.strides[1]]
+        y = weight.transpose(0, 2, 3, 1).reshape(self.filters, -1) @ windows
+        y += tensors["bias"][:, None]
+
+        def backward(dy, is_first=False):
+            if max(self.strides) > 1:
+                sparse, dy = dy, np.zeros((height, self.filters, width, batch), dy.dtype)
+                dy[taken] = sparse
+            rows = dy.reshape(height, self.filters, -1)
+            summed = (rows @ windows.swapaxes(1, 2)).sum(axis=0)
+            gradients["weight"][:] = summed.reshape(self.filters, *self.kernel, -1).transpose(0, 3, 1, 2)
+            gradients["bias"][:] = np.einsum("hcn->c", rows)
+            if is_first:
+                return None
+            margins = [(size - 1 - before, size - 1 - after) for size, (before, after) in zip(self.kernel, self._margins())]
+            turned = weight[:, :, ::-1, ::-1].transpose(1, 2, 3, 0).reshape(x.shape[1], -1)
+            return (turned @ _windows(dy, self.kernel, margins)).reshape(x.shape)
+
+        return y.reshape(height, self.filters, width, batch)[taken], backward
+
+    def _margins(self) -> list[tuple[int, int]]:
+        return [((size - 1) // 2, size // 2) if self.padding == "same" else (0, 0) for size in self.kernel]
+
+    def _unstrided(self, shape: Shape) -> list[int]:
+        return [size + sum(margin) - k + 1 for size, margin, k in zip(shape[0:3:2], self._margins(), self.kernel)]
+
+
+@dataclass(frozen=True)
+class Pooling(Layer):
+    """Non-overlapping windows of (height, width), dropping what is left over."""
+
+    size: tuple[int, int]
+    kind: Literal["max", "average"] = "max"
+
+    def output_shape(self, shape):
+        return shape[0] // self.size[0], shape[1], shape[2] // self.size[1]
+
+    def forward(self, x, tensors, gradients, random):
+        (tall, wide), (height, _, width) = self.size, self.output_shape(x.shape)
+        cells = [np.s_[i : height * tall : tall, :, j : width * wide : wide] for i in range(tall) for j in range(wide)]
+        stacked = np.stack([x[cell] for cell in cells])
+        y = stacked.max(axis=0) if self.kind == "max" else stacked.mean(axis=0)
+
+        def backward(dy):
+            dx = np.zeros_like(x)
+            for cell, values in zip(cells, stacked):
+                dx[cell] = passed = dy * (values == y) if self.kind == "max" else dy / len(cells)
+                # Only the first of several equal maxima gets the gradient.
+                dy = dy - passed if self.kind == "max" else dy
+            return dx
+
+        return y, backward
+
+
+@dataclass(frozen=True)
+class BatchNorm(Layer):
+    """Normalises each channel: by the batch in training, and by running statistics afterwards."""
+
+    name: str
+
+    def tensor_shapes(self, shape):
+        return dict.fromkeys(("scale", "bias", "running_mean", "running_variance"), (shape[1],))
+
+    def forward(self, x, tensors, gradients, random):
+        rows, count = x.reshape(*x.shape[:2], -1), x.size // x.shape[1]
+        mean = np.einsum("hcn->c", rows) / count if random else tensors["running_mean"]
+        centred = rows - mean[:, None]
+        variance = np.einsum("hcn,hcn->c", centred, centred) / count if random else tensors["running_variance"]
+        if random:
+            tensors["running_mean"] += 0.1 * (mean - tensors["running_mean"])
+            tensors["running_variance"] += 0.1 * (variance - tensors["running_variance"])
+        inverse = 1 / np.sqrt(variance + 1e-5)
+        gain = (tensors["scale"] * inverse)[:, None]
+        y = centred * gain
+        y += tensors["bias"][:, None]
+
+        def backward(dy):
+            dy = dy.reshape(rows.shape)
+            gradients["bias"][:] = np.einsum("hcn->c", dy)
+            gradients["scale"][:] = np.einsum("hcn,hcn->c", dy, centred) * inverse
+            dx = centred * (-gradients["scale"] * inverse / count)[:, None]
+            dx += dy
+            dx -= gradients["bias"][:, None] / count
+            dx *= gain
+            return dx.reshape(x.shape)
+
+        return y.reshape(x.shape), backward
+
+
+@dataclass(frozen=True)
+class Rectifier(Layer):
+    """ReLU, or leaky ReLU with a positive `slope`."""
+
+    slope: float = 0.0
+
+    def forward(self, x, tensors, gradients, random):
+        if self.slope:
+            return np.maximum(x, self.slope * x), lambda dy: np.where(x > 0, dy, self.slope * dy)
+        return np.maximum(x, 0), lambda dy: dy * (x > 0)
+
+
+@dataclass(frozen=True)
+class Dropout(Layer):
+    """In training, zeroes a share of the values and scales up the rest."""
+
+    rate: float
+
+    def forward(self, x, tensors, gradients, random):
+        if not random:
+            return x, lambda dy: dy
+        kept = (random.random(x.shape, np.float32) >= self.rate) * np.float32(1 / (1 - self.rate))
+        return x * kept, lambda dy: dy * kept
+
+
+def flatten(x: np.ndarray) -> np.ndarray:
+    """Values as (features, batch), with a map read by channel, y and x."""
+    return x if x.ndim == 2 else x.swapaxes(0, 1).reshape(-1, x.shape[-1])
+
+
+def _windows(x: np.ndarray, kernel: tuple[int, int], margins: list[tuple[int, int]]) -> np.ndarray:
+    """Per output row, the matrix of its input patches. Only horizontal shifts are copied; vertical
+    ones are overlapping views of the same memory (Cho and Brand, 2017)."""
+    (height, channels, width, batch), (tall, wide), ((top, bottom), (left, right)) = x.shape, kernel, margins
+    span = width + left + right - wide + 1
+    shifted = np.zeros((top + height + bottom, wide, channels, span, batch), x.dtype)
+    for j in range(wide):
+        first = max(0, left - j)
+        end = max(first, min(span, width + left - j))
+        shifted[top : top + height, j, :, first:end] = x[:, :, first + j - left : end + j - left]
+    run = span * batch
+    strides = np.array([wide * channels * run, run, 1]) * x.itemsize
+    return as_strided(shifted, (len(shifted) - tall + 1, tall * wide * channels, run), strides, writeable=False)

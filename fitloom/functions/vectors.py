@@ -102,12 +102,9 @@ def angular_field(series: Column) -> Column:
     """
     raised = _each_with(series, F.array_min(series), lambda value, low: value - low)
     cosines = _each_with(raised, F.array_max(raised), lambda x, top: 2 * F.zeroifnull(F.try_divide(x, top)) - 1)
-    angles = F.transform(cosines, lambda x: F.struct(x.alias("cos"), F.sqrt(1 - x * x).alias("sin")))
-
-    def row(angle: Column, others: Column) -> Column:
-        return F.transform(others, lambda other: angle["cos"] * other["cos"] - angle["sin"] * other["sin"])
-
-    return F.flatten(_each_with(angles, angles, row))
+    angles, size = F.transform(cosines, lambda cosine: F.acos(cosine)), F.size(series)
+    of_row, of_column = F.flatten(_each_with(angles, size, F.array_repeat)), F.flatten(F.array_repeat(angles, size))
+    return F.zip_with(of_row, of_column, lambda a, b: F.cos(a + b))
 
 
 def _each_with(vector: Column, constant: Column, combine) -> Column:

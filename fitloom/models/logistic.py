@@ -13,7 +13,7 @@ from fitloom.functions.columns import column
 from fitloom.functions.vectors import class_index, linear_score, sigmoid, softmax, top_class
 from fitloom.models.labels import class_labels
 from fitloom.models.linear import LinearModel
-from fitloom.models.newton import LogLoss, Objective, fit_separators
+from fitloom.models.newton import PROBLEM_COLUMNS, LogLoss, Objective, fit_separators
 from fitloom.models.selection import Trial, accuracy_trials
 from fitloom.runtime.batches import CachedRows, spread
 from fitloom.runtime.stages import Fitted, Learner
@@ -68,7 +68,7 @@ class LogisticRegression(Learner):
     def _solve(self, df: DataFrame, fold: Column, objectives: Sequence[Objective]) -> np.ndarray:
         sign = F.when(column(self.label) == 1, 1).otherwise(-1)
         labelled = df.where(column(self.label).isNotNull()).select(F.lit(0), fold, sign, column(self.features))
-        with CachedRows(spread(labelled.toDF("problem", "fold", "sign", "features"))) as rows:
+        with CachedRows(spread(labelled.toDF(*PROBLEM_COLUMNS)), light=len(objectives) < 10) as rows:
             return fit_separators(rows, 1, objectives, LogLoss())[0]
 
 

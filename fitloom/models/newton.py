@@ -17,6 +17,7 @@ from fitloom.models.linear import minimize_quadratic
 from fitloom.runtime.batches import CachedRows, Partials, positions_by_value, to_matrix
 from fitloom.runtime.bounded import single_row
 
+PROBLEM_COLUMNS = ("problem", "fold", "sign", "features")
 NO_FOLD = -1
 MAX_PASSES = 200
 

@@ -20,6 +20,8 @@ Tensors = dict[str, np.ndarray]
 Random = np.random.Generator | None
 Backward = Callable[[np.ndarray], np.ndarray]
 
+_SMALL_PRODUCT = 1_000_000
+
 
 class Layer:
     """By default a layer keeps its input's shape and has no tensors."""
@@ -30,7 +32,9 @@ class Layer:
     def tensor_shapes(self, shape: Shape) -> dict[str, Shape]:
         return {}
 
-    def forward(self, x: np.ndarray, tensors: Tensors, gradients: Tensors, random: Random) -> tuple[np.ndarray, Backward]:
+    def forward(
+        self, x: np.ndarray, tensors: Tensors, gradients: Tensors, random: Random
+    ) -> tuple[np.ndarray, Backward]:
         raise NotImplementedError
 
 
@@ -81,7 +85,7 @@ class Convolution(Layer):
     def forward(self, x, tensors, gradients, random):
         (height, width), batch, weight = self._unstrided(x.shape), x.shape[-1], tensors["weight"]
         windows, taken = _windows(x, self.kernel, self._margins()), np.s_[:: self.strides[0], :, :: self.strides[1]]
-        y = weight.transpose(0, 2, 3, 1).reshape(self.filters, -1) @ windows
+        y = _filtered(weight.transpose(0, 2, 3, 1).reshape(self.filters, -1), windows)
         y += tensors["bias"][:, None]
 
         def backward(dy, is_first=False):
@@ -89,14 +93,14 @@ class Convolution(Layer):
                 sparse, dy = dy, np.zeros((height, self.filters, width, batch), dy.dtype)
                 dy[taken] = sparse
             rows = dy.reshape(height, self.filters, -1)
-            summed = (rows @ windows.swapaxes(1, 2)).sum(axis=0)
-            gradients["weight"][:] = summed.reshape(self.filters, *self.kernel, -1).transpose(0, 3, 1, 2)
+            summed = (windows @ rows.swapaxes(1, 2)).sum(axis=0)
+            gradients["weight"][:] = summed.reshape(*self.kernel, -1, self.filters).transpose(3, 2, 0, 1)
             gradients["bias"][:] = np.einsum("hcn->c", rows)
             if is_first:
                 return None
-            margins = [(size - 1 - before, size - 1 - after) for size, (before, after) in zip(self.kernel, self._margins())]
+            margins = [(k - 1 - before, k - 1 - after) for k, (before, after) in zip(self.kernel, self._margins())]
             turned = weight[:, :, ::-1, ::-1].transpose(1, 2, 3, 0).reshape(x.shape[1], -1)
-            return (turned @ _windows(dy, self.kernel, margins)).reshape(x.shape)
+            return _filtered(turned, _windows(dy, self.kernel, margins)).reshape(x.shape)
 
         return y.reshape(height, self.filters, width, batch)[taken], backward
 
@@ -199,6 +203,15 @@ def flatten(x: np.ndarray) -> np.ndarray:
     return x if x.ndim == 2 else x.swapaxes(0, 1).reshape(-1, x.shape[-1])
 
 
+def _filtered(filters: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """`filters @ windows`, in strips small enough for the BLAS to multiply without first copying them."""
+    result = np.empty((len(windows), len(filters), windows.shape[2]), windows.dtype)
+    strip = _SMALL_PRODUCT // filters.size // 64 * 64 or windows.shape[2]
+    for start in range(0, windows.shape[2], strip):
+        np.matmul(filters, windows[..., start : start + strip], out=result[..., start : start + strip])
+    return result
+
+
 def _windows(x: np.ndarray, kernel: tuple[int, int], margins: list[tuple[int, int]]) -> np.ndarray:
     """Per output row, the matrix of its input patches. Only horizontal shifts are copied; vertical
     ones are overlapping views of the same memory (Cho and Brand, 2017)."""

@@ -4,7 +4,6 @@ import json
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.models.bayes import GaussianBayes

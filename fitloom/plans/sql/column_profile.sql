@@ -1,6 +1,6 @@
 WITH counts AS (
     SELECT count(area_id) AS area_id, count(country) AS country, count(COLUMNS('timestamp')),
-           count(nullif(COLUMNS('itude|load|price|solar|wind'), 'NaN')), count(*) AS n_rows
+           count(nullif(COLUMNS('itude|load|price|solar|wind')::VARCHAR, 'nan')), count(*) AS n_rows
     FROM power_readings
 ), layout AS (
     SELECT column_name, row_number() OVER ()::INT AS column_no,

@@ -1,5 +1,5 @@
 WITH stacked AS (
-    SELECT country, measure, nullif(raw, 'NaN') AS value
+    SELECT country, measure, if(isnan(raw), NULL, raw) AS value
     FROM power_readings UNPIVOT INCLUDE NULLS (raw FOR measure IN (COLUMNS('load|price|solar|wind')))
 )
 SELECT country, measure, count(value) AS n_values, avg(value) AS mean_value, stddev_samp(value) AS std_value,

@@ -1,13 +1,7 @@
 -- The raw readings with NaN as null, the time as a plain UTC timestamp, and the sun's altitude.
 WITH orbit AS (
-    SELECT * REPLACE (
-               make_timestamp(epoch_us(utc_timestamp)) AS utc_timestamp,
-               nullif(load_actual, 'NaN') AS load_actual,
-               nullif(solar_generation_actual, 'NaN') AS solar_generation_actual,
-               nullif(wind_generation_actual, 'NaN') AS wind_generation_actual,
-               nullif(wind_onshore_generation_actual, 'NaN') AS wind_onshore_generation_actual,
-               nullif(wind_offshore_generation_actual, 'NaN') AS wind_offshore_generation_actual
-           ),
+    SELECT area_id, country, latitude, cet_cest_timestamp, make_timestamp(epoch_us(utc_timestamp)) AS utc_timestamp,
+           if(isnan(COLUMNS('_actual')), NULL, COLUMNS('_actual')),
            epoch(utc_timestamp) / 86400 - 10957.5 AS d,
            357.5291 + 0.98560028 * d AS m,
            radians(m + 1.9148 * sin(radians(m)) + 0.02 * sin(radians(2 * m)) + 0.0003 * sin(radians(3 * m))

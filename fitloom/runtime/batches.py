@@ -9,7 +9,6 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,6 +24,7 @@ Partials = Iterable[tuple[int, np.ndarray]]
 Summarizer = Callable[[Iterator[pa.RecordBatch]], Partials]
 Merger = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_LIGHT_TASK_ROWS = 8192
 _PARTIAL_SCHEMA = "key long, origin long, partial binary"
 
 
@@ -65,7 +65,7 @@ def reduce_partitions(
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         lane = F.pmod("origin", F.lit(partitions))
-        lanes = partials.repartition(partitions, "key", lane).sortWithinPartitions("origin")
+        lanes = partials.repartition("key", lane).sortWithinPartitions("origin")
         partials = _partial_table(lanes, _decode, merge)
     return _fold(_decode(partials.toArrow().to_batches()), merge)
 
@@ -99,10 +99,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class CachedRows:
-    """A table held in the cache for the passes of one fit. Lost blocks are recomputed from its lineage."""
+    """A table held in the cache for the passes of one fit. Lost blocks are recomputed from its lineage.
 
-    def __init__(self, df: DataFrame):
-        self.df = df
+    A `light` fit does so little per row that a small table is read by fewer tasks than it has partitions.
+    """
+
+    def __init__(self, df: DataFrame, light: bool = False):
+        self.df, self._light = df, light
 
     def __enter__(self) -> "CachedRows":
         # The tag keeps concurrent fits on equal plans from sharing, and then dropping, one cache entry.
@@ -110,6 +113,9 @@ class CachedRows:
         self.count = self._tagged.count()
         self.df = self._tagged.drop("_fit")
         self.partitions = self.df.rdd.getNumPartitions()
+        if self._light and self.count < self.partitions * _LIGHT_TASK_ROWS:
+            self.partitions = min(self.partitions, 2 + self.count // _LIGHT_TASK_ROWS)
+            self.df = self.df.coalesce(self.partitions)
         return self
 
     def __exit__(self, *error) -> None:

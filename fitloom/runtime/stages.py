@@ -1,19 +1,15 @@
 """Bases that make a dataclass a `pyspark.ml` stage, usable in a `Pipeline` and saved with it."""
 
+import json
 from dataclasses import fields
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Params
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from fitloom.runtime.bounded import local_table
+
 
 class _Stage(MLWritable, MLReadable):
     """Saves fields that are DataFrames as Parquet and all others as JSON."""
@@ -56,8 +52,10 @@ class _StageWriter(MLWriter):
         tables = [name for name, value in values.items() if isinstance(value, DataFrame)]
         for name in tables:
             values.pop(name).write.parquet(f"{path}/{name}")
-        state = {"values": values, "tables": tables}
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, extraMetadata=state)
+        kind = type(self._stage)
+        # A pipeline finds the class that loads each of its stages under this key.
+        state = json.dumps({"class": f"{kind.__module__}.{kind.__name__}", "values": values, "tables": tables})
+        local_table(self.sparkSession, [(state,)], "value string").write.text(f"{path}/metadata")
 
 
 class _StageReader(MLReader):

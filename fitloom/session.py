@@ -9,7 +9,7 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Iterative fits run many short Python tasks; local sockets halve the cost of starting each.
+    # Iterative fits run many short Python tasks; local sockets make each cheaper to start.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept data however late it is, so their state must be able to outgrow the heap.

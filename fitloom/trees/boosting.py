@@ -92,7 +92,7 @@ class AdaBoost(Learner):
         rule = SplitRule("gini", thresholds, len(classes), 1, 1, len(thresholds), seed=0)
         examples = labelled.select(binned(self.features, thresholds), class_index(column(self.label), classes), held_out)
         tally, log_scale, stumps = np.zeros((*thresholds.shape, len(classes))), 0.0, []
-        with CachedRows(spread(examples.toDF("bins", "label", "held_out"))) as rows:
+        with CachedRows(spread(examples.toDF("bins", "label", "held_out")), light=True) as rows:
             while True:
                 measured = rows.reduce(_weighing(rule, tally, log_scale))
                 if stumps:

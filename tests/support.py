@@ -1,7 +1,9 @@
 """Helpers shared by the tests: small frames, input tables, and comparing results."""
 
+import contextlib
 import datetime
 import hashlib
+import io
 import math
 from pathlib import Path
 
@@ -23,6 +25,24 @@ def read_frame(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_report(output_dir: str, name: str) -> pd.DataFrame:
+    (file,) = Path(output_dir, name).glob("*.json")
+    return pd.read_json(file, lines=True, precise_float=True, dtype=False)
+
+
+def read_pictures(data_dir: str, dataset: str, labelled: bool = True) -> pd.DataFrame:
+    """The whole pictures of one dataset, by id."""
+    images = read_frame(data_dir, "images").dropna(subset=["pixels", "label"] if labelled else ["pixels"])
+    is_whole = images.pixels.map(len) == images.height * images.width * images.channels
+    return images[is_whole & (images.dataset == dataset)].sort_values("image_id", ignore_index=True)
+
+
+def physical_plan(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def collect(df, *order: str) -> pd.DataFrame:
     """A Spark result in pandas, sorted by the given columns."""
     frame = df.toArrow().to_pandas()

@@ -32,6 +32,8 @@ class NearestNeighbours(Learner):
 
     def _fit(self, dataset: DataFrame) -> "NeighbourModel":
         examples = dataset.select(columns([self.key, self.features, self.label])).where(column(self.label).isNotNull())
+        if examples.isEmpty():
+            raise ValueError("There are no rows to learn from")
         return NeighbourModel(examples, self.k, self.metric, self.weighting, self.output)
 
     def cross_validate(

@@ -190,9 +190,9 @@ class ConvolutionalLayout:
 
     def build(self, source: Input, classes: int) -> Architecture:
         """The classifier with this layout."""
-        layers = []
+        layers, pooled = [], self.blocks if self.pooled_blocks is None else self.pooled_blocks
         for block, (filters, kernel) in enumerate(zip(self.filters, self.kernels), 1):
-            pooling = [Pooling(self.pool_size, self.pooling)] if block <= (self.pooled_blocks or block) else []
+            pooling = [Pooling(self.pool_size, self.pooling)] if block <= pooled else []
             # Taking maxima commutes with the rectifier, and leaves it fewer values to work on.
             middle = [*pooling, Rectifier()] if self.pooling == "max" else [Rectifier(), *pooling]
             if self.batch_norm:

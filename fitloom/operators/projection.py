@@ -43,8 +43,10 @@ def rows_with_gaps(df: DataFrame, names: Sequence[str], output: str = "missing")
 
 def recode(df: DataFrame, name: str, mapping: Mapping) -> DataFrame:
     """Replace the listed values of a column all at once, and keep the others."""
-    replacements = [F.when(column(name).eqNullSafe(old), new) for old, new in mapping.items()]
-    return df.withColumn(name, F.coalesce(*replacements, column(name)))
+    value = column(name)
+    for old, new in mapping.items():
+        value = F.when(column(name).eqNullSafe(old), new).otherwise(value)
+    return df.withColumn(name, value)
 
 
 def attach_columns(df: DataFrame, other: DataFrame, key: str) -> DataFrame:

@@ -27,7 +27,8 @@ def sample_rows(df: DataFrame, key: Sequence[str], count: int, seed: int = 0) ->
     order = shuffle_key(seed, *columns(key))
     if count > SMALL_SAMPLE:
         drawn = cut_shuffled(df, key, seed, [True, False], lambda _: [count], output="_drawn").where("_drawn")
-        return with_row_numbers(drawn, [order], output="sample_no").drop("_drawn", "sample_no_total")
+        numbered = with_row_numbers(drawn, [order], output="sample_no")
+        return numbered.select(*columns(df.columns), F.col("sample_no").cast("int"))
     return df.orderBy(order).limit(count).withColumn("sample_no", F.row_number().over(Window.orderBy(order)))
 
 

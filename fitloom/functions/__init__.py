@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and work on streams as well."""
+"""Column expressions. They need no shuffle, and work on streams as well."""

@@ -29,6 +29,11 @@ def present(df: DataFrame, name: str) -> Column:
     return column(name)
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """`part / whole`, where 0/0 is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

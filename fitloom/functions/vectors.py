@@ -3,13 +3,15 @@
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, quoted
+from fitloom.runtime.batches import map_vectors
 
-# Up to this width a dot product is written out term by term, which keeps it in generated code.
-_UNROLLED_WIDTH = 32
+# Up to this many products are written out term by term, which keeps them in Spark's generated code.
+_UNROLLED_TERMS = 64
 
 
 def constant_vector(values: Iterable[float]) -> Column:
@@ -24,10 +26,16 @@ def total(vector: Column) -> Column:
 
 def linear_score(features: str, weights: Sequence[float], bias: float = 0.0) -> Column:
     """`features · weights + bias` for the named array column."""
-    if len(weights) > _UNROLLED_WIDTH:
-        return total(F.zip_with(column(features), constant_vector(weights), lambda x, w: x * w)) + bias
-    terms = [f"{quoted(features)}[{i}] * {_double(weight)}" for i, weight in enumerate(weights)]
-    return F.expr(" + ".join([*terms, _double(bias)]))
+    return linear_scores(features, [weights], [bias])[0]
+
+
+def linear_scores(features: str, weights: Sequence[Sequence[float]], biases: Sequence[float]) -> Column:
+    """The array of one linear score per row of `weights`."""
+    matrix, offsets = np.array(weights, float), np.array(biases, float)
+    if matrix.size > _UNROLLED_TERMS:
+        return map_vectors(column(features), lambda rows: rows @ matrix.T + offsets)
+    products = [[f"{quoted(features)}[{i}] * {_double(weight)}" for i, weight in enumerate(row)] for row in matrix]
+    return F.array(*[F.expr(" + ".join([*terms, _double(bias)])) for terms, bias in zip(products, offsets)])
 
 
 def sigmoid(score: Column) -> Column:
@@ -100,11 +108,14 @@ def angular_field(series: Column) -> Column:
     The series is rescaled to [-1, 1] and read as cosines; cell (i, j) is the cosine of the sum of
     the two angles. A constant series counts as all -1.
     """
-    raised = _each_with(series, F.array_min(series), lambda value, low: value - low)
-    cosines = _each_with(raised, F.array_max(raised), lambda x, top: 2 * F.zeroifnull(F.try_divide(x, top)) - 1)
-    angles, size = F.transform(cosines, lambda cosine: F.acos(cosine)), F.size(series)
-    of_row, of_column = F.flatten(_each_with(angles, size, F.array_repeat)), F.flatten(F.array_repeat(angles, size))
-    return F.zip_with(of_row, of_column, lambda a, b: F.cos(a + b))
+
+    def fields(rows: np.ndarray) -> np.ndarray:
+        spans = np.ptp(rows, axis=1, keepdims=True)
+        cosines = 2 * ((rows - rows.min(axis=1, keepdims=True)) / np.where(spans > 0, spans, 1)) - 1
+        sines = np.sqrt(1 - cosines**2)
+        return np.clip(cosines[:, :, None] * cosines[:, None] - sines[:, :, None] * sines[:, None], -1, 1)
+
+    return map_vectors(series, fields)
 
 
 def _each_with(vector: Column, constant: Column, combine) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column
-from fitloom.functions.vectors import class_index, linear_score, sigmoid, softmax, top_class
+from fitloom.functions.vectors import class_index, linear_scores, sigmoid, softmax, top_class
 from fitloom.models.labels import class_labels
 from fitloom.models.linear import LinearModel
 from fitloom.models.newton import PROBLEM_COLUMNS, LogLoss, Objective, fit_separators
@@ -110,6 +110,6 @@ class SoftmaxModel(Fitted):
     output: str
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scores = F.array(*[linear_score(self.features, row, b) for row, b in zip(self.weights, self.intercepts)])
+        scores = linear_scores(self.features, self.weights, self.intercepts)
         added = {"probabilities": softmax(F.col("_scores")), self.output: top_class(F.col("_scores"), self.classes)}
         return dataset.withColumn("_scores", scores).withColumns(added).drop("_scores")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import column
 from fitloom.functions.vectors import argmax
 from fitloom.neural.architectures import Architecture, Replica
-from fitloom.runtime.batches import to_lists, to_matrix
+from fitloom.runtime.batches import map_vectors
 from fitloom.runtime.stages import Fitted
 
 _CACHED_VALUES = 1 << 18
@@ -48,18 +48,14 @@ class Network(Fitted):
     def outputs(self, features: Column) -> Column:
         """The last layer's values as an expression. A null input gives null."""
         architecture, weights = self.architecture, SparkSession.active().sparkContext.broadcast(self.weights)
-        widths = [math.prod(shape) for shape in architecture.shapes()]
-
-        @F.arrow_udf("array<double>")
-        def run(vectors: pa.Array) -> pa.Array:
-            given, replica = vectors.is_valid().to_numpy(zero_copy_only=False), Replica(architecture, weights.value)
-            rows = to_matrix(vectors.drop_null(), None).reshape(given.sum(), widths[0])
-            results = np.empty((len(rows), widths[-1]))
-            for chunk in scoring_chunks(architecture, len(rows)):
-                results[chunk] = replica.outputs(rows[chunk])
-            return to_lists(results).take(pa.array(given.cumsum() - 1, mask=~given))
-
-        return run(features)
+
+        def run(rows: np.ndarray) -> np.ndarray:
+            if rows.shape[1] != math.prod(architecture.input.shape):
+                raise ValueError(f"Rows of {rows.shape[1]} values do not fit an input of {architecture.input.shape}")
+            replica = Replica(architecture, weights.value)
+            return np.concatenate([replica.outputs(rows[chunk]) for chunk in scoring_chunks(architecture, len(rows))])
+
+        return map_vectors(features, run)
 
     def until(self, layer: str) -> "Network":
         """The part before the named layer, whose outputs are that layer's input features."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fitloom.functions.columns import columns
+from fitloom.functions.columns import columns, present
 from fitloom.operators.ranking import with_running_totals
 from fitloom.runtime.bounded import collect_bounded, join_local, local_table, try_collect
 
@@ -33,10 +33,20 @@ class RankedGroup:
     count: int
     values: dict[int, object] = field(default_factory=dict)
 
+    def quantile(self, share: float) -> float | None:
+        """The linear interpolation between the two values next to a share, which must have been found."""
+        if not self.count:
+            return None
+        place = share * (self.count - 1)
+        lower, upper = (self.values[edge(place) + 1] for edge in (math.floor, math.ceil))
+        return lower if lower == upper else lower + (upper - lower) * (place - math.floor(place))
+
 
 @dataclass(frozen=True)
 class _Range:
-    group: tuple
+    """Values from `low` to `high` of one column in one group, with `below` smaller ones before them."""
+
+    slot: int
     low: float
     high: float
     below: int
@@ -55,114 +65,120 @@ def values_at_ranks(
 
     For values that are not numbers, `position` maps them to numbers without changing their order.
     """
-    rows = _positioned(df, value, by, position)
-    return _search(rows, by, collect_bounded(_extents(rows, by), MAX_GROUPS, "groups"), ranks)
+    search = _Search(df, [value], by, position or _clamped)
+    extents = collect_bounded(search.extents(), MAX_GROUPS, "groups")
+    return dict(zip(map(search.group_of, extents), search.find(extents, ranks)))
 
 
 def quantiles(
     df: DataFrame,
-    value: Column,
+    names: Sequence[str],
     shares: Mapping[str, float],
     by: Sequence[str] = (),
     statistics: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group, one column per named share.
+    """Exact, linearly interpolated quantiles per group and `column_name`, skipping null and NaN.
 
-    `statistics` are further aggregates of the value, which ride along on the first scan.
+    There is one output column per named share. `statistics` are further aggregates of the values,
+    which ride along on the first scan.
     """
-    rows = _positioned(df, value, by)
-    extents = _extents(rows, by, *[agg(F.col("_value")).alias(name) for name, agg in (statistics or {}).items()])
-    summary = extents.drop("_count", "_low", "_high")
-    groups = try_collect(extents, MAX_GROUPS)
-    if groups is None:
-        return _quantiles_of_many_groups(rows, summary, shares, by)
 
     def neighbours(count: int) -> list[int]:
         return [edge(q * (count - 1)) + 1 for q in shares.values() for edge in (math.floor, math.ceil)]
 
-    found, names = _search(rows, by, groups, neighbours), summary.columns
-    table = [
-        [*(row[name] for name in names), *(_interpolate(found[_group_of(row, by)], q) for q in shares.values())]
-        for row in groups
-    ]
-    schema = StructType([*summary.schema, *(StructField(name, DoubleType()) for name in shares)])
-    return local_table(df.sparkSession, table, schema)
-
-
-def _positioned(df: DataFrame, value: Column, by: Sequence[str], position=None) -> DataFrame:
-    number = position(F.col("_value")) if position else F.col("_value").cast("double")
-    clamped = F.when(F.abs(number) > _FARTHEST, F.signum(number) * _FARTHEST).otherwise(number)
-    return df.select(*columns(by), value.alias("_value")).withColumn("_position", number if position else clamped)
-
-
-def _extents(rows: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
-    extent = [F.count("_value").alias("_count"), F.min("_position").alias("_low"), F.max("_position").alias("_high")]
-    return rows.groupBy(columns(by)).agg(*extent, *others)
-
-
-def _group_of(row: dict, by: Sequence[str]) -> tuple:
-    return tuple(row[name] for name in by)
-
-
-def _search(rows: DataFrame, by: Sequence[str], extents: list[dict], ranks) -> dict[tuple, RankedGroup]:
-    found = {_group_of(row, by): RankedGroup(row["_count"]) for row in extents}
-    ranges = [
-        _Range(_group_of(row, by), row["_low"], row["_high"], 0, row["_count"], sorted(set(ranks(row["_count"]))))
-        for row in extents
-        if row["_count"]
-    ]
-    while ranges:
-        narrowed = []
-        for hit in _bins_holding_ranks(rows, by, ranges):
-            parent = ranges[hit["_range"]]
-            inside = [rank for rank in parent.ranks if 0 < rank - hit["_below"] <= hit["_count"]]
-            if hit["_exact"] is None:
-                narrowed.append(_Range(parent.group, hit["_low"], hit["_high"], hit["_below"], hit["_count"], inside))
-            else:
-                found[parent.group].values.update(dict.fromkeys(inside, hit["_exact"]))
-        ranges = narrowed
-    return found
-
-
-def _bins_holding_ranks(rows: DataFrame, by: Sequence[str], ranges: list[_Range]) -> list[dict]:
+    search = _Search(df, [present(df, name).cast("double") for name in names], by, _clamped)
+    summary = search.extents(*[figure(F.col("_value")).alias(name) for name, figure in (statistics or {}).items()])
+    extents = try_collect(summary, MAX_GROUPS)
+    if extents is None:
+        table = _quantiles_of_many_groups(search.values(), summary, shares, [*by, "_column"])
+    else:
+        found = search.find(extents, neighbours)
+        rows = [[*row.values(), *map(group.quantile, shares.values())] for row, group in zip(extents, found)]
+        schema = StructType([*summary.schema, *(StructField(name, DoubleType()) for name in shares)])
+        table = local_table(df.sparkSession, rows, schema)
+    column_name = F.get(F.lit(list(names)), "_column").alias("column_name")
+    return table.select(*columns(by), column_name, *(statistics or ()), *shares)
+
+
+class _Search:
+    """The passes over some columns of one table. A slot is one of those columns within one group."""
+
+    def __init__(self, df: DataFrame, values: list[Column], by: Sequence[str], position: Callable[[Column], Column]):
+        self._by, self._width, self._position = by, len(values), position
+        self._rows = df.select(*columns(by), F.array(*values).alias("_values"))
+
+    def group_of(self, extent: dict) -> tuple:
+        return tuple(extent[name] for name in self._by)
+
+    def values(self, rows: DataFrame | None = None) -> DataFrame:
+        stacked = (self._rows if rows is None else rows).select("*", F.posexplode("_values").alias("_column", "_value"))
+        return stacked.withColumn("_position", self._position(F.col("_value")))
+
+    def extents(self, *others: Column) -> DataFrame:
+        return self.values().groupBy(*columns(self._by), "_column").agg(*_extent(), *others)
+
+    def find(self, extents: list[dict], ranks: Callable[[int], Iterable[int]]) -> list[RankedGroup]:
+        groups = dict.fromkeys(map(self.group_of, extents))
+        first_slots = {group: number * self._width for number, group in enumerate(groups)}
+        slots = {first_slots[self.group_of(row)] + row["_column"]: row for row in extents}
+        found = {slot: RankedGroup(row["_count"]) for slot, row in slots.items()}
+        ranges = [
+            _Range(slot, row["_low"], row["_high"], 0, row["_count"], sorted(set(ranks(row["_count"]))))
+            for slot, row in slots.items()
+            if row["_count"]
+        ]
+        numbering = [(*group, slot) for group, slot in first_slots.items()]
+        while ranges:
+            numbered = join_local(self._rows, self._by, numbering, StructType.fromDDL("_slot int"))
+            values, narrowed = self.values(numbered).withColumn("_slot", F.col("_slot") + F.col("_column")), []
+            for number, exact, low, high, below, count in map(dict.values, _bins_holding_ranks(values, ranges)):
+                inside = [rank for rank in ranges[number].ranks if below < rank <= below + count]
+                if exact is None:
+                    narrowed.append(_Range(ranges[number].slot, low, high, below, count, inside))
+                else:
+                    found[ranges[number].slot].values.update(dict.fromkeys(inside, exact))
+            ranges = narrowed
+        return list(found.values())
+
+
+def _clamped(value: Column) -> Column:
+    number = value.cast("double")
+    return F.when(F.abs(number) > _FARTHEST, F.signum(number) * _FARTHEST).otherwise(number)
+
+
+def _extent() -> list[Column]:
+    return [F.min("_position").alias("_low"), F.max("_position").alias("_high"), F.count("_value").alias("_count")]
+
+
+def _bins_holding_ranks(values: DataFrame, ranges: list[_Range]) -> list[dict]:
     """One pass. A range that is small enough gets a bin per distinct value, named by `_exact`."""
     all_small = sum(span.count for span in ranges) <= SORTED_ROWS
     bounds = [
-        (*span.group, number, span.low, span.high, all_small or span.count <= BINS or span.low == span.high)
+        (span.slot, number, span.low, span.high, all_small or span.count <= BINS or span.low == span.high)
         for number, span in enumerate(ranges)
     ]
     position, low, high, small = F.col("_position"), F.col("_from"), F.col("_to"), F.col("_small")
     fields = StructType.fromDDL("_range int, _from double, _to double, _small boolean")
-    inside = join_local(rows, by, bounds, fields).where(position.between(low, high))
-    binned = inside.withColumns(
-        {
-            "_bin": F.when(~small, F.floor((position - low) / (high - low) * BINS)),
-            "_exact": F.when(small, F.col("_value")),
-        }
+    bins = join_local(values, ["_slot"], bounds, fields).where(position.between(low, high)).groupBy(
+        "_range",
+        F.when(~small, F.floor((position - low) / (high - low) * BINS)).alias("_bin"),
+        F.when(small, F.col("_value")).alias("_exact"),
     )
     wanted = [(number, span.below, span.ranks) for number, span in enumerate(ranges)]
     fields = StructType.fromDDL("_skipped bigint, _ranks array<bigint>")
-    histogram = join_local(_extents(binned, ["_range", "_bin", "_exact"]), ["_range"], wanted, fields)
+    histogram = join_local(bins.agg(*_extent()), ["_range"], wanted, fields)
     so_far = Window.partitionBy("_range").orderBy("_bin", "_exact").rowsBetween(Window.unboundedPreceding, 0)
-    below = F.col("_skipped") + F.sum("_count").over(so_far) - F.col("_count")
-    holds_rank = F.exists("_ranks", lambda rank: (rank - F.col("_below")).between(1, F.col("_count")))
-    hits = histogram.withColumn("_below", below).where(holds_rank)
-    return collect_bounded(hits, sum(len(span.ranks) for span in ranges), "bins")
-
-
-def _interpolate(group: RankedGroup, q: float) -> float | None:
-    if not group.count:
-        return None
-    place = q * (group.count - 1)
-    lower, upper = (float(group.values[edge(place) + 1]) for edge in (math.floor, math.ceil))
-    return lower if lower == upper else lower + (upper - lower) * (place - math.floor(place))
+    placed = histogram.withColumn("_below", F.col("_skipped") + F.sum("_count").over(so_far) - F.col("_count"))
+    hits = placed.where(F.exists("_ranks", lambda rank: (rank - F.col("_below")).between(1, F.col("_count"))))
+    listed = hits.select("_range", "_exact", "_low", "_high", "_below", "_count")
+    return collect_bounded(listed, sum(len(span.ranks) for span in ranges), "bins")
 
 
 def _quantiles_of_many_groups(
-    rows: DataFrame, summary: DataFrame, shares: Mapping[str, float], by: Sequence[str]
+    values: DataFrame, summary: DataFrame, shares: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
     """With too many groups to steer from one place, sort the distinct values and count along them."""
-    counts = rows.where(F.col("_value").isNotNull()).groupBy(*columns(by), "_value").agg(F.count("*").alias("_n"))
+    counts = values.where(F.col("_value").isNotNull()).groupBy(*columns(by), "_value").agg(F.count("*").alias("_n"))
     counted = with_running_totals(counts, [F.col("_value")], {"_upto": F.col("_n")}, by)
 
     def quantile(q: float) -> Column:
@@ -172,4 +188,4 @@ def _quantiles_of_many_groups(
 
     group = F.struct(columns(by)).alias("_group")
     found = counted.groupBy(group).agg(*[quantile(q).alias(name) for name, q in shares.items()])
-    return summary.select("*", group).join(found, "_group", "left").drop("_group")
+    return summary.select("*", group).join(found, "_group", "left")

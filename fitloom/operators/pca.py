@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import column
-from fitloom.functions.vectors import linear_score
+from fitloom.functions.columns import all_present, column
+from fitloom.functions.vectors import linear_scores
 from fitloom.operators.moments import Moments, moments
 from fitloom.runtime.bounded import local_table
 from fitloom.runtime.stages import Fitted, Learner
@@ -61,15 +61,15 @@ class PrincipalAxes(Fitted):
     output: str
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        centred = [(column(name) - mean) / scale for name, mean, scale in zip(self.columns, self.means, self.scales)]
-        scores = F.array(*[linear_score("_centred", axis) for axis in self.axes])
-        return dataset.withColumn("_centred", F.array(*centred)).withColumn(self.output, scores).drop("_centred")
+        centred = F.array(*[column(name) - mean for name, mean in zip(self.columns, self.means)])
+        scores = linear_scores("_centred", np.divide(self.axes, self.scales), np.zeros(len(self.axes)))
+        complete = dataset.withColumn("_centred", F.when(all_present(self.columns), centred))
+        return complete.withColumn(self.output, scores).drop("_centred")
 
     def restore(self, scored: DataFrame, output: str = "restored") -> DataFrame:
         """Add the array of original values as far as the scores can tell them."""
         weights = np.array(self.axes).T * np.array(self.scales)[:, None]
-        values = [linear_score(self.output, row, mean) for row, mean in zip(weights, self.means)]
-        return scored.withColumn(output, F.array(*values))
+        return scored.withColumn(output, linear_scores(self.output, weights, self.means))
 
     def variance_table(self, spark: SparkSession) -> DataFrame:
         """Every component's percentage of the variance, kept or not, and the running sum of these."""

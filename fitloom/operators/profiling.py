@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.functions.columns import column, columns, present
+from fitloom.functions.columns import column, columns, present, quoted
 from fitloom.operators.order_statistics import MAX_GROUPS, quantiles
 from fitloom.operators.ranking import with_running_totals
-from fitloom.runtime.bounded import collect_bounded, join_local
+from fitloom.runtime.bounded import collect_bounded, join_local, local_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -50,7 +50,7 @@ def describe(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), sample
         "min_value": F.min,
         "max_value": F.max,
     }
-    summary = quantiles(long_values(df, names, by), F.col("value"), QUARTILES, [*by, "column_name"], statistics)
+    summary = quantiles(df, names, QUARTILES, by, statistics)
     return summary.select(*columns(by), "column_name", *list(statistics)[:-1], *QUARTILES, "max_value")
 
 
@@ -98,8 +98,7 @@ def class_balance(df: DataFrame, label: str, split: str = "split") -> DataFrame:
 
 def box_plot_figures(df: DataFrame, names: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count per column; fences lie `reach` box heights outside the box."""
-    values = long_values(df, names)
-    boxes = quantiles(values, F.col("value"), {"q1": 0.25, "q2": 0.5, "q3": 0.75}, ["column_name"])
+    values, boxes = long_values(df, names), quantiles(df, names, {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     margin = reach * (q3 - q1) + _EDGE_TOLERANCE
     inside = value.between(q1 - margin, q3 + margin)
@@ -110,7 +109,9 @@ def box_plot_figures(df: DataFrame, names: Sequence[str], reach: float = 1.5) ->
         F.count_if(~inside).alias("n_outliers"),
     )
     whiskers = [F.least("lowest", q1).alias("whisker_low"), F.greatest("highest", q3).alias("whisker_high")]
-    return tails.join(F.broadcast(boxes), "column_name").select(*boxes.columns, *whiskers, "n_outliers")
+    named = local_table(df.sparkSession, zip(names), "column_name string")
+    figures = named.join(boxes, "column_name", "left").join(tails, "column_name", "left")
+    return figures.select(*boxes.columns, *whiskers, F.zeroifnull("n_outliers").alias("n_outliers"))
 
 
 def histograms_by_class(df: DataFrame, names: Sequence[str], label: str, bins: int = 40) -> DataFrame:
@@ -145,8 +146,11 @@ def first_values(df: DataFrame, names: Sequence[str], by: Sequence[str], order:
     return df.groupBy(columns(by)).agg(F.count("*").alias("n_rows"), *firsts)
 
 
-def pivot_means(df: DataFrame, names: Sequence[str], row: str, across: str, headings: Sequence) -> DataFrame:
-    """Mean of each column per `row` value, with one output column per heading of `across`."""
-    means = df.groupBy(column(row), column(across)).agg(*[F.avg(present(df, n)).alias(n) for n in names])
-    cells = long_values(means, names, [row, across]).withColumnRenamed(across, "_heading")
-    return cells.groupBy("column_name", column(row)).pivot("_heading", list(headings)).agg(F.max("value"))
+def pivot_means(
+    df: DataFrame, names: Sequence[str], down: str, rows: Sequence, across: str, headings: Sequence
+) -> DataFrame:
+    """A table of means per column: one row for each given value of `down`, one column for each of `across`."""
+    means = df.groupBy(column(down), column(across)).agg(*[F.avg(present(df, n)).alias(n) for n in names])
+    blank = local_table(df.sparkSession, zip(rows), StructType([df.schema[down]]))
+    cells = long_values(means.unionByName(blank, allowMissingColumns=True), names, [down, across])
+    return cells.groupBy("column_name", column(down)).pivot(quoted(across), list(headings)).agg(F.max("value"))

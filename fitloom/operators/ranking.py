@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import columns
+from fitloom.runtime.bounded import broadcast_if_small
 from fitloom.runtime.storage import materialize
 
 
@@ -25,7 +26,7 @@ def with_row_numbers(
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     rows = _with_block(materialize(ordered.withColumns(marks)), by, F.col("_range"))
     blocks = rows.groupBy("_block").agg(F.count("*").alias(output), F.min("_serial").alias("_first"))
-    numbered = rows.join(_with_carries(blocks, by, [output]), "_block")
+    numbered = rows.join(broadcast_if_small(_with_carries(blocks, by, [output])), "_block")
     number = F.col(f"_before_{output}") + F.col("_serial") - F.col("_first") + 1
     return numbered.select(*columns(df.columns), number.alias(output), f"{output}_total")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import label_vector
+from fitloom.functions.vectors import constant_vector, label_vector
 from fitloom.operators import images
 from fitloom.operators.sampling import assign_batches
 from fitloom.operators.splitting import part
@@ -51,14 +51,22 @@ def image_resize_normalize(spark: SparkSession, data_dir: str, output_dir: str |
     The full channel-first tensors are 49 times as large as the photos, so they are written only to an
     `output_dir` that was asked for.
     """
-    # Both steps are linear, so normalising the small picture gives the same values for less work.
-    photos = images.normalize_images(_photos(spark, data_dir), PRETRAINED_MEANS, PRETRAINED_DEVIATIONS)
+    photos = _photos(spark, data_dir)
+    # Normalising is linear, so it can go where there are fewest values: before resizing, or after describing.
     if output_dir:
-        resized = images.resize_images(photos, *PRETRAINED_SIZE, channels_first=True)
+        normalized = images.normalize_images(photos, PRETRAINED_MEANS, PRETRAINED_DEVIATIONS)
+        resized = images.resize_images(normalized, *PRETRAINED_SIZE, channels_first=True)
         tensors = resized.select(KEY, F.col("pixels").cast("array<float>").alias("tensor"))
         JobOutput(spark, output_dir).table("tensors", tensors)
-    planes = images.describe_resized(photos, *PRETRAINED_SIZE)
-    return planes.select(KEY, "channel", "mean_value", "std_value", "min_value", "max_value", "diagonal")
+    mean, deviation = (255 * constant_vector(v)[F.col("channel")] for v in (PRETRAINED_MEANS, PRETRAINED_DEVIATIONS))
+    return images.describe_resized(photos, *PRETRAINED_SIZE).select(
+        KEY,
+        "channel",
+        ((F.col("mean_value") - mean) / deviation).alias("mean_value"),
+        (F.col("std_value") / deviation).alias("std_value"),
+        *[((F.col(name) - mean) / deviation).alias(name) for name in ("min_value", "max_value")],
+        F.transform("diagonal", lambda value: (value - mean) / deviation).alias("diagonal"),
+    )
 
 
 @job
@@ -79,8 +87,8 @@ def image_filter_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def image_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink pictures of any shape by the maxima and the means of 2 by 2 and 3 by 3 squares."""
-    sound = spread(read_table(spark, data_dir, "images").where(pixel_status() == "ok").drop("dataset", "split", "label"))
-    return images.pool_images(sound, [(2, 2), (3, 3)]).select(
+    sound = read_table(spark, data_dir, "images").where(pixel_status() == "ok").drop("dataset", "split", "label")
+    return images.pool_images(spread(sound), [(2, 2), (3, 3)]).select(
         KEY,
         F.col("window_height").alias("pool_size"),
         F.col("height").alias("out_height"),

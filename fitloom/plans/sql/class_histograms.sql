@@ -1,7 +1,8 @@
 WITH stacked AS (
     SELECT * FROM ${biopsy_feature_values} WHERE diagnosis IS NOT NULL
 ), ranges AS (
-    SELECT feature, diagnosis, if(min(value) = max(value), 0.5, 0) AS pad, min(value) - pad AS lo, max(value) + pad AS hi
+    SELECT feature, diagnosis, if(min(value) = max(value), 0.5, 0) AS pad,
+           min(value) - pad AS lo, max(value) + pad AS hi
     FROM stacked GROUP BY feature, diagnosis
 )
 SELECT feature, diagnosis, b::INT AS bin, lo + b * (hi - lo) / 40 AS bin_low, lo + (b + 1) * (hi - lo) / 40 AS bin_high,

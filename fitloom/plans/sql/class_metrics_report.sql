@@ -10,4 +10,5 @@ SELECT * FROM classes
 UNION ALL
 SELECT model, 'macro', sum(support)::BIGINT, avg(COLUMNS('_score')) FROM classes GROUP BY model
 UNION ALL
-SELECT model, 'weighted', sum(support)::BIGINT, sum(COLUMNS('_score') * support) / sum(support) FROM classes GROUP BY model
+SELECT model, 'weighted', sum(support)::BIGINT, sum(COLUMNS('_score') * support) / sum(support)
+FROM classes GROUP BY model

@@ -17,6 +17,7 @@ WITH scaled AS (
     GROUP BY k, image_id, fold, label, vote
     QUALIFY row_number() OVER (PARTITION BY k, image_id ORDER BY count(*) DESC, vote) = 1
 )
-SELECT k::INT AS k, avg(accuracy) AS cv_accuracy, row_number() OVER (ORDER BY round(cv_accuracy, 9) DESC, k) = 1 AS is_best
+SELECT k::INT AS k, avg(accuracy) AS cv_accuracy,
+       row_number() OVER (ORDER BY round(cv_accuracy, 9) DESC, k) = 1 AS is_best
 FROM (SELECT k, avg(is_right) AS accuracy FROM verdicts GROUP BY k, fold)
 GROUP BY k

@@ -2,7 +2,8 @@ WITH cells AS ${small_digit_pixels}, overall AS (
     SELECT 1e-9 * max(spread) AS added, max(n) AS n_train
     FROM (SELECT var_pop(value) AS spread, count(*) AS n FROM cells WHERE split = 'train' GROUP BY slot)
 ), fit AS (
-    SELECT slot, label AS predicted, count(*) / n_train AS class_share, avg(value) AS mean, var_pop(value) + added AS spread
+    SELECT slot, label AS predicted, count(*) / n_train AS class_share,
+           avg(value) AS mean, var_pop(value) + added AS spread
     FROM cells, overall WHERE split = 'train' GROUP BY slot, label, n_train, added
 )
 SELECT image_id, label, predicted,

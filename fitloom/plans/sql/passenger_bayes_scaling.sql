@@ -7,7 +7,8 @@ WITH cells AS (
     SELECT variant, slot, survived AS class, count(*) AS members, avg(value) AS mean, var_pop(value) + added AS spread
     FROM cells JOIN floors USING (variant) WHERE split = 'train' GROUP BY variant, slot, survived, added
 ), chosen AS (
-    SELECT variant, passenger_id, survived, class, ln(members) - sum(ln(spread) + (value - mean) ** 2 / spread) / 2 AS score
+    SELECT variant, passenger_id, survived, class,
+           ln(members) - sum(ln(spread) + (value - mean) ** 2 / spread) / 2 AS score
     FROM cells JOIN fit USING (variant, slot)
     WHERE split = 'test'
     GROUP BY variant, passenger_id, survived, class, members

@@ -5,7 +5,8 @@ WITH days AS (
     WHERE list_count(load_mw || solar_mw || wind_pca) = 72
 ), cells AS (
     SELECT area_id, utc_date, season,
-           CASE WHEN place <= (held_out + 1) // 2 THEN 'test' WHEN place <= held_out THEN 'val' ELSE 'train' END AS split,
+           CASE WHEN place <= (held_out + 1) // 2 THEN 'test' WHEN place <= held_out THEN 'val'
+                ELSE 'train' END AS split,
            unnest(range(72)) AS slot,
            unnest(flatten([[load_mw[h], solar_mw[h], wind_pca[h]] FOR h IN range(1, 25)])) AS value
     FROM days

@@ -4,7 +4,8 @@ WITH stacked AS (
     WHERE survived IS NOT NULL
 ), shares AS (
     SELECT feature, category,
-           count(*) OVER (PARTITION BY feature, category, survived) / count(*) OVER (PARTITION BY feature, category) AS p,
+           count(*) OVER (PARTITION BY feature, category, survived)
+               / count(*) OVER (PARTITION BY feature, category) AS p,
            count(*) OVER (PARTITION BY feature, survived) / count(*) OVER (PARTITION BY feature) AS overall
     FROM stacked
 )

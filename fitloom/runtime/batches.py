@@ -18,6 +18,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.runtime.storage import file_size
+
 FAN_IN = 16
 
 Partials = Iterable[tuple[int, np.ndarray]]
@@ -25,6 +27,7 @@ Summarizer = Callable[[Iterator[pa.RecordBatch]], Partials]
 Merger = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _LIGHT_TASK_ROWS = 8192
+_SPLIT_BYTES = 64 << 20
 _PARTIAL_SCHEMA = "key long, origin long, partial binary"
 
 
@@ -45,6 +48,26 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
 
 
+def map_vectors(vectors: Column, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a row-wise matrix function to an array column, to equally long arrays at a time. Null stays null.
+
+    For hundreds of operations per row this is many times faster than Spark's array functions, which
+    are interpreted one value at a time.
+    """
+
+    @F.arrow_udf("array<double>")
+    def mapped(batch: pa.Array) -> pa.Array:
+        widths, parts = batch.value_lengths().fill_null(-1).to_numpy(), []
+        for width, rows in positions_by_value(widths):
+            if width < 0:
+                parts.append(pa.nulls(len(rows), pa.list_(pa.float64())))
+            else:
+                parts.append(to_lists(np.asarray(compute(to_matrix(batch.take(rows))), np.float64)))
+        return parts[0] if len(parts) == 1 else pa.concat_arrays(parts).take(widths.argsort(kind="stable").argsort())
+
+    return mapped(vectors)
+
+
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct integer with the positions that hold it."""
     order = np.argsort(values, kind="stable")
@@ -92,10 +115,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Use every core on a table read from a few files. Tables of many files are left unshuffled."""
-    spark = df.sparkSession
+    """Use every core on a table too small for Spark to split that far. A larger table is left unshuffled."""
+    spark, files = df.sparkSession, df.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    return df if len(df.inputFiles()) >= cores else df.repartition(task_count(spark))
+    if len(files) >= cores or sum(file_size(spark, path) for path in files) >= cores * _SPLIT_BYTES:
+        return df
+    return df.repartition(task_count(spark))
 
 
 class CachedRows:
@@ -121,10 +146,9 @@ class CachedRows:
     def __exit__(self, *error) -> None:
         self._tagged.unpersist()
 
-    def reduce(self, summarize: Summarizer, where: Column | None = None) -> dict[int, np.ndarray]:
-        """One pass that sums keyed arrays over all rows, or over those that meet a condition."""
-        rows = self.df if where is None else self.df.where(where)
-        return reduce_partitions(rows, summarize, partitions=self.partitions)
+    def reduce(self, summarize: Summarizer) -> dict[int, np.ndarray]:
+        """One pass that sums keyed arrays over all rows."""
+        return reduce_partitions(self.df, summarize, partitions=self.partitions)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fitloom.functions.columns import column
 
@@ -58,15 +58,26 @@ def join_local(df: DataFrame, by: Sequence[str], rows: Sequence[Sequence], field
             F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, fields)])
             for row in rows
         ]
-        return df.select("*", F.inline(F.array(*literals)))
+        return df.select("*", F.inline(F.array(*literals).cast(ArrayType(fields))))
     keys = StructType()
     for position, name in enumerate(by):
         keys.add(f"_key{position}", df.schema[name].dataType)
     table = local_table(df.sparkSession, rows, StructType([*keys, *fields]))
-    same_key = [column(name).eqNullSafe(F.col(key)) for name, key in zip(by, keys.names)]
+    # Plain equality makes the faster hash table, and is enough for a key that is never null here.
+    same_key = [
+        column(name).eqNullSafe(F.col(key)) if any(row[place] is None for row in rows) else column(name) == F.col(key)
+        for place, (name, key) in enumerate(zip(by, keys.names))
+    ]
     return df.join(F.broadcast(table), same_key).drop(*keys.names)
 
 
+def broadcast_if_small(table: DataFrame, limit: int = 100_000) -> DataFrame:
+    """The table marked for broadcast if it proves to be small, and otherwise unchanged."""
+    rows = table.limit(limit + 1).toArrow()
+    is_small = rows.num_rows <= limit and rows.nbytes <= BROADCAST_BYTES
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema)) if is_small else table
+
+
 def lookup(df: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
     """Left-join a table of scalars with one row per `key`, whose `frequency` says how common the key is.
 

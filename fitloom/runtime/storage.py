@@ -3,9 +3,13 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.functions.columns import columns
+
 _LOCAL_FOLDER_LOCK = threading.Lock()
 
 
@@ -32,14 +36,20 @@ def fresh_path(spark: SparkSession, prefix: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(prefix)}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write Parquet to a new path and return the table as stored, so that later steps do not recompute it."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(columns(df.columns)) if partition_by else stored
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once and cut its lineage. The scratch table goes away with the application."""
-    spark = df.sparkSession
-    path = fresh_path(spark, "scratch")
-    df.write.parquet(path)
-    files, scratch = hadoop_path(spark, path)
+    path = fresh_path(df.sparkSession, "scratch")
+    stored = write_table(df, path, partition_by)
+    files, scratch = hadoop_path(df.sparkSession, path)
     files.deleteOnExit(scratch)
-    return spark.read.schema(df.schema).parquet(path)
+    return stored
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of one of a DataFrame's `inputFiles`."""
+    files, location = hadoop_path(spark, unquote(uri))
+    return files.getFileStatus(location).getLen()
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in the form it expects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

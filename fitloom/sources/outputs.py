@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.columns import columns
 from fitloom.runtime.concurrency import run_concurrently
-from fitloom.runtime.storage import fresh_path
+from fitloom.runtime.storage import fresh_path, write_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -30,8 +29,7 @@ class JobOutput:
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not recompute it."""
-        df.write.partitionBy(*partition_by).parquet(self.path(name))
-        return self._spark.read.schema(df.schema).parquet(self.path(name)).select(columns(df.columns))
+        return write_table(df, self.path(name), partition_by)
 
     def report(self, **summaries: DataFrame) -> None:
         """Write each named summary of a few rows as one file of JSON lines."""

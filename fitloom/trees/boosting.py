@@ -90,7 +90,8 @@ class AdaBoost(Learner):
         classes = class_labels(labelled, self.label)
         thresholds = candidate_thresholds(labelled.where(~held_out), self.features)
         rule = SplitRule("gini", thresholds, len(classes), 1, 1, len(thresholds), seed=0)
-        examples = labelled.select(binned(self.features, thresholds), class_index(column(self.label), classes), held_out)
+        label = class_index(column(self.label), classes)
+        examples = labelled.select(binned(self.features, thresholds), label, held_out)
         tally, log_scale, stumps = np.zeros((*thresholds.shape, len(classes))), 0.0, []
         with CachedRows(spread(examples.toDF("bins", "label", "held_out")), light=True) as rows:
             while True:

@@ -8,20 +8,22 @@ cut below it with an alpha at least as high as its own. The path is then all cut
 import heapq
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column
 from fitloom.functions.vectors import class_index
 from fitloom.operators.ranking import with_running_totals
-from fitloom.runtime.bounded import collect_bounded, local_table, single_row, try_collect
+from fitloom.runtime.bounded import collect_bounded, distinct_values, local_table, single_row, try_collect
 from fitloom.runtime.storage import materialize
-from fitloom.trees.forest import Forest
+from fitloom.trees.forest import Forest, node_depth
 from fitloom.trees.splits import MAX_DEPTH
 
 # The cuts of a tree with up to this many splits are found in memory; of a larger one, level by level.
 LOCAL_SPLITS = 200_000
 
+_ROUNDING = 1e-12
+
 # What a cut changes: the summed impurity, the number of leaves, and the rows classified right.
 _CHANGES = ("impurity", "leaves", "train_right", "test_right")
 _CUT_SCHEMA = f"node_id int, deepest int, {', '.join(f'{name} double' for name in _CHANGES)}"
@@ -54,23 +56,25 @@ def prune(tree: Forest, alpha: float) -> Forest:
     """The tree that is left after every cut whose alpha is at most the given one."""
     nodes = tree.nodes.select("node_id", "depth", *_node_amounts(), F.lit(0.0).alias("test_right"))
     weight = single_row(tree.nodes.agg(F.max("weight").alias("weight")))["weight"]
-    tops = materialize(_cuts(nodes).where(_alpha() / weight <= alpha).select("node_id", F.lit(True).alias("is_cut")))
+    taken = _cuts(nodes).where(_alpha() / weight <= alpha * (1 + _ROUNDING))
+    tops = materialize(taken.select("node_id", F.lit(True).alias("is_cut")))
+    levels = distinct_values(tops.select(node_depth(F.col("node_id")).alias("depth")), "depth", MAX_DEPTH)
     # A node goes if a cut starts anywhere above it. Cuts near the root are few, so Spark can broadcast them.
     standing = tree.nodes
-    for level in collect_bounded(tops.select((F.length(F.bin("node_id")) - 1).alias("depth")).distinct(), 31, "depths"):
-        above = F.expr(f"if(depth > {level['depth']}, shiftright(node_id, depth - {level['depth']}), -node_id)")
-        at_level = tops.where(F.shiftright("node_id", level["depth"]) == 1).select(F.col("node_id").alias("top"))
+    for level in levels:
+        above = F.expr(f"if(depth > {level}, shiftright(node_id, depth - {level}), -node_id)")
+        at_level = tops.where(F.shiftright("node_id", level) == 1).select(F.col("node_id").alias("top"))
         standing = standing.join(at_level, above == F.col("top"), "left_anti")
     split = {name: F.when(F.col("is_cut").isNull(), F.col(name)) for name in ("feature", "threshold")}
     left = standing.join(tops, "node_id", "left").withColumns(split).select(tree.nodes.columns)
     return Forest(materialize(left), tree.trees, tree.classes, tree.features, tree.output)
 
 
-def _alpha():
+def _alpha() -> Column:
     return F.try_divide("impurity", -F.col("leaves"))
 
 
-def _node_amounts() -> list:
+def _node_amounts() -> list[Column]:
     return [
         F.col("feature").isNull().alias("is_leaf"),
         (F.col("impurity") * F.col("weight")).alias("impurity"),
@@ -130,7 +134,7 @@ def _cuts_by_level(splits: DataFrame) -> DataFrame:
         owned = cuts.withColumns({"owner": owner, "alpha": _alpha()})
         order = [F.col("node_id") != F.col("owner"), F.desc("alpha"), F.asc("node_id")]
         summed = with_running_totals(owned, order, {"rise": F.col("impurity"), "lost": -F.col("leaves")}, ["owner"])
-        is_taken = F.col("alpha") * (1 + 1e-12) >= F.col("rise") / F.col("lost")
+        is_taken = F.col("alpha") * (1 + _ROUNDING) >= F.col("rise") / F.col("lost")
         top = F.when(is_taken, F.col("owner")).otherwise(F.col("node_id"))
         cuts = materialize(_merged(summed.withColumn("node_id", top)))
     return cuts

@@ -136,6 +136,15 @@ def test_pruning_path_runs_from_the_full_tree_to_its_root(spark, data_dir, biops
     assert path.test_accuracy.max() >= 0.88
 
 
+def test_the_rules_of_the_pruned_tree_give_its_test_accuracy(spark, data_dir, biopsies):
+    leaves, test = collect(biopsy_models.pruned_tree_rules(spark, data_dir)), holdout(biopsies, 20, 0, "biopsy_id")[1]
+
+    right = np.concatenate([test.query(leaf.rule).diagnosis == leaf.predicted for leaf in leaves.itertuples()])
+    assert len(right) == len(test)
+    assert leaves.test_accuracy[0] == pytest.approx(right.mean())
+    assert right.mean() >= 0.88 and leaves.alpha[0] > 0
+
+
 def test_boosted_trees(spark, data_dir, biopsies):
     found = collect(biopsy_models.boosted_trees(spark, data_dir), "biopsy_id")
 

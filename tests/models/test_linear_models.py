@@ -157,11 +157,9 @@ def test_grid_search_refits_the_best_mllib_estimator(spark):
 
 def test_validation_curve_over_ridge_penalties(spark):
     y = X[:, 0] + NOISE
-    rows = examples(spark, X, y)
+    sides = examples(spark, X[:200], y[:200]), examples(spark, X[200:], y[200:])
 
-    trials = selection.validation_curve(
-        LeastSquares("ridge"), rows.where("id < 200"), rows.where("id >= 200"), squared_error(), selection.grid(alpha=[1, 99])
-    )
+    trials = selection.validation_curve(LeastSquares("ridge"), *sides, squared_error(), selection.grid(alpha=[1, 99]))
     for trial in trials:
         weights = brute_force.penalised_line(X[:200], y[:200], "ridge", trial.settings["alpha"])
         assert trial.mean == pytest.approx(np.mean((brute_force.with_ones(X[200:]) @ weights - y[200:]) ** 2))

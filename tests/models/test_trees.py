@@ -54,6 +54,7 @@ def test_a_forest_depends_on_neither_partitions_nor_memory_limits(spark, monkeyp
     first = grower.fit(examples(spark, X, Y, partitions=1)).nodes.orderBy("place").collect()
     monkeypatch.setattr(growth, "HISTOGRAM_VALUES", 600)
     monkeypatch.setattr(growth, "SUBTREE_VALUES", 120)
+    monkeypatch.setattr(growth, "HELD_NODES", 60)
 
     assert grower.fit(examples(spark, X, Y, partitions=6)).nodes.orderBy("place").collect() == first
     assert len({tuple(node.sums) for node in first if node.depth == 0}) == 3

@@ -53,7 +53,8 @@ def test_ordinal_codes_sort_by_value_and_can_be_undone(spark):
     found = codes.decode(codes.transform(rows), "again").orderBy("id").collect()
     assert [row.code for row in found] == [2, 1, 0, None, 2]
     assert all(row.again == row.colour for row in found)
-    assert collect(OrdinalEncoder("id", "code").fit(spark.range(8, 12)).codes, "code").category.tolist() == [8, 9, 10, 11]
+    of_numbers = OrdinalEncoder("id", "code").fit(spark.range(8, 12))
+    assert collect(of_numbers.codes, "code").category.tolist() == [8, 9, 10, 11]
 
 
 def test_a_value_without_a_code_is_refused_unless_null_is_asked_for(spark):
@@ -87,4 +88,5 @@ def test_a_pipeline_gives_the_same_rows_after_saving_and_loading(spark, out):
     fitted = Pipeline.load(f"{out}/unfitted").fit(rows)
     fitted.save(f"{out}/fitted")
 
-    assert sorted(PipelineModel.load(f"{out}/fitted").transform(rows).collect()) == sorted(fitted.transform(rows).collect())
+    loaded = PipelineModel.load(f"{out}/fitted")
+    assert sorted(loaded.transform(rows).collect()) == sorted(fitted.transform(rows).collect())

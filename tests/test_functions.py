@@ -64,7 +64,7 @@ def test_local_times_are_parsed_strictly(value, text, seconds):
 
 
 def test_angular_field(value):
-    assert_allclose(value(vectors.angular_field(constant_vector([0, 1, 2]))), [1, 0, -1, 0, -1, 0, -1, 0, 1], atol=1e-12)
+    assert value(vectors.angular_field(constant_vector([0, 1, 2]))) == [1, 0, -1, 0, -1, 0, -1, 0, 1]
     assert_allclose(value(vectors.angular_field(constant_vector([0.3, 0.3]))), [1] * 4)
 
 
@@ -85,7 +85,8 @@ def test_linear_score_of_any_width(spark, width):
     weights = np.linspace(-1e-7, 5, width)
     row = spark.range(1).select(constant_vector(range(width)).alias("odd.name"))
 
-    assert row.select(vectors.linear_score("odd.name", weights, 2)).first()[0] == pytest.approx(weights @ range(width) + 2)
+    (score,) = row.select(vectors.linear_score("odd.name", weights, 2)).first()
+    assert score == pytest.approx(weights @ range(width) + 2)
 
 
 def test_tensors_are_reshaped_and_transposed_as_in_numpy(value):

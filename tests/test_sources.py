@@ -55,8 +55,9 @@ def test_csv_types_can_be_inferred_under_awkward_names(spark, tmp_path):
 
 def test_wide_files_keep_entities_apart_that_differ_in_case(spark, out):
     rows = [("XA", 1.0), ("XA", 2.0), ("XA", float("nan")), ("xa", 5.0), ("XB", None)]
-    readings = local_table(spark, rows, "land string, v double").selectExpr("*", "timestamp_seconds(0) AS utc_timestamp")
-    write_wide_csv(readings, out, "utc_timestamp", "land", ["v"])
+    readings = local_table(spark, rows, "land string, v double")
+    timed = readings.selectExpr("*", "timestamp_seconds(0) AS utc_timestamp")
+    write_wide_csv(timed, out, "utc_timestamp", "land", ["v"])
 
     assert read_wide_csv(spark, out, "utc_timestamp", "^X").first().asDict() == {"XA_v": 3.0, "XB_v": None}
     assert spark.read.text(out).tail(1)[0].value == "1970-01-01T00:00:00Z,3.0,,5.0"

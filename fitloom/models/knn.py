@@ -45,6 +45,8 @@ class NearestNeighbours(Learner):
         accuracies = votes.groupBy("metric", "k", "weighting", "fold").agg(accuracy().alias("accuracy"))
         candidates, scores = grid(metric=metrics, k=ks, weighting=weightings), defaultdict(list)
         rows = collect_bounded(accuracies, len(candidates) * MAX_FOLDS, "fold scores")
+        if not rows:
+            raise ValueError("There are no rows in two different folds")
         for row in sorted(rows, key=lambda row: row["fold"]):
             scores[row["metric"], row["k"], row["weighting"]].append(row["accuracy"])
         return [Trial(settings, scores[tuple(settings.values())]) for settings in candidates]

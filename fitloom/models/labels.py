@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from fitloom.runtime.bounded import distinct_values
+from fitloom.functions.columns import column
+from fitloom.runtime.bounded import collect_bounded
 
 MAX_CLASSES = 1000
 
 
-def class_labels(df: DataFrame, label: str) -> list:
-    """The sorted labels. None at all, or as many as a measurement would have, is an error."""
-    classes = distinct_values(df, label, MAX_CLASSES)
-    if not classes:
+def class_sizes(df: DataFrame, label: str) -> dict:
+    """The number of rows per label, in label order. No label at all, or as many as a measurement has, is an error."""
+    counts = df.select(column(label).alias("label")).dropna().groupBy("label").count()
+    sizes = sorted((row["label"], row["count"]) for row in collect_bounded(counts, MAX_CLASSES, "classes"))
+    if not sizes:
         raise ValueError("There are no rows to learn from")
-    return classes
+    return dict(sizes)
+
+
+def class_labels(df: DataFrame, label: str) -> list:
+    """The sorted labels."""
+    return list(class_sizes(df, label))

@@ -39,7 +39,7 @@ class VectorSummary:
 
 
 def summarize_groups(df: DataFrame, features: str, *by: str) -> dict[tuple, VectorSummary]:
-    """Summarise a vector column per group in one aggregation. Fails if there are no rows."""
+    """Summarise a vector column per group in one aggregation."""
     metrics = ("mean", "variance", "min", "max")
     summary = Summarizer.metrics("count", *metrics).summary(array_to_vector(column(features)))
     grouped = df.groupBy(columns(by) or F.lit(True)).agg(summary.alias("_summary"))
@@ -49,14 +49,12 @@ def summarize_groups(df: DataFrame, features: str, *by: str) -> dict[tuple, Vect
     for row in collect_bounded(listed, MAX_SUMMARIES, "groups"):
         count, (mean, variance, low, high) = row["_count"], np.array(row["_vectors"])
         summaries[tuple(row[name] for name in by)] = VectorSummary(count, mean, variance * (1 - 1 / count), low, high)
-    if not summaries:
-        raise ValueError("There are no rows to learn from")
     return summaries
 
 
 def summarize_vectors(df: DataFrame, features: str = "features") -> VectorSummary:
-    """Summarise a vector column over all rows."""
-    return summarize_groups(df, features)[()]
+    """Summarise a vector column over all rows. Without rows, the summary has no positions."""
+    return summarize_groups(df, features).get((), VectorSummary(0, *np.empty((4, 0))))
 
 
 @dataclass
@@ -88,13 +86,15 @@ class MinMaxScaler(Learner):
 
 @dataclass
 class Rescaler(Fitted):
-    """Replaces each feature by `(value - origin) / span`."""
+    """Replaces each feature by `(value - origin) / span`. Fitted to no rows, it changes nothing."""
 
     features: str
     origins: list[float]
     spans: list[float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if not self.origins:
+            return dataset
         origins, spans = constant_vector(self.origins), constant_vector(self.spans)
         scaled = F.transform(column(self.features), lambda value, i: (value - origins[i]) / spans[i])
         return dataset.withColumn(self.features, scaled)

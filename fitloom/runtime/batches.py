@@ -93,34 +93,18 @@ def reduce_partitions(
     return _fold(_decode(partials.toArrow().to_batches()), merge)
 
 
-def reduce_on_executors(
-    df: DataFrame, summarize: Summarizer, finish: Callable[[int, Iterator[np.ndarray]], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Shuffle keyed arrays and let `finish` turn those of each key into rows, if they are too many to collect."""
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(summarize(batches))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, partials in groupby(_decode(batches), itemgetter(0)):
-            yield finish(key, (partial for _, partial in partials))
-
-    shuffled = df.mapInArrow(emit, _PARTIAL_SCHEMA).repartition(task_count(df.sparkSession), "key")
-    return shuffled.sortWithinPartitions("key", "origin").mapInArrow(gather, schema)
-
-
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that feeds heavy work, which must not be coalesced by its size."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Use every core on a table too small for Spark to split that far. A larger table is left unshuffled."""
     spark, files = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
+    cores = core_count(spark)
     if len(files) >= cores or sum(file_size(spark, path) for path in files) >= cores * _SPLIT_BYTES:
         return df
-    return df.repartition(task_count(spark))
+    return df.repartition(cores)
 
 
 class CachedRows:
@@ -150,6 +134,21 @@ class CachedRows:
         """One pass that sums keyed arrays over all rows."""
         return reduce_partitions(self.df, summarize, partitions=self.partitions)
 
+    def regroup(
+        self, summarize: Summarizer, finish: Callable[[int, Iterator[np.ndarray]], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """One pass for keyed arrays that are too many to collect: `finish` turns those of each key into rows."""
+
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _encode(summarize(batches))
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for key, partials in groupby(_decode(batches), itemgetter(0)):
+                yield finish(key, (partial for _, partial in partials))
+
+        by_key = self.df.mapInArrow(emit, _PARTIAL_SCHEMA).repartitionById(self.partitions, F.col("key").cast("int"))
+        return by_key.sortWithinPartitions("key", "origin").mapInArrow(gather, schema)
+
 
 @contextmanager
 def shared(spark: SparkSession, model_state: object) -> Iterator[Broadcast]:

@@ -33,9 +33,11 @@ def test_scalers(spark, scaler, expected, of_constant):
     assert_allclose(found.T, [expected, [of_constant] * 4], atol=1e-6)
 
 
-def test_a_scaler_needs_rows(spark):
-    with pytest.raises(ValueError, match="no rows"):
-        StandardScaler().fit(examples(spark, np.ones((2, 2))).where("id < 0"))
+@pytest.mark.parametrize("scaler", [MinMaxScaler(), StandardScaler()])
+def test_a_scaler_fitted_to_no_rows_changes_nothing(spark, scaler):
+    rows = examples(spark, np.full((1, 2), 3.0))
+
+    assert scaler.fit(rows.where("id < 0")).transform(rows).first().features == [3, 3]
 
 
 def test_imputer_strategies_and_ties(spark):

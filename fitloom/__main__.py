@@ -22,7 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="folder for the result, reports and models")
     options = parser.parse_args(arguments)
 
-    spark, run = build_session(), jobs[options.job]
+    spark = build_session()
+    run = jobs[options.job]
     output = JobOutput(spark, options.output_dir)
     extra = {"output_dir": output.folder} if "output_dir" in inspect.signature(run).parameters else {}
     result = run(spark, options.data_dir, **extra)

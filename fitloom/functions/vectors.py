@@ -31,7 +31,8 @@ def linear_score(features: str, weights: Sequence[float], bias: float = 0.0) ->
 
 def linear_scores(features: str, weights: Sequence[Sequence[float]], biases: Sequence[float]) -> Column:
     """The array of one linear score per row of `weights`."""
-    matrix, offsets = np.array(weights, float), np.array(biases, float)
+    matrix = np.array(weights, float)
+    offsets = np.array(biases, float)
     if matrix.size > _UNROLLED_TERMS:
         return map_vectors(column(features), lambda rows: rows @ matrix.T + offsets)
     products = [[f"{quoted(features)}[{i}] * {_double(weight)}" for i, weight in enumerate(row)] for row in matrix]

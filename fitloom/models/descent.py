@@ -46,7 +46,9 @@ def gradient_descent(
         if not rows.count:
             raise ValueError("There are no rows to learn from")
         size = single_row(rows.df.selectExpr("max(size(features)) + 1 AS size"))["size"]
-        path, costs, settled = np.zeros((steps + 1, size)), np.zeros(steps), 0
+        path = np.zeros((steps + 1, size))
+        costs = np.zeros(steps)
+        settled = 0
         look_ahead = max(1, min(_LOOK_AHEAD, _VALUES_PER_CHUNK // size**2))
         while settled < steps:
             guess = path[settled : min(settled + look_ahead, steps)].copy()
@@ -55,7 +57,8 @@ def gradient_descent(
                 drift = path[step] - place
                 slope = values[1 : size + 1] + values[size + 1 :].reshape(size, size) @ drift
                 if step == settled and np.abs(drift).max() <= _SETTLED * (1 + np.abs(place).max()):
-                    costs[step], settled = values[0], settled + 1
+                    costs[step] = values[0]
+                    settled = settled + 1
                 path[step + 1] = np.clip(path[step] - rate * slope, -1e100, 1e100)
     return DescentPath(costs, path[1:])
 
@@ -64,12 +67,14 @@ def _measuring(places: np.ndarray):
     """Sums the loss, gradient and Hessian at each of the given weights."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
-        loss, chunk = LogLoss(), max(1, _VALUES_PER_CHUNK // max(len(places), places.shape[1] ** 2))
+        loss = LogLoss()
+        chunk = max(1, _VALUES_PER_CHUNK // max(len(places), places.shape[1] ** 2))
         for batch in batches:
             signed = np.c_[np.ones(len(batch)), to_matrix(batch["features"])] * batch["sign"].to_numpy()[:, None]
             for start in range(0, len(signed), chunk):
                 part = signed[start : start + chunk]
-                margins, products = places @ part.T, (part[:, :, None] * part[:, None]).reshape(len(part), -1)
+                margins = places @ part.T
+                products = (part[:, :, None] * part[:, None]).reshape(len(part), -1)
                 summed_loss = loss.value(margins, 0.0).sum(axis=1)
                 yield 0, np.c_[summed_loss, -loss.pull(margins, 0.0) @ part, loss.curvature(margins, 0.0) @ products]
 

@@ -43,7 +43,8 @@ class NearestNeighbours(Learner):
         join = NeighbourJoin(self.key, max(ks), metrics, self.features, self.label, "fold")
         votes = neighbour_votes(join.exact(folded, folded), max(ks), weightings).where(F.col("k").isin(*ks))
         accuracies = votes.groupBy("metric", "k", "weighting", "fold").agg(accuracy().alias("accuracy"))
-        candidates, scores = grid(metric=metrics, k=ks, weighting=weightings), defaultdict(list)
+        candidates = grid(metric=metrics, k=ks, weighting=weightings)
+        scores = defaultdict(list)
         rows = collect_bounded(accuracies, len(candidates) * MAX_FOLDS, "fold scores")
         if not rows:
             raise ValueError("There are no rows in two different folds")
@@ -75,7 +76,8 @@ def neighbour_votes(neighbours: DataFrame, max_k: int, weightings: Sequence[str]
     Tallies only grow as neighbours are added, so the winner at `k` is the highest tally seen so far.
     No window here spans more than one query's neighbours.
     """
-    rank, distance = F.col("neighbour_rank"), settled(F.col("distance"))
+    rank = F.col("neighbour_rank")
+    distance = settled(F.col("distance"))
     query = Window.partitionBy("id", "metric").orderBy(rank)
     so_far = query.rowsBetween(Window.unboundedPreceding, 0)
     same_label = Window.partitionBy("id", "metric", "neighbour_label").orderBy(rank)

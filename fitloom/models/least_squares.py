@@ -54,9 +54,12 @@ class RowFactor:
         Of equally good unpenalised fits, the one with the smallest coefficients is returned.
         """
         means = self.triangle[0, 1:] / self.triangle[0, 0]
-        design, target = self.triangle[1:, 1:-1], self.triangle[1:, -1]
+        design = self.triangle[1:, 1:-1]
+        target = self.triangle[1:, -1]
         varying = np.linalg.norm(design, axis=0) > _NOISE * np.linalg.norm(self.triangle[:, 1:-1], axis=0)
-        design, zeros, weights = design[:, varying], np.zeros(varying.sum()), np.zeros(len(varying))
+        design = design[:, varying]
+        zeros = np.zeros(varying.sum())
+        weights = np.zeros(len(varying))
         if penalty == "lasso":
             penalties = zeros + alpha * self.count
             weights[varying] = minimize_quadratic(design.T @ design, -design.T @ target, penalties, zeros)

@@ -45,7 +45,9 @@ def minimize_quadratic(
     scale = np.sqrt(np.maximum(np.diag(curvature), 1e-30))
     # A trace of damping keeps the solves defined when features are exact combinations of each other.
     matrix = curvature / np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
-    origin, slope, penalties = start * scale, slope / scale, l1_penalties / scale
+    origin = start * scale
+    slope = slope / scale
+    penalties = l1_penalties / scale
     if not penalties.any():
         return start - np.linalg.solve(matrix, slope) / scale
     point, signs = origin.copy(), np.sign(origin)

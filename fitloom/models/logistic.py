@@ -95,7 +95,8 @@ class SoftmaxRegression(Learner):
             maxIter=self.max_iterations,
         )
         fitted = solver.fit(vectors)
-        weights, intercepts = fitted.coefficientMatrix.toArray(), np.nan_to_num(fitted.interceptVector.toArray())
+        weights = fitted.coefficientMatrix.toArray()
+        intercepts = np.nan_to_num(fitted.interceptVector.toArray())
         return SoftmaxModel(classes, weights.tolist(), intercepts.tolist(), self.features, self.output)
 
 

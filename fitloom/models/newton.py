@@ -108,12 +108,15 @@ class _Fit:
     """One fit between passes: where it stands, and the step that it proposes."""
 
     def __init__(self, problem: int, objective: Objective, loss: Loss, size: int):
-        self.problem, self.objective, self.loss = problem, objective, loss
+        self.problem = problem
+        self.objective = objective
+        self.loss = loss
         self.weights, self.step = np.zeros(size), np.zeros(size)
         self.smoothing = self.next_smoothing = loss.first_smoothing
         self.passes, self.done = 0, False
         penalised = np.r_[np.ones(size - 1), 0.0]
-        self._l1, self._l2 = objective.l1_ratio * penalised, (1 - objective.l1_ratio) * penalised
+        self._l1 = objective.l1_ratio * penalised
+        self._l2 = (1 - objective.l1_ratio) * penalised
 
     def probe(self) -> np.ndarray:
         return np.concatenate([[self.objective.held_out, self.smoothing, self.next_smoothing], self.weights, self.step])
@@ -136,12 +139,15 @@ class _Fit:
             self.step = self.step * (_STEP_SHARES[gains.argmax()] or _STEP_SHARES[-2] / 2)
 
     def _propose(self, derivatives: np.ndarray) -> None:
-        size, (loss, gap) = len(self.weights), derivatives[:2]
+        size = len(self.weights)
+        loss, gap = derivatives[:2]
         slope = derivatives[2 : 2 + size] + self._l2 * self.weights
-        curvature, upper = np.empty((size, size)), _upper_triangle(size)
+        curvature = np.empty((size, size))
+        upper = _upper_triangle(size)
         curvature[upper] = curvature.T[upper] = derivatives[2 + size :]
         target = minimize_quadratic(curvature + np.diag(self._l2), slope, self._l1, self.weights)
-        self.step, self.smoothing = target - self.weights, self.next_smoothing
+        self.step = target - self.weights
+        self.smoothing = self.next_smoothing
         promised = self._l1 @ (np.abs(self.weights) - np.abs(target)) - slope @ self.step
         allowed = self.loss.tolerance * (loss + self._penalty(self.weights)) + 1e-9 * self.objective.cost
         self.done = promised + gap <= allowed
@@ -171,11 +177,13 @@ def _measure(signed: np.ndarray, folds: np.ndarray, probes: np.ndarray, loss: Lo
     """Per fit: the loss at each share of its step; then the true loss, gap, gradient and Hessian at its end."""
     held_out, smoothing, next_smoothing = probes.T[:3, :, None]
     start, change = (part @ signed.T for part in np.split(probes[:, 3:], 2, axis=1))
-    used, margins = folds != held_out, start + change
+    used = folds != held_out
+    margins = start + change
     pull = loss.pull(margins, next_smoothing)
     sums = [loss.value(start + share * change, smoothing) for share in _STEP_SHARES]
     sums += [loss.value(margins, 0.0), loss.gap(margins, pull)]
-    upper, hessians = _upper_triangle(signed.shape[1]), []
+    upper = _upper_triangle(signed.shape[1])
+    hessians = []
     for root in np.sqrt(loss.curvature(margins, smoothing) * used):
         weighted = signed * root[:, None]
         hessians.append((weighted.T @ weighted)[upper])

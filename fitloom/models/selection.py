@@ -102,7 +102,8 @@ def accuracy_trials(
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
-            vectors, labels = to_matrix(batch[features]), batch[label].to_numpy(zero_copy_only=False)
+            vectors = to_matrix(batch[features])
+            labels = batch[label].to_numpy(zero_copy_only=False)
             for fold, rows in positions_by_value(batch["fold"].to_numpy()):
                 yield fold, np.r_[len(rows), (predict(fold, vectors[rows]) == labels[rows, None]).sum(axis=0)]
 

@@ -80,7 +80,8 @@ class Architecture:
 
     def initial_weights(self, seed: int, spread: float | None = None) -> np.ndarray:
         """Uniform weights within `spread`, or else within the bound that suits each layer (He et al., 2015)."""
-        random, parts = np.random.default_rng(seed), []
+        random = np.random.default_rng(seed)
+        parts = []
         last = max(place for place, role, _ in self._tensors() if role == "weight")
         for place, role, shape in self._tensors():
             if role == "weight":
@@ -92,7 +93,8 @@ class Architecture:
 
     def views(self, vector: np.ndarray) -> list[Tensors]:
         """Each layer's tensors as views of a flat vector."""
-        tensors, start = [{} for _ in self.layers], 0
+        tensors = [{} for _ in self.layers]
+        start = 0
         for place, role, shape in self._tensors():
             tensors[place][role] = vector[start : start + math.prod(shape)].reshape(shape)
             start += math.prod(shape)
@@ -124,7 +126,9 @@ class Replica:
     """One task's copy of a network."""
 
     def __init__(self, architecture: Architecture, weights: np.ndarray):
-        self.architecture, self.weights, self.gradient = architecture, weights, np.zeros_like(weights)
+        self.architecture = architecture
+        self.weights = weights
+        self.gradient = np.zeros_like(weights)
         self._steps = list(zip(architecture.layers, architecture.views(weights), architecture.views(self.gradient)))
 
     def outputs(self, rows: np.ndarray) -> np.ndarray:
@@ -140,7 +144,8 @@ class Replica:
 
     def learn(self, rows: np.ndarray, labels: np.ndarray, random: Random) -> np.ndarray:
         """As `assess` but in training mode, and leaves the gradient of the mean loss in `gradient`."""
-        x, tape = self.architecture.input.arrange(rows, self.weights.dtype), []
+        x = self.architecture.input.arrange(rows, self.weights.dtype)
+        tape = []
         for layer, tensors, gradients in self._steps:
             x, backward = layer.forward(x, tensors, gradients, random)
             tape.append(backward)
@@ -190,7 +195,8 @@ class ConvolutionalLayout:
 
     def build(self, source: Input, classes: int) -> Architecture:
         """The classifier with this layout."""
-        layers, pooled = [], self.blocks if self.pooled_blocks is None else self.pooled_blocks
+        layers = []
+        pooled = self.blocks if self.pooled_blocks is None else self.pooled_blocks
         for block, (filters, kernel) in enumerate(zip(self.filters, self.kernels), 1):
             pooling = [Pooling(self.pool_size, self.pooling)] if block <= pooled else []
             # Taking maxima commutes with the rectifier, and leaves it fewer values to work on.
@@ -209,11 +215,17 @@ def _loss(name: LossName, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.n
     outputs = outputs.astype(np.float64)
     if name == "cross_entropy":
         shifted = outputs - outputs.max(axis=0)
-        logs, is_label = shifted - np.log(np.exp(shifted).sum(axis=0)), np.arange(len(outputs))[:, None] == labels
-        losses, right, slope = -logs[is_label], outputs.argmax(axis=0) == labels, np.exp(logs) - is_label
+        logs = shifted - np.log(np.exp(shifted).sum(axis=0))
+        is_label = np.arange(len(outputs))[:, None] == labels
+        losses = -logs[is_label]
+        right = outputs.argmax(axis=0) == labels
+        slope = np.exp(logs) - is_label
     elif name == "binary_cross_entropy":
-        losses, right = np.logaddexp(0, outputs) - labels * outputs, (outputs > 0) == labels
+        losses = np.logaddexp(0, outputs) - labels * outputs
+        right = (outputs > 0) == labels
         slope = (1 + np.tanh(outputs / 2)) / 2 - labels
     else:
-        losses, right, slope = (outputs - labels) ** 2, np.zeros(1), 2 * (outputs - labels)
+        losses = (outputs - labels) ** 2
+        right = np.zeros(1)
+        slope = 2 * (outputs - labels)
     return np.array([len(labels), losses.sum(), right.sum()]), slope

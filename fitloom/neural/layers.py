@@ -83,14 +83,18 @@ class Convolution(Layer):
         return {"weight": (self.filters, shape[1], *self.kernel), "bias": (self.filters,)}
 
     def forward(self, x, tensors, gradients, random):
-        (height, width), batch, weight = self._unstrided(x.shape), x.shape[-1], tensors["weight"]
-        windows, taken = _windows(x, self.kernel, self._margins()), np.s_[:: self.strides[0], :, :: self.strides[1]]
+        height, width = self._unstrided(x.shape)
+        batch = x.shape[-1]
+        weight = tensors["weight"]
+        windows = _windows(x, self.kernel, self._margins())
+        taken = np.s_[:: self.strides[0], :, :: self.strides[1]]
         y = _filtered(weight.transpose(0, 2, 3, 1).reshape(self.filters, -1), windows)
         y += tensors["bias"][:, None]
 
         def backward(dy, is_first=False):
             if max(self.strides) > 1:
-                sparse, dy = dy, np.zeros((height, self.filters, width, batch), dy.dtype)
+                sparse = dy
+                dy = np.zeros((height, self.filters, width, batch), dy.dtype)
                 dy[taken] = sparse
             rows = dy.reshape(height, self.filters, -1)
             summed = (windows @ rows.swapaxes(1, 2)).sum(axis=0)
@@ -122,7 +126,8 @@ class Pooling(Layer):
         return shape[0] // self.size[0], shape[1], shape[2] // self.size[1]
 
     def forward(self, x, tensors, gradients, random):
-        (tall, wide), (height, _, width) = self.size, self.output_shape(x.shape)
+        tall, wide = self.size
+        height, _, width = self.output_shape(x.shape)
         cells = [np.s_[i : height * tall : tall, :, j : width * wide : wide] for i in range(tall) for j in range(wide)]
         stacked = np.stack([x[cell] for cell in cells])
         y = stacked.max(axis=0) if self.kind == "max" else stacked.mean(axis=0)
@@ -148,7 +153,8 @@ class BatchNorm(Layer):
         return dict.fromkeys(("scale", "bias", "running_mean", "running_variance"), (shape[1],))
 
     def forward(self, x, tensors, gradients, random):
-        rows, count = x.reshape(*x.shape[:2], -1), x.size // x.shape[1]
+        rows = x.reshape(*x.shape[:2], -1)
+        count = x.size // x.shape[1]
         mean = np.einsum("hcn->c", rows) / count if random else tensors["running_mean"]
         centred = rows - mean[:, None]
         variance = np.einsum("hcn,hcn->c", centred, centred) / count if random else tensors["running_variance"]
@@ -215,7 +221,9 @@ def _filtered(filters: np.ndarray, windows: np.ndarray) -> np.ndarray:
 def _windows(x: np.ndarray, kernel: tuple[int, int], margins: list[tuple[int, int]]) -> np.ndarray:
     """Per output row, the matrix of its input patches. Only horizontal shifts are copied; vertical
     ones are overlapping views of the same memory (Cho and Brand, 2017)."""
-    (height, channels, width, batch), (tall, wide), ((top, bottom), (left, right)) = x.shape, kernel, margins
+    height, channels, width, batch = x.shape
+    tall, wide = kernel
+    (top, bottom), (left, right) = margins
     span = width + left + right - wide + 1
     shifted = np.zeros((top + height + bottom, wide, channels, span, batch), x.dtype)
     for j in range(wide):

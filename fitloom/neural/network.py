@@ -47,7 +47,8 @@ class Network(Fitted):
 
     def outputs(self, features: Column) -> Column:
         """The last layer's values as an expression. A null input gives null."""
-        architecture, weights = self.architecture, SparkSession.active().sparkContext.broadcast(self.weights)
+        architecture = self.architecture
+        weights = SparkSession.active().sparkContext.broadcast(self.weights)
 
         def run(rows: np.ndarray) -> np.ndarray:
             if rows.shape[1] != math.prod(architecture.input.shape):
@@ -83,7 +84,8 @@ class Network(Fitted):
     @classmethod
     def from_weight_table(cls, architecture: Architecture, table: DataFrame, **columns: str) -> "Network":
         """The inverse of `weight_table`. An absent, repeated or misshapen tensor is an error."""
-        shapes, parts = architecture.tensor_shapes(), []
+        shapes = architecture.tensor_shapes()
+        parts = []
         stored = table.where(F.col("tensor").isin(*shapes)).limit(len(shapes) + 1).toArrow()
         names = stored["tensor"].to_pylist()
         for name, shape in shapes.items():

@@ -90,7 +90,8 @@ def prune_collinear(found: Moments, limit: float = 5.0, rule: Literal["highest",
 
     Of the offenders, rule `highest` drops the most inflated and rule `name` the one named last.
     """
-    remaining, dropped = list(found.names), []
+    remaining = list(found.names)
+    dropped = []
     while True:
         shares = unexplained_shares(found.of(remaining))
         inflation = {name: 1 / left if left else math.inf for name, left in shares.items()}

@@ -13,7 +13,8 @@ def class_impurity(df: DataFrame, label: str, by: Sequence[str] = (), weight: Co
     """`n_rows`, `gini` and base-2 `entropy` of the label per group. `weight` counts pre-aggregated rows."""
     rows = F.count("*") if weight is None else F.sum(weight)
     counts = df.groupBy(*columns(by), column(label)).agg(rows.alias("_n")).where(F.col("_n") > 0)
-    count, total = F.col("_n").cast("double"), F.sum("_n").cast("double")
+    count = F.col("_n").cast("double")
+    total = F.sum("_n").cast("double")
     entropy = (total * F.log2(total) - F.sum(count * F.log2(count))) / total
     return counts.groupBy(columns(by)).agg(
         F.sum("_n").alias("n_rows"),

@@ -55,7 +55,8 @@ def binary_metrics(
     weight: str | None = None,
 ) -> DataFrame:
     """Counts, accuracy, precision, recall and F1 of class 1, and the accuracy on the other rows."""
-    positive, flagged = column(label) == 1, column(prediction) == 1
+    positive = column(label) == 1
+    flagged = column(prediction) == 1
     correct = column(label) == column(prediction)
 
     def mass(condition: Column) -> Column:
@@ -101,7 +102,8 @@ def classification_report(
     sides = _cell_counts(df, label, prediction, by).withColumn(
         "scope", F.explode(F.array_distinct(F.array("actual", "predicted")))
     )
-    is_actual, is_predicted = F.col("scope") == F.col("actual"), F.col("scope") == F.col("predicted")
+    is_actual = F.col("scope") == F.col("actual")
+    is_predicted = F.col("scope") == F.col("predicted")
     support, calls, hits = (
         F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
         for condition in (is_actual, is_predicted, is_actual & is_predicted)

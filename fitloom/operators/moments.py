@@ -60,7 +60,8 @@ class PairwiseMoments:
 
 def moments(df: DataFrame, names: Sequence[str]) -> Moments:
     """The moments of the rows that have all the named columns. Without such rows they are all 0."""
-    rows, width = _doubles(df, names).dropna(), len(names)
+    rows = _doubles(df, names).dropna()
+    width = len(names)
     if width > NARROW:
         count, mean, _, scatter = _pair_sums(rows)
         return Moments(tuple(names), int(count[0, 0]), np.diag(mean), scatter / max(count[0, 0], 1))
@@ -71,7 +72,8 @@ def moments(df: DataFrame, names: Sequence[str]) -> Moments:
             F.array(*[F.covar_pop(*pair) for pair in combinations_with_replacement(rows.columns, 2)]).alias("pairs"),
         )
     )
-    covariance, upper = np.zeros((width, width)), np.triu_indices(width)
+    covariance = np.zeros((width, width))
+    upper = np.triu_indices(width)
     covariance[upper] = covariance.T[upper] = [value or 0.0 for value in summary["pairs"]]
     return Moments(tuple(names), summary["count"], np.array([value or 0.0 for value in summary["mean"]]), covariance)
 
@@ -110,8 +112,11 @@ def _pair_sums(rows: DataFrame) -> np.ndarray:
 def _sums_of_batch(values: np.ndarray) -> np.ndarray:
     known = ~np.isnan(values)
     middle = np.nan_to_num(np.sort(values, axis=0)[known.sum(axis=0) // 2, np.arange(values.shape[1])])
-    shifted, mask = np.where(known, values - middle, 0.0), known.astype(np.float64)
-    count, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted * shifted).T @ mask
+    shifted = np.where(known, values - middle, 0.0)
+    mask = known.astype(np.float64)
+    count = mask.T @ mask
+    sums = shifted.T @ mask
+    raw_squares = (shifted * shifted).T @ mask
     divisor = np.maximum(count, 1)
     squares = raw_squares - sums * sums / divisor
     squares[squares <= _NOISE * raw_squares] = 0.0

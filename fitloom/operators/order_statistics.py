@@ -104,7 +104,9 @@ class _Search:
     """The passes over some columns of one table. A slot is one of those columns within one group."""
 
     def __init__(self, df: DataFrame, values: list[Column], by: Sequence[str], position: Callable[[Column], Column]):
-        self._by, self._width, self._position = by, len(values), position
+        self._by = by
+        self._width = len(values)
+        self._position = position
         self._rows = df.select(*columns(by), F.array(*values).alias("_values"))
 
     def group_of(self, extent: dict) -> tuple:
@@ -130,7 +132,8 @@ class _Search:
         numbering = [(*group, slot) for group, slot in first_slots.items()]
         while ranges:
             numbered = join_local(self._rows, self._by, numbering, StructType.fromDDL("_slot int"))
-            values, narrowed = self.values(numbered).withColumn("_slot", F.col("_slot") + F.col("_column")), []
+            values = self.values(numbered).withColumn("_slot", F.col("_slot") + F.col("_column"))
+            narrowed = []
             for number, exact, low, high, below, count in map(dict.values, _bins_holding_ranks(values, ranges)):
                 inside = [rank for rank in ranges[number].ranks if below < rank <= below + count]
                 if exact is None:
@@ -157,7 +160,10 @@ def _bins_holding_ranks(values: DataFrame, ranges: list[_Range]) -> list[dict]:
         (span.slot, number, span.low, span.high, all_small or span.count <= BINS or span.low == span.high)
         for number, span in enumerate(ranges)
     ]
-    position, low, high, small = F.col("_position"), F.col("_from"), F.col("_to"), F.col("_small")
+    position = F.col("_position")
+    low = F.col("_from")
+    high = F.col("_to")
+    small = F.col("_small")
     fields = StructType.fromDDL("_range int, _from double, _to double, _small boolean")
     bins = join_local(values, ["_slot"], bounds, fields).where(position.between(low, high)).groupBy(
         "_range",

@@ -38,7 +38,8 @@ class PrincipalComponents(Learner):
         found = found.of(self.columns)
         scales = np.where((found.deviation > 0) & self.standardize, found.deviation, 1.0)
         variances, vectors = np.linalg.eigh(found.covariance / np.outer(scales, scales))
-        variances, axes = np.maximum(variances[::-1], 0), vectors.T[::-1]
+        variances = np.maximum(variances[::-1], 0)
+        axes = vectors.T[::-1]
         shares = variances / (variances.sum() or 1.0)
         largest = axes[np.arange(len(axes)), np.abs(axes).round(12).argmax(axis=1)]
         leaning = {"largest": largest, "sum": axes.sum(axis=1)}[self.positive]

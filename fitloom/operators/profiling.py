@@ -98,8 +98,11 @@ def class_balance(df: DataFrame, label: str, split: str = "split") -> DataFrame:
 
 def box_plot_figures(df: DataFrame, names: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count per column; fences lie `reach` box heights outside the box."""
-    values, boxes = long_values(df, names), quantiles(df, names, {"q1": 0.25, "q2": 0.5, "q3": 0.75})
-    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    values = long_values(df, names)
+    boxes = quantiles(df, names, {"q1": 0.25, "q2": 0.5, "q3": 0.75})
+    value = F.col("value")
+    q1 = F.col("q1")
+    q3 = F.col("q3")
     margin = reach * (q3 - q1) + _EDGE_TOLERANCE
     inside = value.between(q1 - margin, q3 + margin)
     # There is one box per named column.
@@ -116,7 +119,10 @@ def box_plot_figures(df: DataFrame, names: Sequence[str], reach: float = 1.5) ->
 
 def histograms_by_class(df: DataFrame, names: Sequence[str], label: str, bins: int = 40) -> DataFrame:
     """Equal-width counts per column and class over that class's own range, empty bins included."""
-    by, value, low, high = ["column_name", label], F.col("value"), F.col("low"), F.col("high")
+    by = ["column_name", label]
+    value = F.col("value")
+    low = F.col("low")
+    high = F.col("high")
     values = long_values(df.where(column(label).isNotNull()), names, [label]).where(value.isNotNull())
     padding = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     extents = values.groupBy(columns(by)).agg(F.min(value) - padding, F.max(value) + padding)

@@ -75,7 +75,8 @@ def unpack_features(df: DataFrame, names: Sequence[str], features: str = "featur
 
 
 def _resolve(df: DataFrame, selectors: Iterable[str | int | slice]) -> list[str]:
-    known, names = df.columns, []
+    known = df.columns
+    names = []
     for selector in selectors:
         if isinstance(selector, slice):
             first, last = selector.start, selector.stop

@@ -46,7 +46,8 @@ def with_running_totals(
     rows = df.withColumns(dict(amounts))
     if block is None:
         ranged = rows.repartitionByRange(*columns(by), *order)
-        rows, block = materialize(ranged.withColumn("_range", F.spark_partition_id())), F.col("_range")
+        rows = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+        block = F.col("_range")
     rows = _with_block(rows, by, block)
     blocks = rows.groupBy("_block").agg(*[F.sum(name).alias(name) for name in amounts])
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -102,7 +102,9 @@ def _weighted_amounts() -> dict[str, Column]:
 
 
 def _observe(state: Column, entry: Column, patience: int, min_delta: float) -> Column:
-    epoch, value, stale = entry["epoch"].cast("int"), entry["value"], state["stale"] + 1
+    epoch = entry["epoch"].cast("int")
+    value = entry["value"]
+    stale = state["stale"] + 1
     improves = ~F.isnan(value) & (state["best"].isNull() | (value < state["best"] - min_delta))
     improved = state.withField("best_epoch", epoch).withField("best", value).withField("stale", F.lit(0))
     waited = state.withField("stale", stale).withField("stop_epoch", F.when(stale >= patience, epoch))

@@ -34,7 +34,8 @@ def sample_rows(df: DataFrame, key: Sequence[str], count: int, seed: int = 0) ->
 
 def rebalance(df: DataFrame, key: Sequence[str], label: str, ratio: float, seed: int = 0) -> DataFrame:
     """Keep all `n` rows of class 0 and `floor(n * ratio)` random rows of class 1 (all, if fewer)."""
-    negatives, positives = df.where(column(label) == 0), df.where(column(label) == 1)
+    negatives = df.where(column(label) == 0)
+    positives = df.where(column(label) == 1)
     quota = math.floor(negatives.count() * Fraction(str(ratio)))
     marked = cut_shuffled(positives, key, seed, [True, False], lambda _: [quota], output="_kept")
     return negatives.unionByName(marked.where("_kept").drop("_kept"))
@@ -86,7 +87,8 @@ def _draws_of_block(block: int, total: int, replicates: int, seed: int) -> np.nd
     def rows_between(first: int, end: int) -> int:
         return min(end * _BOOTSTRAP_BLOCK, total) - first * _BOOTSTRAP_BLOCK
 
-    first, end = 0, math.ceil(total / _BOOTSTRAP_BLOCK)
+    first = 0
+    end = math.ceil(total / _BOOTSTRAP_BLOCK)
     draws = np.full(replicates, total)
     while end - first > 1:
         middle = (first + end) // 2

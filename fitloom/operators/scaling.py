@@ -31,10 +31,13 @@ class VectorSummary:
     high: np.ndarray
 
     def __add__(self, other: "VectorSummary") -> "VectorSummary":
-        count, gap = self.count + other.count, other.mean - self.mean
-        mine, theirs = self.count / count, other.count / count
+        count = self.count + other.count
+        gap = other.mean - self.mean
+        mine = self.count / count
+        theirs = other.count / count
         variance = mine * self.variance + theirs * other.variance + mine * theirs * gap**2
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        low = np.minimum(self.low, other.low)
+        high = np.maximum(self.high, other.high)
         return VectorSummary(count, self.mean + theirs * gap, variance, low, high)
 
 
@@ -47,7 +50,8 @@ def summarize_groups(df: DataFrame, features: str, *by: str) -> dict[tuple, Vect
     listed = grouped.select(*columns(by), F.col("_summary.count").alias("_count"), vectors.alias("_vectors"))
     summaries = {}
     for row in collect_bounded(listed, MAX_SUMMARIES, "groups"):
-        count, (mean, variance, low, high) = row["_count"], np.array(row["_vectors"])
+        count = row["_count"]
+        mean, variance, low, high = np.array(row["_vectors"])
         summaries[tuple(row[name] for name in by)] = VectorSummary(count, mean, variance * (1 - 1 / count), low, high)
     return summaries
 
@@ -95,6 +99,7 @@ class Rescaler(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.origins:
             return dataset
-        origins, spans = constant_vector(self.origins), constant_vector(self.spans)
+        origins = constant_vector(self.origins)
+        spans = constant_vector(self.spans)
         scaled = F.transform(column(self.features), lambda value, i: (value - origins[i]) / spans[i])
         return dataset.withColumn(self.features, scaled)

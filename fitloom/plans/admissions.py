@@ -71,7 +71,8 @@ def admissions_network_vs_linear(spark: SparkSession, data_dir: str, output_dir:
     records = assemble_features(admissions_csv_ingest(spark, data_dir, output.folder), FEATURES)
     split = train_test_split(records.withColumnRenamed(LABEL, "actual"), KEY, test_size=0.2, seed=42)
     scaled = StandardScaler().fit(part(split, "train")).transform(split)
-    train, test = part(scaled, "train"), part(scaled, "test")
+    train = part(scaled, "train")
+    test = part(scaled, "test")
     linear = LeastSquares(label="actual", output="linear_prediction").fit(train)
     architecture = dense_network(Input((len(FEATURES),)), [100], 1, "squared_error", slope=0.01)
     with Shards(train, test, KEY, batch_size=32, label="actual") as shards:

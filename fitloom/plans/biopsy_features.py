@@ -54,7 +54,8 @@ def covariance_pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their correlation with the diagnosis, and select those above 0.6."""
     found = labelled_moments(read_complete(spark, data_dir))
-    ranked, selected = label_correlations(found, LABEL), correlated_features(found, LABEL)
+    ranked = label_correlations(found, LABEL)
+    selected = correlated_features(found, LABEL)
     rows = [(name, pearson, rank, name in selected) for rank, (name, pearson) in enumerate(ranked.items(), 1)]
     return local_table(spark, rows, "feature string, pearson double, strength_rank int, is_selected boolean")
 
@@ -70,7 +71,8 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def vif_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out the features related to the diagnosis until none is inflated above 5, under both drop rules."""
-    found, rows = labelled_moments(read_complete(spark, data_dir)), []
+    found = labelled_moments(read_complete(spark, data_dir))
+    rows = []
     for rule in ("name", "highest"):
         pruning = prune_collinear(found.of(correlated_features(found, LABEL)), rule=rule)
         rows += [(rule, name, turn, None) for turn, name in enumerate(pruning.dropped, 1)]

@@ -54,7 +54,8 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def ordinal_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace type and classification by their sorted positions, store the codes, and decode the type again."""
-    output, creatures = JobOutput(spark, output_dir), read_table(spark, data_dir, "creatures")
+    output = JobOutput(spark, output_dir)
+    creatures = read_table(spark, data_dir, "creatures")
     encoders = [OrdinalEncoder(name, f"{name}_code") for name in ("type1", "classification")]
     types, classifications = run_concurrently(spark, lambda encoder: encoder.fit(creatures), encoders)
     output.save(type1=types, classification=classifications)
@@ -95,7 +96,8 @@ def creature_prepare(spark: SparkSession, data_dir: str, output_dir: str | None
 def creature_tuned_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune logistic regression, nearest neighbours and naive Bayes on the same folds, and test each winner."""
     prepared = creature_prepare(spark, data_dir, output_dir)
-    train, test = part(prepared, "train"), part(prepared, "test")
+    train = part(prepared, "train")
+    test = part(prepared, "test")
     folded = assign_folds(train, KEY, FOLDS, stratify=[LABEL])
     searches = {"logistic": _search_logistic, "knn": _search_neighbours, "bayes": _search_bayes}
 
@@ -111,7 +113,8 @@ def creature_tuned_comparison(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def _search_logistic(folded: DataFrame) -> tuple[Estimator, list[Trial]]:
-    estimator, candidates = LogisticRegression(label=LABEL), grid(cost=[0.01, 0.1, 1, 10, 100, 1000], l1_ratio=[1, 0])
+    estimator = LogisticRegression(label=LABEL)
+    candidates = grid(cost=[0.01, 0.1, 1, 10, 100, 1000], l1_ratio=[1, 0])
     return estimator, estimator.cross_validate(folded, FOLDS, candidates)
 
 

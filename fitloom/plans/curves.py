@@ -70,7 +70,8 @@ def curve_degree_study(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tree_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit regression trees of depth 2 and 5, and give each one's steps from left to right."""
-    train, depths = assemble_features(read_pairs(spark, data_dir)[0], ["x"]), (2, 5)
+    train = assemble_features(read_pairs(spark, data_dir)[0], ["x"])
+    depths = (2, 5)
     growers = [DecisionTrees("variance", depth, label="y", output=f"depth_{depth}") for depth in depths]
     trees = run_concurrently(spark, lambda grower: grower.fit(train), growers)
     mesh = assemble_features(spark.range(500).select((F.col("id") / 100).alias("x")), ["x"])

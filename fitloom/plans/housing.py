@@ -31,7 +31,8 @@ TRACED_ALPHAS = {
 @job
 def housing_records_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each district's features and price, and the lines of broken records with the reason why."""
-    output, width = JobOutput(spark, output_dir), sum(TOKENS_PER_LINE) - 1
+    output = JobOutput(spark, output_dir)
+    width = sum(TOKENS_PER_LINE) - 1
     parsed = parse_wrapped_records(read_table(spark, data_dir, "housing_lines"), PREAMBLE_LINES, TOKENS_PER_LINE)
     output.table("rejects", parsed.rejects)
     values = [F.slice("numbers", 1, width).alias("features"), F.get("numbers", width).alias("price")]
@@ -41,7 +42,8 @@ def housing_records_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def housing_alpha_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick the lasso and the ridge penalty on a validation set, and measure each winner on the test set."""
-    parts, rows = _split_factors(housing_records_ingest(spark, data_dir, output_dir)), []
+    parts = _split_factors(housing_records_ingest(spark, data_dir, output_dir))
+    rows = []
     for penalty, alphas in SEARCHED_ALPHAS.items():
         models = [parts["train"].fit(penalty, alpha) for alpha in alphas]
         trials = [Trial({"alpha": alpha}, [parts["val"].mse(model)]) for alpha, model in zip(alphas, models)]
@@ -54,7 +56,8 @@ def housing_alpha_selection(spark: SparkSession, data_dir: str, output_dir: str
 @job
 def housing_regularization_path(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trace how the lasso and ridge coefficients shrink as the penalty grows."""
-    train, rows = _split_factors(housing_records_ingest(spark, data_dir, output_dir))["train"], []
+    train = _split_factors(housing_records_ingest(spark, data_dir, output_dir))["train"]
+    rows = []
     for penalty, alphas in TRACED_ALPHAS.items():
         for alpha in alphas:
             weights = train.fit(penalty, alpha).coefficients

@@ -35,7 +35,8 @@ FILTER_BANK = {
 @job
 def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound pictures as scaled channel-first tensors, and quarantine the others."""
-    output, raw = JobOutput(spark, output_dir), read_table(spark, data_dir, "images")
+    output = JobOutput(spark, output_dir)
+    raw = read_table(spark, data_dir, "images")
     checked = raw.withColumns({"status": pixel_status(), "label_vector": label_vector(F.col("label"), CLASSES)})
     tensors = images.to_tensors(spread(checked.where(F.col("status") == "ok")))
     fields = [KEY, "dataset", "split", "status", "shape", "tensor", "label_vector"]

@@ -22,7 +22,8 @@ def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def early_stopping_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find where each run should have stopped, its best epoch, and the winning run of each search."""
-    output, log = JobOutput(spark, output_dir), read_table(spark, data_dir, "training_log")
+    output = JobOutput(spark, output_dir)
+    log = read_table(spark, data_dir, "training_log")
     epochs = epoch_metrics(log.where(F.col("phase") == "val"), by=[*RUN, "epoch"])
     stops = early_stopping(epochs, RUN, "mean_loss", patience=10, min_delta=1e-9)
     runs = log.select(RUN).distinct().join(stops, RUN, "left").withColumnRenamed("best_value", "best_val_loss")

@@ -57,7 +57,8 @@ def map_vectors(vectors: Column, compute: Callable[[np.ndarray], np.ndarray]) ->
 
     @F.arrow_udf("array<double>")
     def mapped(batch: pa.Array) -> pa.Array:
-        widths, parts = batch.value_lengths().fill_null(-1).to_numpy(), []
+        widths = batch.value_lengths().fill_null(-1).to_numpy()
+        parts = []
         for width, rows in positions_by_value(widths):
             if width < 0:
                 parts.append(pa.nulls(len(rows), pa.list_(pa.float64())))
@@ -100,7 +101,8 @@ def core_count(spark: SparkSession) -> int:
 
 def spread(df: DataFrame) -> DataFrame:
     """Use every core on a table too small for Spark to split that far. A larger table is left unshuffled."""
-    spark, files = df.sparkSession, df.inputFiles()
+    spark = df.sparkSession
+    files = df.inputFiles()
     cores = core_count(spark)
     if len(files) >= cores or sum(file_size(spark, path) for path in files) >= cores * _SPLIT_BYTES:
         return df

@@ -53,7 +53,8 @@ def parse_numeric_csv(lines: DataFrame, schema: StructType) -> Parsed:
     forms, values = [], []
     reason = F.when(F.size("fields") != len(schema), "wrong_field_count")
     for position, field in enumerate(schema):
-        text, name = F.get("fields", position), clean_name(field.name)
+        text = F.get("fields", position)
+        name = clean_name(field.name)
         forms.append(padding + _NUMBER_FORMS[field.dataType.simpleString()] + padding)
         values.append(_stripped(text).try_cast(field.dataType).alias(name))
         reason = reason.when(~_has_form(text, forms[-1]), f"bad_{name}")
@@ -70,7 +71,8 @@ def parse_wrapped_records(lines: DataFrame, preamble: int, tokens_per_line: Sequ
     After the preamble, blank lines are skipped and the rest are taken `len(tokens_per_line)` at a
     time. A broken record keeps its number and never shifts the ones after it.
     """
-    span, line_no = len(tokens_per_line), F.col("line_no")
+    span = len(tokens_per_line)
+    line_no = F.col("line_no")
     counted = with_running_totals(
         _body(lines, preamble), [line_no], {"ordinal": F.lit(1)}, ["file_id"], F.floor(line_no / LINES_PER_BLOCK)
     )

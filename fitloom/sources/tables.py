@@ -14,7 +14,8 @@ from fitloom.sources.schemas import table_schema
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, or else `<name>.csv`, each a file or a folder, with its declared schema."""
-    stem, schema = f"{data_dir}/{name}", table_schema(name)
+    stem = f"{data_dir}/{name}"
+    schema = table_schema(name)
     if not exists(spark, f"{stem}.parquet") and exists(spark, f"{stem}.csv"):
         return read_csv(spark, f"{stem}.csv", schema)
     return conform(spark.read.parquet(f"{stem}.parquet"), schema)
@@ -46,7 +47,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     require_columns(df, schema.names)
     fields = []
     for field in schema:
-        value, stored = column(field.name), df.schema[field.name].dataType
+        value = column(field.name)
+        stored = df.schema[field.name].dataType
         if isinstance(stored, TimestampNTZType) and isinstance(field.dataType, TimestampType):
             value = F.concat(value.cast("string"), F.lit("Z"))
         fields.append(value if stored == field.dataType else value.cast(field.dataType).alias(field.name))

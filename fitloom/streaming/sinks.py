@@ -29,7 +29,8 @@ def upsert_stream(aggregate: DataFrame, key: Sequence[str], output: JobOutput, n
     A batch appends its changed rows under its `version`, and reading takes each key's newest. So a batch
     writes only what changed, and one that is replayed after a stop merely repeats the same versions.
     """
-    spark, path = aggregate.sparkSession, output.path(name)
+    spark = aggregate.sparkSession
+    path = output.path(name)
 
     def write_versions(changed: DataFrame, batch_id: int) -> None:
         changed.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)

@@ -92,7 +92,9 @@ class AdaBoost(Learner):
         rule = SplitRule("gini", thresholds, len(classes), 1, 1, len(thresholds), seed=0)
         label = class_index(column(self.label), classes)
         examples = labelled.select(binned(self.features, thresholds), label, held_out)
-        tally, log_scale, stumps = np.zeros((*thresholds.shape, len(classes))), 0.0, []
+        tally = np.zeros((*thresholds.shape, len(classes)))
+        log_scale = 0.0
+        stumps = []
         with CachedRows(spread(examples.toDF("bins", "label", "held_out")), light=True) as rows:
             while True:
                 measured = rows.reduce(_weighing(rule, tally, log_scale))
@@ -146,7 +148,8 @@ _ROOT = np.array([1])
 def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
-            bins, labels = bin_matrix(batch["bins"], len(tally)), batch["label"].to_numpy()
+            bins = bin_matrix(batch["bins"], len(tally))
+            labels = batch["label"].to_numpy()
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             support = sum(by_bin.take(values, axis=0) for by_bin, values in zip(tally, bins.T))
             weights = np.exp(np.where(held_out, -np.inf, log_scale - support[np.arange(len(labels)), labels]))
@@ -161,7 +164,9 @@ def _best_stump(rule: SplitRule, histogram: np.ndarray) -> tuple[dict, int, floa
     feature, last_bin, left, right = (values[0] for values in rule.choose(_ROOT, histogram))
     sides = np.array([left[TARGETS], right[TARGETS]])
     if feature == NO_FEATURE:
-        feature, last_bin, sides = 0, 0, np.tile(sides.mean(axis=0), (2, 1))
+        feature = 0
+        last_bin = 0
+        sides = np.tile(sides.mean(axis=0), (2, 1))
     error = float(np.sort(sides)[:, :-1].sum() / sides.sum())
     stump = {
         "feature": int(feature),

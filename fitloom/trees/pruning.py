@@ -85,7 +85,8 @@ def _node_amounts() -> list[Column]:
 
 def _scored_nodes(tree: Forest, test: DataFrame, label: str) -> DataFrame:
     """Each node as if it were a leaf. Test rows are counted per leaf first, and then passed upwards."""
-    leaf, actual = F.col("leaves.node_id")[0].alias("leaf"), class_index(column(label), tree.classes).alias("actual")
+    leaf = F.col("leaves.node_id")[0].alias("leaf")
+    actual = class_index(column(label), tree.classes).alias("actual")
     at_leaves = tree.with_leaves(test).groupBy(leaf, actual).count()
     ancestors = F.expr("explode(transform(sequence(1, length(bin(leaf))), up -> shiftright(leaf, up - 1)))")
     reached = at_leaves.withColumn("node_id", ancestors).groupBy("node_id", "actual").agg(F.sum("count").alias("n"))
@@ -114,14 +115,17 @@ def _merged(parts: DataFrame) -> DataFrame:
 def _cuts_in_memory(splits: list[dict]) -> list[tuple]:
     heaps = {}
     for split in sorted(splits, key=lambda split: -split["node_id"]):
-        node, deepest, change = split["node_id"], split["deepest"], np.array([split[name] for name in _CHANGES])
+        node = split["node_id"]
+        deepest = split["deepest"]
+        change = np.array([split[name] for name in _CHANGES])
         smaller, below = sorted((heaps.pop(2 * node, []), heaps.pop(2 * node + 1, [])), key=len)
         for cut in smaller:
             heapq.heappush(below, cut)
         # Leaves change by a negative number, so these ratios are the alphas negated.
         while below and below[0][0] <= change[0] / change[1]:
             _, _, its_deepest, its_change = heapq.heappop(below)
-            deepest, change = max(deepest, its_deepest), change + its_change
+            deepest = max(deepest, its_deepest)
+            change = change + its_change
         heapq.heappush(below, (change[0] / change[1], node, deepest, change))
         heaps[node] = below
     return [(node, deepest, *change.tolist()) for _, node, deepest, change in heaps.get(1, [])]

@@ -25,7 +25,9 @@ def stratified_folds(labels: np.ndarray, folds: int) -> np.ndarray:
 
 def logistic(x: np.ndarray, y: np.ndarray, cost: float = 1.0) -> np.ndarray:
     """Weights, then intercept, of the L2-penalised model."""
-    design, penalised, weights = with_ones(x), np.r_[np.ones(x.shape[1]), 0], np.zeros(x.shape[1] + 1)
+    design = with_ones(x)
+    penalised = np.r_[np.ones(x.shape[1]), 0]
+    weights = np.zeros(x.shape[1] + 1)
     for step in range(80):
         p = probability(x, weights)
         hessian = cost * design.T * (p * (1 - p)) @ design + np.diag(penalised)
@@ -39,7 +41,8 @@ def probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def logistic_violation(x: np.ndarray, y: np.ndarray, weights: np.ndarray, cost: float, l1_ratio: float) -> float:
     """How far the weights are from the conditions that hold at the minimum, relative to the features' size."""
-    slope, w = cost * with_ones(x).T @ (probability(x, weights) - y), weights[:-1]
+    slope = cost * with_ones(x).T @ (probability(x, weights) - y)
+    w = weights[:-1]
     smooth = slope[:-1] + (1 - l1_ratio) * w
     excess = np.where(w == 0, np.maximum(np.abs(smooth) - l1_ratio, 0), smooth + l1_ratio * np.sign(w))
     return np.abs(np.r_[excess, slope[-1]] / (cost * np.abs(with_ones(x)).sum(axis=0) + 1)).max()
@@ -48,7 +51,8 @@ def logistic_violation(x: np.ndarray, y: np.ndarray, weights: np.ndarray, cost:
 def penalised_line(x: np.ndarray, y: np.ndarray, penalty: str, alpha: float) -> np.ndarray:
     """Weights, then intercept, of ridge in closed form or of lasso by coordinate descent."""
     centred = x - x.mean(axis=0)
-    gram, moment = centred.T @ centred, centred.T @ y
+    gram = centred.T @ centred
+    moment = centred.T @ y
     weights = np.linalg.solve(gram + alpha * np.eye(len(gram)), moment)
     for j in np.tile(np.arange(len(gram)), 2000) if penalty == "lasso" else ():
         pull = moment[j] - gram[j] @ weights + gram[j, j] * weights[j]
@@ -63,7 +67,9 @@ def hinge_objective(x: np.ndarray, signs: np.ndarray, weights: np.ndarray, cost:
 def hinge_minimum(x: np.ndarray, signs: np.ndarray, cost: float = 1.0) -> float:
     """The least objective, by the ellipsoid method."""
     size = x.shape[1] + 1
-    centre, shape, best = np.zeros(size), 1e4 * np.eye(size), np.inf
+    centre = np.zeros(size)
+    shape = 1e4 * np.eye(size)
+    best = np.inf
     for _ in range(60 * size**2):
         best = min(best, hinge_objective(x, signs, centre, cost))
         slope = np.r_[centre[:-1], 0] - cost * (signs * (signs * (with_ones(x) @ centre) < 1)) @ with_ones(x)
@@ -84,12 +90,14 @@ def principal_axes(standardized: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def unexplained(x: np.ndarray, place: int) -> float:
-    others, target = with_ones(np.delete(standardize(x)[0], place, axis=1)), x[:, place]
+    others = with_ones(np.delete(standardize(x)[0], place, axis=1))
+    target = x[:, place]
     return (target - others @ np.linalg.lstsq(others, target)[0]).var() / target.var()
 
 
 def bayes(x: np.ndarray, y: np.ndarray, queries: np.ndarray, smoothing: float = 1e-9) -> np.ndarray:
-    classes, scores = np.unique(y), []
+    classes = np.unique(y)
+    scores = []
     for members in (x[y == label] for label in classes):
         variance = members.var(axis=0) + smoothing * x.var(axis=0).max()
         misfit = np.log(variance) + (queries - members.mean(axis=0)) ** 2 / variance
@@ -109,7 +117,8 @@ def neighbours(query: np.ndarray, corpus: np.ndarray, metric: str, k: int) -> tu
 
 
 def vote(labels: np.ndarray, distances: np.ndarray, weighting: str) -> int:
-    weights, tally = np.ones(len(labels)), Counter()
+    weights = np.ones(len(labels))
+    tally = Counter()
     if weighting == "distance":
         weights = 1 / distances if distances.min() > 0 else weights * (distances <= 0)
     for label, weight in zip(labels.tolist(), weights.tolist()):
@@ -131,13 +140,16 @@ def fold_accuracies(x: np.ndarray, y: np.ndarray, folds: np.ndarray, predict) ->
 
 def binary_scores(y: np.ndarray, flagged: np.ndarray) -> list[float]:
     """Accuracy, precision, recall and F1."""
-    hits, calls, positives = (y * flagged).sum(), flagged.sum(), y.sum()
+    hits = (y * flagged).sum()
+    calls = flagged.sum()
+    positives = y.sum()
     return [(y == flagged).mean(), hits / (calls or 1), hits / (positives or 1), 2 * hits / (calls + positives or 1)]
 
 
 def correlate(image: np.ndarray, kernel: np.ndarray, mode: str = "constant") -> np.ndarray:
     """An unflipped, centred kernel of odd size over the last two axes."""
-    (height, width), (tall, wide) = image.shape[-2:], kernel.shape
+    height, width = image.shape[-2:]
+    tall, wide = kernel.shape
     padded = np.pad(image, [(0, 0)] * (image.ndim - 2) + [(tall // 2,) * 2, (wide // 2,) * 2], mode)
     return sum(kernel[i, j] * padded[..., i : i + height, j : j + width] for i, j in np.ndindex(tall, wide))
 
@@ -154,6 +166,7 @@ def stored_features(pixels: np.ndarray, tensors: dict[str, np.ndarray]) -> np.nd
     maps = pixels.reshape(1, 28, 28) / 255
     for block in ("conv1", "conv2"):
         summed = np.array([sum(map(correlate, maps, kernels)) for kernels in tensors[f"{block}_weight"]])
-        active, side = np.maximum(summed + tensors[f"{block}_bias"][:, None, None], 0), len(maps[0]) // 2
+        active = np.maximum(summed + tensors[f"{block}_bias"][:, None, None], 0)
+        side = len(maps[0]) // 2
         maps = active.reshape(-1, side, 2, side, 2).max(axis=(2, 4))
     return maps.ravel()

@@ -19,7 +19,8 @@ def biopsies(data_dir):
 
 
 def prune(biopsies, rule):
-    names, dropped = [name for name in NAMES if abs(biopsies[name].corr(biopsies.diagnosis)) > 0.6], []
+    names = [name for name in NAMES if abs(biopsies[name].corr(biopsies.diagnosis)) > 0.6]
+    dropped = []
     while True:
         inflation = {name: 1 / unexplained(biopsies[names].to_numpy(), i) for i, name in enumerate(names)}
         offenders = [(round(vif, 6) if rule == "highest" else 0, name) for name, vif in inflation.items() if vif > 5]
@@ -40,7 +41,8 @@ def test_vif_pruning(spark, data_dir, biopsies):
     found = collect(biopsy_features.vif_pruning(spark, data_dir), "dropped_round")
 
     for rule in ("name", "highest"):
-        rows, (dropped, kept) = found[found.drop_rule == rule].set_index("feature"), prune(biopsies, rule)
+        rows = found[found.drop_rule == rule].set_index("feature")
+        dropped, kept = prune(biopsies, rule)
         assert rows.dropped_round.dropna().to_dict() == {name: turn for turn, name in enumerate(dropped, 1)}
         assert rows.final_vif.dropna().to_dict() == pytest.approx(kept)
 
@@ -73,10 +75,12 @@ def test_each_penalty_reaches_its_minimum(spark, data_dir, biopsies):
     found = collect(biopsy_models.biopsy_penalty_comparison(spark, data_dir)).set_index("penalty")
 
     train, test = holdout(biopsies, 30, 123, "biopsy_id")
-    x, y = train[NAMES].to_numpy(), train.diagnosis.to_numpy()
+    x = train[NAMES].to_numpy()
+    y = train.diagnosis.to_numpy()
     for penalty, cost, ratio in (("l1", 0.01, 1), ("l2", 0.01, 0), ("elasticnet", 1, 0.01)):
         row = found.loc[penalty]
-        w, weights = row.coefficients, np.r_[row.coefficients, row.intercept]
+        w = row.coefficients
+        weights = np.r_[row.coefficients, row.intercept]
         loss = np.logaddexp(0, (1 - 2 * y) * (x @ w + row.intercept)).sum()
         assert logistic_violation(x, y, weights, cost, ratio) < 1e-9
         assert row.objective == pytest.approx(cost * loss + ratio * np.abs(w).sum() + (1 - ratio) * w @ w / 2)
@@ -88,10 +92,12 @@ def test_each_penalty_reaches_its_minimum(spark, data_dir, biopsies):
 def test_reduction_study(spark, data_dir, out, biopsies):
     found = collect(biopsy_models.biopsy_reduction_study(spark, data_dir, out)).set_index("method")
 
-    (standardized,), selected = standardize(biopsies[NAMES].to_numpy()), list(prune(biopsies, "name")[1])
+    (standardized,) = standardize(biopsies[NAMES].to_numpy())
+    selected = list(prune(biopsies, "name")[1])
     inputs = {"all": biopsies[NAMES], "selected": biopsies[selected]}
     inputs["pca"] = standardized @ principal_axes(standardized)[0].T
-    y, is_train = biopsies.diagnosis.to_numpy(), biopsies.index.isin(holdout(biopsies, 30, 12, "biopsy_id")[0].index)
+    y = biopsies.diagnosis.to_numpy()
+    is_train = biopsies.index.isin(holdout(biopsies, 30, 12, "biopsy_id")[0].index)
     for method, x in zip(inputs, map(np.asarray, inputs.values())):
         right = (probability(x, logistic(x[is_train], y[is_train])) > 0.5) == y
         assert_allclose(found.loc[method], [x.shape[1], (~is_train).sum(), right[~is_train].mean()])
@@ -103,7 +109,8 @@ def test_reduction_study(spark, data_dir, out, biopsies):
 def test_tree_rules_describe_their_segments(spark, data_dir, out, biopsies):
     nodes = collect(biopsy_models.tree_rules(spark, data_dir, out), "node_id")
 
-    segments, right = {1: biopsies}, 0
+    segments = {1: biopsies}
+    right = 0
     for node in nodes.itertuples():
         rows = segments.pop(node.node_id)
         shares = rows.diagnosis.value_counts(normalize=True)
@@ -126,7 +133,8 @@ def test_pruning_path_runs_from_the_full_tree_to_its_root(spark, data_dir, biops
     path = collect(biopsy_models.tree_pruning_path(spark, data_dir), "step")
 
     train, test = holdout(biopsies, 25, 0, "biopsy_id")
-    benign, changes = train.diagnosis.mean(), path.diff()[1:]
+    benign = train.diagnosis.mean()
+    changes = path.diff()[1:]
     assert path.step.tolist() == list(range(len(path)))
     assert path.alpha[0] == 0
     assert (changes.n_leaves < 0).all() and (changes.alpha >= 0).all() and (changes.depth <= 0).all()
@@ -137,7 +145,8 @@ def test_pruning_path_runs_from_the_full_tree_to_its_root(spark, data_dir, biops
 
 
 def test_the_rules_of_the_pruned_tree_give_its_test_accuracy(spark, data_dir, biopsies):
-    leaves, test = collect(biopsy_models.pruned_tree_rules(spark, data_dir)), holdout(biopsies, 20, 0, "biopsy_id")[1]
+    leaves = collect(biopsy_models.pruned_tree_rules(spark, data_dir))
+    test = holdout(biopsies, 20, 0, "biopsy_id")[1]
 
     right = np.concatenate([test.query(leaf.rule).diagnosis == leaf.predicted for leaf in leaves.itertuples()])
     assert len(right) == len(test)
@@ -159,7 +168,8 @@ def test_adaboost_can_be_replayed_from_its_stumps(spark, data_dir, biopsies):
     stumps = collect(biopsy_models.adaboost_stumps(spark, data_dir), "round_no")
 
     train, test = holdout(biopsies, 20, 0, "biopsy_id")
-    weights, margin = np.ones(len(train)), np.zeros(len(test))
+    weights = np.ones(len(train))
+    margin = np.zeros(len(test))
     for stump in stumps.itertuples():
         classes = np.array([stump.left_class, stump.right_class])
         wrong = classes[(train[stump.feature] > stump.threshold).astype(int)] != train.diagnosis

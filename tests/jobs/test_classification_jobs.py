@@ -19,7 +19,8 @@ from tests.support import collect, connect, holdout, matrix, physical_plan, read
 @pytest.fixture(scope="module")
 def scored_passengers(data_dir):
     prepared = connect(data_dir).sql(statement("passenger_prepare")).df().sort_values("passenger_id")
-    train, test = prepared[prepared.split == "train"], prepared[prepared.split == "test"]
+    train = prepared[prepared.split == "train"]
+    test = prepared[prepared.split == "test"]
     weights = logistic(matrix(train.features), train.survived.to_numpy())
     return test.assign(probability=probability(matrix(test.features), weights))
 
@@ -77,8 +78,11 @@ def test_tuned_comparison(spark, data_dir):
     found = collect(creatures.creature_tuned_comparison(spark, data_dir)).set_index("model")
 
     prepared = connect(data_dir).sql(statement("creature_prepare")).df().sort_values("creature_id")
-    train, test = prepared[prepared.split == "train"], prepared[prepared.split == "test"]
-    x, y, queries = matrix(train.features), train.is_legendary.to_numpy(), matrix(test.features)
+    train = prepared[prepared.split == "train"]
+    test = prepared[prepared.split == "test"]
+    x = matrix(train.features)
+    y = train.is_legendary.to_numpy()
+    queries = matrix(test.features)
     best = {family: json.loads(settings) for family, settings in found.best_params.items()}
 
     def highest(predict, choices):

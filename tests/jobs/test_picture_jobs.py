@@ -16,7 +16,8 @@ def photos(data_dir):
 
 
 def test_resized_planes_and_their_full_tensors(spark, small_dir, out):
-    found, originals = collect(pictures.image_resize_normalize(spark, small_dir, out)), photos(small_dir)
+    found = collect(pictures.image_resize_normalize(spark, small_dir, out))
+    originals = photos(small_dir)
 
     tensors = collect(spark.read.parquet(f"{out}/tensors")).set_index("image_id").tensor
     assert len(found) == 3 * len(originals)
@@ -58,7 +59,8 @@ def remap(picture, source):
 
 
 def augment(picture, draws):
-    angle, slant = math.radians(draws.angle), math.tan(math.radians(draws.shear))
+    angle = math.radians(draws.angle)
+    slant = math.tan(math.radians(draws.shear))
     cos, sin = math.cos(angle), math.sin(angle)
     picture = remap(picture, lambda x, y: (x * cos - y * sin, x * sin + y * cos))
     picture = remap(picture, lambda x, y: ((x + y * slant) / draws.zoom, y / draws.zoom))
@@ -67,7 +69,8 @@ def augment(picture, draws):
 
 
 def test_augmentation_applies_exactly_what_it_drew(spark, small_dir):
-    found, originals = collect(pictures.image_augmentation(spark, small_dir)), photos(small_dir)
+    found = collect(pictures.image_augmentation(spark, small_dir))
+    originals = photos(small_dir)
 
     assert len(found) == 2 * (read_pictures(small_dir, "photos32", labelled=False).split == "train").sum()
     assert found.angle.nunique() == len(found)
@@ -78,7 +81,8 @@ def test_augmentation_applies_exactly_what_it_drew(spark, small_dir):
 
 
 def test_minibatches_are_full_and_reshuffled(spark, odd_dir):
-    found, images = collect(pictures.minibatch_assignment(spark, odd_dir), "image_id"), read_frame(odd_dir, "images")
+    found = collect(pictures.minibatch_assignment(spark, odd_dir), "image_id")
+    images = read_frame(odd_dir, "images")
 
     for dataset, size in images[images.split == "train"].dataset.value_counts().items():
         deals = [rows.batch_no for _, rows in found[found.dataset == dataset].groupby("epoch")]

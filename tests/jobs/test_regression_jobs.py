@@ -25,7 +25,8 @@ def fold_errors(train, degree, folds):
 
 
 def test_best_polynomial(spark, data_dir):
-    found, train = collect(curves.curve_best_polynomial(spark, data_dir), "degree"), pairs(data_dir, "train")
+    found = collect(curves.curve_best_polynomial(spark, data_dir), "degree")
+    train = pairs(data_dir, "train")
 
     expected = [np.mean(fold_errors(train, degree, 8)) for degree in range(2, 11)]
     (best,) = found[found.is_best].itertuples()
@@ -35,7 +36,8 @@ def test_best_polynomial(spark, data_dir):
 
 
 def test_degree_study_stays_accurate_at_degree_15(spark, data_dir):
-    found, train = collect(curves.curve_degree_study(spark, data_dir), "degree"), pairs(data_dir, "train")
+    found = collect(curves.curve_degree_study(spark, data_dir), "degree")
+    train = pairs(data_dir, "train")
 
     assert found.degree.tolist() == [1, 2, 3, 4, 6, 10, 15]
     for row in found.itertuples():
@@ -45,13 +47,15 @@ def test_degree_study_stays_accurate_at_degree_15(spark, data_dir):
 
 
 def test_regression_trees_are_step_functions_of_leaf_means(spark, data_dir, out):
-    found, (x, y) = collect(curves.tree_regression(spark, data_dir, out), "leaf_no"), pairs(data_dir, "train").T
+    found = collect(curves.tree_regression(spark, data_dir, out), "leaf_no")
+    x, y = pairs(data_dir, "train").T
 
     mesh = read_report(out, "predictions")
     assert len(mesh) == 500
     for depth, explained in ((2, 0.7), (5, 0.87)):
         steps = found[found.max_depth == depth]
-        edges, heights = steps.x_high.to_numpy()[:-1], steps.prediction.to_numpy()
+        edges = steps.x_high.to_numpy()[:-1]
+        heights = steps.prediction.to_numpy()
         leaf = np.searchsorted(edges, x)
         assert steps.x_low.tolist()[1:] == edges.tolist()
         assert steps.n_rows.tolist() == np.bincount(leaf).tolist()
@@ -68,7 +72,8 @@ def applicants(data_dir):
 def test_admissions_regression(spark, data_dir, out, applicants):
     found = collect(admissions.admissions_regression(spark, data_dir, out)).set_index("term")
 
-    names, scaled = list(admissions.FEATURES), applicants.copy()
+    names = list(admissions.FEATURES)
+    scaled = applicants.copy()
     scaled[names] = (scaled[names] - scaled[names].min()) / (scaled[names].max() - scaled[names].min())
     train, test = holdout(scaled, 20, 0, "file_id", "line_no")
     weights = np.linalg.lstsq(with_ones(train[names]), train.chance_of_admit)[0]
@@ -81,7 +86,8 @@ def test_admissions_regression(spark, data_dir, out, applicants):
 def test_admissions_network_comes_close_to_the_line(spark, data_dir, out, applicants):
     found = collect(admissions.admissions_network_vs_linear(spark, data_dir, out), "file_id", "line_no")
 
-    names, (train, test) = list(admissions.FEATURES), holdout(applicants, 20, 42, "file_id", "line_no")
+    names = list(admissions.FEATURES)
+    train, test = holdout(applicants, 20, 42, "file_id", "line_no")
     weights = np.linalg.lstsq(with_ones(train[names]), train.chance_of_admit)[0]
     assert_allclose(found.linear_prediction, with_ones(test[names]) @ weights)
     error = np.mean((found.network_prediction - found.actual) ** 2)
@@ -92,7 +98,8 @@ def test_admissions_network_comes_close_to_the_line(spark, data_dir, out, applic
 def test_every_admission_line_is_skipped_accepted_or_rejected_once(spark, data_dir, out):
     accepted = collect(admissions.admissions_csv_ingest(spark, data_dir, out))
 
-    lines, rejected = read_frame(data_dir, "admission_lines"), collect(spark.read.parquet(f"{out}/rejects"))
+    lines = read_frame(data_dir, "admission_lines")
+    rejected = collect(spark.read.parquet(f"{out}/rejects"))
     skipped = lines[(lines.line_no == 1) | (lines.line.str.strip() == "")]
     handled = [key for part in (accepted, rejected, skipped) for key in zip(part.file_id, part.line_no)]
     assert sorted(handled) == sorted(zip(lines.file_id, lines.line_no))

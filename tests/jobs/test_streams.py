@@ -15,7 +15,8 @@ from tests.support import assert_same_table, collect, connect, matrix, read_fram
 
 def feed_in_parts(spark, job, source, table, tmp_path):
     """Deliver the table as three files with a restart after each. The second restart must replay its batch."""
-    rows, inbox = pq.read_table(f"{source}/{table}.parquet"), tmp_path / "in" / f"{table}.parquet"
+    rows = pq.read_table(f"{source}/{table}.parquet")
+    inbox = tmp_path / "in" / f"{table}.parquet"
     inbox.mkdir(parents=True)
     (inbox.parent / "network_weights.parquet").write_bytes(Path(source, "network_weights.parquet").read_bytes())
     assert job(spark, str(inbox.parent), str(tmp_path / "out")).isEmpty()
@@ -43,8 +44,10 @@ def test_upserted_table_matches_its_statement(spark, odd_dir, tmp_path, job, tab
 def test_each_picture_is_scored_exactly_once(spark, odd_dir, tmp_path):
     found = collect(feed_in_parts(spark, feeds.stream_network_scoring, odd_dir, "images", tmp_path), "image_id")
 
-    images, batch = read_frame(odd_dir, "images"), collect(network_scoring(spark, odd_dir), "image_id")
-    scored, broken = found[found.is_scored], found[~found.is_scored]
+    images = read_frame(odd_dir, "images")
+    batch = collect(network_scoring(spark, odd_dir), "image_id")
+    scored = found[found.is_scored]
+    broken = found[~found.is_scored]
     assert found.image_id.tolist() == sorted(images.image_id[images.dataset == "digits28"])
     assert scored.predicted.tolist() == batch.predicted.tolist()
     assert_allclose(scored.confidence, matrix(batch.probabilities).max(axis=1))

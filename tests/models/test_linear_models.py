@@ -25,7 +25,8 @@ RANDOM = np.random.default_rng(3)
 X = RANDOM.normal(size=(240, 3)) * [1, 100, 0.01]
 NOISE = RANDOM.normal(size=240)
 Y = (X @ [1, 0.02, 0] + NOISE > 0).astype(int)
-SEPARABLE, ONE_CLASS = (X[:, 0] > 0).astype(int), np.ones(240, int)
+SEPARABLE = (X[:, 0] > 0).astype(int)
+ONE_CLASS = np.ones(240, int)
 FOLDS = np.arange(240) % 3
 
 # A constant, a copy, and indicators that add up to 1.
@@ -88,7 +89,8 @@ def test_perfectly_predictable_labels_do_not_derail_a_logistic_fit(spark, labels
 @pytest.mark.filterwarnings("error:.*did not converge")
 @pytest.mark.parametrize(("cost", "labels"), [(0.01, Y), (50, Y), (1000, SEPARABLE), (1000, ONE_CLASS)])
 def test_the_separator_is_within_its_stated_gap(spark, cost, labels):
-    model, signs = LinearSvm(cost).fit(examples(spark, X, labels)), 2 * labels - 1
+    model = LinearSvm(cost).fit(examples(spark, X, labels))
+    signs = 2 * labels - 1
 
     reached = brute_force.hinge_objective(X, signs, np.r_[model.coefficients, model.intercept], cost)
     assert reached == pytest.approx(brute_force.hinge_minimum(X, signs, cost), rel=0.001, abs=1e-6)
@@ -106,7 +108,8 @@ def test_kernel_features_reproduce_the_kernel(spark, kernel):
 
 @pytest.mark.parametrize("rate", [0.01, 6])
 def test_descent_follows_the_literal_path_even_when_it_overshoots(spark, rate):
-    x, weights = X / [1, 50, 0.01], np.zeros(4)
+    x = X / [1, 50, 0.01]
+    weights = np.zeros(4)
     path = gradient_descent(examples(spark, x, Y), rate, steps=40)
 
     for cost, after in zip(path.costs, path.weights, strict=True):
@@ -136,7 +139,8 @@ def test_classifiers_cope_with_one_class_and_refuse_no_rows(spark, estimator):
 
 
 def test_shared_pass_searches_agree_with_fitting_each_fold(spark):
-    rows, costs = examples(spark, X, Y, fold=FOLDS), selection.grid(cost=[0.001, 1])
+    rows = examples(spark, X, Y, fold=FOLDS)
+    costs = selection.grid(cost=[0.001, 1])
 
     assert LogisticRegression().cross_validate(rows, 3, costs) == selection.cross_validate(
         LogisticRegression(), rows, accuracy(), costs

@@ -60,7 +60,8 @@ def test_ordinal_codes_sort_by_value_and_can_be_undone(spark):
 
 
 def test_a_value_without_a_code_is_refused_unless_null_is_asked_for(spark):
-    known, new = colours(spark, "red"), colours(spark, "Red")
+    known = colours(spark, "red")
+    new = colours(spark, "Red")
 
     assert OrdinalEncoder("colour", "code", unknown="null").fit(known).transform(new).first().code is None
     with pytest.raises(SparkRuntimeException, match="Unknown value in colour: Red"):

@@ -66,7 +66,8 @@ def test_the_best_of_a_group_skips_nulls_and_breaks_ties(spark):
 @pytest.mark.parametrize("max_groups", [100, 2])
 def test_quantiles_are_exact_on_skewed_values(skewed, monkeypatch, max_groups):
     monkeypatch.setattr(order_statistics, "MAX_GROUPS", max_groups)
-    rows, shares = skewed.withColumn("v", F.expr("if(group <=> 5, null, v)")), {"a": 0, "b": 0.25, "c": 0.77, "d": 1}
+    rows = skewed.withColumn("v", F.expr("if(group <=> 5, null, v)"))
+    shares = {"a": 0, "b": 0.25, "c": 0.77, "d": 1}
 
     found = collect(order_statistics.quantiles(rows, ["v"], shares, ["group"]), "group")
     expected = collect(rows).groupby("group", dropna=False).v.quantile(list(shares.values())).to_numpy()

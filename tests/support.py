@@ -68,7 +68,8 @@ def shuffled(frame: pd.DataFrame, seed: int, *key: str) -> pd.DataFrame:
 
 def holdout(frame: pd.DataFrame, percent: int, seed: int, *key: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The train rows, and the test rows sorted by key."""
-    rows, cut = shuffled(frame, seed, *key), -(-len(frame) * percent // 100)
+    rows = shuffled(frame, seed, *key)
+    cut = -(-len(frame) * percent // 100)
     return rows[cut:], rows[:cut].sort_values(list(key), ignore_index=True)
 
 

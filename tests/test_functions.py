@@ -90,7 +90,8 @@ def test_linear_score_of_any_width(spark, width):
 
 
 def test_tensors_are_reshaped_and_transposed_as_in_numpy(value):
-    tensor, flat = np.arange(24).reshape(2, 3, 4), constant_vector(range(24))
+    tensor = np.arange(24).reshape(2, 3, 4)
+    flat = constant_vector(range(24))
 
     assert value(vectors.reshape(flat, (2, 3, 4))) == tensor.tolist()
     assert value(vectors.transpose(flat, (2, 3, 4), (2, 0, 1))) == tensor.transpose(2, 0, 1).ravel().tolist()

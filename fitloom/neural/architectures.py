@@ -216,10 +216,11 @@ def _loss(name: LossName, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.n
     if name == "cross_entropy":
         shifted = outputs - outputs.max(axis=0)
         logs = shifted - np.log(np.exp(shifted).sum(axis=0))
+        # A label that is none of the classes counts as wrong, and teaches nothing.
         is_label = np.arange(len(outputs))[:, None] == labels
         losses = -logs[is_label]
         right = outputs.argmax(axis=0) == labels
-        slope = np.exp(logs) - is_label
+        slope = np.exp(logs) * is_label.any(axis=0) - is_label
     elif name == "binary_cross_entropy":
         losses = np.logaddexp(0, outputs) - labels * outputs
         right = (outputs > 0) == labels

@@ -9,8 +9,10 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -82,16 +84,15 @@ def reduce_partitions(
     """Merge the keyed arrays that `summarize` yields for the batches of each partition.
 
     The keys must be bounded by the model, not the data. Passing the true number of `partitions`
-    sizes the tree, and spares a small table its shuffle. Merges run in partition order, so a
-    retried task cannot change the floating-point result.
+    sizes the tree, and spares a small table its shuffle. The order of the merges depends only on the
+    partition numbers, so a retry or a different cluster cannot change the floating-point result.
     """
-    partials = _partial_table(df, summarize, merge)
+    partials = _partial_table(df, lambda batches: _fold(summarize(batches), merge).items())
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
-        lane = F.pmod("origin", F.lit(partitions))
-        lanes = partials.repartition("key", lane).sortWithinPartitions("origin")
-        partials = _partial_table(lanes, _decode, merge)
-    return _fold(_decode(partials.toArrow().to_batches()), merge)
+        partials = _merge_in_lanes(partials, partitions, merge)
+    collected = sorted(_decode(partials.toArrow().to_batches()), key=attrgetter("origin"))
+    return _fold(((partial.key, partial.values) for partial in collected), merge)
 
 
 def core_count(spark: SparkSession) -> int:
@@ -141,14 +142,11 @@ class CachedRows:
     ) -> DataFrame:
         """One pass for keyed arrays that are too many to collect: `finish` turns those of each key into rows."""
 
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(summarize(batches))
-
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for key, partials in groupby(_decode(batches), itemgetter(0)):
-                yield finish(key, (partial for _, partial in partials))
+            for key, partials in groupby(_decode(batches), attrgetter("key")):
+                yield finish(key, (partial.values for partial in partials))
 
-        by_key = self.df.mapInArrow(emit, _PARTIAL_SCHEMA).repartitionById(self.partitions, F.col("key").cast("int"))
+        by_key = _partial_table(self.df, summarize).repartitionById(self.partitions, F.col("key").cast("int"))
         return by_key.sortWithinPartitions("key", "origin").mapInArrow(gather, schema)
 
 
@@ -162,27 +160,41 @@ def shared(spark: SparkSession, model_state: object) -> Iterator[Broadcast]:
         broadcast.destroy()
 
 
-def _partial_table(df: DataFrame, summarize: Summarizer, merge: Merger) -> DataFrame:
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(_fold(summarize(batches), merge).items())
+class _Partial(NamedTuple):
+    key: int
+    origin: int
+    values: np.ndarray
+
+
+def _partial_table(df: DataFrame, summarize: Summarizer) -> DataFrame:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, values in summarize(batches):
+            yield _encode(key, TaskContext.get().partitionId(), values)
+
+    return df.mapInArrow(emit, _PARTIAL_SCHEMA)
+
+
+def _merge_in_lanes(partials: DataFrame, lanes: int, merge: Merger) -> DataFrame:
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (key, lane), run in groupby(_decode(batches), lambda partial: (partial.key, partial.origin % lanes)):
+            yield _encode(key, lane, reduce(merge, (partial.values for partial in run)))
 
-    return df.mapInArrow(fold, _PARTIAL_SCHEMA)
+    keys = [F.col("key"), F.col("origin") % lanes]
+    return partials.repartition(*keys).sortWithinPartitions(*keys, "origin").mapInArrow(merge_runs, _PARTIAL_SCHEMA)
 
 
 def _fold(partials: Partials, merge: Merger) -> dict[int, np.ndarray]:
     totals = {}
-    for key, partial in partials:
-        totals[key] = merge(totals[key], partial) if key in totals else partial
+    for key, values in partials:
+        totals[key] = merge(totals[key], values) if key in totals else values
     return totals
 
 
-def _encode(partials: Partials) -> Iterator[pa.RecordBatch]:
-    origin = TaskContext.get().partitionId()
-    for key, partial in partials:
-        yield pa.record_batch({"key": [int(key)], "origin": [origin], "partial": [pickle.dumps(partial)]})
+def _encode(key: int, origin: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"key": [int(key)], "origin": [origin], "partial": [pickle.dumps(values, protocol=5)]})
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Partials:
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[_Partial]:
     for batch in batches:
-        for key, partial in zip(batch["key"].to_pylist(), batch["partial"]):
-            yield key, pickle.loads(partial.as_buffer())
+        for key, origin, partial in zip(batch["key"].to_pylist(), batch["origin"].to_pylist(), batch["partial"]):
+            yield _Partial(key, origin, pickle.loads(partial.as_buffer()))

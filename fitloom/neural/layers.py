@@ -83,30 +83,26 @@ class Convolution(Layer):
         return {"weight": (self.filters, shape[1], *self.kernel), "bias": (self.filters,)}
 
     def forward(self, x, tensors, gradients, random):
-        height, width = self._unstrided(x.shape)
-        batch = x.shape[-1]
-        weight = tensors["weight"]
-        windows = _windows(x, self.kernel, self._margins())
+        padded = _padded(x, self._margins())
         taken = np.s_[:: self.strides[0], :, :: self.strides[1]]
-        y = _filtered(weight.transpose(0, 2, 3, 1).reshape(self.filters, -1), windows)
-        y += tensors["bias"][:, None]
+        y = _correlate(padded, tensors["weight"], tensors["bias"])
+        full_shape = y.shape
 
         def backward(dy, is_first=False):
-            if max(self.strides) > 1:
-                sparse = dy
-                dy = np.zeros((height, self.filters, width, batch), dy.dtype)
+            if dy.shape != full_shape:
+                sparse, dy = dy, np.zeros(full_shape, dy.dtype)
                 dy[taken] = sparse
-            rows = dy.reshape(height, self.filters, -1)
-            summed = (windows @ rows.swapaxes(1, 2)).sum(axis=0)
-            gradients["weight"][:] = summed.reshape(*self.kernel, -1, self.filters).transpose(3, 2, 0, 1)
+            rows = dy.reshape(*full_shape[:2], -1)
+            for j, patches in enumerate(_patch_columns(padded, self.kernel)):
+                summed = (patches @ rows.swapaxes(1, 2)).sum(axis=0)
+                gradients["weight"][..., j] = summed.reshape(self.kernel[0], -1, self.filters).T
             gradients["bias"][:] = np.einsum("hcn->c", rows)
             if is_first:
                 return None
             margins = [(k - 1 - before, k - 1 - after) for k, (before, after) in zip(self.kernel, self._margins())]
-            turned = weight[:, :, ::-1, ::-1].transpose(1, 2, 3, 0).reshape(x.shape[1], -1)
-            return _filtered(turned, _windows(dy, self.kernel, margins)).reshape(x.shape)
+            return _correlate(_padded(dy, margins), tensors["weight"][:, :, ::-1, ::-1].swapaxes(0, 1))
 
-        return y.reshape(height, self.filters, width, batch)[taken], backward
+        return y[taken], backward
 
     def _margins(self) -> list[tuple[int, int]]:
         return [((size - 1) // 2, size // 2) if self.padding == "same" else (0, 0) for size in self.kernel]
@@ -126,21 +122,10 @@ class Pooling(Layer):
         return shape[0] // self.size[0], shape[1], shape[2] // self.size[1]
 
     def forward(self, x, tensors, gradients, random):
-        tall, wide = self.size
-        height, _, width = self.output_shape(x.shape)
-        cells = [np.s_[i : height * tall : tall, :, j : width * wide : wide] for i in range(tall) for j in range(wide)]
-        stacked = np.stack([x[cell] for cell in cells])
-        y = stacked.max(axis=0) if self.kind == "max" else stacked.mean(axis=0)
-
-        def backward(dy):
-            dx = np.zeros_like(x)
-            for cell, values in zip(cells, stacked):
-                dx[cell] = passed = dy * (values == y) if self.kind == "max" else dy / len(cells)
-                # Only the first of several equal maxima gets the gradient.
-                dy = dy - passed if self.kind == "max" else dy
-            return dx
-
-        return y, backward
+        along = {"max": _max_along, "average": _mean_along}[self.kind]
+        rows, undo_rows = along(x, 0, self.size[0])
+        y, undo_columns = along(rows, 2, self.size[1])
+        return y, lambda dy: undo_rows(undo_columns(dy))
 
 
 @dataclass(frozen=True)
@@ -209,27 +194,83 @@ def flatten(x: np.ndarray) -> np.ndarray:
     return x if x.ndim == 2 else x.swapaxes(0, 1).reshape(-1, x.shape[-1])
 
 
-def _filtered(filters: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """`filters @ windows`, in strips small enough for the BLAS to multiply without first copying them."""
-    result = np.empty((len(windows), len(filters), windows.shape[2]), windows.dtype)
-    strip = _SMALL_PRODUCT // filters.size // 64 * 64 or windows.shape[2]
-    for start in range(0, windows.shape[2], strip):
-        np.matmul(filters, windows[..., start : start + strip], out=result[..., start : start + strip])
-    return result
+def _cells(x: np.ndarray, axis: int, size: int) -> list[tuple]:
+    """For each place within a window along one axis, the index of that place in all whole windows."""
+    covered = x.shape[axis] // size * size
+    return [(slice(None),) * axis + (slice(offset, covered, size),) for offset in range(size)]
+
+
+def _mean_along(x: np.ndarray, axis: int, size: int) -> tuple[np.ndarray, Backward]:
+    cells = _cells(x, axis, size)
+
+    def backward(dy: np.ndarray) -> np.ndarray:
+        dx = np.zeros_like(x)
+        for cell in cells:
+            dx[cell] = dy / size
+        return dx
+
+    return sum(x[cell] for cell in cells) / size, backward
+
 
+def _max_along(x: np.ndarray, axis: int, size: int) -> tuple[np.ndarray, Backward]:
+    first, *others = _cells(x, axis, size)
+    y = x[first]
+    overtakes = []
+    for cell in others:
+        overtakes.append(x[cell] > y)
+        y = np.maximum(y, x[cell])
 
-def _windows(x: np.ndarray, kernel: tuple[int, int], margins: list[tuple[int, int]]) -> np.ndarray:
-    """Per output row, the matrix of its input patches. Only horizontal shifts are copied; vertical
-    ones are overlapping views of the same memory (Cho and Brand, 2017)."""
+    def backward(dy: np.ndarray) -> np.ndarray:
+        """The gradient goes to the last cell that raised the maximum, and so to the first of equal ones."""
+        dx = np.zeros_like(x) if x.shape[axis] % size else np.empty_like(x)
+        for cell, overtook in zip(reversed(others), reversed(overtakes)):
+            np.multiply(dy, overtook, out=dx[cell])
+            dy = np.subtract(dy, dx[cell], out=dx[first])
+        return dx if others else dy
+
+    return y, backward
+
+
+def _padded(x: np.ndarray, margins: list[tuple[int, int]]) -> np.ndarray:
+    (top, bottom), (left, right) = margins
+    if not top + bottom + left + right:
+        return np.ascontiguousarray(x)
+    height, channels, width, batch = x.shape
+    padded = np.zeros((top + height + bottom, channels, left + width + right, batch), x.dtype)
+    padded[top : top + height, :, left : left + width] = x
+    return padded
+
+
+def _patch_columns(x: np.ndarray, kernel: tuple[int, int]) -> np.ndarray:
+    """Per kernel column and output row, the matrix of the values under that column. Nothing is copied."""
     height, channels, width, batch = x.shape
     tall, wide = kernel
-    (top, bottom), (left, right) = margins
-    span = width + left + right - wide + 1
-    shifted = np.zeros((top + height + bottom, wide, channels, span, batch), x.dtype)
-    for j in range(wide):
-        first = max(0, left - j)
-        end = max(first, min(span, width + left - j))
-        shifted[top : top + height, j, :, first:end] = x[:, :, first + j - left : end + j - left]
-    run = span * batch
-    strides = np.array([wide * channels * run, run, 1]) * x.itemsize
-    return as_strided(shifted, (len(shifted) - tall + 1, tall * wide * channels, run), strides, writeable=False)
+    shape = (wide, height - tall + 1, tall * channels, (width - wide + 1) * batch)
+    strides = np.array([batch, channels * width * batch, width * batch, 1]) * x.itemsize
+    return as_strided(x, shape, strides, writeable=False)
+
+
+def _correlate(x: np.ndarray, weight: np.ndarray, bias: np.ndarray | None = None) -> np.ndarray:
+    filters, channels, tall, wide = weight.shape
+    if 2 * channels < filters:
+        # With few channels it is cheaper to lay the shifts out as further channels than to add up products.
+        shifts = np.ascontiguousarray(_patch_columns(x, (1, wide)).swapaxes(0, 1))
+        x = shifts.reshape(len(x), wide * channels, -1, x.shape[-1])
+        weight = weight.transpose(0, 3, 1, 2).reshape(filters, -1, tall, 1)
+    columns = np.ascontiguousarray(weight.transpose(3, 0, 2, 1)).reshape(weight.shape[3], filters, -1)
+    y = None
+    for column, patches in zip(columns, _patch_columns(x, weight.shape[2:])):
+        part = _product(column, patches)
+        y = part if y is None else np.add(y, part, out=y)
+    if bias is not None:
+        y += bias[:, None]
+    return y.reshape(len(y), filters, -1, x.shape[-1])
+
+
+def _product(filters: np.ndarray, patches: np.ndarray) -> np.ndarray:
+    """`filters @ patches`, in strips small enough for the BLAS to multiply without first copying them."""
+    result = np.empty((len(patches), len(filters), patches.shape[2]), patches.dtype)
+    strip = _SMALL_PRODUCT // filters.size // 64 * 64 or patches.shape[2]
+    for start in range(0, patches.shape[2], strip):
+        np.matmul(filters, patches[..., start : start + strip], out=result[..., start : start + strip])
+    return result

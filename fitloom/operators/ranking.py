@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import columns
-from fitloom.runtime.bounded import broadcast_if_small
+from fitloom.runtime.bounded import broadcast_if_small, lookup
 from fitloom.runtime.storage import materialize
 
 
@@ -70,10 +70,10 @@ def top_per_group(
 def mark_best(df: DataFrame, score: Column, tie_break: Column, by: Sequence[str]) -> DataFrame:
     """Add `is_best`, true for each group's lowest non-null score; the smaller `tie_break` wins a tie."""
     standing = F.when(score.isNotNull(), F.struct(score.alias("score"), tie_break.alias("tie_break")))
-    rows = df.withColumns({"_group": F.struct(columns(by)), "_standing": standing})
-    best = rows.groupBy("_group").agg(F.min("_standing").alias("_best"))
+    rows = materialize(df.withColumns({"_group": F.struct(columns(by)), "_standing": standing}))
+    best = rows.groupBy("_group").agg(F.min("_standing").alias("_best"), F.count("*").alias("_size"))
     is_best = F.coalesce(F.col("_standing") == F.col("_best"), F.lit(False))
-    return rows.join(best, "_group").select(*columns(df.columns), is_best.alias("is_best"))
+    return lookup(rows, best, "_group", "_size").select(*columns(df.columns), is_best.alias("is_best"))
 
 
 def _with_block(rows: DataFrame, by: Sequence[str], block: Column) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from fitloom.functions.columns import column
 
@@ -79,28 +79,26 @@ def broadcast_if_small(table: DataFrame, limit: int = 100_000) -> DataFrame:
 
 
 def lookup(df: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
-    """Left-join a table of scalars with one row per `key`, whose `frequency` says how common the key is.
+    """Left-join a table with one row per `key`, whose `frequency` says how common the key is in `df`.
 
-    A table that measures under `BROADCAST_BYTES` is broadcast; a larger one goes to `salted_lookup`.
+    A table that measures under `BROADCAST_BYTES` is broadcast. A larger one is joined through a shuffle,
+    in which nulls and the most frequent keys are spread over many tasks.
     """
     values = table.drop(frequency)
     if _measured_bytes(values) <= BROADCAST_BYTES:
         return df.join(F.broadcast(values), key, "left")
-    return salted_lookup(df, table, key, frequency)
-
-
-def salted_lookup(df: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
-    """`lookup` through a shuffle, in which nulls and the most frequent keys are spread over many tasks."""
     most_frequent = table.orderBy(F.desc(frequency), column(key)).limit(HOT_KEYS)
     hot = F.broadcast(most_frequent.select(column(key), F.lit(True).alias("_hot")))
     salt = F.when(F.col("_hot") | column(key).isNull(), F.pmod(F.spark_partition_id(), F.lit(SALTS)))
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     salted = df.join(hot, key, "left").withColumn("_salt", salt.otherwise(0)).drop("_hot")
-    copies = table.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_hot", frequency)
+    copies = values.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    texts = [column(field.name) for field in table.schema if isinstance(field.dataType, StringType)]
-    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(16 * len(table.columns)))
+    row_bytes = F.lit(16 * len(table.columns))
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.zeroifnull(F.octet_length(column(field.name).cast("string")))
     return single_row(table.agg(F.sum(row_bytes).alias("bytes")))["bytes"] or 0

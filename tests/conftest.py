@@ -16,7 +16,9 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from large memory pages or from the optimising compiler.
         "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

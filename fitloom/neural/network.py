@@ -28,7 +28,7 @@ def scoring_chunks(architecture: Architecture, rows: int) -> Iterator[slice]:
 class Network(Fitted):
     """Adds the raw `scores` and the prediction: the top class, the smaller on ties, or the regression value.
 
-    Scoring runs in the precision of the weights.
+    Scoring runs in double precision, so that a row's scores do not depend on its place in a batch.
     """
 
     architecture: Architecture
@@ -53,7 +53,7 @@ class Network(Fitted):
         def run(rows: np.ndarray) -> np.ndarray:
             if rows.shape[1] != math.prod(architecture.input.shape):
                 raise ValueError(f"Rows of {rows.shape[1]} values do not fit an input of {architecture.input.shape}")
-            replica = Replica(architecture, weights.value)
+            replica = Replica(architecture, np.asarray(weights.value, np.float64))
             return np.concatenate([replica.outputs(rows[chunk]) for chunk in scoring_chunks(architecture, len(rows))])
 
         return map_vectors(features, run)

@@ -126,6 +126,7 @@ class Replica:
     """One task's copy of a network."""
 
     def __init__(self, architecture: Architecture, weights: np.ndarray):
+        _keep_freed_memory()
         self.architecture = architecture
         self.weights = weights
         self.gradient = np.zeros_like(weights)
@@ -152,8 +153,8 @@ class Replica:
         tally, slope = _loss(self.architecture.loss, x, labels)
         # Vanishing slopes would turn into subnormal numbers, on which processors are very slow.
         slope = np.where(np.abs(slope) < 1e-10, 0, slope / len(labels)).astype(x.dtype)
-        for backward in tape[:0:-1]:
-            slope = backward(slope)
+        while len(tape) > 1:
+            slope = tape.pop()(slope)
         tape[0](slope, is_first=True)
         return tally
 
@@ -210,6 +211,12 @@ class ConvolutionalLayout:
         return Architecture(source, (*layers, Dense("out", classes)))
 
 
+def _keep_freed_memory() -> None:
+    """Freeing one large block makes glibc hold on to twice that much from then on. Otherwise every step
+    hands its buffers back to the kernel and faults them in again, which takes a quarter of its time."""
+    np.empty(31 << 20, np.uint8)
+
+
 def _loss(name: LossName, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tally of a batch, and the slope of each row's loss in its outputs."""
     outputs = outputs.astype(np.float64)

@@ -138,7 +138,8 @@ class BatchNorm(Layer):
         return dict.fromkeys(("scale", "bias", "running_mean", "running_variance"), (shape[1],))
 
     def forward(self, x, tensors, gradients, random):
-        rows = x.reshape(*x.shape[:2], -1)
+        shape = x.shape
+        rows = x.reshape(*shape[:2], -1)
         count = x.size // x.shape[1]
         mean = np.einsum("hcn->c", rows) / count if random else tensors["running_mean"]
         centred = rows - mean[:, None]
@@ -152,16 +153,16 @@ class BatchNorm(Layer):
         y += tensors["bias"][:, None]
 
         def backward(dy):
-            dy = dy.reshape(rows.shape)
+            dy = dy.reshape(centred.shape)
             gradients["bias"][:] = np.einsum("hcn->c", dy)
             gradients["scale"][:] = np.einsum("hcn,hcn->c", dy, centred) * inverse
             dx = centred * (-gradients["scale"] * inverse / count)[:, None]
             dx += dy
             dx -= gradients["bias"][:, None] / count
             dx *= gain
-            return dx.reshape(x.shape)
+            return dx.reshape(shape)
 
-        return y.reshape(x.shape), backward
+        return y.reshape(shape), backward
 
 
 @dataclass(frozen=True)
@@ -173,7 +174,8 @@ class Rectifier(Layer):
     def forward(self, x, tensors, gradients, random):
         if self.slope:
             return np.maximum(x, self.slope * x), lambda dy: np.where(x > 0, dy, self.slope * dy)
-        return np.maximum(x, 0), lambda dy: dy * (x > 0)
+        y = np.maximum(x, 0)
+        return y, lambda dy: dy * (y > 0)
 
 
 @dataclass(frozen=True)
@@ -214,6 +216,7 @@ def _mean_along(x: np.ndarray, axis: int, size: int) -> tuple[np.ndarray, Backwa
 
 def _max_along(x: np.ndarray, axis: int, size: int) -> tuple[np.ndarray, Backward]:
     first, *others = _cells(x, axis, size)
+    shape = x.shape
     y = x[first]
     overtakes = []
     for cell in others:
@@ -222,7 +225,7 @@ def _max_along(x: np.ndarray, axis: int, size: int) -> tuple[np.ndarray, Backwar
 
     def backward(dy: np.ndarray) -> np.ndarray:
         """The gradient goes to the last cell that raised the maximum, and so to the first of equal ones."""
-        dx = np.zeros_like(x) if x.shape[axis] % size else np.empty_like(x)
+        dx = np.zeros(shape, dy.dtype) if shape[axis] % size else np.empty(shape, dy.dtype)
         for cell, overtook in zip(reversed(others), reversed(overtakes)):
             np.multiply(dy, overtook, out=dx[cell])
             dy = np.subtract(dy, dx[cell], out=dx[first])

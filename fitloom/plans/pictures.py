@@ -32,6 +32,14 @@ FILTER_BANK = {
 }
 
 
+def pretrained_inputs(photos: DataFrame) -> DataFrame:
+    """Each photo as the normalised, channel-first 3 by 224 by 224 `tensor` that a pretrained network reads."""
+    # Both steps are linear, so normalising the small picture gives the same values for less work.
+    normalized = images.normalize_images(photos, PRETRAINED_MEANS, PRETRAINED_DEVIATIONS)
+    resized = images.resize_images(normalized, *PRETRAINED_SIZE, channels_first=True)
+    return resized.select(KEY, F.col("pixels").cast("array<float>").alias("tensor"))
+
+
 @job
 def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound pictures as scaled channel-first tensors, and quarantine the others."""
@@ -53,12 +61,9 @@ def image_resize_normalize(spark: SparkSession, data_dir: str, output_dir: str |
     `output_dir` that was asked for.
     """
     photos = _photos(spark, data_dir)
-    # Normalising is linear, so it can go where there are fewest values: before resizing, or after describing.
     if output_dir:
-        normalized = images.normalize_images(photos, PRETRAINED_MEANS, PRETRAINED_DEVIATIONS)
-        resized = images.resize_images(normalized, *PRETRAINED_SIZE, channels_first=True)
-        tensors = resized.select(KEY, F.col("pixels").cast("array<float>").alias("tensor"))
-        JobOutput(spark, output_dir).table("tensors", tensors)
+        JobOutput(spark, output_dir).table("tensors", pretrained_inputs(photos))
+    # Normalising is linear, so it can be applied to the few figures that describe a plane.
     mean, deviation = (255 * constant_vector(v)[F.col("channel")] for v in (PRETRAINED_MEANS, PRETRAINED_DEVIATIONS))
     return images.describe_resized(photos, *PRETRAINED_SIZE).select(
         KEY,

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.errors import NoRowsError
 from fitloom.functions.columns import column
 from fitloom.models.logistic import LogisticModel
 from fitloom.models.newton import LogLoss
-from fitloom.runtime.batches import CachedRows, Partials, spread, to_matrix
+from fitloom.runtime.batches import CachedRows, Partials, Summarizer, spread, to_matrix
 from fitloom.runtime.bounded import single_row
 
 _SETTLED = 1e-13
@@ -44,7 +45,7 @@ def gradient_descent(
     sign = F.when(column(label) == 1, 1).otherwise(-1)
     with CachedRows(spread(df.select(column(features).alias("features"), sign.alias("sign")))) as rows:
         if not rows.count:
-            raise ValueError("There are no rows to learn from")
+            raise NoRowsError
         size = single_row(rows.df.selectExpr("max(size(features)) + 1 AS size"))["size"]
         path = np.zeros((steps + 1, size))
         costs = np.zeros(steps)
@@ -58,12 +59,12 @@ def gradient_descent(
                 slope = values[1 : size + 1] + values[size + 1 :].reshape(size, size) @ drift
                 if step == settled and np.abs(drift).max() <= _SETTLED * (1 + np.abs(place).max()):
                     costs[step] = values[0]
-                    settled = settled + 1
+                    settled += 1
                 path[step + 1] = np.clip(path[step] - rate * slope, -1e100, 1e100)
     return DescentPath(costs, path[1:])
 
 
-def _measuring(places: np.ndarray):
+def _measuring(places: np.ndarray) -> Summarizer:
     """Sums the loss, gradient and Hessian at each of the given weights."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.errors import NoRowsError
 from fitloom.functions.columns import column, columns, settled
 from fitloom.models.selection import MAX_FOLDS, Trial, grid
 from fitloom.operators.metrics import accuracy
@@ -33,7 +34,7 @@ class NearestNeighbours(Learner):
     def _fit(self, dataset: DataFrame) -> "NeighbourModel":
         examples = dataset.select(columns([self.key, self.features, self.label])).where(column(self.label).isNotNull())
         if examples.isEmpty():
-            raise ValueError("There are no rows to learn from")
+            raise NoRowsError
         return NeighbourModel(examples, self.k, self.metric, self.weighting, self.output)
 
     def cross_validate(
@@ -47,7 +48,7 @@ class NearestNeighbours(Learner):
         scores = defaultdict(list)
         rows = collect_bounded(accuracies, len(candidates) * MAX_FOLDS, "fold scores")
         if not rows:
-            raise ValueError("There are no rows in two different folds")
+            raise NoRowsError("There are no rows in two different folds")
         for row in sorted(rows, key=lambda row: row["fold"]):
             scores[row["metric"], row["k"], row["weighting"]].append(row["accuracy"])
         return [Trial(settings, scores[tuple(settings.values())]) for settings in candidates]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from fitloom.errors import NoRowsError
 from fitloom.functions.columns import column
 from fitloom.runtime.bounded import collect_bounded
 
@@ -13,7 +14,7 @@ def class_sizes(df: DataFrame, label: str) -> dict:
     counts = df.select(column(label).alias("label")).dropna().groupBy("label").count()
     sizes = sorted((row["label"], row["count"]) for row in collect_bounded(counts, MAX_CLASSES, "classes"))
     if not sizes:
-        raise ValueError("There are no rows to learn from")
+        raise NoRowsError
     return dict(sizes)
 
 

@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.errors import NoRowsError
 from fitloom.functions.columns import column
 from fitloom.models.linear import LinearModel, minimize_quadratic
 from fitloom.models.selection import Trial
@@ -86,7 +87,7 @@ def factor_groups(df: DataFrame, features: str, label: str, group: Column) -> di
     rows = df.select(column(features), column(label).cast("double"), group.alias("_group"))
     triangles = reduce_partitions(rows, summarize, _triangle)
     if not triangles:
-        raise ValueError("There are no rows to learn from")
+        raise NoRowsError
     return {number: RowFactor(triangles[number]) for number in sorted(triangles)}
 
 

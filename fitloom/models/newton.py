@@ -9,12 +9,14 @@ import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 
+from fitloom.errors import NoRowsError
 from fitloom.models.linear import minimize_quadratic
-from fitloom.runtime.batches import CachedRows, Partials, positions_by_value, to_matrix
+from fitloom.runtime.batches import CachedRows, Partials, Summarizer, positions_by_value, to_matrix
 from fitloom.runtime.bounded import single_row
 
 PROBLEM_COLUMNS = ("problem", "fold", "sign", "features")
@@ -37,10 +39,30 @@ class Objective:
     held_out: int = NO_FOLD
 
 
+class Loss(Protocol):
+    """A convex loss of the signed margin. Its methods work value by value."""
+
+    first_smoothing: float
+    tolerance: float
+
+    def value(self, margins: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+        """The loss, which is the true one at a smoothing of 0."""
+
+    def pull(self, margins: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+        """Its first derivative, negated."""
+
+    def curvature(self, margins: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+        """Its second derivative."""
+
+    def gap(self, margins: np.ndarray, pull: np.ndarray) -> np.ndarray:
+        """Each row's part in how far the smoothed minimum can lie above the true one."""
+
+
 class LogLoss:
-    """The logistic loss of a signed margin."""
+    """The logistic loss, which is smooth as it is."""
 
-    first_smoothing, tolerance = 0.0, 1e-10
+    first_smoothing = 0.0
+    tolerance = 1e-10
 
     def value(self, margins: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
         return np.maximum(-margins, 0) + np.log1p(np.exp(-np.abs(margins)))
@@ -59,7 +81,8 @@ class LogLoss:
 class HingeLoss:
     """The hinge loss with its corner smoothed. The duality gap says how much the smoothing still costs."""
 
-    first_smoothing, tolerance = 1.0, 1e-3
+    first_smoothing = 1.0
+    tolerance = 1e-3
 
     def value(self, margins: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
         return (1 - margins + self._radius(margins, smoothing)) / 2
@@ -78,9 +101,6 @@ class HingeLoss:
         return np.sqrt((1 - margins) ** 2 + smoothing**2)
 
 
-Loss = LogLoss | HingeLoss
-
-
 def fit_separators(rows: CachedRows, problems: int, objectives: Sequence[Objective], loss: Loss) -> np.ndarray:
     """Minimise every objective on every problem, leaving the intercepts unpenalised.
 
@@ -88,7 +108,7 @@ def fit_separators(rows: CachedRows, problems: int, objectives: Sequence[Objecti
     problem and objective, and holds the weights followed by the intercept.
     """
     if not rows.count:
-        raise ValueError("There are no rows to learn from")
+        raise NoRowsError
     size = single_row(rows.df.selectExpr("max(size(features)) + 1 AS size"))["size"]
     fits = [_Fit(problem, objective, loss, size) for problem in range(problems) for objective in objectives]
     per_pass = max(1, 2 * HESSIAN_VALUES // size**2)
@@ -99,8 +119,8 @@ def fit_separators(rows: CachedRows, problems: int, objectives: Sequence[Objecti
         probes = {problem: np.array([fit.probe() for fit in group]) for problem, group in by_problem.items()}
         measured = rows.reduce(_measuring(probes, loss))
         for problem, group in by_problem.items():
-            for place, fit in enumerate(group):
-                fit.advance(measured[problem][place] if problem in measured else None)
+            for fit, figures in zip(group, measured[problem], strict=True):
+                fit.advance(figures)
     return np.array([fit.weights for fit in fits]).reshape(problems, len(objectives), size)
 
 
@@ -119,14 +139,14 @@ class _Fit:
         self._l2 = (1 - objective.l1_ratio) * penalised
 
     def probe(self) -> np.ndarray:
+        """What the tasks need to know to measure this fit."""
         return np.concatenate([[self.objective.held_out, self.smoothing, self.next_smoothing], self.weights, self.step])
 
-    def advance(self, measured: np.ndarray | None) -> None:
+    def advance(self, measured: np.ndarray) -> None:
         """Take the step if it gains at least half of what its best share would; otherwise shorten it."""
         self.passes += 1
-        if measured is None or self.passes > MAX_PASSES:
-            if measured is not None:
-                warnings.warn(f"{self.objective} did not converge in {MAX_PASSES} passes", stacklevel=2)
+        if self.passes > MAX_PASSES:
+            warnings.warn(f"{self.objective} did not converge in {MAX_PASSES} passes", stacklevel=2)
             self.done = True
             return
         losses, derivatives = np.split(self.objective.cost * measured, [len(_STEP_SHARES)])
@@ -139,6 +159,7 @@ class _Fit:
             self.step = self.step * (_STEP_SHARES[gains.argmax()] or _STEP_SHARES[-2] / 2)
 
     def _propose(self, derivatives: np.ndarray) -> None:
+        """Aim at the minimum of the local quadratic model, and finish once too little is left to gain."""
         size = len(self.weights)
         loss, gap = derivatives[:2]
         slope = derivatives[2 : 2 + size] + self._l2 * self.weights
@@ -161,7 +182,7 @@ class _Fit:
         return np.abs(weights) @ self._l1 + weights**2 @ self._l2 / 2
 
 
-def _measuring(probes: dict[int, np.ndarray], loss: Loss):
+def _measuring(probes: dict[int, np.ndarray], loss: Loss) -> Summarizer:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
             signed = np.c_[to_matrix(batch["features"]), np.ones(len(batch))] * batch["sign"].to_numpy()[:, None]

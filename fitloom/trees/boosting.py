@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import column
 from fitloom.functions.vectors import class_index, constant_vector, linear_score, top_class, total
 from fitloom.models.labels import class_labels
-from fitloom.runtime.batches import CachedRows, Partials, spread
+from fitloom.runtime.batches import CachedRows, Partials, Summarizer, spread
 from fitloom.runtime.bounded import single_row
 from fitloom.runtime.stages import Fitted, Learner
 from fitloom.runtime.storage import materialize
@@ -21,6 +22,21 @@ from fitloom.trees.binning import bin_matrix, binned, candidate_thresholds
 from fitloom.trees.forest import DecisionTrees
 from fitloom.trees.splits import NO_FEATURE, TARGETS, SplitRule
 
+_HISTOGRAM, _CHECKS = 0, 1
+_ROOT = np.array([1])
+
+
+class Stump(TypedDict):
+    """A tree of one split. `left` and `right` are positions among the classes."""
+
+    feature: int
+    threshold: float
+    left: int
+    right: int
+    error: float
+    weight: float
+    held_out_accuracy: float | None
+
 
 @dataclass
 class BoostedTrees(Learner):
@@ -89,7 +105,9 @@ class AdaBoost(Learner):
         labelled = dataset.where(column(self.label).isNotNull())
         classes = class_labels(labelled, self.label)
         thresholds = candidate_thresholds(labelled.where(~held_out), self.features)
-        rule = SplitRule("gini", thresholds, len(classes), 1, 1, len(thresholds), seed=0)
+        rule = SplitRule(
+            "gini", thresholds, len(classes), max_depth=1, min_leaf_rows=1, features_per_split=len(thresholds), seed=0
+        )
         label = class_index(column(self.label), classes)
         examples = labelled.select(binned(self.features, thresholds), label, held_out)
         tally = np.zeros((*thresholds.shape, len(classes)))
@@ -115,14 +133,10 @@ class AdaBoost(Learner):
 
 @dataclass
 class StumpVote(Fitted):
-    """Adds the class with the most stump weight, the smaller on ties.
-
-    Each stump has `feature`, `threshold`, the positions of its `left` and `right` classes, `error`,
-    `weight` and `held_out_accuracy`.
-    """
+    """Adds the class with the most stump weight, the smaller on ties."""
 
     classes: list
-    stumps: list[dict]
+    stumps: list[Stump]
     features: str
     output: str
 
@@ -141,11 +155,9 @@ class StumpVote(Fitted):
         return voted.withColumn(self.output, top_class(F.col("_support"), self.classes)).drop("_choices", "_support")
 
 
-_HISTOGRAM, _CHECKS = 0, 1
-_ROOT = np.array([1])
-
+def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float) -> Summarizer:
+    """`tally` holds the stump weight that each class gets from each bin of each feature."""
 
-def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
             bins = bin_matrix(batch["bins"], len(tally))
@@ -160,7 +172,8 @@ def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float):
     return summarize
 
 
-def _best_stump(rule: SplitRule, histogram: np.ndarray) -> tuple[dict, int, float]:
+def _best_stump(rule: SplitRule, histogram: np.ndarray) -> tuple[Stump, int, float]:
+    """The best stump, the last bin on its left side, and the total weight of the rows."""
     feature, last_bin, left, right = (values[0] for values in rule.choose(_ROOT, histogram))
     sides = np.array([left[TARGETS], right[TARGETS]])
     if feature == NO_FEATURE:
@@ -175,5 +188,6 @@ def _best_stump(rule: SplitRule, histogram: np.ndarray) -> tuple[dict, int, floa
         "right": int(sides[1].argmax()),
         "error": error,
         "weight": math.log((1 - error) / error * (rule.targets - 1)) if error else 1.0,
+        "held_out_accuracy": None,
     }
     return stump, int(last_bin), float(sides.sum())

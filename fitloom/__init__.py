@@ -1,4 +1,4 @@
-"""Machine-learning workflows on Spark, from raw tables to evaluated models."""
+"""Model-fitting workflows on Spark, from raw tables to evaluated models."""
 
 import sys
 

@@ -5,12 +5,14 @@ import threading
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.columns import columns
 
 _LOCAL_FOLDER_LOCK = threading.Lock()
+_SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,14 +46,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `df` once and cut its lineage. The scratch table goes away with the application."""
+    """Compute `df` once and cut its lineage. The scratch table goes away on `release`, or with the application."""
     path = fresh_path(df.sparkSession, "scratch")
     stored = write_table(df, path, partition_by)
     files, scratch = hadoop_path(df.sparkSession, path)
     files.deleteOnExit(scratch)
+    _SCRATCH_PATHS[stored] = path
     return stored
 
 
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if path := _SCRATCH_PATHS.pop(table, None):
+            files, scratch = hadoop_path(table.sparkSession, path)
+            files.delete(scratch, True)
+            files.cancelDeleteOnExit(scratch)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     files, location = hadoop_path(spark, path)

@@ -1,6 +1,7 @@
 """The classes that a classifier is asked to tell apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import NoRowsError
 from fitloom.functions.columns import column
@@ -21,3 +22,9 @@ def class_sizes(df: DataFrame, label: str) -> dict:
 def class_labels(df: DataFrame, label: str) -> list:
     """The sorted labels."""
     return list(class_sizes(df, label))
+
+
+def with_probabilities(df: DataFrame, probabilities: Column, classes: list) -> DataFrame:
+    """Add the `probabilities` of the classes, and the `probability` of label 1, which is 0 if that is none of them."""
+    of_label_one = F.col("probabilities")[classes.index(1)] if 1 in classes else F.lit(0.0)
+    return df.withColumn("probabilities", probabilities).withColumn("probability", of_label_one)

@@ -88,10 +88,8 @@ def reduce_partitions(
     partition numbers, so a retry or a different cluster cannot change the floating-point result.
     """
     partials = _partial_table(df, lambda batches: _fold(summarize(batches), merge).items())
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        partials = _merge_in_lanes(partials, partitions, merge)
-    collected = sorted(_decode(partials.toArrow().to_batches()), key=attrgetter("origin"))
+    merged = _merge_to_fan_in(partials, partitions, merge)
+    collected = sorted(_decode(merged.toArrow().to_batches()), key=attrgetter("origin"))
     return _fold(((partial.key, partial.values) for partial in collected), merge)
 
 
@@ -138,15 +136,25 @@ class CachedRows:
         return reduce_partitions(self.df, summarize, partitions=self.partitions)
 
     def regroup(
-        self, summarize: Summarizer, finish: Callable[[int, Iterator[np.ndarray]], pa.RecordBatch], schema: str
+        self,
+        summarize: Summarizer,
+        finish: Callable[[int, Iterator[np.ndarray]], pa.RecordBatch],
+        schema: str,
+        merge: Merger | None = None,
     ) -> DataFrame:
-        """One pass for keyed arrays that are too many to collect: `finish` turns those of each key into rows."""
+        """One pass for keyed arrays that are too many to collect: `finish` turns those of each key into rows.
+
+        With `merge`, they are first merged in a tree, so that `finish` hears from at most `FAN_IN` tasks per key.
+        """
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for key, partials in groupby(_decode(batches), attrgetter("key")):
                 yield finish(key, (partial.values for partial in partials))
 
-        by_key = _partial_table(self.df, summarize).repartitionById(self.partitions, F.col("key").cast("int"))
+        partials = _partial_table(self.df, summarize)
+        if merge:
+            partials = _merge_to_fan_in(partials, self.partitions, merge)
+        by_key = partials.repartitionById(self.partitions, F.col("key").cast("int"))
         return by_key.sortWithinPartitions("key", "origin").mapInArrow(gather, schema)
 
 
@@ -174,6 +182,13 @@ def _partial_table(df: DataFrame, summarize: Summarizer) -> DataFrame:
     return df.mapInArrow(emit, _PARTIAL_SCHEMA)
 
 
+def _merge_to_fan_in(partials: DataFrame, partitions: int, merge: Merger) -> DataFrame:
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        partials = _merge_in_lanes(partials, partitions, merge)
+    return partials
+
+
 def _merge_in_lanes(partials: DataFrame, lanes: int, merge: Merger) -> DataFrame:
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (key, lane), run in groupby(_decode(batches), lambda partial: (partial.key, partial.origin % lanes)):

@@ -11,16 +11,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.errors import NoRowsError
 from fitloom.functions.columns import column
 from fitloom.functions.vectors import class_index, constant_vector, linear_score, top_class, total
 from fitloom.models.labels import class_labels
-from fitloom.runtime.batches import CachedRows, Partials, Summarizer, spread
+from fitloom.runtime.batches import CachedRows, Partials, Summarizer, reduce_partitions, spread, to_matrix
 from fitloom.runtime.bounded import single_row
 from fitloom.runtime.stages import Fitted, Learner
-from fitloom.runtime.storage import materialize
-from fitloom.trees.binning import bin_matrix, binned, candidate_thresholds
+from fitloom.runtime.storage import materialize, release
+from fitloom.trees.binning import Histogram, bin_matrix, binned, midpoints
 from fitloom.trees.forest import DecisionTrees
-from fitloom.trees.splits import NO_FEATURE, TARGETS, SplitRule
+from fitloom.trees.splits import NO_FEATURE, ROWS, TARGETS, Examples, SplitRule
+
+# A stump chooses between at most this many bins of a feature, so that a value takes one byte.
+STUMP_BINS = 256
 
 _HISTOGRAM, _CHECKS = 0, 1
 _ROOT = np.array([1])
@@ -55,20 +59,22 @@ class BoostedTrees(Learner):
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         grower = DecisionTrees(min_leaf_rows=self.min_leaf_rows, weight="_weight", features=self.features)
         rows = dataset.select(column(self.features), column(self.label).alias("label"), F.lit(1.0).alias("_weight"))
-        trees, weights = [], []
+        trees, weights, earlier = [], [], rows
         while True:
             trees.append(replace(grower, output=f"_vote{len(trees)}").fit(rows))
             is_right = (F.col(trees[-1].output) == F.col("label")).alias("_right")
             judged = materialize(trees[-1].transform(rows).select(column(self.features), "label", "_weight", is_right))
+            release(earlier)
             right, wrong = single_row(
                 judged.selectExpr("avg(if(_right, _weight, 0)) AS right", "avg(if(_right, 0, _weight)) AS wrong")
             ).values()
             weights.append(math.log(right / wrong) / 2 if wrong else 1.0)
             if not wrong or len(trees) == self.trees:
+                release(judged)
                 return PipelineModel([*trees, WeightedSign([tree.output for tree in trees], weights, self.output)])
             # After renormalising, the right and the wrong rows each hold half of the weight.
             factor = F.when(F.col("_right"), 0.5 / right).otherwise(0.5 / wrong)
-            rows = judged.withColumn("_weight", F.col("_weight") * factor)
+            earlier, rows = judged, judged.withColumn("_weight", F.col("_weight") * factor)
 
 
 @dataclass
@@ -104,10 +110,9 @@ class AdaBoost(Learner):
         held_out = column(self.held_out) if self.held_out else F.lit(False)
         labelled = dataset.where(column(self.label).isNotNull())
         classes = class_labels(labelled, self.label)
-        thresholds = candidate_thresholds(labelled.where(~held_out), self.features)
-        rule = SplitRule(
-            "gini", thresholds, len(classes), max_depth=1, min_leaf_rows=1, features_per_split=len(thresholds), seed=0
-        )
+        thresholds = _candidate_thresholds(labelled.where(~held_out).select(column(self.features)))
+        width = len(thresholds)
+        rule = SplitRule("gini", width, len(classes), max_depth=1, min_leaf_rows=1, features_per_split=width, seed=0)
         label = class_index(column(self.label), classes)
         examples = labelled.select(binned(self.features, thresholds), label, held_out)
         tally = np.zeros((*thresholds.shape, len(classes)))
@@ -121,7 +126,7 @@ class AdaBoost(Learner):
                     stumps[-1]["held_out_accuracy"] = float(right / checked) if checked else None
                 if len(stumps) == self.stumps or (stumps and not stumps[-1]["error"]):
                     break
-                stump, last_bin, total_weight = _best_stump(rule, measured[_HISTOGRAM])
+                stump, last_bin, total_weight = _best_stump(rule, measured[_HISTOGRAM], thresholds)
                 if stump["error"] and stump["error"] >= 1 - 1 / len(classes) - 1e-12:
                     break
                 tally[stump["feature"], : last_bin + 1, stump["left"]] += stump["weight"]
@@ -155,6 +160,30 @@ class StumpVote(Fitted):
         return voted.withColumn(self.output, top_class(F.col("_support"), self.classes)).drop("_choices", "_support")
 
 
+def _candidate_thresholds(vectors: DataFrame) -> np.ndarray:
+    """Per feature, the midpoints between the bins of its values, padded with infinity."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
+        for batch in batches:
+            values = np.sort(to_matrix(batch[0]).T).ravel()
+            each = Histogram(np.arange(len(values)) // len(batch), values, values, np.ones((len(values), 1)))
+            yield _HISTOGRAM, each.coarsened(STUMP_BINS).packed()
+
+    def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return Histogram.unpacked(one).merged(Histogram.unpacked(other), STUMP_BINS).packed()
+
+    found = reduce_partitions(vectors, summarize, merge)
+    if not found:
+        raise NoRowsError
+    bins = Histogram.unpacked(found[_HISTOGRAM])
+    sizes = np.bincount(bins.group)
+    thresholds = np.full((len(sizes), sizes.max()), np.inf)
+    for feature, size in enumerate(sizes):
+        own = bins.group == feature
+        thresholds[feature, : size - 1] = midpoints(bins.high[own][:-1], bins.low[own][1:])
+    return thresholds
+
+
 def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float) -> Summarizer:
     """`tally` holds the stump weight that each class gets from each bin of each feature."""
 
@@ -165,16 +194,22 @@ def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float) -> Summarize
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             support = sum(by_bin.take(values, axis=0) for by_bin, values in zip(tally, bins.T))
             weights = np.exp(np.where(held_out, -np.inf, log_scale - support[np.arange(len(labels)), labels]))
-            examples = {"bins": bins, "label": labels, "weight": weights, "copies": ~held_out}
-            yield _HISTOGRAM, rule.histograms(_ROOT, np.zeros(len(labels), np.intp), examples)
+            examples = Examples(np.arange(tally.shape[1]), bins, labels, weights, ~held_out)
+            occupied = rule.histogram(_ROOT, np.zeros(len(labels), np.intp), examples)
+            totals = np.zeros((*tally.shape[:2], 2 + rule.targets))
+            totals[occupied.group, occupied.low] = occupied.totals
+            yield _HISTOGRAM, totals
             yield _CHECKS, np.array([held_out.sum(), (support.argmax(axis=1) == labels)[held_out].sum()])
 
     return summarize
 
 
-def _best_stump(rule: SplitRule, histogram: np.ndarray) -> tuple[Stump, int, float]:
+def _best_stump(rule: SplitRule, totals: np.ndarray, thresholds: np.ndarray) -> tuple[Stump, int, float]:
     """The best stump, the last bin on its left side, and the total weight of the rows."""
-    feature, last_bin, left, right = (values[0] for values in rule.choose(_ROOT, histogram))
+    slots, bins = np.nonzero(totals[..., ROWS])
+    histogram = Histogram(slots, bins, bins, totals[slots, bins])
+    feature, between_bins, left, right = (values[0] for values in rule.choose(_ROOT, histogram))
+    last_bin = int(between_bins)
     sides = np.array([left[TARGETS], right[TARGETS]])
     if feature == NO_FEATURE:
         feature = 0
@@ -183,11 +218,11 @@ def _best_stump(rule: SplitRule, histogram: np.ndarray) -> tuple[Stump, int, flo
     error = float(np.sort(sides)[:, :-1].sum() / sides.sum())
     stump = {
         "feature": int(feature),
-        "threshold": float(np.nan_to_num(rule.thresholds[feature, last_bin])),
+        "threshold": float(np.nan_to_num(thresholds[feature, last_bin])),
         "left": int(sides[0].argmax()),
         "right": int(sides[1].argmax()),
         "error": error,
         "weight": math.log((1 - error) / error * (rule.targets - 1)) if error else 1.0,
         "held_out_accuracy": None,
     }
-    return stump, int(last_bin), float(sides.sum())
+    return stump, last_bin, float(sides.sum())

@@ -1,14 +1,16 @@
 """Growing, scoring and pruning trees, against exhaustive search."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from fitloom.operators.metrics import overall_accuracy
+from fitloom.runtime import batches
 from fitloom.trees import forest, growth, pruning
 from fitloom.trees.boosting import AdaBoost, BoostedTrees
 from fitloom.trees.forest import DecisionTrees
-from tests.support import collect, examples, matrix
+from tests.support import assert_same_table, collect, examples, matrix
 
 RANDOM = np.random.default_rng(5)
 X = RANDOM.integers(9, size=(300, 3)).astype(float)
@@ -56,18 +58,52 @@ def test_a_forest_depends_on_neither_partitions_nor_memory_limits(spark, monkeyp
     monkeypatch.setattr(growth, "HISTOGRAM_VALUES", 600)
     monkeypatch.setattr(growth, "SUBTREE_VALUES", 120)
     monkeypatch.setattr(growth, "HELD_NODES", 60)
+    monkeypatch.setattr(batches, "FAN_IN", 2)
 
     assert grower.fit(examples(spark, X, Y, partitions=6)).nodes.orderBy("place").collect() == first
     assert len({tuple(node.sums) for node in first if node.depth == 0}) == 3
 
 
-def test_scoring_by_joins_equals_scoring_by_broadcast(spark, monkeypatch):
+def test_scoring_block_by_block_equals_scoring_at_once(spark, monkeypatch):
     rows = examples(spark, X, Y)
     model = DecisionTrees(max_depth=5, trees=3, bootstrap_key="id").fit(rows)
-    expected = model.transform(rows).orderBy("id").collect()
-    monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
+    expected = model.transform(rows).toArrow()
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 14)
 
-    assert model.transform(rows).orderBy("id").collect() == expected
+    assert_same_table(model.transform(rows).toArrow(), expected)
+
+
+def test_probabilities_are_the_mean_class_shares_of_the_leaves(spark):
+    rows = examples(spark, X, Y)
+    model = DecisionTrees(max_depth=2, trees=3, bootstrap_key="id").fit(rows)
+    nodes = collect(model.nodes).set_index(["tree", "node_id"])
+
+    for row in model.transform(model.with_leaves(rows)).collect():
+        shares = [nodes.sums[leaf] / nodes.weight[leaf] for leaf in enumerate(row.leaves.node_id)]
+        assert_allclose([*row.probabilities, row.probability], np.mean(shares, axis=0)[[0, 1, 2, 1]])
+
+
+def test_a_tree_on_noisy_continuous_points_grows_fully_however_they_are_stored(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(20_000, 2)) * [1, 1e-4] + [0, 1e3]
+    points[0] = 1e12
+    labels = (points[:, 0] + random.normal(0, 0.4, len(points)) > 0).astype(int)
+    first, second = (collect(DecisionTrees().fit(examples(spark, points, labels, n)).nodes, "place") for n in (1, 7))
+
+    assert first.drop(columns="sums").equals(second.drop(columns="sums"))
+    assert (first.impurity[first.feature.isna() & (first.depth < 30)] == 0).all()
+
+
+def test_no_task_hears_from_more_than_the_fan_in(spark, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 3)
+
+    def finish(key, partials):
+        heard = list(partials)
+        return pa.record_batch({"heard": [len(heard)], "rows": [int(sum(heard))]})
+
+    with batches.CachedRows(examples(spark, X, partitions=20)) as rows:
+        counted = rows.regroup(lambda own: [(0, sum(map(len, own)))], finish, "heard long, rows long", np.add)
+        assert counted.collect() == [(3, 300)]
 
 
 def weakest_link_path(nodes):

@@ -1,6 +1,10 @@
 """Errors that a caller may want to tell apart."""
 
 
+class NotConvergedError(ArithmeticError):
+    """An iterative fit used up its steps before it reached the minimum."""
+
+
 class NoRowsError(ValueError):
     """A model was asked to learn from an empty table."""
 

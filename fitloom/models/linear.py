@@ -6,10 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fitloom.errors import NotConvergedError
 from fitloom.functions.vectors import linear_score
 from fitloom.runtime.bounded import local_table
 from fitloom.runtime.stages import Fitted
 
+STEPS_PER_VALUE = 50
+
 
 @dataclass
 class LinearModel(Fitted):
@@ -51,7 +54,7 @@ def minimize_quadratic(
     if not penalties.any():
         return start - np.linalg.solve(matrix, slope) / scale
     point, signs = origin.copy(), np.sign(origin)
-    for _ in range(50 * len(scale)):
+    for _ in range(STEPS_PER_VALUE * len(scale)):
         free = (signs != 0) | (penalties == 0)
         step = np.zeros(len(scale))
         pull = slope + matrix @ (point - origin) + penalties * signs
@@ -66,6 +69,6 @@ def minimize_quadratic(
         pull = slope + matrix @ (point - origin)
         excess = np.where(free, 0.0, np.abs(pull) - penalties * (1 + 1e-9))
         if excess.max() <= 0:
-            break
+            return point / scale
         signs[excess.argmax()] = -np.sign(pull[excess.argmax()])
-    return point / scale
+    raise NotConvergedError(f"No minimum was found in {STEPS_PER_VALUE * len(scale)} steps")

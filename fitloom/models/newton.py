@@ -5,7 +5,6 @@ the cached rows gives the gradients, Hessians and trial losses of all of them, s
 takes the ten to twenty-five passes of a single fit, and badly scaled features take no more.
 """
 
-import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 
-from fitloom.errors import NoRowsError
+from fitloom.errors import NoRowsError, NotConvergedError
 from fitloom.models.linear import minimize_quadratic
 from fitloom.runtime.batches import CachedRows, Partials, Summarizer, positions_by_value, to_matrix
 from fitloom.runtime.bounded import single_row
@@ -146,9 +145,7 @@ class _Fit:
         """Take the step if it gains at least half of what its best share would; otherwise shorten it."""
         self.passes += 1
         if self.passes > MAX_PASSES:
-            warnings.warn(f"{self.objective} did not converge in {MAX_PASSES} passes", stacklevel=2)
-            self.done = True
-            return
+            raise NotConvergedError(f"{self.objective} did not converge in {MAX_PASSES} passes")
         losses, derivatives = np.split(self.objective.cost * measured, [len(_STEP_SHARES)])
         totals = losses + self._penalty(self.weights + _STEP_SHARES[:, None] * self.step)
         gains = totals[-1] - totals

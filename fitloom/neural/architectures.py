@@ -1,29 +1,18 @@
-"""The two model families, dense and convolutional, with all their weights in one flat vector."""
+"""The two model families, dense and convolutional: their settings, and the tensors that follow from those."""
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
 
-from fitloom.neural.layers import (
-    BatchNorm,
-    Convolution,
-    Dense,
-    Dropout,
-    Layer,
-    Pooling,
-    Random,
-    Rectifier,
-    Shape,
-    Tensors,
-    flatten,
-)
-
 LossName = Literal["cross_entropy", "binary_cross_entropy", "squared_error"]
+Shape = tuple[int, ...]
+Tensors = dict[str, np.ndarray]
 
-_LAYER_TYPES = {kind.__name__: kind for kind in (BatchNorm, Convolution, Dense, Dropout, Pooling, Rectifier)}
+NORM_TENSORS = ("scale", "bias", "running_mean", "running_variance")
 
 
 @dataclass(frozen=True)
@@ -39,7 +28,7 @@ class Input:
     channels_first: bool = False
 
     def arrange(self, rows: np.ndarray, dtype: np.dtype) -> np.ndarray:
-        """A batch of rows in the layout of the layers."""
+        """A batch as (features, batch) or as (height, channels, width, batch)."""
         if len(self.shape) == 1:
             values = rows.T
         elif self.channels_first:
@@ -49,191 +38,120 @@ class Input:
         return np.ascontiguousarray(values, dtype) * self.scale + self.shift
 
 
+@dataclass(frozen=True)
+class ConvolutionalLayout:
+    """Blocks of convolution, ReLU and pooling, then an optional dense layer. Sizes are (height, width).
+
+    The first `pooled_blocks` blocks pool (all, if unset). `batch_norm` normalises `before` the ReLU or
+    `after` the pooling. `dropout` follows the second block and `head_dropout` the dense layer.
+    """
+
+    blocks: int
+    filters: Sequence[int]
+    kernels: Sequence[tuple[int, int]]
+    padding: Literal["valid", "same"] = "valid"
+    strides: tuple[int, int] = (1, 1)
+    pool_size: tuple[int, int] = (2, 2)
+    pooling: Literal["max", "average"] = "max"
+    pooled_blocks: int | None = None
+    batch_norm: Literal["before", "after"] | None = None
+    dropout: float = 0.0
+    head_units: int | None = None
+    head_dropout: float = 0.0
+
+    def __post_init__(self) -> None:
+        for name, values in (("filters", self.filters), ("kernels", self.kernels)):
+            if len(values) != self.blocks:
+                raise ValueError(f"A layout of {self.blocks} blocks needs as many {name}, not {len(values)}")
+
+    def build(self, source: Input, classes: int) -> "Architecture":
+        """The classifier with this layout."""
+        return Architecture(source, [self.head_units] if self.head_units else [], classes, layout=self)
+
+    def margins(self, block: int) -> list[tuple[int, int]]:
+        """The zeros before and after each axis of a block's input. Blocks count from 0."""
+        return [((size - 1) // 2, size // 2) if self.padding == "same" else (0, 0) for size in self.kernels[block]]
+
+    def window(self, block: int) -> tuple[int, int]:
+        """The pooling window of a block."""
+        return tuple(self.pool_size) if self.pooled_blocks is None or block < self.pooled_blocks else (1, 1)
+
+
 @dataclass(frozen=True)
 class Architecture:
-    """A chain of layers and the loss on their output."""
+    """The convolutions of a `layout`, if any, then dense layers with rectifiers of the given `slope` between them."""
 
     input: Input
-    layers: tuple[Layer, ...]
+    hidden: Sequence[int]
+    outputs: int
     loss: LossName = "cross_entropy"
+    slope: float = 0.0
+    layout: ConvolutionalLayout | None = None
 
     def __post_init__(self) -> None:
-        if min(min(shape) for shape in self.shapes()) < 1:
+        if min(self.dense_widths) < 1:
             raise ValueError("The layers shrink the input to nothing")
 
-    def shapes(self) -> list[Shape]:
-        """The shape of each layer's input, and last that of the output."""
-        given = self.input.shape
-        shapes = [tuple(given) if len(given) == 1 else (given[0], given[2], given[1])]
-        for layer in self.layers:
-            shapes.append(layer.output_shape(shapes[-1]))
-        return shapes
+    @property
+    def dense_names(self) -> list[str]:
+        """The names of the dense layers."""
+        return [*(f"dense{number}" for number in range(1, len(self.hidden) + 1)), "out"]
+
+    @property
+    def dense_widths(self) -> list[int]:
+        """How many values each dense layer reads, and last how many the network gives."""
+        shape = self.input.shape
+        for block in range(self.layout.blocks if self.layout else 0):
+            layout = self.layout
+            axes = zip(shape, layout.margins(block), layout.kernels[block], layout.strides, layout.window(block))
+            sizes = [max((size + sum(zeros) - k) // stride + 1, 0) // pool for size, zeros, k, stride, pool in axes]
+            shape = (*sizes, layout.filters[block])
+        return [math.prod(shape), *self.hidden, self.outputs]
 
     def tensor_shapes(self) -> dict[str, Shape]:
-        """Every tensor's name and shape, in the order of the flat vector."""
-        return {f"{self.layers[place].name}_{role}": shape for place, role, shape in self._tensors()}
+        """Every tensor's name and shape, in the order in which one flat vector holds them."""
+        shapes = {}
+        if self.layout:
+            for block, (channels, filters) in enumerate(pairwise([self.input.shape[2], *self.layout.filters])):
+                shapes[f"conv{block + 1}_weight"] = (filters, channels, *self.layout.kernels[block])
+                shapes[f"conv{block + 1}_bias"] = (filters,)
+                shapes |= {f"norm{block + 1}_{role}": (filters,) for role in NORM_TENSORS if self.layout.batch_norm}
+        for name, (inputs, units) in zip(self.dense_names, pairwise(self.dense_widths)):
+            shapes |= {f"{name}_weight": (units, inputs), f"{name}_bias": (units,)}
+        return shapes
 
     @property
     def parameter_count(self) -> int:
         """The number of learnt weights and biases. Running statistics do not count."""
-        return sum(math.prod(shape) for _, role, shape in self._tensors() if not role.startswith("running"))
+        return sum(math.prod(shape) for name, shape in self.tensor_shapes().items() if "running" not in name)
 
     def initial_weights(self, seed: int, spread: float | None = None) -> np.ndarray:
         """Uniform weights within `spread`, or else within the bound that suits each layer (He et al., 2015)."""
         random = np.random.default_rng(seed)
         parts = []
-        last = max(place for place, role, _ in self._tensors() if role == "weight")
-        for place, role, shape in self._tensors():
-            if role == "weight":
-                bound = spread or math.sqrt((1 if place == last else 6) / math.prod(shape[1:]))
+        for name, shape in self.tensor_shapes().items():
+            if name.endswith("weight"):
+                bound = spread or math.sqrt((1 if name == "out_weight" else 6) / math.prod(shape[1:]))
                 parts.append(random.uniform(-bound, bound, math.prod(shape)))
             else:
-                parts.append(np.full(shape, role in ("scale", "running_variance")))
+                parts.append(np.full(shape, name.endswith(("scale", "variance"))))
         return np.concatenate(parts).astype(np.float32)
 
-    def views(self, vector: np.ndarray) -> list[Tensors]:
-        """Each layer's tensors as views of a flat vector."""
-        tensors = [{} for _ in self.layers]
-        start = 0
-        for place, role, shape in self._tensors():
-            tensors[place][role] = vector[start : start + math.prod(shape)].reshape(shape)
-            start += math.prod(shape)
-        return tensors
-
-    def until(self, name: str) -> "Architecture":
-        """The layers before the named one."""
-        names = [getattr(layer, "name", None) for layer in self.layers]
-        return replace(self, layers=self.layers[: names.index(name)])
-
-    def description(self) -> dict:
-        """A form that JSON can hold."""
-        layers = [[type(layer).__name__, asdict(layer)] for layer in self.layers]
-        return {"input": asdict(self.input), "layers": layers, "loss": self.loss}
+    def views(self, vector: np.ndarray) -> Tensors:
+        """The tensors as views of a flat vector."""
+        shapes = self.tensor_shapes()
+        parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
     @classmethod
     def from_description(cls, description: dict) -> "Architecture":
-        """The inverse of `description`."""
-        layers = tuple(_LAYER_TYPES[kind](**settings) for kind, settings in description["layers"])
-        return cls(Input(**description["input"]), layers, description["loss"])
-
-    def _tensors(self) -> Iterator[tuple[int, str, Shape]]:
-        for place, (layer, shape) in enumerate(zip(self.layers, self.shapes())):
-            for role, tensor_shape in layer.tensor_shapes(shape).items():
-                yield place, role, tensor_shape
-
-
-class Replica:
-    """One task's copy of a network."""
-
-    def __init__(self, architecture: Architecture, weights: np.ndarray):
-        _keep_freed_memory()
-        self.architecture = architecture
-        self.weights = weights
-        self.gradient = np.zeros_like(weights)
-        self._steps = list(zip(architecture.layers, architecture.views(weights), architecture.views(self.gradient)))
-
-    def outputs(self, rows: np.ndarray) -> np.ndarray:
-        """The last layer's values for each row, without dropout and with the stored statistics."""
-        x = self.architecture.input.arrange(rows, self.weights.dtype)
-        for layer, tensors, gradients in self._steps:
-            x, _ = layer.forward(x, tensors, gradients, None)
-        return flatten(x).T
-
-    def assess(self, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The number of rows, their summed loss, and how many are classified right."""
-        return _loss(self.architecture.loss, self.outputs(rows).T, labels)[0]
-
-    def learn(self, rows: np.ndarray, labels: np.ndarray, random: Random) -> np.ndarray:
-        """As `assess` but in training mode, and leaves the gradient of the mean loss in `gradient`."""
-        x = self.architecture.input.arrange(rows, self.weights.dtype)
-        tape = []
-        for layer, tensors, gradients in self._steps:
-            x, backward = layer.forward(x, tensors, gradients, random)
-            tape.append(backward)
-        tally, slope = _loss(self.architecture.loss, x, labels)
-        # Vanishing slopes would turn into subnormal numbers, on which processors are very slow.
-        slope = np.where(np.abs(slope) < 1e-10, 0, slope / len(labels)).astype(x.dtype)
-        while len(tape) > 1:
-            slope = tape.pop()(slope)
-        tape[0](slope, is_first=True)
-        return tally
+        """The inverse of `dataclasses.asdict`."""
+        layout = description["layout"] and ConvolutionalLayout(**description["layout"])
+        return cls(**{**description, "input": Input(**description["input"]), "layout": layout})
 
 
 def dense_network(
     source: Input, hidden: Sequence[int], outputs: int, loss: LossName = "cross_entropy", slope: float = 0.0
 ) -> Architecture:
     """Dense layers with rectifiers between them. A leaky regression network ends in one as well."""
-    layers = [part for i, units in enumerate(hidden, 1) for part in (Dense(f"dense{i}", units), Rectifier(slope))]
-    ending = [Rectifier(slope)] if slope and loss == "squared_error" else []
-    return Architecture(source, (*layers, Dense("out", outputs), *ending), loss)
-
-
-@dataclass(frozen=True)
-class ConvolutionalLayout:
-    """Blocks of convolution, ReLU and pooling, then an optional dense layer. Sizes are (height, width).
-
-    The first `pooled_blocks` blocks pool (all, if unset). `batch_norm` normalises `before` the ReLU or
-    `after` the pooling. `dropout` follows the second block and `head_dropout` the dense layer.
-    """
-
-    blocks: int
-    filters: Sequence[int]
-    kernels: Sequence[tuple[int, int]]
-    padding: Literal["valid", "same"] = "valid"
-    strides: tuple[int, int] = (1, 1)
-    pool_size: tuple[int, int] = (2, 2)
-    pooling: Literal["max", "average"] = "max"
-    pooled_blocks: int | None = None
-    batch_norm: Literal["before", "after"] | None = None
-    dropout: float = 0.0
-    head_units: int | None = None
-    head_dropout: float = 0.0
-
-    def __post_init__(self) -> None:
-        for name, values in (("filters", self.filters), ("kernels", self.kernels)):
-            if len(values) != self.blocks:
-                raise ValueError(f"A layout of {self.blocks} blocks needs as many {name}, not {len(values)}")
-
-    def build(self, source: Input, classes: int) -> Architecture:
-        """The classifier with this layout."""
-        layers = []
-        pooled = self.blocks if self.pooled_blocks is None else self.pooled_blocks
-        for block, (filters, kernel) in enumerate(zip(self.filters, self.kernels), 1):
-            pooling = [Pooling(self.pool_size, self.pooling)] if block <= pooled else []
-            # Taking maxima commutes with the rectifier, and leaves it fewer values to work on.
-            middle = [*pooling, Rectifier()] if self.pooling == "max" else [Rectifier(), *pooling]
-            if self.batch_norm:
-                middle.insert(0 if self.batch_norm == "before" else len(middle), BatchNorm(f"norm{block}"))
-            layers += [Convolution(f"conv{block}", filters, kernel, self.padding, self.strides), *middle]
-            layers += [Dropout(self.dropout)] if self.dropout and block == min(2, self.blocks) else []
-        layers += [Dense("dense1", self.head_units), Rectifier()] if self.head_units else []
-        layers += [Dropout(self.head_dropout)] if self.head_dropout else []
-        return Architecture(source, (*layers, Dense("out", classes)))
-
-
-def _keep_freed_memory() -> None:
-    """Freeing one large block makes glibc hold on to twice that much from then on. Otherwise every step
-    hands its buffers back to the kernel and faults them in again, which takes a quarter of its time."""
-    np.empty(31 << 20, np.uint8)
-
-
-def _loss(name: LossName, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tally of a batch, and the slope of each row's loss in its outputs."""
-    outputs = outputs.astype(np.float64)
-    if name == "cross_entropy":
-        shifted = outputs - outputs.max(axis=0)
-        logs = shifted - np.log(np.exp(shifted).sum(axis=0))
-        # A label that is none of the classes counts as wrong, and teaches nothing.
-        is_label = np.arange(len(outputs))[:, None] == labels
-        losses = -logs[is_label]
-        right = outputs.argmax(axis=0) == labels
-        slope = np.exp(logs) * is_label.any(axis=0) - is_label
-    elif name == "binary_cross_entropy":
-        losses = np.logaddexp(0, outputs) - labels * outputs
-        right = (outputs > 0) == labels
-        slope = (1 + np.tanh(outputs / 2)) / 2 - labels
-    else:
-        losses = (outputs - labels) ** 2
-        right = np.zeros(1)
-        slope = 2 * (outputs - labels)
-    return np.array([len(labels), losses.sum(), right.sum()]), slope
+    return Architecture(source, hidden, outputs, loss, slope)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column
 from fitloom.functions.vectors import argmax
-from fitloom.neural.architectures import Architecture, Replica
+from fitloom.neural.architectures import Architecture
+from fitloom.neural.replica import forward
 from fitloom.runtime.batches import map_vectors
 from fitloom.runtime.stages import Fitted
 
-_CACHED_VALUES = 1 << 18
+_CHUNK_VALUES = 1 << 18
 
 
 def scoring_chunks(architecture: Architecture, rows: int) -> Iterator[slice]:
-    """Runs of rows whose widest layer still fits in the processor's cache."""
-    step = max(16, _CACHED_VALUES // max(map(math.prod, architecture.shapes())))
+    """Runs of rows whose widest layer takes a bounded amount of memory."""
+    layout = architecture.layout
+    first_map = math.prod(architecture.input.shape[:2]) * layout.filters[0] if layout else 0
+    step = max(16, _CHUNK_VALUES // max(first_map, *architecture.dense_widths))
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -47,29 +50,31 @@ class Network(Fitted):
 
     def outputs(self, features: Column) -> Column:
         """The last layer's values as an expression. A null input gives null."""
+        return self._forward(features, embedding=False)
+
+    def embedding(self, features: Column) -> Column:
+        """The values that the last layer reads, as an expression. A null input gives null."""
+        return self._forward(features, embedding=True)
+
+    def with_head(self, head: "Network") -> "Network":
+        """This network with its last layer replaced by a single layer that was trained on its embedding."""
+        replaced = (self.architecture.dense_widths[-2] + 1) * self.architecture.outputs
+        joined = replace(self.architecture, outputs=head.architecture.outputs, loss=head.architecture.loss)
+        return replace(self, architecture=joined, weights=np.r_[self.weights[:-replaced], head.weights])
+
+    def _forward(self, features: Column, embedding: bool) -> Column:
         architecture = self.architecture
         weights = SparkSession.active().sparkContext.broadcast(self.weights)
 
         def run(rows: np.ndarray) -> np.ndarray:
             if rows.shape[1] != math.prod(architecture.input.shape):
                 raise ValueError(f"Rows of {rows.shape[1]} values do not fit an input of {architecture.input.shape}")
-            replica = Replica(architecture, np.asarray(weights.value, np.float64))
-            return np.concatenate([replica.outputs(rows[chunk]) for chunk in scoring_chunks(architecture, len(rows))])
+            tensors = architecture.views(np.asarray(weights.value, np.float64))
+            chunks = (forward(architecture, tensors, rows[chunk]) for chunk in scoring_chunks(architecture, len(rows)))
+            return np.concatenate([read if embedding else given for read, given in chunks])
 
         return map_vectors(features, run)
 
-    def until(self, layer: str) -> "Network":
-        """The part before the named layer, whose outputs are that layer's input features."""
-        shorter = self.architecture.until(layer)
-        size = sum(map(math.prod, shorter.tensor_shapes().values()))
-        return replace(self, architecture=shorter, weights=self.weights[:size])
-
-    def followed_by(self, head: "Network") -> "Network":
-        """This network with another, trained on its outputs, as its last layers."""
-        layers = self.architecture.layers + head.architecture.layers
-        joined = replace(self.architecture, layers=layers, loss=head.architecture.loss)
-        return replace(self, architecture=joined, weights=np.r_[self.weights, head.weights])
-
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """One row per `tensor`, with its `shape` and its `weights` in row-major order."""
         shapes = self.architecture.tensor_shapes()
@@ -99,7 +104,7 @@ class Network(Fitted):
 
     def saved_state(self) -> dict:
         weights = self.weight_table(SparkSession.active())
-        return {**super().saved_state(), "architecture": self.architecture.description(), "weights": weights}
+        return {**super().saved_state(), "architecture": asdict(self.architecture), "weights": weights}
 
     @classmethod
     def from_saved_state(cls, architecture: dict, weights: DataFrame, **columns: str) -> "Network":

@@ -21,13 +21,13 @@ EPOCHS_PER_BLOCK = 65536
 
 
 def distinct_steps(log: DataFrame) -> DataFrame:
-    """Each line once, however often it was sent. Works on a stream too."""
+    """Each line once, however often it was sent."""
     return log.dropDuplicates([*EPOCH_KEY, "step"])
 
 
 def epoch_metrics(log: DataFrame, by: Sequence[str] = EPOCH_KEY) -> DataFrame:
-    """Size, row-weighted mean loss, accuracy and time of last report per epoch. Works on a stream too."""
-    sums = {name: F.sum(amount) for name, amount in _weighted_amounts().items()}
+    """Size, row-weighted mean loss, accuracy and time of last report per epoch."""
+    sums = {name: F.sum(amount) for name, amount in weighted_amounts().items()}
     return distinct_steps(log).groupBy(*by).agg(
         F.count("*").alias("n_steps"),
         F.sum("batch_rows").alias("n_rows"),
@@ -41,7 +41,7 @@ def learning_curves(log: DataFrame) -> DataFrame:
     """Per step, the plain running mean of the loss within its epoch, and the epoch's loss and accuracy."""
     steps = distinct_steps(log.select(*EPOCH_KEY, "step", "batch_rows", "loss", "correct"))
     loss, step = F.col("loss"), F.col("step")
-    amounts = {"losses": loss, "n_losses": loss.isNotNull().cast("int"), **_weighted_amounts()}
+    amounts = {"losses": loss, "n_losses": loss.isNotNull().cast("int"), **weighted_amounts()}
     return with_running_totals(steps, [step], amounts, EPOCH_KEY, F.floor(step / STEPS_PER_BLOCK)).select(
         *EPOCH_KEY,
         "step",
@@ -91,7 +91,8 @@ def early_stopping(
     return states.select(*run, "state.stop_epoch", "state.best_epoch", (sign * F.col("state.best")).alias("best_value"))
 
 
-def _weighted_amounts() -> dict[str, Column]:
+def weighted_amounts() -> dict[str, Column]:
+    """What a line adds to the sums from which an epoch's mean loss and accuracy follow."""
     rows = F.col("batch_rows")
     return {
         "summed_loss": F.col("loss") * rows,

@@ -1,14 +1,14 @@
 """The wide CSV layout in which time series are published: one column per entity and measure."""
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, present, quoted
 from fitloom.runtime.bounded import distinct_values
+from fitloom.runtime.sessions import with_settings
 
 MAX_ENTITIES = 2000
 
@@ -28,9 +28,10 @@ def write_wide_csv(df: DataFrame, path: str, time: str, entity: str, measures: S
         for place, name in enumerate(entities, 1)
         for slot, measure in enumerate(measures)
     ]
-    look_alike = len({name.lower() for name in entities}) < len(entities)
-    with _case_sensitive(df.sparkSession) if look_alike else nullcontext():
-        by_time.selectExpr(quoted(time), *cells).write.options(**_OPTIONS).csv(path)
+    if len({name.lower() for name in entities}) < len(entities):
+        # By default Spark refuses to write columns whose names differ only in case.
+        by_time = with_settings(by_time, {"spark.sql.caseSensitive": "true"})
+    by_time.selectExpr(quoted(time), *cells).write.options(**_OPTIONS).csv(path)
 
 
 def read_wide_csv(spark: SparkSession, path: str, time: str, pattern: str) -> DataFrame:
@@ -39,14 +40,3 @@ def read_wide_csv(spark: SparkSession, path: str, time: str, pattern: str) -> Da
     schema = ", ".join(f"_c{i} {'timestamp' if name == time else 'double'}" for i, name in enumerate(header))
     wanted = [F.col(f"_c{i}").alias(name) for i, name in enumerate(header) if re.search(pattern, name)]
     return spark.read.options(**_OPTIONS).schema(schema).csv(path).select(wanted)
-
-
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """By default Spark refuses to write columns whose names differ only in case."""
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import softmax
-from fitloom.operators.run_logs import EPOCH_KEY, epoch_metrics
 from fitloom.operators.timeseries import daily_sequences
 from fitloom.plans.catalog import job
 from fitloom.plans.image_networks import stored_network
@@ -16,6 +15,7 @@ from fitloom.plans.power import DAY_KEY, clean_hours
 from fitloom.sources.images import is_whole
 from fitloom.sources.outputs import JobOutput
 from fitloom.sources.tables import stream_table
+from fitloom.streaming.epochs import BLOCK_KEY, block_totals, metrics_of_blocks
 from fitloom.streaming.sinks import append_stream, upsert_stream
 
 # The wind component needs a fit over the whole feed, so the stream keeps total wind generation instead.
@@ -44,5 +44,5 @@ def stream_daily_sequences(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def stream_epoch_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep loss and accuracy per run, epoch and phase up to date, counting each log line once."""
-    epochs = epoch_metrics(stream_table(spark, data_dir, "training_log").drop("params"))
-    return upsert_stream(epochs, EPOCH_KEY, JobOutput(spark, output_dir), "epochs")
+    totals = block_totals(stream_table(spark, data_dir, "training_log"))
+    return metrics_of_blocks(upsert_stream(totals, BLOCK_KEY, JobOutput(spark, output_dir), "epochs"))

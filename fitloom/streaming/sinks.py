@@ -5,17 +5,31 @@ with the same folder goes on from the saved offsets and state.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fitloom.functions.columns import columns
 from fitloom.operators.ranking import top_per_group
 from fitloom.runtime.bounded import local_table
-from fitloom.runtime.storage import exists
+from fitloom.runtime.sessions import with_settings
+from fitloom.runtime.storage import exists, hadoop_path, unique_name
 from fitloom.sources.outputs import JobOutput
 
+# Changes are folded into a new snapshot once they are half the size of the last, within these numbers of batches.
+FEWEST_CHANGES = 4
+MOST_CHANGES = 64
+
+# The streams accept data however late it is, so their state must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def append_stream(rows: DataFrame, output: JobOutput, name: str) -> DataFrame:
     """Append the stream's rows to a table. Spark's file sink hides the files of an unfinished batch."""
@@ -24,27 +38,76 @@ def append_stream(rows: DataFrame, output: JobOutput, name: str) -> DataFrame:
 
 
 def upsert_stream(aggregate: DataFrame, key: Sequence[str], output: JobOutput, name: str) -> DataFrame:
-    """Upsert the rows of a streaming aggregate by key, as they change.
+    """Upsert the rows of a streaming aggregate by key, as they change. Its state is kept in RocksDB."""
+    table = UpsertedTable(aggregate.sparkSession, output.path(name), aggregate.schema, key)
+    writer = with_settings(aggregate, _STATE_ON_DISK).writeStream.outputMode("update")
+    _catch_up(writer.foreachBatch(table.upsert), output, name)
+    return table.read()
+
+
+class _Part(NamedTuple):
+    version: int
+    path: str
+    size: int
+
 
-    A batch appends its changed rows under its `version`, and reading takes each key's newest. So a batch
-    writes only what changed, and one that is replayed after a stop merely repeats the same versions.
+class UpsertedTable:
+    """A folder with a snapshot of all keys, sorted by key, and the rows that each later batch changed.
+
+    A batch writes only what changed, and a read ranks only those changes. A part counts once Spark has marked it
+    as complete, so a stop at any moment leaves a consistent table, and a replayed batch merely repeats its rows.
+    Parts that this object wrote are removed when a snapshot replaces them; those of an earlier run are just not read.
     """
-    spark = aggregate.sparkSession
-    path = output.path(name)
 
-    def write_versions(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
+        self._spark, self._folder, self._key = spark, folder, key
+        self._schema = StructType([*schema, StructField("version", LongType())])
+        self._written: list[str] = []
+
+    def read(self) -> DataFrame:
+        """The newest row of each key."""
+        return self._newest(*self._parts()).drop("version")
+
+    def upsert(self, changed: DataFrame, version: int) -> None:
+        """Store rows that replace those of the same keys in all lower versions."""
+        self._write("changes", version, changed.withColumn("version", F.lit(version).cast("bigint")))
+        snapshot, changes = self._parts()
+        outweigh = 2 * sum(part.size for part in changes) >= sum(part.size for part in snapshot)
+        if len(changes) >= (FEWEST_CHANGES if outweigh else MOST_CHANGES):
+            replaced, self._written = self._written, []
+            by_key = self._newest(snapshot, changes).repartitionByRange(*columns(self._key))
+            self._write("snapshot", version, by_key.sortWithinPartitions(columns(self._key)))
+            for files, path in (hadoop_path(self._spark, part) for part in replaced):
+                files.delete(path, True)
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        path = f"{self._folder}/{unique_name(f'{kind}-{version}')}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        self._written.append(path)
 
-    _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(write_versions), output, name)
-    if not exists(spark, path):
-        return local_table(spark, [], aggregate.schema)
-    versions = spark.read.schema(StructType([*aggregate.schema, StructField("version", LongType())])).parquet(path)
-    return current_rows(versions, key)
+    def _parts(self) -> tuple[list[_Part], list[_Part]]:
+        """The newest snapshot, if there is one, and the changes since."""
+        files, folder = hadoop_path(self._spark, self._folder)
+        listed = [status.getPath() for status in files.listStatus(folder)] if files.exists(folder) else []
+        named = [(*path.getName().split("-")[:2], path) for path in listed if "-" in path.getName()]
+        changes = []
+        for kind, version, path in sorted(named, key=lambda entry: (int(entry[1]), entry[0]), reverse=True):
+            if exists(self._spark, f"{path}/_SUCCESS"):
+                part = _Part(int(version), str(path), files.getContentSummary(path).getLength())
+                if kind == "snapshot":
+                    return [part], changes
+                changes.append(part)
+        return [], changes
 
+    def _newest(self, snapshot: list[_Part], changes: list[_Part]) -> DataFrame:
+        settled, recent = (self._rows(parts).withColumn("_key", F.struct(*self._key)) for parts in (snapshot, changes))
+        newest = top_per_group(recent, [F.desc("version")], ["_key"], 1, "_newest").drop("_newest")
+        return settled.join(recent, "_key", "left_anti").unionByName(newest).select(columns(self._schema.names))
 
-def current_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The newest version of each key in a table written by `upsert_stream`."""
-    return top_per_group(versions, [F.desc("version")], key, 1, "_newest").drop("_newest", "version")
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return local_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*[part.path for part in parts])
 
 
 def _catch_up(writer: DataStreamWriter, output: JobOutput, name: str) -> None:

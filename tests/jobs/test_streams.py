@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose
 
 from fitloom.plans.image_networks import network_scoring
 from fitloom.plans.sql import statement
-from fitloom.streaming import feeds
+from fitloom.streaming import feeds, sinks
 from tests.support import assert_same_table, collect, connect, matrix, read_frame
 
 
@@ -35,10 +35,27 @@ def feed_in_parts(spark, job, source, table, tmp_path):
 @pytest.mark.parametrize(
     ("job", "table"), [(feeds.stream_daily_sequences, "power_readings"), (feeds.stream_epoch_metrics, "training_log")]
 )
-def test_upserted_table_matches_its_statement(spark, odd_dir, tmp_path, job, table):
+def test_upserted_table_matches_its_statement(spark, odd_dir, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(sinks, "FEWEST_CHANGES", 2)
     result = feed_in_parts(spark, job, odd_dir, table, tmp_path)
 
     assert_same_table(result.toArrow(), connect(odd_dir).sql(statement(job.__name__)).to_arrow_table())
+    assert list(tmp_path.glob("out/*/snapshot-*"))
+    assert "RocksDB" in next(tmp_path.glob("out/*_progress/offsets/0")).read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_old_versions_are_compacted_and_unfinished_parts_ignored(spark, out):
+    def batch(version):
+        return spark.range(version, version + 2).selectExpr("nullif(id, 0) AS key", f"{version} AS value")
+
+    table = sinks.UpsertedTable(spark, out, batch(0).schema, ["key"])
+    for version in range(5):
+        table.upsert(batch(version), version)
+    Path(out, "snapshot-9-unfinished").mkdir()
+
+    assert dict(table.read().collect()) == {None: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+    assert {path.name.rsplit("-", 1)[0] for path in Path(out).iterdir()} == {"changes-4", "snapshot-3", "snapshot-9"}
 
 
 def test_each_picture_is_scored_exactly_once(spark, odd_dir, tmp_path):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import constant_vector, label_vector
+from fitloom.functions.vectors import label_vector
 from fitloom.operators import images
 from fitloom.operators.sampling import assign_batches
 from fitloom.operators.splitting import part
@@ -16,7 +16,7 @@ from fitloom.sources.tables import read_table
 KEY = "image_id"
 
 # The input that common pretrained networks expect: its size, and each colour's mean and deviation.
-PRETRAINED_SIZE = (224, 224)
+PRETRAINED_SIDE = 224
 PRETRAINED_MEANS = (0.485, 0.456, 0.406)
 PRETRAINED_DEVIATIONS = (0.229, 0.224, 0.225)
 
@@ -32,14 +32,6 @@ FILTER_BANK = {
 }
 
 
-def pretrained_inputs(photos: DataFrame) -> DataFrame:
-    """Each photo as the normalised, channel-first 3 by 224 by 224 `tensor` that a pretrained network reads."""
-    # Both steps are linear, so normalising the small picture gives the same values for less work.
-    normalized = images.normalize_images(photos, PRETRAINED_MEANS, PRETRAINED_DEVIATIONS)
-    resized = images.resize_images(normalized, *PRETRAINED_SIZE, channels_first=True)
-    return resized.select(KEY, F.col("pixels").cast("array<float>").alias("tensor"))
-
-
 @job
 def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound pictures as scaled channel-first tensors, and quarantine the others."""
@@ -55,24 +47,15 @@ def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 @job
 def image_resize_normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring photos to the size and scale of a pretrained network's input, and describe each colour plane.
-
-    The full channel-first tensors are 49 times as large as the photos, so they are written only to an
-    `output_dir` that was asked for.
-    """
-    photos = _photos(spark, data_dir)
-    if output_dir:
-        JobOutput(spark, output_dir).table("tensors", pretrained_inputs(photos))
-    # Normalising is linear, so it can be applied to the few figures that describe a plane.
-    mean, deviation = (255 * constant_vector(v)[F.col("channel")] for v in (PRETRAINED_MEANS, PRETRAINED_DEVIATIONS))
-    return images.describe_resized(photos, *PRETRAINED_SIZE).select(
-        KEY,
-        "channel",
-        ((F.col("mean_value") - mean) / deviation).alias("mean_value"),
-        (F.col("std_value") / deviation).alias("std_value"),
-        *[((F.col(name) - mean) / deviation).alias(name) for name in ("min_value", "max_value")],
-        F.transform("diagonal", lambda value: (value - mean) / deviation).alias("diagonal"),
-    )
+    """Store each photo as the 3 by 224 by 224 tensor that a pretrained network reads, and describe its planes."""
+    # Both steps are linear, so normalising the small picture gives the same values for less work.
+    normalized = images.normalize_images(_photos(spark, data_dir), PRETRAINED_MEANS, PRETRAINED_DEVIATIONS)
+    resized = images.resize_to_tensors(normalized, PRETRAINED_SIDE, PRETRAINED_SIDE)
+    tensors = resized.select(KEY, "tensor", "diagonals", *images.PLANE_FIGURES)
+    stored = JobOutput(spark, output_dir).table("tensors", tensors)
+    planes = stored.select("*", F.posexplode(F.arrays_zip(*images.PLANE_FIGURES)).alias("channel", "figures"))
+    diagonal = F.slice("diagonals", F.col("channel") * PRETRAINED_SIDE + 1, PRETRAINED_SIDE)
+    return planes.select(KEY, "channel", "figures.*", diagonal.alias("diagonal"))
 
 
 @job

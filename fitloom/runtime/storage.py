@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,7 @@ from fitloom.functions.columns import columns
 
 _LOCAL_FOLDER_LOCK = threading.Lock()
 _SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +55,21 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     files, scratch = hadoop_path(df.sparkSession, path)
     files.deleteOnExit(scratch)
     _SCRATCH_PATHS[stored] = path
+    _SCOPE.get([]).append(stored)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Gather the scratch tables that this thread makes within the block, also inside operators, for `release`."""
+    tables = []
+    token = _SCOPE.set(tables)
+    try:
+        yield tables
+    finally:
+        _SCOPE.reset(token)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the files of tables that `materialize` returned. Any other table is left alone."""
     for table in tables:

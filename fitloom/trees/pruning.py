@@ -15,7 +15,7 @@ from fitloom.functions.columns import column
 from fitloom.functions.vectors import class_index
 from fitloom.operators.ranking import with_running_totals
 from fitloom.runtime.bounded import collect_bounded, distinct_values, local_table, single_row, try_collect
-from fitloom.runtime.storage import materialize
+from fitloom.runtime.storage import materialize, release, scratch_scope
 from fitloom.trees.forest import Forest, node_depth
 from fitloom.trees.splits import MAX_DEPTH
 
@@ -137,8 +137,10 @@ def _cuts_by_level(splits: DataFrame) -> DataFrame:
         owner = F.expr(f"shiftright(node_id, greatest(length(bin(node_id)) - 1 - {depth}, 0))")
         owned = cuts.withColumns({"owner": owner, "alpha": _alpha()})
         order = [F.col("node_id") != F.col("owner"), F.desc("alpha"), F.asc("node_id")]
-        summed = with_running_totals(owned, order, {"rise": F.col("impurity"), "lost": -F.col("leaves")}, ["owner"])
         is_taken = F.col("alpha") * (1 + _ROUNDING) >= F.col("rise") / F.col("lost")
         top = F.when(is_taken, F.col("owner")).otherwise(F.col("node_id"))
-        cuts = materialize(_merged(summed.withColumn("node_id", top)))
+        with scratch_scope() as intermediate:
+            summed = with_running_totals(owned, order, {"rise": F.col("impurity"), "lost": -F.col("leaves")}, ["owner"])
+        earlier, cuts = cuts, materialize(_merged(summed.withColumn("node_id", top)))
+        release(earlier, *intermediate)
     return cuts

@@ -1,6 +1,7 @@
 """Resizing, filtering, augmenting and batching pictures, against plain NumPy."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
@@ -15,12 +16,15 @@ def photos(data_dir):
     return dict(zip(rows.image_id, matrix(rows.pixels).reshape(-1, 32, 32, 3)))
 
 
-def test_resized_planes_and_their_full_tensors(spark, small_dir, out):
-    found = collect(pictures.image_resize_normalize(spark, small_dir, out))
+def test_full_tensors_are_stored_even_without_an_output_folder(spark, small_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("output-*"))
+    found = collect(pictures.image_resize_normalize(spark, small_dir))
     originals = photos(small_dir)
 
-    tensors = collect(spark.read.parquet(f"{out}/tensors")).set_index("image_id").tensor
-    assert len(found) == 3 * len(originals)
+    (folder,) = set(shared.glob("output-*")) - earlier
+    tensors = collect(spark.read.parquet(f"{folder}/tensors")).set_index("image_id").tensor
+    assert len(found) == 3 * len(originals) == 3 * len(tensors)
     for row in found.itertuples():
         mean, deviation = [(0.485, 0.229), (0.456, 0.224), (0.406, 0.225)][row.channel]
         plane = (resize(originals[row.image_id][..., row.channel], 224, 224) / 255 - mean) / deviation

@@ -21,15 +21,16 @@ from fitloom.runtime.stages import Fitted, Learner
 
 @dataclass
 class LogisticModel(LinearModel):
-    """Adds the `probability` of label 1, and the prediction: 1 if that is strictly above one half."""
+    """Adds the `log_odds` and the `probability` of label 1, and the prediction: 1 if that is above one half."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("probability", sigmoid(self.score()))
+        scored = dataset.withColumn("log_odds", self.score()).withColumn("probability", sigmoid(F.col("log_odds")))
         return scored.withColumn(self.output, (F.col("probability") > 0.5).cast("int"))
 
-    def log_loss(self, label: str) -> Column:
-        """A row's log loss, finite however confident the model is."""
-        against = F.when(column(label) == 1, -1.0).otherwise(1.0) * self.score()
+    @staticmethod
+    def log_loss(label: str) -> Column:
+        """A scored row's log loss, finite however confident the model is."""
+        against = F.when(column(label) == 1, -1.0).otherwise(1.0) * F.col("log_odds")
         return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
 
     def penalty(self, l1_ratio: float) -> float:
@@ -78,6 +79,7 @@ class SoftmaxRegression(Learner):
 
     cost: float = 1.0
     max_iterations: int = 100
+    tolerance: float = 1e-6
     features: str = "features"
     label: str = "label"
     output: str = "prediction"
@@ -93,6 +95,7 @@ class SoftmaxRegression(Learner):
             regParam=1 / (self.cost * vectors.count()),
             standardization=False,
             maxIter=self.max_iterations,
+            tol=self.tolerance,
         )
         fitted = solver.fit(vectors)
         weights = fitted.coefficientMatrix.toArray()

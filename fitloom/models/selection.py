@@ -6,12 +6,12 @@ that can score a whole grid in shared passes offer that in their own module, wit
 
 import dataclasses
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import product
+from itertools import batched, product
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +25,11 @@ MAX_FOLDS = 1000
 
 @dataclasses.dataclass(frozen=True)
 class Trial:
-    """One candidate's settings, and its score on each fold that has rows."""
+    """One candidate's settings, its score on each fold that has rows, and the fold means of any other `figures`."""
 
     settings: dict
     scores: list[float]
+    figures: dict[str, float] = dataclasses.field(default_factory=dict)
 
     @property
     def mean(self) -> float:
@@ -54,20 +55,34 @@ def best_trial(trials: Sequence[Trial], lowest: bool = False) -> Trial:
 
 
 def configure(estimator: Estimator, settings: Mapping) -> Estimator:
-    """A copy of one of this library's estimators, or one of MLlib's, with some settings changed."""
+    """A copy of one of this library's estimators, or one of MLlib's, with some settings changed.
+
+    The settings of a pipeline's stages are named `<position of the stage>.<setting>`, such as `0.keep`.
+    """
+    if isinstance(estimator, Pipeline):
+        stages = list(estimator.getStages())
+        for name, value in settings.items():
+            position, setting = name.split(".", 1)
+            stages[int(position)] = configure(stages[int(position)], {setting: value})
+        return Pipeline(stages=stages)
     if dataclasses.is_dataclass(estimator):
         return dataclasses.replace(estimator, **settings)
     return estimator.copy({estimator.getParam(name): value for name, value in settings.items()})
 
 
 def cross_validate(
-    estimator: Estimator, folded: DataFrame, score: Column, candidates: Sequence[dict] = ({},), parallelism: int = 8
+    estimator: Estimator,
+    folded: DataFrame,
+    score: Column,
+    candidates: Sequence[dict] = ({},),
+    parallelism: int = 8,
+    **figures: Column,
 ) -> list[Trial]:
-    """Score each candidate on each `fold` by a fit to the others. `score` aggregates the predictions."""
+    """Score each candidate on each `fold` by a fit to the others. `score` and `figures` aggregate the predictions."""
     with CachedRows(folded) as rows:
         folds = distinct_values(rows.df, "fold", MAX_FOLDS)
         splits = [(rows.df.where(F.col("fold") != fold), rows.df.where(F.col("fold") == fold)) for fold in folds]
-        return _run_trials(estimator, splits, score, candidates, parallelism)
+        return _run_trials(estimator, splits, score, candidates, parallelism, **figures)
 
 
 def validation_curve(
@@ -84,10 +99,15 @@ def validation_curve(
 
 
 def grid_search(
-    estimator: Estimator, folded: DataFrame, score: Column, candidates: Sequence[dict], lowest: bool = False
+    estimator: Estimator,
+    folded: DataFrame,
+    score: Column,
+    candidates: Sequence[dict],
+    lowest: bool = False,
+    **figures: Column,
 ) -> tuple[Model, list[Trial]]:
-    """Cross-validate all candidates, and refit the best on all rows."""
-    trials = cross_validate(estimator, folded, score, candidates)
+    """Cross-validate all candidates of an estimator or a whole pipeline, and refit the best on all rows."""
+    trials = cross_validate(estimator, folded, score, candidates, **figures)
     return configure(estimator, best_trial(trials, lowest).settings).fit(folded), trials
 
 
@@ -118,11 +138,16 @@ def _run_trials(
     score: Column,
     candidates: Sequence[dict],
     parallelism: int,
+    **figures: Column,
 ) -> list[Trial]:
-    def measure(task: tuple[dict, tuple[DataFrame, DataFrame]]) -> float:
+    def measure(task: tuple[dict, tuple[DataFrame, DataFrame]]) -> list[float]:
         settings, (train, held_out) = task
         predictions = configure(estimator, settings).fit(train).transform(held_out)
-        return single_row(predictions.agg(score.alias("score")))["score"]
-
-    scores = iter(run_concurrently(splits[0][0].sparkSession, measure, product(candidates, splits), parallelism))
-    return [Trial(dict(settings), [next(scores) for _ in splits]) for settings in candidates]
+        return single_row(predictions.agg(F.array(score, *figures.values()).alias("measured")))["measured"]
+
+    measured = run_concurrently(splits[0][0].sparkSession, measure, product(candidates, splits), parallelism)
+    trials = []
+    for settings, per_split in zip(candidates, batched(measured, len(splits))):
+        scores, *others = zip(*per_split)
+        trials.append(Trial(dict(settings), list(scores), dict(zip(figures, map(fmean, others)))))
+    return trials

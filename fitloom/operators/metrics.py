@@ -75,11 +75,13 @@ def binary_metrics(
     )
 
 
-def threshold_sweep(df: DataFrame, label: str, probability: str, thresholds: Sequence[float]) -> DataFrame:
+def threshold_sweep(
+    df: DataFrame, label: str, probability: str, thresholds: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
     """`binary_metrics` per `threshold`, flagging the rows whose probability is strictly above it."""
-    swept = df.select(column(label), column(probability), F.explode(F.lit(list(thresholds))).alias("threshold"))
+    swept = df.select(*columns([*by, label, probability]), F.explode(F.lit(list(thresholds))).alias("threshold"))
     flagged = swept.withColumn("_flagged", (column(probability) > F.col("threshold")).cast("int"))
-    return binary_metrics(flagged, label, "_flagged", ["threshold"])
+    return binary_metrics(flagged, label, "_flagged", [*by, "threshold"])
 
 
 def confusion_matrix(

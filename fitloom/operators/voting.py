@@ -30,6 +30,17 @@ def vote(scores: DataFrame, key: str, classes: int) -> DataFrame:
     return tallies.withColumns(winners).withColumn("soft_probability", F.get("_means", "soft_label")).drop("_means")
 
 
+def stacked_features(scores: DataFrame, key: str, classes: int) -> tuple[DataFrame, list[str]]:
+    """Per key, all models' probabilities as `features`, equal ones where a model gave none; and the models."""
+    usable = usable_scores(scores, key, classes)
+    models = distinct_values(usable, "model", MAX_MODELS)
+    given = F.map_from_entries(F.collect_list(F.struct("model", "probabilities"))).alias("given")
+    even = F.lit([1 / classes] * classes)
+    names = F.lit(models).cast("array<string>")
+    each = F.transform(names, lambda model: F.ifnull(F.try_element_at("given", model), even))
+    return usable.groupBy(column(key)).agg(given).select(column(key), F.flatten(each).alias("features")), models
+
+
 def line_up_predictions(scores: DataFrame, truth: DataFrame, key: str, classes: int) -> DataFrame:
     """One row per model and per key that was scored or is due, with nulls where something is lacking.
 

@@ -17,9 +17,8 @@ from fitloom.operators.scaling import MinMaxScaler, StandardScaler
 from fitloom.operators.splitting import part, train_test_split
 from fitloom.plans.catalog import job
 from fitloom.runtime.bounded import single_row
-from fitloom.sources.lines import parse_numeric_csv
+from fitloom.sources.lines import Parsed, parse_numeric_csv, read_line_source
 from fitloom.sources.outputs import JobOutput
-from fitloom.sources.tables import read_table
 
 KEY = ("file_id", "line_no")
 FEATURES = ("gre_score", "toefl_score", "university_rating", "sop", "lor", "cgpa", "research")
@@ -32,13 +31,20 @@ FILE_SCHEMA = (
 )
 
 
+def ingest_applicants(lines: DataFrame, output: JobOutput) -> Parsed:
+    """Store the records and the rejects of numbered lines."""
+    parsed = parse_numeric_csv(lines, StructType.fromDDL(FILE_SCHEMA))
+    return Parsed(output.table("records", parsed.records), output.table("rejects", parsed.rejects))
+
+
 @job
 def admissions_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the applicants as a typed table, and the lines that do not fit with the reason why."""
-    output = JobOutput(spark, output_dir)
-    parsed = parse_numeric_csv(read_table(spark, data_dir, "admission_lines"), StructType.fromDDL(FILE_SCHEMA))
-    output.table("rejects", parsed.rejects)
-    return output.table("records", parsed.records)
+    """Store the applicants as a typed table, and the lines that do not fit with the reason why.
+
+    The lines come from the table `admission_lines`, or else from the text files in `admissions/`.
+    """
+    lines = read_line_source(spark, data_dir, "admission_lines", "admissions")
+    return ingest_applicants(lines, JobOutput(spark, output_dir)).records
 
 
 @job

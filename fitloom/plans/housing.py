@@ -9,9 +9,8 @@ from fitloom.models.selection import Trial, best_trial
 from fitloom.operators.splitting import train_val_test_split
 from fitloom.plans.catalog import job
 from fitloom.runtime.bounded import local_table
-from fitloom.sources.lines import parse_wrapped_records
+from fitloom.sources.lines import Parsed, parse_wrapped_records, read_line_source
 from fitloom.sources.outputs import JobOutput
-from fitloom.sources.tables import read_table
 
 KEY = ("file_id", "record_no")
 PREAMBLE_LINES = 22
@@ -28,15 +27,23 @@ TRACED_ALPHAS = {
 }
 
 
-@job
-def housing_records_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each district's features and price, and the lines of broken records with the reason why."""
-    output = JobOutput(spark, output_dir)
+def ingest_districts(lines: DataFrame, output: JobOutput) -> Parsed:
+    """Store the records and the rejects of numbered lines."""
     width = sum(TOKENS_PER_LINE) - 1
-    parsed = parse_wrapped_records(read_table(spark, data_dir, "housing_lines"), PREAMBLE_LINES, TOKENS_PER_LINE)
-    output.table("rejects", parsed.rejects)
+    parsed = parse_wrapped_records(lines, PREAMBLE_LINES, TOKENS_PER_LINE)
     values = [F.slice("numbers", 1, width).alias("features"), F.get("numbers", width).alias("price")]
-    return output.table("records", parsed.records.select(*KEY, *values))
+    records = parsed.records.select(*KEY, *values)
+    return Parsed(output.table("records", records), output.table("rejects", parsed.rejects))
+
+
+@job
+def housing_records_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each district's features and price, and the lines of broken records with the reason why.
+
+    The lines come from the table `housing_lines`, or else from the text files in `housing/`.
+    """
+    lines = read_line_source(spark, data_dir, "housing_lines", "housing")
+    return ingest_districts(lines, JobOutput(spark, output_dir)).records
 
 
 @job

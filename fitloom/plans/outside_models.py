@@ -1,13 +1,19 @@
 """Judging and combining outside classifiers by the class probabilities they delivered."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.metrics import classification_report, compare_models, confusion_matrix, cross_entropy
-from fitloom.operators.voting import line_up_predictions, usable_scores, vote
+from fitloom.models.logistic import SoftmaxRegression
+from fitloom.operators.metrics import accuracy, classification_report, compare_models, confusion_matrix, cross_entropy
+from fitloom.operators.splitting import part, train_test_split
+from fitloom.operators.voting import line_up_predictions, stacked_features, usable_scores, vote
 from fitloom.plans.catalog import job
+from fitloom.runtime.bounded import local_table
 from fitloom.runtime.storage import materialize
 from fitloom.sources.images import CLASSES
+from fitloom.sources.outputs import JobOutput
 from fitloom.sources.tables import read_table
 
 KEY = "image_id"
@@ -25,6 +31,38 @@ def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return vote(read_table(spark, data_dir, "model_scores"), KEY, CLASSES)
 
 
+@job
+def ensemble_stacking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from labelled pictures how to weigh the models' scores, and give every scored picture the combination."""
+    output = JobOutput(spark, output_dir)
+    scores = read_table(spark, data_dir, "model_scores")
+    vectors, models = stacked_features(scores, KEY, CLASSES)
+    labels = read_table(spark, data_dir, "images").select(KEY, "label").where(F.col("label").between(0, CLASSES - 1))
+    rows = materialize(vectors.join(labels, KEY, "left"))
+    labelled = train_test_split(rows.dropna(subset="label"), [KEY], test_size=0.2, seed=0)
+    split = labelled.unionByName(rows.where(F.isnull("label")).withColumn("split", F.lit("unlabelled")))
+    stack = SoftmaxRegression(max_iterations=5000, tolerance=1e-12, output="predicted").fit(part(labelled, "train"))
+    chances = F.map_from_arrays(F.lit(stack.classes), "probabilities")
+    all_classes = F.array(*[F.zeroifnull(F.try_element_at(chances, F.lit(label))) for label in range(CLASSES)])
+    scored = stack.transform(split).select(KEY, "label", "split", all_classes.alias("probabilities"), "predicted")
+    combined = output.table("predictions", scored)
+
+    weights = [
+        (*feature, label, weight)
+        for label, own in zip(stack.classes, stack.weights)
+        for feature, weight in zip(product(models, range(CLASSES)), own)
+    ]
+    test = part(combined, "test")
+    alone = usable_scores(scores, KEY, CLASSES).join(test.select(KEY, "label"), KEY)
+    figures = F.count("*").alias("n_test"), accuracy("label", "predicted").alias("accuracy")
+    output.report(
+        weights=local_table(spark, weights, "model string, scored_class int, label int, weight double"),
+        test_accuracy=test.agg(*figures),
+        test_accuracy_per_model=alone.groupBy("model").agg(*figures),
+    )
+    return combined
+
+
 @job
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every model's prediction beside each test picture's label, showing what is unscored or unlabelled."""

@@ -91,6 +91,13 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return files.getFileStatus(location).getLen()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark resolves it, in the form in which tasks can open it with PyArrow."""
+    files, location = hadoop_path(spark, path)
+    scheme, rest = files.makeQualified(location).toUri().toASCIIString().split(":", 1)
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in the form it expects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

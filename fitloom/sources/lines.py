@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.operators.ranking import with_running_totals
-from fitloom.runtime.storage import materialize
-from fitloom.sources.tables import clean_name
+from fitloom.runtime.storage import exists, materialize
+from fitloom.sources.tables import clean_name, read_table
 
 # Lines are counted in blocks of this many, so that one very long file does not become one task.
 LINES_PER_BLOCK = 65536
@@ -30,8 +30,11 @@ class Parsed(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of text files, also where a file is split over tasks. `file_id` is the path."""
-    scanned = spark.read.text(path).select(
+    """Number the lines of text files, also where a file is split over tasks.
+
+    `file_id` is the path. Only a line feed ends a line.
+    """
+    scanned = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -43,6 +46,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_id", "line_no", "line")
 
 
+def read_line_source(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
+    """The table of numbered lines, or else the lines of the text files in a folder beside where it would be."""
+    if not exists(spark, f"{data_dir}/{table}.parquet") and exists(spark, f"{data_dir}/{folder}"):
+        return read_lines(spark, f"{data_dir}/{folder}")
+    return read_table(spark, data_dir, table)
+
+
 def parse_numeric_csv(lines: DataFrame, schema: StructType) -> Parsed:
     """Parse unquoted, headered CSV of unsigned numbers, skipping line 1 and blank lines.
 

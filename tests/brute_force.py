@@ -81,6 +81,40 @@ def hinge_minimum(x: np.ndarray, signs: np.ndarray, cost: float = 1.0) -> float:
     return best
 
 
+def hinge_dual(gram: np.ndarray, signs: np.ndarray, cost: float) -> float:
+    """A lower bound on the least objective under a kernel, by improving the worst pair of multipliers."""
+    signed, pull = np.zeros(len(signs)), signs.astype(float)
+    low, high = np.minimum(signs * cost, 0), np.maximum(signs * cost, 0)
+    while True:
+        up, down = np.where(signed < high, pull, -np.inf).argmax(), np.where(signed > low, pull, np.inf).argmin()
+        if pull[up] - pull[down] < 1e-3:
+            return signed @ signs - signed @ gram @ signed / 2
+        curvature = gram[up, up] + gram[down, down] - 2 * gram[up, down] + 1e-12
+        step = min(high[up] - signed[up], signed[down] - low[down], (pull[up] - pull[down]) / curvature)
+        signed[[up, down]] += step, -step
+        pull -= step * (gram[up] - gram[down])
+
+
+def softmax_chances(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The class probabilities of the L2-penalised multinomial model, by Newton's method."""
+
+    def chances(rows: np.ndarray) -> np.ndarray:
+        odds = np.exp(with_ones(rows) @ weights.T)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    wanted, design = y[:, None] == np.unique(y), with_ones(x)
+    weights = np.zeros((wanted.shape[1], design.shape[1]))
+    penalised = np.tile(np.r_[np.ones(x.shape[1]), 1e-9], len(weights))
+    for share in [0.3] * 8 + [1] * 8:
+        p = chances(x)
+        spread = (p[:, :, None] * design[:, None]).reshape(len(x), -1)
+        within = np.kron(np.eye(len(weights)), np.ones((design.shape[1],) * 2))
+        curvature = within * (spread.T @ np.tile(design, len(weights))) - spread.T @ spread + np.diag(penalised)
+        slope = ((p - wanted).T @ design).ravel() + penalised * weights.ravel()
+        weights -= share * np.linalg.solve(curvature, slope).reshape(weights.shape)
+    return chances(queries)
+
+
 def principal_axes(standardized: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The axes that hold over 85% of the variance, and their percentages of it."""
     _, sizes, axes = np.linalg.svd(standardized, full_matrices=False)

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from fitloom.models import newton, selection
+from fitloom.errors import NotConvergedError
+from fitloom.models import linear, newton, selection
 from fitloom.models.bayes import GaussianBayes
 from fitloom.models.descent import gradient_descent
 from fitloom.models.knn import NearestNeighbours
@@ -167,3 +168,11 @@ def test_validation_curve_over_ridge_penalties(spark):
     for trial in trials:
         weights = brute_force.penalised_line(X[:200], y[:200], "ridge", trial.settings["alpha"])
         assert trial.mean == pytest.approx(np.mean((brute_force.with_ones(X[200:]) @ weights - y[200:]) ** 2))
+
+
+@pytest.mark.parametrize(("module", "limit"), [(newton, "MAX_PASSES"), (linear, "STEPS_PER_VALUE")])
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark, monkeypatch, module, limit):
+    monkeypatch.setattr(module, limit, 0)
+
+    with pytest.raises(NotConvergedError):
+        LogisticRegression(l1_ratio=1).fit(examples(spark, np.eye(2), [0, 1]))

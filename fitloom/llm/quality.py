@@ -1,12 +1,12 @@
 """A quality classifier that weighs what a document's text says against what is usual for its site.
 
 Two traits are learnt from labelled documents: `quality` and `toxic`. For each, a logistic regression reads the
-text's style and a few telling words. `site_priors` then combines that evidence with the rates of host and path.
+text's style and its most telling words. `site_priors` then combines that evidence with the rates of host and path.
 """
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.joins import keep_documents
-from fitloom.llm.ragged import owners
+from fitloom.llm.ragged import owners, ranges
 from fitloom.llm.site_priors import with_site_posteriors
 from fitloom.llm.texts import Texts, Words, map_texts, text_sha256
 from fitloom.models.logistic import LogisticRegression
@@ -38,27 +38,29 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 
-# A word is telling if it leans to one label this many standard errors further than chance would have it.
-_TELLING = 5.0
 _FEWEST_HOLDERS = 3
+_CUES_READ = 3
+
+# Per trait, each telling word with its lift: how far it raises the log odds of the trait's rarer label.
+Cues = dict[str, dict[str, float]]
 
 
 @dataclass
 class QualityModel(Fitted):
-    """Per trait, the `base_rates` among the examples, and `weights` for the style, the `cue_words` and a constant.
+    """Per trait, the `base_rates` among the examples, and `weights` for the style, the `cues` and a constant.
 
     As a transformer it adds the text's own log odds of each trait, `quality_logit` and `toxic_logit`.
     """
 
-    cue_words: list[str]
+    cues: Cues
     weights: dict[str, list[float]]
     base_rates: dict[str, float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cue_words, weights = self.cue_words, np.array([self.weights[trait] for trait in TRAITS])
+        cues, weights = self.cues, np.array([self.weights[trait] for trait in TRAITS])
 
         def score(texts: Texts) -> pa.Array:
-            return to_lists(_features(texts, cue_words) @ weights[:, :-1].T + weights[:, -1])
+            return to_lists(_features(texts, cues) @ weights[:, :-1].T + weights[:, -1])
 
         names = [f"{trait}_logit" for trait in TRAITS]
         scored = dataset.withColumn(names[0], map_texts(score, "array<double>", "text"))
@@ -86,33 +88,33 @@ class QualityModel(Fitted):
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, cues_per_trait: int = 40, cost: float = 3.0
+    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 2000, cost: float = 3.0
 ) -> QualityModel:
     """Learn from at most `max_examples` of the documents that `labels` (`doc_id`, `quality`, `toxic`) marks 0 or 1.
 
-    The examples are chosen by the hash of their ids, and equal texts count once. A null label says nothing about its
-    trait, and of labels that disagree 1 wins. A trait with examples of only one kind, or of none, cannot be learnt:
-    every text then counts as good in it.
+    The examples are chosen by the hash of their ids, and equal texts count once. Up to `max_cues` telling words are
+    kept per trait. A null label says nothing about its trait, and of labels that disagree 1 wins. A trait with
+    examples of only one kind, or of none, cannot be learnt: every text then counts as good in it.
     """
     examples = materialize(_examples(documents, labels, max_examples))
     tallies = [F.array(F.count_if(F.col(trait) == 0), F.count_if(F.col(trait) == 1)).alias(trait) for trait in TRAITS]
     counts = single_row(examples.agg(*tallies))
     learnable = {trait: counts[trait] for trait in TRAITS if min(counts[trait])}
-    cue_words = _telling_words(examples, learnable, cues_per_trait)
-    features = map_texts(lambda texts: to_lists(_features(texts, cue_words)), "array<double>", "text")
+    cues = _telling_words(examples, learnable, max_cues)
+    features = map_texts(lambda texts: to_lists(_features(texts, cues)), "array<double>", "text")
     vectors = materialize(spread(examples).select(*TRAITS, features.alias("features")))
 
     def fit(trait: str) -> tuple[list[float], float]:
         if trait not in learnable:
             rate = 0.99 if trait == "quality" else 0.01
-            width = _features(Texts.of(pa.array([""])), cue_words).shape[1]
+            width = _features(Texts.of(pa.array([""])), cues).shape[1]
             return [0.0] * width + [math.log(rate / (1 - rate))], rate
         model = LogisticRegression(cost, l1_ratio=0.9, label=trait).fit(vectors)
         return [*model.coefficients, model.intercept], counts[trait][1] / sum(counts[trait])
 
     weights, rates = zip(*run_concurrently(documents.sparkSession, fit, TRAITS))
     release(examples, vectors)
-    return QualityModel(cue_words, dict(zip(TRAITS, weights)), dict(zip(TRAITS, rates)))
+    return QualityModel(cues, dict(zip(TRAITS, weights)), dict(zip(TRAITS, rates)))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -124,7 +126,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return one_per_id.groupBy("text").agg(*verdicts)
 
 
-def _telling_words(examples: DataFrame, counts: dict[str, list[int]], per_trait: int) -> list[str]:
+def _telling_words(examples: DataFrame, counts: dict[str, list[int]], per_trait: int) -> Cues:
     """For each trait, the words whose presence most surely points to its rarer label."""
     rarer = {trait: int(ones < zeros) for trait, (zeros, ones) in counts.items()}
 
@@ -141,30 +143,40 @@ def _telling_words(examples: DataFrame, counts: dict[str, list[int]], per_trait:
                 yield pa.record_batch(found)
 
     if not rarer:
-        return []
+        return {}
     names = [f"{trait}_{part}" for trait in rarer for part in ("all", "rare")]
     texts = spread(examples.withColumn("text", F.make_valid_utf8("text")))
     tallies = texts.mapInArrow(tally, ", ".join(["word binary", *[f"{name} long" for name in names]]))
     summed = tallies.groupBy(F.col("word").cast("string")).agg(*[F.sum(name).alias(name) for name in names])
     holders = materialize(summed.where(F.greatest(*names) >= _FEWEST_HOLDERS))
-    words = set()
+    # Of this many words, about one reaches such a likelihood ratio by chance.
+    by_chance = math.log(holders.count() + 1)
+    cues = {}
     for trait, label in rarer.items():
         share, total, rare = counts[trait][label] / sum(counts[trait]), F.col(f"{trait}_all"), F.col(f"{trait}_rare")
-        lean = F.try_divide(rare - total * share, F.sqrt(total * share * (1 - share)))
-        telling = holders.where((lean >= _TELLING) & (rare >= _FEWEST_HOLDERS)).orderBy(lean.desc(), "word")
-        words |= {row["word"] for row in collect_bounded(telling.limit(per_trait), per_trait, "words")}
+        sides = [(rare, share), (total - rare, 1 - share)]
+        evidence = sum(F.when(seen > 0, seen * F.log(seen / (total * usual))).otherwise(0) for seen, usual in sides)
+        lift = F.log((rare / share + 2) / ((total - rare) / (1 - share) + 2))
+        telling = holders.where((evidence > by_chance) & (lift > 0)).orderBy(evidence.desc(), "word").limit(per_trait)
+        cues[trait] = dict(map(dict.values, collect_bounded(telling.select("word", lift), per_trait, "words")))
     release(holders)
-    return sorted(words)
+    return cues
 
 
-def _features(texts: Texts, cue_words: Sequence[str]) -> np.ndarray:
-    """Per text, its style, and then whether it holds each cue word."""
+def _features(texts: Texts, cues: Cues) -> np.ndarray:
+    """Per text, its style, and then for each trait the lifts of the most telling words that it holds."""
     words = texts.words()
     rows = owners(np.diff(words.bounds))
-    cues = pc.index_in(words.vocabulary, pa.array(cue_words, pa.binary())).fill_null(-1).to_numpy()[words.codes]
-    present = np.zeros((len(texts), len(cue_words)))
-    present[rows[cues >= 0], cues[cues >= 0]] = 1
-    return np.column_stack([_style(texts, words, rows), present])
+    features = [_style(texts, words, rows)]
+    for lifts in cues.values():
+        ranked = sorted(lifts, key=lifts.get, reverse=True)
+        ranks = pc.index_in(words.vocabulary, pa.array(ranked, pa.binary())).fill_null(-1).to_numpy()[words.codes]
+        row, rank, _ = _distinct_per_row(rows[ranks >= 0], ranks[ranks >= 0])
+        place = np.minimum(ranges(0, np.bincount(row)), _CUES_READ)
+        strongest = np.zeros((len(texts), _CUES_READ + 1))
+        strongest[row, place] = np.array([lifts[word] for word in ranked])[rank]
+        features.append(strongest[:, :_CUES_READ])
+    return np.column_stack(features)
 
 
 def _style(texts: Texts, words: Words, rows: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ the library encodes each distinct word once, and the ids are gathered with array
 that of encoding each text whole, without special tokens. Their names inside a text count as ordinary text.
 """
 
-import os
+import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -29,6 +30,9 @@ MEMORY_BYTES = 48 << 20
 # Each kind of cut in each kind of surrounding. A tokenizer that joins across any of them gets whole texts.
 _PROBE = "It's one, two.\nThree...  four,5 six.7 8 90,\n\n\tcafé  é\n x.) (Y.'s, \"z\" !\r\nend.\n"
 
+# The Latin, Greek and Cyrillic letters. No Unicode normal form joins two of them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -47,16 +51,15 @@ class Encoder:
     """A tokenizer that remembers the tokens of the words that it has seen."""
 
     def __init__(self, definition: str, with_spans: bool = False, memory_bytes: int = MEMORY_BYTES):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._with_spans, self._memory_bytes = with_spans, memory_bytes
-        self._words = pa.array([], pa.binary())
-        self._tokens = self._encode_each(self._words)
+        self._words = self._tokens = pa.array([], pa.binary())
         self._may_cut = self._survives_cuts(_PROBE)
+        self._spelling = self._learn_spelling() if self._may_cut and not with_spans else {}
+        self._plain_word = re.compile(f" [a{''.join(map(chr, self._spelling)).strip()}]+")
 
     def encode(self, texts: Texts) -> Tokens:
         """The tokens of each text, which must be valid UTF-8."""
@@ -93,17 +96,33 @@ class Encoder:
 
     def _encode_each(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """Per word, the id of each token, followed by its span if spans are wanted."""
-        encode = self._tokenizer.encode_batch if self._with_spans else self._tokenizer.encode_batch_fast
-        packed = [pa.array([], pa.binary())]
-        for rows, _ in Texts.of(words).slices(max_bytes=1 << 16, max_rows=1024):
-            encodings = encode(words[rows].view(pa.string()).to_numpy(False).tolist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            table = np.fromiter(chain.from_iterable(ids), np.uint32)[:, None]
-            if self._with_spans:
-                spans = chain.from_iterable(encoding.offsets for encoding in encodings)
-                table = np.c_[table, np.fromiter(chain.from_iterable(spans), np.uint32).reshape(-1, 2)]
-            packed.append(binary_column(table, bounds_of(list(map(len, ids))) * table.shape[1]))
-        return pa.concat_arrays(packed)
+        model, values, bounds = self._tokenizer.model, array("I"), [0]
+        for word in words.view(pa.string()).to_numpy(zero_copy_only=False):
+            if self._spelling and self._plain_word.fullmatch(word):
+                values.extend([token.id for token in model.tokenize(word.translate(self._spelling))])
+            else:
+                found = self._tokenizer.encode(word, add_special_tokens=False)
+                values.extend(chain(*zip(found.ids, *zip(*found.offsets))) if self._with_spans else found.ids)
+            bounds.append(len(values))
+        return binary_column(np.array(values, np.uint32), np.array(bounds))
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the tokenizer hands its model for a leading space, and for each letter at which it splits no word.
+
+        A word of such letters can go straight to the model, which takes a third of the time.
+        """
+        tokenizer = self._tokenizer
+
+        def spelt(word: str, pattern: str) -> str | None:
+            normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            return found[1] if len(parts) == 1 and (found := re.fullmatch(pattern, parts[0][0])) else None
+
+        has_added_words = not all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        if has_added_words or (space := spelt(" a", "(.*)a")) is None:
+            return {}
+        letters = {ord(letter): spelt(f" {letter}a{letter}", rf"{re.escape(space)}(.+)a\1") for letter in _LETTERS}
+        return {ord(" "): space} | {code: spelling for code, spelling in letters.items() if spelling}
 
     def _survives_cuts(self, text: str) -> bool:
         """Whether the words of a text, encoded one by one, give the tokens, spans and pre-tokens of the whole."""

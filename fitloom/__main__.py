@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from fitloom.plans.catalog import all_jobs
 from fitloom.runtime.storage import exists, unique_name
@@ -10,9 +12,11 @@ from fitloom.session import build_session
 from fitloom.sources.outputs import JobOutput
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named job, store its result in the output folder, and show the first rows."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None
+) -> None:
+    """Run one of the given jobs, or of the catalog's; store its result in the output folder; show the first rows."""
+    jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in jobs.items())
     parser = argparse.ArgumentParser(
         "fitloom", description=__doc__, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter

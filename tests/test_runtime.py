@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.runtime import bounded
 from fitloom.runtime.batches import CachedRows, reduce_partitions, to_lists, to_matrix
 from fitloom.runtime.bounded import collect_bounded, local_table, lookup
-from fitloom.runtime.storage import materialize, shared_folder
+from fitloom.runtime.storage import exists, materialize, release, scratch_scope, shared_folder, write_table
 from tests.support import physical_plan
 
 
@@ -21,6 +21,16 @@ def sums_by_parity(batches):
         yield from ((parity, np.array([ids[ids % 2 == parity].sum()])) for parity in (0, 1))
 
 
+def test_releasing_removes_scratch_tables_and_no_others(spark, out):
+    with scratch_scope() as made:
+        scratch = materialize(spark.range(3))
+    (file, *_), kept = scratch.inputFiles(), write_table(scratch, out)
+    release(*made, kept)
+
+    assert not exists(spark, file)
+    assert kept.count() == 3
+
+
 def test_intermediate_tables_live_in_the_configured_folder(spark):
     stored = materialize(spark.range(10))
 

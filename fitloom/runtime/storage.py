@@ -12,7 +12,9 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.columns import columns
+from fitloom.runtime.sessions import with_settings
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LOCAL_FOLDER_LOCK = threading.Lock()
 _SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
@@ -41,17 +43,21 @@ def fresh_path(spark: SparkSession, prefix: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(prefix)}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet to a new path and return the table as stored, so that later steps do not recompute it."""
-    df.write.partitionBy(*partition_by).parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), free_shuffles: bool = False) -> DataFrame:
+    """Write Parquet to a new path and return the table as stored, so that later steps do not recompute it.
+
+    With `free_shuffles`, Spark drops the write's shuffle files at once, and not at some later garbage collection.
+    """
+    written = with_settings(df, _FREE_SHUFFLES) if free_shuffles else df
+    written.write.partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(columns(df.columns)) if partition_by else stored
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), free_shuffles: bool = False) -> DataFrame:
     """Compute `df` once and cut its lineage. The scratch table goes away on `release`, or with the application."""
     path = fresh_path(df.sparkSession, "scratch")
-    stored = write_table(df, path, partition_by)
+    stored = write_table(df, path, partition_by, free_shuffles)
     files, scratch = hadoop_path(df.sparkSession, path)
     files.deleteOnExit(scratch)
     _SCRATCH_PATHS[stored] = path

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,8 +143,8 @@ def _link(vectors: DataFrame, search: MinHashSearch) -> DataFrame:
     leaders = seats.groupBy("bucket").agg(most_typical, F.count("*").alias("size")).where(F.col("size") > 1)
     led = salted_join(seats, leaders, ["bucket"], F.col("node"))
     followers = materialize(led.where(F.col("node") != F.col("leader.node")).drop("typicality"))
-    visits = followers.select("leader.node", "leader.bytes", "block")
-    roots = connected_components(_compare(placed.withColumn("root", F.col("node")), visits, followers, search))
+    alone = [side.withColumn("root", F.col("node")) for side in (followers.select("leader.*", "block"), followers)]
+    roots = connected_components(_compare(vectors, *alone, search))
 
     label = F.coalesce("root", "node")
     others = materialize(followers.where(F.col("size") > 2).join(roots, "node", "left").withColumn("root", label))
@@ -152,36 +153,34 @@ def _link(vectors: DataFrame, search: MinHashSearch) -> DataFrame:
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("classes")).where(F.col("classes") > 1)
     contested = materialize(salted_join(others, mixed, ["bucket"], F.col("node")).where(F.col("classes") > 1))
     if not contested.isEmpty():
-        outsiders = contested.where(F.col("root") != F.col("largest")).select("bucket", "node", "bytes")
+        outsiders = contested.where(F.col("root") != F.col("largest")).select("bucket", "node", "root", "bytes")
         hosts = contested.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
         invited = salted_join(outsiders, hosts, ["bucket"], F.col("node"))
-        visits = invited.select("node", "bytes", F.explode("blocks").alias("block"))
-        links = _compare(placed.join(roots, "node", "left").withColumn("root", label), visits, contested, search)
+        links = _compare(vectors, invited.withColumn("block", F.explode("blocks")), contested, search)
         earlier, roots = roots, connected_components(roots.union(links))
         release(earlier)
     release(followers, others, contested)
     return roots
 
 
-def _compare(vectors: DataFrame, visits: DataFrame, hosts: DataFrame, search: MinHashSearch) -> DataFrame:
-    """Pairs of linked roots. Each `node` of `visits` meets those `hosts` in a `block` that share a bucket with it.
+def _compare(vectors: DataFrame, visitors: DataFrame, residents: DataFrame, search: MinHashSearch) -> DataFrame:
+    """Pairs of linked roots. Each visitor meets those residents of a `block` that share a bucket with it.
 
     If a block has too many visitors for one task, they come in several waves.
     """
-    visits = visits.distinct()
+    seat = ["node", "root", "block"]
+    visits = visitors.select(*seat, "bytes").distinct()
     loads = visits.groupBy("block").agg(F.sum("bytes").alias("bytes"))
     waves = shard_count(single_row(loads.agg(F.max("bytes").alias("bytes")))["bytes"], 4 * search.shard_bytes)
-    # Naming the columns anew tells Spark that this is another reading of the table than the residents'.
-    travelling = vectors.toDF(*vectors.columns).drop("block")
-    visitors = travelling.join(visits.toDF(*visits.columns).drop("bytes"), "node")
-    visitors = visitors.withColumn("wave", shard_of(waves, "node"))
-    every_wave = F.explode(F.sequence(F.lit(0), F.lit(waves - 1).cast("long")))
-    residents = vectors.join(hosts.select("node").distinct(), "node").withColumn("wave", every_wave)
+    every_wave = F.explode(F.sequence(F.lit(0), F.lit(waves - 1)))
+    visiting = visits.select(*seat, shard_of(waves, "node").alias("wave"), F.lit(True).alias("visits"))
+    at_home = residents.select(seat).distinct().select(*seat, every_wave, F.lit(False))
 
-    def compare(at_home: pa.Table, visiting: pa.Table) -> pa.Table:
-        return _verified_links(at_home.to_pylist(), visiting.to_pylist(), search.threshold - _ROUNDING)
+    def compare(tile: pa.Table) -> pa.Table:
+        sides = tile.filter(pc.invert(tile["visits"])), tile.filter(tile["visits"])
+        return _verified_links(*[side.to_pylist() for side in sides], search.threshold - _ROUNDING)
 
-    tiles = residents.groupBy("block", "wave").cogroup(visitors.groupBy("block", "wave"))
+    tiles = visiting.union(at_home).join(vectors, "node").groupBy("block", "wave")
     return tiles.applyInArrow(compare, "one binary, other binary")
 
 

@@ -71,7 +71,8 @@ class LanguageIdentifier(Learner):
 
     `family_of` maps languages to families; any other language is a family of its own. Without it, languages with like
     n-grams are grouped into about as many families as each has members. Every machine is trained by its own task, on
-    at most `examples` documents per side. Texts without letters are ignored, and repeated rows count once.
+    at most `examples` documents per side. Texts without letters are ignored, and repeated rows count once. More than
+    `MAX_LANGUAGES` labels are an error.
     """
 
     label: str = "lang"
@@ -84,7 +85,8 @@ class LanguageIdentifier(Learner):
         lang = column(self.label).cast("string")
         labelled = dataset.select(lang.alias("lang"), F.make_valid_utf8("text").alias("text"))
         labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+        texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("count"))
+        sizes = collect_bounded(texts, MAX_LANGUAGES, "languages")
         sample = materialize(self._sample(labelled, {row["lang"]: row["count"] for row in sizes}))
         centres = self._centres(sample, sorted(row["lang"] for row in sizes))
         families = _named_families(centres, self.family_of) if self.family_of else _learnt_families(centres)

@@ -27,7 +27,7 @@ from fitloom.llm.ragged import binary_column, bounds_of, run_openings
 from fitloom.llm.texts import Texts
 from fitloom.llm.tokenization import ENCODE_BYTES, Tokens, encodable, ship_encoder
 from fitloom.operators.ranking import with_running_totals
-from fitloom.runtime.storage import hadoop_path, materialize, release, unique_name, write_table
+from fitloom.runtime.storage import arrow_uri, exists, materialize, release, unique_name, write_table
 
 FILE_TOKENS = 64 << 20
 
@@ -57,8 +57,10 @@ def write_token_files(
     of their texts' hashes. No documents give an empty manifest.
     """
     spark = documents.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"A dataset already exists in {folder}")
     encoder = ship_encoder(spark, tokenizer_file)
-    location = _location(spark, folder)
+    location = arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
@@ -96,7 +98,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document: `doc_id`, its `start` in the corpus, `n_tokens`, and 32-bit little-endian `ids`."""
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
-    location = _location(spark, folder)
+    location = arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(location)
@@ -176,10 +178,3 @@ def _write_file(
     file.write(block_starts.tobytes() + documents.tobytes())
     file.write(struct.pack(_FOOTER, len(block_starts) - 1, len(documents), _MARK))
     return {"n_documents": len(documents), "n_tokens": total, "n_bytes": file.tell()}
-
-
-def _location(spark: SparkSession, folder: str) -> str:
-    """The folder as Spark resolves it, in the form that PyArrow opens."""
-    store, path = hadoop_path(spark, folder)
-    scheme, rest = store.makeQualified(path).toUri().toASCIIString().split(":", 1)
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"

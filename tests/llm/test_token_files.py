@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 
 from fitloom.llm import jobs
 from fitloom.llm.frame_blocks import decode_blocks, encode_blocks
@@ -65,7 +64,7 @@ def test_odd_rows_round_trip_in_id_order(spark, tmp_path):
 def test_empty_table_existing_dataset_and_broken_file(spark, out):
     assert not rows_of(write(documents(spark, []), out))
     assert not rows_of(read_token_files(spark, out))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write(documents(spark, [(1, "a")]), out)
     with pytest.raises(ValueError, match="not a complete"):
         TokenFile(pa.BufferReader(b"half a file"))

@@ -1,8 +1,8 @@
 """Counting billions of 64-bit keys over a corpus, and telling each shard of the corpus the counts of its own.
 
 A corpus has far more shingles or anchors than Spark should handle as rows. Each shard therefore counts its own
-keys and sends them as one packed row per bucket of the key space. However common a key is, its bucket hears of
-it once per shard. Only the counts above one travel back.
+keys and sends them as one packed row per bucket of the key space. However common a key is, a task hears of
+it from a bounded number of senders, once each. Only the counts above one travel back.
 """
 
 import math
@@ -12,14 +12,18 @@ from typing import Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.ragged import binary_column, list_column, ranges, run_openings
+from fitloom.llm.ragged import binary_column, bounds_of, list_column, ranges, run_openings
 from fitloom.llm.texts import Texts
 
 SHARD_BYTES = 4 << 20
 
+# A task hears from at most this many shards. More are merged in a tree.
+FAN_IN = 1 << 16
+
 # What a row adds to the size of a shard beside its text, so that empty texts also fill shards.
 ROW_BYTES = 64
 
@@ -28,6 +32,10 @@ ROW_BYTES = 64
 _TAIL_BYTES = 5
 _TAIL_BITS = 8 * _TAIL_BYTES
 
+# A sender's keys are sorted, and `first` is the place of a bucket's first. Counts other than one are listed by place.
+_REPLIES = "bucket long, shard long, places array<int>, totals array<long>"
+_REPORTS = f"{_REPLIES}, first long, tails binary"
+
 
 class Keyed(Protocol):
     """What a task derives from a shard: any object with one well-mixed key for each thing to be counted."""
@@ -47,67 +55,109 @@ def shard_of(count: int, *key: Column | str) -> Column:
 
 def with_corpus_counts[K: Keyed](
     shards: DataFrame,
-    buckets: int,
+    count: int,
     derive: Callable[[pa.Table], K],
     finish: Callable[[K, np.ndarray], pa.Table],
     schema: str,
+    shards_per_bucket: int = 1,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """The rows that `finish` makes of each shard's `derive`d keys and how often each occurs in all shards.
 
-    The rows of `shards` are grouped by their column `shard`. `derive` runs twice on each, and must give the same
-    keys in whatever order the rows arrive.
+    The rows of `shards` are grouped by their column `shard`, which is below `count`. `derive` runs twice on each,
+    and must give the same keys in whatever order the rows arrive.
     """
+    buckets = math.ceil(count / shards_per_bucket)
 
     def report(shard: pa.Table) -> pa.Table:
-        return _report(derive(shard).keys, shard["shard"][0].as_py(), buckets)
+        return _shard_report(derive(shard).keys, shard["shard"][0].as_py(), buckets)
 
     def conclude(shard: pa.Table, replies: pa.Table) -> pa.Table:
         derived = derive(shard)
         return finish(derived, _counts(derived.keys, replies))
 
-    reports = shards.groupBy("shard").applyInArrow(
-        report, "bucket long, shard long, first long, tails binary, counts binary"
-    )
-    replies = reports.groupBy("bucket").applyInArrow(_reply, "shard long, places array<int>, totals array<long>")
+    replies = _replies(shards.groupBy("shard").applyInArrow(report, _REPORTS), count, fan_in).drop("bucket")
     return shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(conclude, schema)
 
 
-def _report(keys: np.ndarray, shard: int, buckets: int) -> pa.Table:
+def _replies(reports: DataFrame, senders: int, fan_in: int) -> DataFrame:
+    """Answer the reports of so many shards. Too many for one task are summed by region, and regions report in turn."""
+    if senders <= fan_in:
+        return reports.groupBy("bucket").applyInArrow(_reply, _REPLIES)
+    regions = reports.withColumn("region", F.expr(f"shard div {fan_in}")).groupBy("bucket", "region")
+    from_above = _replies(regions.applyInArrow(_region_report, _REPORTS), math.ceil(senders / fan_in), fan_in)
+    return regions.cogroup(from_above.groupBy("bucket", "shard")).applyInArrow(_pass_down, _REPLIES)
+
+
+def _shard_report(keys: np.ndarray, shard: int, buckets: int) -> pa.Table:
     distinct, counts = np.unique(keys, return_counts=True)
     bucket = ((distinct >> _TAIL_BITS) * buckets >> (64 - _TAIL_BITS)).astype(np.int64)
     firsts = np.flatnonzero(run_openings(bucket))
-    bounds = np.append(firsts, len(distinct))
-    tails = distinct.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES].ravel()
+    return _report(bucket[firsts], shard, firsts, distinct, counts)
+
+
+def _region_report(reports: pa.Table) -> pa.Table:
+    _, distinct, totals = _tally(reports)
+    return _report(reports["bucket"][:1].to_numpy(), reports["region"][0].as_py(), np.zeros(1, int), distinct, totals)
+
+
+def _report(buckets: np.ndarray, sender: int, firsts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    bounds = np.append(firsts, len(keys))
+    tails = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES].ravel()
+    several = np.flatnonzero(counts > 1)
     return pa.table(
         {
-            "bucket": bucket[firsts],
-            "shard": np.full(len(firsts), shard),
+            "bucket": buckets,
+            "shard": np.full(len(firsts), sender),
             "first": firsts,
             "tails": binary_column(tails, bounds * _TAIL_BYTES),
-            "counts": binary_column(counts.astype("<u4"), bounds),
+            **_above_one(several, counts[several], np.searchsorted(several, bounds)),
         }
     )
 
 
-def _reply(reports: pa.Table) -> pa.Table:
-    """For each shard, the totals above one and their places among the shard's sorted distinct keys."""
+def _above_one(places: np.ndarray, totals: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    return {"places": list_column(places.astype(np.int32), bounds), "totals": list_column(totals.astype(int), bounds)}
+
+
+def _listed(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    return tuple(rows[name].combine_chunks().flatten().to_numpy() for name in ("places", "totals"))
+
+
+def _tally(reports: pa.Table, in_order: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each reported key's place among the distinct ones, those keys, and their totals."""
     tails = Texts.of(reports["tails"])
     keys = np.pad(tails.data.reshape(-1, _TAIL_BYTES), ((0, 0), (0, 8 - _TAIL_BYTES))).view("<u8").ravel()
-    codes, _ = pd.factorize(keys)
-    totals = np.bincount(codes, Texts.of(reports["counts"]).data.view("<u4"))[codes]
+    places, totals = _listed(reports)
+    shifts = tails.bounds[:-1] // _TAIL_BYTES - reports["first"].to_numpy()
+    counts = np.ones(len(keys))
+    counts[places + np.repeat(shifts, pc.list_value_length(reports["places"]))] = totals
+    codes, distinct = pd.factorize(keys, sort=in_order)
+    return codes, distinct, np.bincount(codes, counts)
+
+
+def _reply(reports: pa.Table) -> pa.Table:
+    codes, _, totals = _tally(reports, in_order=False)
+    return _answer(reports, totals[codes])
+
+
+def _pass_down(reports: pa.Table, from_above: pa.Table) -> pa.Table:
+    codes, _, totals = _tally(reports)
+    places, everywhere = _listed(from_above)
+    totals[places] = everywhere
+    return _answer(reports, totals[codes])
+
+
+def _answer(reports: pa.Table, totals: np.ndarray) -> pa.Table:
+    sizes = pc.binary_length(reports["tails"]).to_numpy() // _TAIL_BYTES
     repeated = np.flatnonzero(totals > 1)
-    places = ranges(reports["first"].to_numpy(), tails.sizes // _TAIL_BYTES)[repeated]
-    bounds = np.searchsorted(repeated, tails.bounds // _TAIL_BYTES)
-    replies = {
-        "shard": reports["shard"],
-        "places": list_column(places.astype(np.int32), bounds),
-        "totals": list_column(totals[repeated].astype(np.int64), bounds),
-    }
-    return pa.table(replies).filter(np.diff(bounds) > 0)
+    bounds = np.searchsorted(repeated, bounds_of(sizes))
+    found = _above_one(ranges(reports["first"].to_numpy(), sizes)[repeated], totals[repeated], bounds)
+    return pa.table({"bucket": reports["bucket"], "shard": reports["shard"], **found}).filter(np.diff(bounds) > 0)
 
 
 def _counts(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
-    places, totals = (replies[name].combine_chunks().flatten().to_numpy() for name in ("places", "totals"))
+    places, totals = _listed(replies)
     ordered = np.sort(keys)
     repeated = pd.Index(ordered[run_openings(ordered)][places])
     return np.append(totals, 1)[repeated.get_indexer(keys)]

@@ -13,7 +13,6 @@ For a comparison the texts stay in blocks of bounded size, and a text visits eac
 """
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,9 +27,10 @@ from fitloom.llm.joins import keep_documents, salted_join
 from fitloom.llm.ragged import binary_column, bounds_of, list_column, owners
 from fitloom.llm.shards import ROW_BYTES, SHARD_BYTES, shard_count, shard_of, with_corpus_counts
 from fitloom.llm.texts import Texts, text_bytes, text_sha256
-from fitloom.llm.weighted_minhash import Shingles, band_keys, common_weight, signature, tf_idf
+from fitloom.llm.weighted_jaccard import verified_links
+from fitloom.llm.weighted_minhash import Shingles, band_keys, signature, tf_idf
 from fitloom.runtime.bounded import single_row
-from fitloom.runtime.storage import materialize, release
+from fitloom.runtime.storage import materialize, release, scratch_scope
 
 # `features` and `weights` hold only the shingles that another text has too. The others count in `total` alone.
 _VECTORS = "node binary, total double, shared double, buckets array<long>, features binary, weights binary"
@@ -62,13 +62,12 @@ def find_near_duplicates(documents: DataFrame, search: MinHashSearch = MinHashSe
     all count in `class_size`. A null id is kept only if its class has no other. No documents give no rows.
     """
     node = F.unhex(text_sha256()).alias("node")
-    rows = materialize(documents.select("doc_id", node, (F.length(text_bytes()) + ROW_BYTES).alias("bytes")))
-    vectors = materialize(_vectors(documents, rows, search))
-    roots = _link(vectors, search)
-    release(vectors)
+    with scratch_scope() as intermediate:
+        rows = materialize(documents.select("doc_id", node, (F.length(text_bytes()) + ROW_BYTES).alias("bytes")))
+        roots = _link(materialize(_vectors(documents, rows, search)), search)
     labelled = salted_join(rows, roots, ["node"], F.col("doc_id")).withColumn("root", F.coalesce("root", "node"))
     members = materialize(labelled.drop("bytes"))
-    release(rows, roots)
+    release(*intermediate)
 
     claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node")
     classes = members.groupBy("root").agg(F.min(claim).alias("keeper"), F.count("*").alias("class_size"))
@@ -134,7 +133,8 @@ def _sign(shingles: Shingles, is_shared: np.ndarray, weights: np.ndarray, search
 
 def _link(vectors: DataFrame, search: MinHashSearch) -> DataFrame:
     """Each linked `node` with the `root` of its class."""
-    blocks = shard_count(single_row(vectors.agg(F.sum("bytes").alias("bytes")))["bytes"], search.shard_bytes)
+    total = single_row(vectors.agg(F.sum("bytes").alias("bytes")))["bytes"]
+    blocks = shard_count(total, search.shard_bytes)
     placed = vectors.withColumn("block", shard_of(blocks, "node"))
     typicality = (F.col("shared") / F.col("total")).alias("typicality")
     seats = placed.select("node", "block", "bytes", typicality, F.explode("buckets").alias("bucket"))
@@ -146,20 +146,17 @@ def _link(vectors: DataFrame, search: MinHashSearch) -> DataFrame:
     alone = [side.withColumn("root", F.col("node")) for side in (followers.select("leader.*", "block"), followers)]
     roots = connected_components(_compare(vectors, *alone, search))
 
-    label = F.coalesce("root", "node")
-    others = materialize(followers.where(F.col("size") > 2).join(roots, "node", "left").withColumn("root", label))
+    unsettled = followers.where(F.col("size") > 2).join(roots, "node", "left")
+    others = materialize(unsettled.withColumn("root", F.coalesce("root", "node")))
     sizes = others.groupBy("bucket", "root").count()
     largest = F.max(F.struct("count", "root")).root.alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("classes")).where(F.col("classes") > 1)
     contested = materialize(salted_join(others, mixed, ["bucket"], F.col("node")).where(F.col("classes") > 1))
     if not contested.isEmpty():
         outsiders = contested.where(F.col("root") != F.col("largest")).select("bucket", "node", "root", "bytes")
-        hosts = contested.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-        invited = salted_join(outsiders, hosts, ["bucket"], F.col("node"))
-        links = _compare(vectors, invited.withColumn("block", F.explode("blocks")), contested, search)
-        earlier, roots = roots, connected_components(roots.union(links))
-        release(earlier)
-    release(followers, others, contested)
+        invited = salted_join(outsiders, contested.select("bucket", "block").distinct(), ["bucket"], F.col("node"))
+        links = _compare(vectors, invited, contested, search)
+        roots = connected_components(roots.union(links))
     return roots
 
 
@@ -169,7 +166,7 @@ def _compare(vectors: DataFrame, visitors: DataFrame, residents: DataFrame, sear
     If a block has too many visitors for one task, they come in several waves.
     """
     seat = ["node", "root", "block"]
-    visits = visitors.select(*seat, "bytes").distinct()
+    visits = materialize(visitors.select(*seat, "bytes").distinct())
     loads = visits.groupBy("block").agg(F.sum("bytes").alias("bytes"))
     waves = shard_count(single_row(loads.agg(F.max("bytes").alias("bytes")))["bytes"], 4 * search.shard_bytes)
     every_wave = F.explode(F.sequence(F.lit(0), F.lit(waves - 1)))
@@ -178,43 +175,7 @@ def _compare(vectors: DataFrame, visitors: DataFrame, residents: DataFrame, sear
 
     def compare(tile: pa.Table) -> pa.Table:
         sides = tile.filter(pc.invert(tile["visits"])), tile.filter(tile["visits"])
-        return _verified_links(*[side.to_pylist() for side in sides], search.threshold - _ROUNDING)
+        return verified_links(*sides, search.threshold - _ROUNDING)
 
     tiles = visiting.union(at_home).join(vectors, "node").groupBy("block", "wave")
     return tiles.applyInArrow(compare, "one binary, other binary")
-
-
-def _verified_links(residents: list[dict], visitors: list[dict], threshold: float) -> pa.Table:
-    """One link for each two classes in which a visitor and a resident share a bucket and are similar enough."""
-    by_bucket = defaultdict(list)
-    for place, resident in enumerate(residents):
-        for bucket in resident["buckets"]:
-            by_bucket[bucket].append(place)
-    joined: dict[bytes, bytes] = {}
-
-    def find(root: bytes) -> bytes:
-        while root in joined:
-            parent = joined[root]
-            joined[root] = joined.get(parent, parent)
-            root = parent
-        return root
-
-    for visitor in visitors:
-        for place in {place for bucket in visitor["buckets"] for place in by_bucket.get(bucket, ())}:
-            one, other = find(visitor["root"]), find(residents[place]["root"])
-            if one != other and _is_similar(visitor, residents[place], threshold):
-                joined[max(one, other)] = min(one, other)
-    linked = list(joined)
-    return pa.table({"one": pa.array(linked, pa.binary()), "other": pa.array(map(find, linked), pa.binary())})
-
-
-def _is_similar(one: dict, other: dict, threshold: float) -> bool:
-    """Whether the sum of the smaller weights over the sum of the greater reaches the threshold."""
-    needed = threshold * (one["total"] + other["total"]) / (1 + threshold)
-    if min(one["shared"], other["shared"]) < needed:
-        return False
-    return common_weight(*_unpacked(one), *_unpacked(other)) >= needed
-
-
-def _unpacked(vector: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(vector["features"], np.uint64), np.frombuffer(vector["weights"], np.float32)

@@ -1,4 +1,4 @@
-"""Weighted shingle sets, their signatures by improved consistent weighted sampling, and their exact similarity."""
+"""Weighted shingle sets, and their signatures by improved consistent weighted sampling."""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -77,9 +77,3 @@ def signature(features: np.ndarray, weights: np.ndarray, samples: int) -> np.nda
 def band_keys(draws: np.ndarray, bands: int) -> np.ndarray:
     """One bucket per band, the same for signatures that agree in all draws of that band."""
     return mix(draws + np.arange(len(draws), dtype=np.uint64)).reshape(bands, -1).sum(axis=1).view(np.int64)
-
-
-def common_weight(features: np.ndarray, weights: np.ndarray, others: np.ndarray, other_weights: np.ndarray) -> float:
-    """The sum of the smaller weights over the features that two sorted, non-empty sets share."""
-    places = np.minimum(np.searchsorted(features, others), len(features) - 1)
-    return np.minimum(weights[places], other_weights)[features[places] == others].sum(dtype=np.float64)

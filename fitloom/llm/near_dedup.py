@@ -64,7 +64,7 @@ def find_near_duplicates(documents: DataFrame, search: MinHashSearch = MinHashSe
     node = F.unhex(text_sha256()).alias("node")
     with scratch_scope() as intermediate:
         rows = materialize(documents.select("doc_id", node, (F.length(text_bytes()) + ROW_BYTES).alias("bytes")))
-        roots = _link(materialize(_vectors(documents, rows, search)), search)
+        roots = _link(materialize(_vectors(documents, rows, search), free_shuffles=True), search)
     labelled = salted_join(rows, roots, ["node"], F.col("doc_id")).withColumn("root", F.coalesce("root", "node"))
     members = materialize(labelled.drop("bytes"))
     release(*intermediate)

@@ -13,7 +13,7 @@ _MIN_SALTS = 64
 
 
 def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    """Left-join `groups`, which has one row per key, spreading each key's rows over the tasks by `salt`.
+    """Left-join `groups`, which has few rows per key, spreading each key's rows over the tasks by `salt`.
 
     A group is copied once for each salt that its rows really have, so nothing is broadcast and no hot key has
     to be known beforehand. Null keys match each other.
@@ -22,8 +22,8 @@ def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: C
     key = F.struct(*keys)
     salted = rows.withColumns({"_key": key, "_salt": F.pmod(F.xxhash64(salt), salts)})
     needed = salted.select("_key", "_salt").distinct()
-    copies = needed.join(groups.withColumn("_key", key).drop(*keys), "_key")
-    return salted.join(copies, ["_key", "_salt"], "left").drop("_key", "_salt")
+    copies = needed.join(groups.withColumn("_key", key).drop(*keys).hint("merge"), "_key")
+    return salted.join(copies.hint("merge"), ["_key", "_salt"], "left").drop("_key", "_salt")
 
 
 def keep_documents(documents: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
@@ -36,4 +36,4 @@ def keep_documents(documents: DataFrame, chosen: DataFrame, once: bool = False)
     if once:
         rows = top_per_group(rows, [F.col("row").dropFields("text").cast("string")], ["key"], 1)
     keys = chosen.select(F.struct("doc_id", "text_sha256").alias("key")).distinct()
-    return rows.join(keys, "key").select("row.*")
+    return rows.join(keys.hint("merge"), "key").select("row.*")

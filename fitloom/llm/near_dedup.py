@@ -146,7 +146,7 @@ def _link(vectors: DataFrame, search: MinHashSearch) -> DataFrame:
     alone = [side.withColumn("root", F.col("node")) for side in (followers.select("leader.*", "block"), followers)]
     roots = connected_components(_compare(vectors, *alone, search))
 
-    unsettled = followers.where(F.col("size") > 2).join(roots, "node", "left")
+    unsettled = followers.where(F.col("size") > 2).join(roots.hint("merge"), "node", "left")
     others = materialize(unsettled.withColumn("root", F.coalesce("root", "node")))
     sizes = others.groupBy("bucket", "root").count()
     largest = F.max(F.struct("count", "root")).root.alias("largest")
@@ -177,5 +177,5 @@ def _compare(vectors: DataFrame, visitors: DataFrame, residents: DataFrame, sear
         sides = tile.filter(pc.invert(tile["visits"])), tile.filter(tile["visits"])
         return verified_links(*sides, search.threshold - _ROUNDING)
 
-    tiles = visiting.union(at_home).join(vectors, "node").groupBy("block", "wave")
+    tiles = visiting.union(at_home).join(vectors.hint("merge"), "node").groupBy("block", "wave")
     return tiles.applyInArrow(compare, "one binary, other binary")

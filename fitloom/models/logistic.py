@@ -1,7 +1,7 @@
 """Binary logistic regression with L1, L2 or mixed penalties, and its multinomial form."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import classification
@@ -56,6 +56,12 @@ class LogisticRegression(Learner):
         weights = self._solve(df, F.lit(0), objectives)
         return [LogisticModel(row[:-1].tolist(), float(row[-1]), self.features, self.output) for row in weights]
 
+    def fit_variants(self, df: DataFrame, variants: Sequence["LogisticRegression"]) -> list[LogisticModel]:
+        """Fit several estimators; from the same passes if they differ from this one only in their penalties."""
+        if any(replace(variant, cost=self.cost, l1_ratio=self.l1_ratio) != self for variant in variants):
+            return [variant.fit(df) for variant in variants]
+        return self.fit_each(df, [Objective(variant.cost, variant.l1_ratio) for variant in variants])
+
     def cross_validate(self, folded: DataFrame, folds: int, candidates: Sequence[dict]) -> list[Trial]:
         """The accuracy per `fold` of each candidate `cost` and `l1_ratio`, all from the same passes."""
         objectives = [Objective(**settings, held_out=fold) for fold in range(folds) for settings in candidates]

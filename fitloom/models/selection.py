@@ -5,13 +5,14 @@ that can score a whole grid in shared passes offer that in their own module, wit
 """
 
 import dataclasses
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import batched, product
+from itertools import product
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,14 +141,44 @@ def _run_trials(
     parallelism: int,
     **figures: Column,
 ) -> list[Trial]:
-    def measure(task: tuple[dict, tuple[DataFrame, DataFrame]]) -> list[float]:
-        settings, (train, held_out) = task
-        predictions = configure(estimator, settings).fit(train).transform(held_out)
-        return single_row(predictions.agg(F.array(score, *figures.values()).alias("measured")))["measured"]
-
-    measured = run_concurrently(splits[0][0].sparkSession, measure, product(candidates, splits), parallelism)
+    families = defaultdict(list)
+    for number, settings in enumerate(candidates):
+        families[repr(_divided(estimator, settings)[0]) if isinstance(estimator, Pipeline) else number].append(number)
+
+    def measure(task: tuple[list[int], tuple[DataFrame, DataFrame]]) -> list[tuple[int, list[float]]]:
+        family, (train, held_out) = task
+        measures = F.array(score, *figures.values()).alias("measures")
+        models = _fit_family(estimator, train, [candidates[number] for number in family])
+        return list(zip(family, [single_row(model.transform(held_out).agg(measures))["measures"] for model in models]))
+
+    per_split = defaultdict(list)
+    for found in run_concurrently(splits[0][0].sparkSession, measure, product(families.values(), splits), parallelism):
+        for number, measured in found:
+            per_split[number].append(measured)
     trials = []
-    for settings, per_split in zip(candidates, batched(measured, len(splits))):
-        scores, *others = zip(*per_split)
+    for number, settings in enumerate(candidates):
+        scores, *others = zip(*per_split[number])
         trials.append(Trial(dict(settings), list(scores), dict(zip(figures, map(fmean, others)))))
     return trials
+
+
+def _divided(pipeline: Pipeline, settings: Mapping) -> tuple[dict, dict]:
+    """The settings of the stages before the last, and those of the last under their own names."""
+    last = f"{len(pipeline.getStages()) - 1}."
+    own = {name.removeprefix(last): value for name, value in settings.items() if name.startswith(last)}
+    return {name: value for name, value in settings.items() if not name.startswith(last)}, own
+
+
+def _fit_family(estimator: Estimator, train: DataFrame, family: Sequence[dict]) -> list[Model]:
+    """Candidates that differ only in a pipeline's last stage share all before it, and its passes if it allows."""
+    if not isinstance(estimator, Pipeline):
+        return [configure(estimator, settings).fit(train) for settings in family]
+    *leading, last = configure(estimator, _divided(estimator, family[0])[0]).getStages()
+    fitted = Pipeline(stages=leading).fit(train)
+    variants = [configure(last, _divided(estimator, settings)[1]) for settings in family]
+    prepared = fitted.transform(train)
+    if hasattr(last, "fit_variants"):
+        models = last.fit_variants(prepared, variants)
+    else:
+        models = [variant.fit(prepared) for variant in variants]
+    return [PipelineModel([*fitted.stages, model]) for model in models]

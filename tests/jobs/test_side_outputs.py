@@ -65,7 +65,7 @@ def test_errors_of_the_network_and_the_line(spark, small_dir, out):
     found = collect(admissions.admissions_network_vs_linear(spark, small_dir, out))
 
     errors = read_report(out, "test_errors").set_index("model").mse
-    assert errors.to_dict() == pytest.approx({name: ((found[name] - found.actual) ** 2).mean() for name in errors.index})
+    assert_allclose(errors, [((found[name] - found.actual) ** 2).mean() for name in errors.index])
     assert (len(errors), len(read_report(out, "training_curves"))) == (2, 20)
 
 

@@ -3,10 +3,15 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder, which holds the
 `labels` and the `benchmark`. All but the last return the documents that stay, with all their columns unchanged. No
 documents give no rows.
+
+Run it as `python corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.__main__ import main
 from fitloom.llm.decontamination import drop_contaminated
 from fitloom.llm.exact_dedup import drop_exact_copies
 from fitloom.llm.jobs import BYTE_VOCABULARY, PACKED_END_ID, SEQUENCE_TOKENS, document_site
@@ -61,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    main(["pipeline", *sys.argv[1:]], {"pipeline": run})

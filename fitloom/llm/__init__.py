@@ -1,5 +1,5 @@
 """Preparing text corpora for language-model training: filtering, deduplication, tokens and chat formats.
 
-The operators take a table of documents with a `doc_id` and a `text`. They read only the columns that they
-name, so other columns may be called anything. The rest of the library does not depend on this package.
+The operators take a table of documents with an integer `doc_id` and a `text`. They read only the columns
+that they name, so other columns may be called anything. The rest of the library does not depend on this package.
 """

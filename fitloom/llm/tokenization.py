@@ -19,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fitloom.llm.ragged import binary_column, bounds_of, owners, ranges, run_openings
+from fitloom.llm.ragged import binary_column, bounds_of, owners, run_openings
 from fitloom.llm.texts import Texts
 
 ENCODE_BYTES = 3 << 20

@@ -30,15 +30,13 @@ def rotated(spark, rows, **options):
 
 
 def test_each_participant_becomes_the_assistant_in_turn(spark):
-    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Olá"), (1, 3, "cy", "Yo"), (1, 4, "ann", "Bye")]
-    found = rotated(spark, rows)
+    said = [("system", "Be kind"), ("ann", "Hi 🙂"), ("bo", "Olá"), ("cy", "Yo"), ("ann", "Bye")]
+    found = rotated(spark, [(1, turn, *message) for turn, message in enumerate(said)])
+    headers = ["system", "user name=ann", "assistant", "user name=cy", "user name=ann"]
 
     assert set(found) == {(1, 0, "ann"), (1, 0, "bo"), (1, 0, "cy")}
     assert found[1, 0, "ann"][1] == ["Hi 🙂", "Bye"]
-    assert found[1, 0, "bo"] == (
-        [("system", "Be kind"), ("user name=ann", "Hi 🙂"), ("assistant", "Olá"), ("user name=cy", "Yo"), ("user name=ann", "Bye")],
-        ["Olá"],
-    )
+    assert found[1, 0, "bo"] == ([(header, text) for header, (_, text) in zip(headers, said)], ["Olá"])
 
 
 def test_odd_rows(spark):

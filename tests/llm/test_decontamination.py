@@ -33,7 +33,8 @@ def by_scanning(rows, items, size):
                 if phrase in phrases:
                     hit |= set(range(first, first + len(phrase)))
                     found |= phrases[phrase] - {None}
-        cut = {b for i in hit for b in range(words[i].start(), words[i + 1].start() if i + 1 in hit else words[i].end())}
+        ends = {word: words[word + 1].start() if word + 1 in hit else words[word].end() for word in hit}
+        cut = {place for word in hit for place in range(words[word].start(), ends[word])}
         clean = bytes(byte for place, byte in enumerate(data) if place not in cut).decode() if hit else text
         yield doc_id, len(words), len(hit), bool(hit), sorted(found), clean
 
@@ -56,7 +57,8 @@ def test_index_locates_every_occurrence(symbols, phrase):
 
 def test_overlapping_and_adjacent_hits_merge_into_one_span(spark):
     items = [(10, "one two three four"), (9, "FIVE"), (8, "six seven eight")]
-    found = find_contamination(documents(spark, [(1, "Né one, TWO three-four five; six seven.")]), benchmark(spark, items), 3)
+    docs = documents(spark, [(1, "Né one, TWO three-four five; six seven.")])
+    found = find_contamination(docs, benchmark(spark, items), 3)
 
     span = {"first_word": 1, "end_word": 6, "start": 4, "end": 28}
     assert rows_of(found) == [(1, 8, 5, True, [9, 10], [span], "Né ; six seven.")]
@@ -66,7 +68,8 @@ def test_overlapping_and_adjacent_hits_merge_into_one_span(spark):
 def test_odd_rows_match_a_plain_scan(spark, limits):
     rows = odd_rows() + [(100 + seed, prose(seed, 60, vocabulary=4)) for seed in range(20)]
     items = [(seed, prose(seed + 50, 9, vocabulary=4)) for seed in range(5)]
-    items += [(20, prose(7, 80)), (20, prose(6, 12)), (21, "世界 🙂"), (None, "34"), (22, None), (23, "?!"), (24, "34 x")]
+    items += [(20, prose(7, 80)), (20, prose(6, 12)), (21, "世界 🙂")]
+    items += [(None, "34"), (22, None), (23, "?!"), (24, "34 x")]
 
     found = find_contamination(documents(spark, rows, clashing=True), benchmark(spark, items), 4, **limits)
 
@@ -82,7 +85,8 @@ def test_phrases_do_not_cross_documents(spark):
 
 def test_empty_tables(spark):
     assert not rows_of(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])))
-    assert rows_of(find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))) == [(1, 1, 0, False, [], [], "a")]
+    unchallenged = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
+    assert rows_of(unchallenged) == [(1, 1, 0, False, [], [], "a")]
 
 
 def test_job_matches_sql_without_joining_the_corpus(spark, data_dir):

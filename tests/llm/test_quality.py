@@ -12,7 +12,8 @@ from tests.support import collect, read_frame
 
 
 def posteriors(spark, rows):
-    scored = local_table(spark, [(n, *row) for n, row in enumerate(rows)], "id long, host string, path string, good_logit double")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    scored = local_table(spark, numbered, "id long, host string, path string, good_logit double")
     return collect(with_site_posteriors(scored, {"good": 0.5}, F.col("id")), "id")
 
 
@@ -32,7 +33,7 @@ def test_priors_are_close_to_those_of_the_true_strengths(spark):
     rows, rates = simulated(host_strength=6, path_strength=10)
     found = posteriors(spark, rows)
     good = (found.good_logit > 0).astype(float)
-    on_host, on_path = (good.groupby([found[k] for k in keys]).transform("sum") - good for keys in (["host"], ["host", "path"]))
+    on_host, on_path = (good.groupby(site).transform("sum") - good for site in (found.host, found.host + found.path))
     ideal = (on_path + 10 * (on_host + 6 * 0.6) / (159 + 6)) / (19 + 10)
 
     assert np.abs(found.good_prior - ideal).mean() < 0.01

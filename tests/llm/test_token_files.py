@@ -76,5 +76,6 @@ def test_job_reads_back_the_ids_of_the_plain_tokenizer(spark, data_dir):
     starts = bounds_of([len(own) for own in ids]).tolist()
 
     assert rows_of(jobs.token_export(spark, data_dir)) == in_order(
-        (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4"))) for (doc_id, _), start, own in zip(rows, starts, ids)
+        (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4")))
+        for (doc_id, _), start, own in zip(rows, starts, ids)
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.components import connected_components
 from fitloom.llm.joins import keep_documents, salted_join
 from fitloom.llm.ragged import binary_column, bounds_of, list_column, owners
-from fitloom.llm.shards import ROW_BYTES, SHARD_BYTES, shard_count, shard_of, with_corpus_counts
+from fitloom.llm.shards import MIN_SHARDS, ROW_BYTES, SHARD_BYTES, deal, shard_count, shard_of, with_corpus_counts
 from fitloom.llm.texts import Texts, text_bytes, text_sha256
 from fitloom.llm.weighted_jaccard import verified_links
 from fitloom.llm.weighted_minhash import Shingles, band_keys, signature, tf_idf
@@ -89,7 +89,7 @@ def _vectors(documents: DataFrame, rows: DataFrame, search: MinHashSearch) -> Da
     """The weighted shingles and buckets of each distinct text that could have a near duplicate."""
     distinct = rows.select("node", "bytes").distinct()
     corpus = single_row(distinct.agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes")))
-    count = shard_count(corpus["bytes"], search.shard_bytes)
+    count = shard_count(corpus["bytes"], search.shard_bytes, MIN_SHARDS)
 
     def once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"text": batch["text"].unique()}) for batch in batches)
@@ -101,7 +101,7 @@ def _vectors(documents: DataFrame, rows: DataFrame, search: MinHashSearch) -> Da
         return _sign(shingles, holders > 1, tf_idf(shingles.counts, holders, corpus["texts"]), search)
 
     texts = documents.select(text_bytes().alias("text")).mapInArrow(once_per_batch, "text binary")
-    shards = texts.withColumn("shard", shard_of(count, "text")).repartition("shard").distinct()
+    shards = deal(texts.withColumn("shard", shard_of(count, "text")), "shard", count).distinct()
     vectors = with_corpus_counts(shards, count, shingle, sign, _VECTORS)
     return vectors.withColumn("bytes", F.length("features") + F.length("weights") + ROW_BYTES * search.bands)
 
@@ -134,7 +134,7 @@ def _sign(shingles: Shingles, is_shared: np.ndarray, weights: np.ndarray, search
 def _link(vectors: DataFrame, search: MinHashSearch) -> DataFrame:
     """Each linked `node` with the `root` of its class."""
     total = single_row(vectors.agg(F.sum("bytes").alias("bytes")))["bytes"]
-    blocks = shard_count(total, search.shard_bytes)
+    blocks = shard_count(total, search.shard_bytes, MIN_SHARDS)
     placed = vectors.withColumn("block", shard_of(blocks, "node"))
     typicality = (F.col("shared") / F.col("total")).alias("typicality")
     seats = placed.select("node", "block", "bytes", typicality, F.explode("buckets").alias("bucket"))

@@ -20,6 +20,7 @@ from fitloom.llm.ragged import binary_column, bounds_of, list_column, ranges, ru
 from fitloom.llm.texts import Texts
 
 SHARD_BYTES = 4 << 20
+MIN_SHARDS = 8
 
 # A task hears from at most this many shards. More are merged in a tree.
 FAN_IN = 1 << 16
@@ -31,9 +32,10 @@ ROW_BYTES = 64
 # in a million keys, at any size of corpus; both are then counted too high.
 _TAIL_BYTES = 5
 _TAIL_BITS = 8 * _TAIL_BYTES
+_MOST_PER_TASK = 256
 
 # A sender's keys are sorted, and `first` is the place of a bucket's first. Counts other than one are listed by place.
-_REPLIES = "bucket long, shard long, places array<int>, totals array<long>"
+_REPLIES = "bucket int, shard int, places array<int>, totals array<long>"
 _REPORTS = f"{_REPLIES}, first long, tails binary"
 
 
@@ -43,14 +45,20 @@ class Keyed(Protocol):
     keys: np.ndarray
 
 
-def shard_count(total_bytes: int | None, shard_bytes: int) -> int:
+def shard_count(total_bytes: int | None, shard_bytes: int, at_least: int = 1) -> int:
     """How many shards of about `shard_bytes` hold the total, which is null for no rows."""
-    return max(1, math.ceil((total_bytes or 0) / shard_bytes))
+    return max(at_least, math.ceil((total_bytes or 0) / shard_bytes))
 
 
 def shard_of(count: int, *key: Column | str) -> Column:
     """A shard's number, the same for equal keys."""
-    return F.pmod(F.xxhash64(*key), count)
+    return F.pmod(F.xxhash64(*key), count).cast("int")
+
+
+def deal(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition rows by a `number` below `count`, in turn. Hashing would give some tasks twice as many groups."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(min(count, configured), count // _MOST_PER_TASK), number)
 
 
 def with_corpus_counts[K: Keyed](
@@ -64,7 +72,7 @@ def with_corpus_counts[K: Keyed](
 ) -> DataFrame:
     """The rows that `finish` makes of each shard's `derive`d keys and how often each occurs in all shards.
 
-    The rows of `shards` are grouped by their column `shard`, which is below `count`. `derive` runs twice on each,
+    The rows of `shards` have been `deal`t by their column `shard`, of `count`. `derive` runs twice on each shard,
     and must give the same keys in whatever order the rows arrive.
     """
     buckets = math.ceil(count / shards_per_bucket)
@@ -76,22 +84,23 @@ def with_corpus_counts[K: Keyed](
         derived = derive(shard)
         return finish(derived, _counts(derived.keys, replies))
 
-    replies = _replies(shards.groupBy("shard").applyInArrow(report, _REPORTS), count, fan_in).drop("bucket")
+    reports = shards.groupBy("shard").applyInArrow(report, _REPORTS)
+    replies = deal(_replies(reports, buckets, count, fan_in).drop("bucket"), "shard", count)
     return shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(conclude, schema)
 
 
-def _replies(reports: DataFrame, senders: int, fan_in: int) -> DataFrame:
+def _replies(reports: DataFrame, buckets: int, senders: int, fan_in: int) -> DataFrame:
     """Answer the reports of so many shards. Too many for one task are summed by region, and regions report in turn."""
     if senders <= fan_in:
-        return reports.groupBy("bucket").applyInArrow(_reply, _REPLIES)
-    regions = reports.withColumn("region", F.expr(f"shard div {fan_in}")).groupBy("bucket", "region")
-    from_above = _replies(regions.applyInArrow(_region_report, _REPORTS), math.ceil(senders / fan_in), fan_in)
+        return deal(reports, "bucket", buckets).groupBy("bucket").applyInArrow(_reply, _REPLIES)
+    regions = reports.withColumn("region", F.expr(f"int(shard div {fan_in})")).groupBy("bucket", "region")
+    from_above = _replies(regions.applyInArrow(_region_report, _REPORTS), buckets, math.ceil(senders / fan_in), fan_in)
     return regions.cogroup(from_above.groupBy("bucket", "shard")).applyInArrow(_pass_down, _REPLIES)
 
 
 def _shard_report(keys: np.ndarray, shard: int, buckets: int) -> pa.Table:
     distinct, counts = np.unique(keys, return_counts=True)
-    bucket = ((distinct >> _TAIL_BITS) * buckets >> (64 - _TAIL_BITS)).astype(np.int64)
+    bucket = ((distinct >> _TAIL_BITS) * buckets >> (64 - _TAIL_BITS)).astype(np.int32)
     firsts = np.flatnonzero(run_openings(bucket))
     return _report(bucket[firsts], shard, firsts, distinct, counts)
 
@@ -108,7 +117,7 @@ def _report(buckets: np.ndarray, sender: int, firsts: np.ndarray, keys: np.ndarr
     return pa.table(
         {
             "bucket": buckets,
-            "shard": np.full(len(firsts), sender),
+            "shard": np.full(len(firsts), sender, np.int32),
             "first": firsts,
             "tails": binary_column(tails, bounds * _TAIL_BYTES),
             **_above_one(several, counts[several], np.searchsorted(several, bounds)),

@@ -73,6 +73,15 @@ def test_odd_rows_match_comparing_all_pairs(spark, search):
     assert rows_of(found, *COLUMNS) == in_order(by_all_pairs(planted_rows()))
 
 
+def test_two_large_groups_that_are_merely_alike_stay_apart(spark):
+    originals = [f"{prose(1, 200)} {prose(seed, 35)}" for seed in (2, 3)]
+    rows = [(n, edited(originals[n % 2], 1, n)) for n in range(600)]
+
+    found = find_near_duplicates(documents(spark, rows), MinHashSearch(shard_bytes=300_000))
+
+    assert rows_of(found, *COLUMNS) == in_order((n, n % 2, 300) for n in range(600))
+
+
 def test_dropping_leaves_one_whole_row_per_class(spark):
     rows = odd_rows() + [(100 + n, edited(prose(1, 300), 1, n)) for n in range(30)]
     docs = documents(spark, rows, clashing=True)

@@ -6,16 +6,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.joins import salted_join
-from fitloom.llm.shards import with_corpus_counts
+from fitloom.llm.shards import deal, with_corpus_counts
 from tests.llm.corpus import rows_of
 
 
 @pytest.mark.parametrize("fan_in", [100, 2])
 def test_every_shard_learns_the_corpus_counts_of_its_keys(spark, fan_in):
-    rows = spark.range(3000).selectExpr("id % 7 AS shard", "xxhash64(if(id % 3 = 0, 0, id % 1700)) AS key")
+    rows = spark.range(3000).selectExpr("int(id % 7) AS shard", "xxhash64(if(id % 3 = 0, 0, id % 1700)) AS key")
 
     found = with_corpus_counts(
-        rows,
+        deal(rows, "shard", 7),
         7,
         lambda shard: SimpleNamespace(keys=shard["key"].to_numpy().view("u8")),
         lambda derived, counts: pa.table({"key": derived.keys.view("i8"), "count": counts}),

@@ -1,13 +1,13 @@
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from fitloom.llm import jobs
+from fitloom.llm import jobs, token_files
 from fitloom.llm.frame_blocks import decode_blocks, encode_blocks
 from fitloom.llm.ragged import bounds_of
 from fitloom.llm.tables import tokenizer_file
@@ -44,8 +44,6 @@ def test_odd_rows_round_trip_in_id_order(spark, tmp_path):
     rows = odd_rows() + [(100 + n, prose(n, 30)) for n in range(50)]
     folder = str(tmp_path / "with space")
     manifest = write(documents(spark, rows, clashing=True), folder, file_tokens=500)
-    # Stands for what the failed attempt of a task leaves behind.
-    Path(folder, "tokens", "abandoned.pfor").write_bytes(b"half a file")
 
     stored = read_token_files(spark, folder).toArrow().sort_by("start").to_pydict()
 
@@ -61,6 +59,24 @@ def test_odd_rows_round_trip_in_id_order(spark, tmp_path):
             assert file.read(first, end).tolist() == everything[start + first : start + end].tolist()
 
 
+def test_files_of_failed_attempts_are_never_read(spark, tmp_path, monkeypatch):
+    docs, write_file = documents(spark, [(n, prose(n, 30)) for n in range(40)]), token_files._write_file
+
+    def failing_once(*arguments):
+        counts = write_file(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test")
+        return counts
+
+    write(docs, f"{tmp_path}/unbroken")
+    monkeypatch.setattr(token_files, "_write_file", failing_once)
+    manifest = write(docs, f"{tmp_path}/retried")
+
+    assert len(list(tmp_path.glob("retried/tokens/*"))) == 2 * manifest.count()
+    unbroken, retried = (rows_of(read_token_files(spark, f"{tmp_path}/{name}")) for name in ("unbroken", "retried"))
+    assert retried == unbroken
+
+
 def test_empty_table_existing_dataset_and_broken_file(spark, out):
     assert not rows_of(write(documents(spark, []), out))
     assert not rows_of(read_token_files(spark, out))

@@ -2,16 +2,20 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fitloom.operators.run_logs import EPOCH_KEY, STEPS_PER_BLOCK, weighted_amounts
+from fitloom.operators.run_logs import EPOCH_KEY, weighted_amounts
 
 BLOCK_KEY = (*EPOCH_KEY, "block")
+STEPS_PER_BLOCK = 4096
 
+# This many consecutive epochs of a run share a row of state, and so one call into Python.
+EPOCHS_PER_PAGE = 64
+
+_STATE = "epoch array<int>, phase array<string>, seen array<binary>, micros array<long>, sums array<array<double>>"
 _SUMS = ("n_steps", "n_rows", "n_diverged", "summed_loss", "loss_rows", "correct_rows", "judged_rows")
 
 
@@ -27,13 +31,14 @@ def block_totals(log: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> Data
     lines = log.select(
         *EPOCH_KEY,
         F.floor(F.col("step") / steps_per_block).alias("block"),
+        F.floor(F.col("epoch") / EPOCHS_PER_PAGE).alias("page"),
         F.pmod("step", steps_per_block).alias("place"),
         F.unix_micros("logged_at").alias("micros"),
         F.array(*[F.zeroifnull(amounts[name].cast("double")) for name in _SUMS]).alias("amounts"),
     )
     schema = lines.select(*BLOCK_KEY, "micros", "amounts").schema
-    totals = lines.groupBy(*BLOCK_KEY).applyInPandasWithState(
-        _count_once, schema, "seen binary, micros long, sums array<double>", "update", GroupStateTimeout.NoTimeout
+    totals = lines.groupBy("run_id", "page", "block").applyInPandasWithState(
+        _count_once, schema, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     sums = [F.col("amounts")[place].alias(name) for place, name in enumerate(_SUMS)]
     return totals.select(*BLOCK_KEY, *sums, F.timestamp_micros("micros").alias("last_logged_at"))
@@ -52,13 +57,19 @@ def metrics_of_blocks(totals: DataFrame) -> DataFrame:
 
 
 def _count_once(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    packed, latest, sums = state.getOption or (b"", -(2**63), [0.0] * len(_SUMS))
-    seen, sums = int.from_bytes(packed, "little"), np.array(sums)
+    run_id, _, block = key
+    stored = zip(*state.get) if state.exists else ()
+    tallies = {(epoch, phase): (int.from_bytes(seen), *totals) for epoch, phase, seen, *totals in stored}
+    changed = set()
     for frame in frames:
-        for place, micros, amounts in zip(*(frame[name].tolist() for name in ("place", "micros", "amounts"))):
+        lines = zip(*(frame[name].tolist() for name in ("epoch", "phase", "place", "micros", "amounts")))
+        for epoch, phase, place, micros, amounts in lines:
+            seen, latest, sums = tallies.get((epoch, phase), (0, micros, 0.0))
             if not seen >> place & 1:
-                seen |= 1 << place
-                sums += amounts
-                latest = max(latest, micros)
-    state.update((seen.to_bytes(seen.bit_length() // 8 + 1, "little"), latest, sums.tolist()))
-    yield pd.DataFrame([(*key, latest, sums)], columns=[*BLOCK_KEY, "micros", "amounts"], dtype=object)
+                tallies[epoch, phase] = seen | 1 << place, max(latest, micros), (amounts + sums).tolist()
+                changed.add((epoch, phase))
+    rows = [(*epoch, seen.to_bytes(seen.bit_length() // 8 + 1), *totals) for epoch, (seen, *totals) in tallies.items()]
+    state.update(tuple(map(list, zip(*rows))))
+    if changed:
+        updates = [(run_id, *epoch, block, *tallies[epoch][1:]) for epoch in changed]
+        yield pd.DataFrame(updates, columns=[*BLOCK_KEY, "micros", "amounts"])

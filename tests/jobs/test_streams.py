@@ -9,7 +9,9 @@ from numpy.testing import assert_allclose
 
 from fitloom.plans.image_networks import network_scoring
 from fitloom.plans.sql import statement
-from fitloom.streaming import feeds, sinks
+from fitloom.sources.outputs import JobOutput
+from fitloom.sources.tables import stream_table
+from fitloom.streaming import epochs, feeds, sinks
 from tests.support import assert_same_table, collect, connect, matrix, read_frame
 
 
@@ -45,6 +47,15 @@ def test_upserted_table_matches_its_statement(spark, odd_dir, tmp_path, monkeypa
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_long_epoch_keeps_one_row_of_state_per_block_of_steps(spark, odd_dir, out):
+    totals = epochs.block_totals(stream_table(spark, odd_dir, "training_log"), steps_per_block=2)
+    blocks = sinks.upsert_stream(totals, epochs.BLOCK_KEY, JobOutput(spark, out), "epochs")
+    expected = connect(odd_dir).sql(statement("stream_epoch_metrics")).to_arrow_table()
+
+    assert expected.num_rows < blocks.count() < sum(expected["n_steps"].to_pylist())
+    assert_same_table(epochs.metrics_of_blocks(blocks).toArrow(), expected)
+
+
 def test_old_versions_are_compacted_and_unfinished_parts_ignored(spark, out):
     def batch(version):
         return spark.range(version, version + 2).selectExpr("nullif(id, 0) AS key", f"{version} AS value")

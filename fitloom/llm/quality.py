@@ -6,22 +6,21 @@ text's style and its most telling words. `site_priors` then combines that eviden
 
 import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.joins import keep_documents
-from fitloom.llm.ragged import owners, ranges
+from fitloom.llm.lexicon import Lexicon, learn_lexicons, strongest_lifts
+from fitloom.llm.ragged import distinct_per_row, owners
 from fitloom.llm.site_priors import with_site_posteriors
 from fitloom.llm.texts import Texts, Words, map_texts, text_sha256
 from fitloom.models.logistic import LogisticRegression
 from fitloom.runtime.batches import spread, to_lists
-from fitloom.runtime.bounded import collect_bounded, single_row
+from fitloom.runtime.bounded import single_row
 from fitloom.runtime.concurrency import run_concurrently
 from fitloom.runtime.stages import Fitted
 from fitloom.runtime.storage import materialize, release
@@ -38,12 +37,8 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 
-_FEWEST_HOLDERS = 3
 _CUES_READ = 3
 
-# Per trait, each telling word with its lift: how far it raises the log odds of the trait's rarer label.
-Cues = dict[str, dict[str, float]]
-
 
 @dataclass
 class QualityModel(Fitted):
@@ -52,7 +47,7 @@ class QualityModel(Fitted):
     As a transformer it adds the text's own log odds of each trait, `quality_logit` and `toxic_logit`.
     """
 
-    cues: Cues
+    cues: dict[str, Lexicon]
     weights: dict[str, list[float]]
     base_rates: dict[str, float]
 
@@ -63,7 +58,7 @@ class QualityModel(Fitted):
             return to_lists(_features(texts, cues) @ weights[:, :-1].T + weights[:, -1])
 
         names = [f"{trait}_logit" for trait in TRAITS]
-        scored = dataset.withColumn(names[0], map_texts(score, "array<double>", "text"))
+        scored = dataset.withColumn(names[0], map_texts(score, "array<double>", F.make_valid_utf8("text")))
         return scored.withColumns({name: F.col(names[0])[place] for place, name in enumerate(names)})
 
     def assess(self, documents: DataFrame, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
@@ -92,15 +87,15 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most `max_examples` of the documents that `labels` (`doc_id`, `quality`, `toxic`) marks 0 or 1.
 
-    The examples are chosen by the hash of their ids, and equal texts count once. Up to `max_cues` telling words are
-    kept per trait. A null label says nothing about its trait, and of labels that disagree 1 wins. A trait with
-    examples of only one kind, or of none, cannot be learnt: every text then counts as good in it.
+    The examples are chosen by the hash of their ids, and equal texts count once. Up to `max_cues` telling words and
+    stems are kept per trait. A null label says nothing about its trait, and of labels that disagree 1 wins. A trait
+    with examples of only one kind, or of none, cannot be learnt: every text then counts as good in it.
     """
     examples = materialize(_examples(documents, labels, max_examples))
     tallies = [F.array(F.count_if(F.col(trait) == 0), F.count_if(F.col(trait) == 1)).alias(trait) for trait in TRAITS]
     counts = single_row(examples.agg(*tallies))
     learnable = {trait: counts[trait] for trait in TRAITS if min(counts[trait])}
-    cues = _telling_words(examples, learnable, max_cues)
+    cues = learn_lexicons(examples, learnable, max_cues)
     features = map_texts(lambda texts: to_lists(_features(texts, cues)), "array<double>", "text")
     vectors = materialize(spread(examples).select(*TRAITS, features.alias("features")))
 
@@ -122,64 +117,18 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     known = labels.select("doc_id", *TRAITS).dropna(subset="doc_id").dropna("all", subset=TRAITS)
     chosen = known.groupBy("doc_id").agg(*verdicts).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    one_per_id = labelled.groupBy("doc_id", *TRAITS).agg(F.max("text").alias("text"))
+    one_per_id = labelled.groupBy("doc_id", *TRAITS).agg(F.make_valid_utf8(F.max("text")).alias("text"))
     return one_per_id.groupBy("text").agg(*verdicts)
 
 
-def _telling_words(examples: DataFrame, counts: dict[str, list[int]], per_trait: int) -> Cues:
-    """For each trait, the words whose presence most surely points to its rarer label."""
-    rarer = {trait: int(ones < zeros) for trait, (zeros, ones) in counts.items()}
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in Texts.of(batch["text"]).slices():
-                words = texts.words()
-                row, code, _ = _distinct_per_row(owners(np.diff(words.bounds)), words.codes)
-                found = {"word": words.vocabulary}
-                for trait, label in rarer.items():
-                    labels = batch[trait][rows].fill_null(-1).to_numpy()[row]
-                    found[f"{trait}_all"] = np.bincount(code[labels >= 0], minlength=len(words.vocabulary))
-                    found[f"{trait}_rare"] = np.bincount(code[labels == label], minlength=len(words.vocabulary))
-                yield pa.record_batch(found)
-
-    if not rarer:
-        return {}
-    names = [f"{trait}_{part}" for trait in rarer for part in ("all", "rare")]
-    texts = spread(examples.withColumn("text", F.make_valid_utf8("text")))
-    tallies = texts.mapInArrow(tally, ", ".join(["word binary", *[f"{name} long" for name in names]]))
-    summed = tallies.groupBy(F.col("word").cast("string")).agg(*[F.sum(name).alias(name) for name in names])
-    holders = materialize(summed.where(F.greatest(*names) >= _FEWEST_HOLDERS))
-    # Of this many words, about one reaches such a likelihood ratio by chance.
-    by_chance = math.log(holders.count() + 1)
-    cues = {}
-    for trait, label in rarer.items():
-        share, total, rare = counts[trait][label] / sum(counts[trait]), F.col(f"{trait}_all"), F.col(f"{trait}_rare")
-        sides = [(rare, share), (total - rare, 1 - share)]
-        evidence = sum(F.when(seen > 0, seen * F.log(seen / (total * usual))).otherwise(0) for seen, usual in sides)
-        lift = F.log((rare / share + 2) / ((total - rare) / (1 - share) + 2))
-        telling = holders.where((evidence > by_chance) & (lift > 0)).orderBy(evidence.desc(), "word").limit(per_trait)
-        cues[trait] = dict(map(dict.values, collect_bounded(telling.select("word", lift), per_trait, "words")))
-    release(holders)
-    return cues
-
-
-def _features(texts: Texts, cues: Cues) -> np.ndarray:
+def _features(texts: Texts, cues: dict[str, Lexicon]) -> np.ndarray:
     """Per text, its style, and then for each trait the lifts of the most telling words that it holds."""
     words = texts.words()
-    rows = owners(np.diff(words.bounds))
-    features = [_style(texts, words, rows)]
-    for lifts in cues.values():
-        ranked = sorted(lifts, key=lifts.get, reverse=True)
-        ranks = pc.index_in(words.vocabulary, pa.array(ranked, pa.binary())).fill_null(-1).to_numpy()[words.codes]
-        row, rank, _ = _distinct_per_row(rows[ranks >= 0], ranks[ranks >= 0])
-        place = np.minimum(ranges(0, np.bincount(row)), _CUES_READ)
-        strongest = np.zeros((len(texts), _CUES_READ + 1))
-        strongest[row, place] = np.array([lifts[word] for word in ranked])[rank]
-        features.append(strongest[:, :_CUES_READ])
-    return np.column_stack(features)
-
-
-def _style(texts: Texts, words: Words, rows: np.ndarray) -> np.ndarray:
+    lifts = [strongest_lifts(words, lexicon, _CUES_READ) for lexicon in cues.values()]
+    return np.column_stack([_style(texts, words), *lifts])
+
+
+def _style(texts: Texts, words: Words) -> np.ndarray:
     """Length, word length, the shares of each kind of byte, and how much the words repeat.
 
     Shares are taken as if each text went on with a few ordinary words, since a very short text proves little.
@@ -188,10 +137,11 @@ def _style(texts: Texts, words: Words, rows: np.ndarray) -> np.ndarray:
     slots = np.repeat(np.arange(count) * kinds, texts.sizes) + texts.translated(_KIND_OF_BYTE)
     byte_counts = np.bincount(slots, minlength=count * kinds).reshape(count, kinds)[:, :_ORDINARY_KIND]
     lengths = np.diff(words.bounds)
-    row, _, uses = _distinct_per_row(rows, words.codes)
+    rows = owners(lengths)
+    row, _, uses = distinct_per_row(rows, words.codes)
     follows = rows[1:] == rows[:-1]
     pairs = (words.codes[:-1].astype(np.int64) * len(words.vocabulary) + words.codes[1:])[follows]
-    pair_row, _, pair_uses = _distinct_per_row(rows[1:][follows], pairs)
+    pair_row, _, pair_uses = distinct_per_row(rows[1:][follows], pairs)
     word_bytes = words.byte_ends - words.byte_starts
     word_counts = [
         lengths - np.bincount(row, minlength=count),
@@ -202,10 +152,3 @@ def _style(texts: Texts, words: Words, rows: np.ndarray) -> np.ndarray:
     ]
     shares = np.c_[byte_counts / (texts.sizes[:, None] + 30), np.array(word_counts).T / (lengths[:, None] + 5)]
     return np.c_[np.log1p(lengths) / 5, np.log((texts.sizes + 30) / (lengths + 5)), 4 * shares, 4 * np.sqrt(shares)]
-
-
-def _distinct_per_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of a row and a non-negative value, and how often it occurs."""
-    width = int(values.max(initial=0)) + 1
-    pairs, counts = np.unique(rows * width + values, return_counts=True)
-    return *np.divmod(pairs, width), counts

@@ -31,6 +31,13 @@ def run_openings(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct_per_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a row and a non-negative value, in order, and how often it occurs."""
+    width = int(values.max(initial=0)) + 1
+    pairs, counts = np.unique(rows * width + values, return_counts=True)
+    return *np.divmod(pairs, width), counts
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans as sorted spans that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

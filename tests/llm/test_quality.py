@@ -94,3 +94,13 @@ def test_without_labels_every_text_is_kept_and_no_documents_give_no_rows(spark):
 
     assert rows_of(model.assess(docs, *jobs.document_site()), "doc_id", "keep") == [(1, True), (2, True), (3, False)]
     assert not rows_of(model.assess(documents(spark, []), *jobs.document_site()))
+
+
+def test_bytes_that_are_not_utf8_are_learnt_from_and_judged(spark):
+    # The broken bytes are made up for the test.
+    rows = [(n, prose(n, 30).encode() + (b" gr\xff\xfemble" if n % 2 else b"")) for n in range(60)]
+    docs = local_table(spark, rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    labels = local_table(spark, [(n, 1, n % 2) for n in range(41)], SCHEMAS["labels"])
+    judged = fit_quality_model(docs, labels).assess(docs, F.lit("host"), F.lit("path"))
+
+    assert dict(rows_of(judged, "doc_id", "keep")) == {n: not n % 2 for n in range(60)}

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, columns
 from fitloom.operators.ranking import with_running_totals
-from fitloom.runtime.bounded import broadcast_if_small
+from fitloom.runtime.bounded import lookup
+from fitloom.runtime.storage import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -46,7 +47,8 @@ def rotate_perspectives(
 
     A null text is empty, a null speaker is `unknown`, and the null `conv_id` is one conversation. Messages are ordered
     by turn with nulls last, then by speaker and text. A repeated row is rendered once. A part in which only the system
-    speaks gives one row with a null perspective and an empty mask. No messages give no rows.
+    speaks gives one row with a null perspective and an empty mask. White space in a speaker's name reads as `_`, so
+    that it fits the header line. No messages give no rows.
     """
     name = F.regexp_replace(F.coalesce(column(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)), r"\s", "_")
     rows = messages.select(
@@ -84,9 +86,10 @@ def _with_parts(rows: DataFrame, part_chars: int) -> DataFrame:
     """Add `part`. Only the few long conversations need running totals, which are taken over many tasks."""
     size = (F.length("text") + MESSAGE_CHARS).cast("long")
     sizes = rows.groupBy("conversation").agg(F.sum(size).alias("size"))
-    long_ones = broadcast_if_small(sizes.where(F.col("size") > part_chars).select("conversation"))
-    short = rows.join(long_ones, "conversation", "left_anti").withColumn("part", F.lit(0))
-    long = rows.join(long_ones, "conversation", "left_semi").distinct()
+    long_ones = materialize(sizes.where(F.col("size") > part_chars).withColumn("is_long", F.lit(True)))
+    marked = lookup(rows, long_ones, "conversation", frequency="size")
+    short = marked.where(F.isnull("is_long")).select(*rows.columns, F.lit(0).alias("part"))
+    long = marked.where("is_long").select(rows.columns).distinct()
     totalled = with_running_totals(long, columns(rows.columns[1:]), {"reached": size}, ["conversation"])
     part = F.floor((F.col("reached") - size) / part_chars)
     return short.unionByName(totalled.select(*rows.columns, part.alias("part")))

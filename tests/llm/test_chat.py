@@ -2,12 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import jobs
 from fitloom.llm.chat import rotate_perspectives
 from fitloom.llm.tables import SCHEMAS
-from fitloom.runtime.bounded import local_table
+from fitloom.runtime.bounded import BROADCAST_BYTES, local_table
 from tests.llm.corpus import CLASHING, rows_of
 from tests.support import physical_plan, read_frame
 
@@ -52,11 +53,14 @@ def test_odd_rows(spark):
     assert rotated(spark, []) == {}
 
 
-def test_a_long_conversation_is_cut_into_bounded_parts_without_loss(spark):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_a_long_conversation_is_cut_into_bounded_parts_without_loss(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("fitloom.runtime.bounded.BROADCAST_BYTES", broadcast_bytes)
     rows = [(1, turn, "abc"[turn % 3], f"message {turn}") for turn in range(300)] + [(2, 0, "a", "short")]
     found = rotated(spark, rows + rows[:50], part_chars=2000)
 
     assert max(len(messages) for messages, _ in found.values()) <= 15
+    assert found[2, 0, "a"][1] == ["short"]
     for speaker in "abc":
         said = [text for key in sorted(found) if key[::2] == (1, speaker) for text in found[key][1]]
         assert said == [text for conv_id, _, role, text in rows if (conv_id, role) == (1, speaker)]

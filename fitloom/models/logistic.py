@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.errors import NotConvergedError
 from fitloom.functions.columns import column
 from fitloom.functions.vectors import class_index, linear_scores, sigmoid, softmax, top_class
 from fitloom.models.labels import class_labels
@@ -81,11 +82,15 @@ class LogisticRegression(Learner):
 
 @dataclass
 class SoftmaxRegression(Learner):
-    """Multinomial logistic regression by MLlib: `cost * summed cross-entropy + sum(w²) / 2`."""
+    """Multinomial logistic regression by MLlib: `cost * summed cross-entropy + sum(w²) / 2`.
+
+    Using up `max_iterations` is an error, unless `must_converge` is turned off to accept the fit as it then stands.
+    """
 
     cost: float = 1.0
-    max_iterations: int = 100
+    max_iterations: int = 5000
     tolerance: float = 1e-6
+    must_converge: bool = True
     features: str = "features"
     label: str = "label"
     output: str = "prediction"
@@ -104,6 +109,8 @@ class SoftmaxRegression(Learner):
             tol=self.tolerance,
         )
         fitted = solver.fit(vectors)
+        if self.must_converge and fitted.summary.totalIterations >= self.max_iterations:
+            raise NotConvergedError(f"Softmax regression did not converge in {self.max_iterations} iterations")
         weights = fitted.coefficientMatrix.toArray()
         intercepts = np.nan_to_num(fitted.interceptVector.toArray())
         return SoftmaxModel(classes, weights.tolist(), intercepts.tolist(), self.features, self.output)

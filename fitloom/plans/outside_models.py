@@ -41,7 +41,7 @@ def ensemble_stacking(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = materialize(vectors.join(labels, KEY, "left"))
     labelled = train_test_split(rows.dropna(subset="label"), [KEY], test_size=0.2, seed=0)
     split = labelled.unionByName(rows.where(F.isnull("label")).withColumn("split", F.lit("unlabelled")))
-    stack = SoftmaxRegression(max_iterations=5000, tolerance=1e-12, output="predicted").fit(part(labelled, "train"))
+    stack = SoftmaxRegression(tolerance=1e-12, output="predicted").fit(part(labelled, "train"))
     chances = F.map_from_arrays(F.lit(stack.classes), "probabilities")
     all_classes = F.array(*[F.zeroifnull(F.try_element_at(chances, F.lit(label))) for label in range(CLASSES)])
     scored = stack.transform(split).select(KEY, "label", "split", all_classes.alias("probabilities"), "predicted")

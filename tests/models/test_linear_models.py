@@ -176,3 +176,12 @@ def test_a_fit_that_runs_out_of_steps_is_an_error(spark, monkeypatch, module, li
 
     with pytest.raises(NotConvergedError):
         LogisticRegression(l1_ratio=1).fit(examples(spark, np.eye(2), [0, 1]))
+
+
+def test_an_unfinished_softmax_fit_is_an_error_unless_it_is_accepted(spark):
+    rows = spark.range(90).selectExpr("array(id / 10, sin(id)) AS features", "int(id div 30) AS label")
+
+    with pytest.raises(NotConvergedError):
+        SoftmaxRegression(max_iterations=2).fit(rows)
+    assert SoftmaxRegression(max_iterations=2, must_converge=False).fit(rows).classes == [0, 1, 2]
+    assert SoftmaxRegression().fit(rows).transform(rows).where("prediction = label").count() > 85

@@ -81,8 +81,11 @@ def label_vector(label: Column, classes: int) -> Column:
     return F.when(label.between(0, classes - 1), indicators)
 
 
-def transpose(tensor: Column, shape: Sequence[Column | int], axes: Sequence[int]) -> Column:
-    """Reorder the axes of a flat row-major tensor: output axis `i` is input axis `axes[i]`."""
+def transpose(tensor: Column, shape: Sequence[int], axes: Sequence[int]) -> Column:
+    """Reorder the axes of a flat row-major tensor: output axis `i` is input axis `axes[i]`.
+
+    A tensor that is null or does not fit the shape is an error.
+    """
 
     def source(position: Column) -> Column:
         steps = []
@@ -91,15 +94,18 @@ def transpose(tensor: Column, shape: Sequence[Column | int], axes: Sequence[int]
             steps.append((position / later).cast("int") % shape[axis] * math.prod(shape[axis + 1 :]))
         return sum(steps)
 
-    return F.transform(tensor, lambda _, position: F.get(tensor, source(position)))
+    return F.transform(_of_shape(tensor, shape), lambda _, position: F.get(tensor, source(position)))
 
 
 def reshape(tensor: Column, shape: Sequence[int]) -> Column:
-    """Nest a flat row-major tensor into arrays of arrays. `flatten` undoes one level."""
+    """Nest a flat row-major tensor into arrays of arrays. `flatten` undoes one level.
+
+    A tensor that is null or does not fit the shape is an error.
+    """
     if len(shape) == 1:
-        return tensor
+        return _of_shape(tensor, shape)
     step = math.prod(shape[1:])
-    starts = F.sequence(F.lit(1), F.lit(shape[0] * step), F.lit(step))
+    starts = F.sequence(F.lit(1), F.size(_of_shape(tensor, shape)), F.lit(step))
     return F.transform(starts, lambda start: reshape(F.slice(tensor, start, F.lit(step)), shape[1:]))
 
 
@@ -119,6 +125,11 @@ def angular_field(series: Column) -> Column:
     return map_vectors(series, fields)
 
 
+def _of_shape(tensor: Column, shape: Sequence[int]) -> Column:
+    misfit = F.raise_error(f"A tensor does not fit the shape {' x '.join(map(str, shape))}")
+    return F.when(F.size(tensor) == math.prod(shape), tensor).otherwise(misfit)
+
+
 def _each_with(vector: Column, constant: Column, combine) -> Column:
     """Combine each value with a per-row constant. Inside a lambda it would be recomputed per value."""
     return F.zip_with(vector, F.array_repeat(constant, F.size(vector)), combine)

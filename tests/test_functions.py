@@ -97,6 +97,15 @@ def test_tensors_are_reshaped_and_transposed_as_in_numpy(value):
     assert value(vectors.transpose(flat, (2, 3, 4), (2, 0, 1))) == tensor.transpose(2, 0, 1).ravel().tolist()
 
 
+@pytest.mark.parametrize("size", [None, 0, 23, 25])
+def test_a_tensor_that_does_not_fit_its_shape_is_an_error(value, size):
+    flat = F.lit(None).cast("array<double>") if size is None else constant_vector(range(size))
+
+    for misfit in (vectors.reshape(flat, (2, 3, 4)), vectors.transpose(flat, (2, 3, 4), (2, 0, 1))):
+        with pytest.raises(Exception, match="does not fit the shape 2 x 3 x 4"):
+            value(misfit)
+
+
 def test_hashed_draws_are_uniform_and_independent(spark):
     draws = collect(spark.range(20_000).select([uniform(name, F.col("id")).alias(name) for name in "ab"]))
 

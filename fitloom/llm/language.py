@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.errors import NotConvergedError
 from fitloom.functions.columns import column
 from fitloom.functions.hashing import uniform
 from fitloom.llm.ragged import binary_column, struct_column
@@ -208,7 +209,7 @@ def _fit_machine(features: np.ndarray, signs: np.ndarray, cost: float) -> np.nda
             step = max(-duals[row], (1 - features[row] @ weights - ridge * duals[row]) / curvatures[row])
             duals[row] += step
             weights += np.float32(step) * features[row]
-    raise ArithmeticError(f"A language machine did not converge in {_MAX_SWEEPS} sweeps; lower its cost")
+    raise NotConvergedError(f"A language machine did not converge in {_MAX_SWEEPS} sweeps; lower its cost")
 
 
 def _predict(texts: Texts, families: list[list[str]], machines: np.ndarray, bits: int) -> pa.StructArray:

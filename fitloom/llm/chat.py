@@ -43,12 +43,14 @@ def rotate_perspectives(
     A row has the `conv_id`, the `part`, the participant as `perspective`, the rendered `text`, `n_turns`, the loss
     `mask` as half-open character spans over the participant's texts and closing markers, and `n_masked_chars`. The
     speaker `system` keeps its role and is no participant. A conversation beyond `part_chars` is cut between messages
-    into parts, numbered in order, and each part is rendered for those who speak in it.
+    into parts, numbered in order. Every part is rendered for every participant of the conversation, with an empty mask
+    where they are silent, so a perspective's parts joined in order are the whole conversation. Spans count from the
+    start of their part.
 
     A null text is empty, a null speaker is `unknown`, and the null `conv_id` is one conversation. Messages are ordered
-    by turn with nulls last, then by speaker and text. A repeated row is rendered once. A part in which only the system
-    speaks gives one row with a null perspective and an empty mask. White space in a speaker's name reads as `_`, so
-    that it fits the header line. No messages give no rows.
+    by turn with nulls last, then by speaker and text. A repeated row is rendered once. A conversation in which only
+    the system speaks has a null perspective and an empty mask. White space in a speaker's name reads as `_`, so that
+    it fits the header line. No messages give no rows.
     """
     name = F.regexp_replace(F.coalesce(column(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)), r"\s", "_")
     rows = messages.select(
@@ -58,10 +60,8 @@ def rotate_perspectives(
         template.defused(name).alias("speaker"),
         template.defused(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct(rows.columns[1:])))
-    dialogues = _with_parts(rows, part_chars).groupBy("conversation", "part").agg(in_order.alias("messages"))
-    participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
-    views = dialogues.select("*", F.explode_outer(participants).alias("perspective"))
+    participants = F.array_remove("speakers", SYSTEM)
+    views = _parts(rows, part_chars).select("*", F.explode_outer(participants).alias("perspective"))
 
     def rendered(message: Column) -> Column:
         is_own = message.speaker.eqNullSafe(F.col("perspective"))
@@ -82,8 +82,11 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(rows: DataFrame, part_chars: int) -> DataFrame:
-    """Add `part`. Only the few long conversations need running totals, which are taken over many tasks."""
+def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
+    """One row per `conversation` and `part`, with its ordered `messages` and the `speakers` of the whole conversation.
+
+    Only the few long conversations need running totals, which are taken over many tasks.
+    """
     size = (F.length("text") + MESSAGE_CHARS).cast("long")
     sizes = rows.groupBy("conversation").agg(F.sum(size).alias("size"))
     long_ones = materialize(sizes.where(F.col("size") > part_chars).withColumn("is_long", F.lit(True)))
@@ -92,7 +95,14 @@ def _with_parts(rows: DataFrame, part_chars: int) -> DataFrame:
     long = marked.where("is_long").select(rows.columns).distinct()
     totalled = with_running_totals(long, columns(rows.columns[1:]), {"reached": size}, ["conversation"])
     part = F.floor((F.col("reached") - size) / part_chars)
-    return short.unionByName(totalled.select(*rows.columns, part.alias("part")))
+    numbered = short.unionByName(totalled.select(*rows.columns, part.alias("part")))
+    in_order = F.sort_array(F.collect_set(F.struct(rows.columns[1:])))
+    parts = numbered.groupBy("conversation", "part").agg(in_order.alias("messages"))
+
+    roster = F.collect_set("speaker").alias("speakers"), F.count("*").alias("n_messages")
+    rosters = materialize(marked.where("is_long").groupBy("conversation").agg(*roster))
+    speakers = F.coalesce("speakers", F.array_distinct("messages.speaker"))
+    return lookup(parts, rosters, "conversation", frequency="n_messages").withColumn("speakers", speakers)
 
 
 def _mask(turns: Column) -> Column:

@@ -66,6 +66,34 @@ def test_a_long_conversation_is_cut_into_bounded_parts_without_loss(spark, monke
         assert said == [text for conv_id, _, role, text in rows if (conv_id, role) == (1, speaker)]
 
 
+def test_a_reply_keeps_the_very_long_prompt_before_it(spark):
+    question = "why? " * 28_000
+    found = rotated(spark, [(1, 0, "system", "Be kind"), (1, 1, "user", question), (1, 2, "assistant", "Because")])
+
+    assert found == {
+        (1, 0, "assistant"): ([("system", "Be kind"), ("user name=user", question)], []),
+        (1, 1, "assistant"): ([("assistant", "Because")], ["Because"]),
+        (1, 0, "user"): ([("system", "Be kind"), ("assistant", question)], [question]),
+        (1, 1, "user"): ([("user name=assistant", "Because")], []),
+    }
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_the_parts_of_a_perspective_join_to_the_uncut_conversation(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("fitloom.runtime.bounded.BROADCAST_BYTES", broadcast_bytes)
+    speakers = {1: ["system"] * 6 + ["early"] + ["a", "b"] * 10 + ["late"], None: ["a"] * 9 + [None]}
+    speakers |= {2: ["system"] * 9, 3: ["a", "c"]}
+    rows = [(key, turn, name, f"message {turn}") for key, names in speakers.items() for turn, name in enumerate(names)]
+    found, joined = rotated(spark, rows, part_chars=500), {}
+    for (conv_id, _, perspective), (messages, covered) in sorted(found.items(), key=lambda view: view[0][1]):
+        all_messages, all_covered = joined.setdefault((conv_id, 0, perspective), ([], []))
+        all_messages += messages
+        all_covered += covered
+
+    assert len(found) > len(joined)
+    assert joined == rotated(spark, rows)
+
+
 def test_job_masks_every_spoken_turn_once_without_python(spark, data_dir):
     rendered = jobs.chat_perspectives(spark, data_dir)
     spoken = read_frame(data_dir, "conversations").query("role != 'system'").drop_duplicates().fillna({"text": ""})

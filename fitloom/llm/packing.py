@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,14 @@ from fitloom.llm.ragged import binary_column, bounds_of, owners, ranges
 from fitloom.llm.texts import Texts
 from fitloom.llm.tokenization import ENCODE_BYTES, Tokens, encodable, ship_encoder
 from fitloom.operators.ranking import with_row_numbers
-from fitloom.runtime.batches import spread
+from fitloom.runtime.batches import positions_by_value, spread
+from fitloom.runtime.bounded import single_row
 from fitloom.runtime.storage import materialize
 
 SHARD_PIECES = 16_384
 
+_PLAN_SCHEMA = "shard long, row_no long, serial long, length long, sequence_id long, offset long, is_offered boolean"
+
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_bytes: int = 4) -> DataFrame:
     """Each document's ids and `end_id` as pieces of `capacity` tokens, of which the first may be shorter.
@@ -45,7 +49,9 @@ def assign_sequences(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD
     """Give each piece (`doc_id`, `piece`, `length`) a `sequence_id` and its gapless `offset` in that sequence.
 
     The pieces are dealt out in order of length, so that every shard of at most `shard_pieces` has the lengths of the
-    whole corpus in proportion, and packs nearly as well. A task packs a shard by best fit and local search.
+    whole corpus in proportion, and packs nearly as well. A task packs a shard by best fit and local search. The
+    emptiest sequences of the shards then meet in ever fewer shards for the same search, until one shard has held all
+    that are on offer, or their free room adds up to less than a sequence.
 
     Other columns are kept, but for any with the two new names. Equal lengths are ordered by id and piece, so the plan
     does not depend on how the table is stored. Repeated rows are all placed, and no pieces give no rows. A length
@@ -57,12 +63,8 @@ def assign_sequences(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD
     sizes = stored.select("serial", "row.length", "row.doc_id", "row.piece")
     numbered = with_row_numbers(sizes, [F.desc("length"), *columns(["doc_id", "piece", "serial"])])
     shard = F.col("row_no") % F.ceil(F.col("row_no_total") / shard_pieces)
-
-    def pack(shard_rows: pa.Table) -> pa.Table:
-        return _pack_shard(shard_rows.sort_by("row_no"), capacity)
-
-    shards = numbered.select(shard.alias("shard"), "row_no", "serial", "length").groupBy("shard")
-    plan = shards.applyInArrow(pack, "serial long, sequence_id long, offset long")
+    dealt = numbered.select(shard.alias("shard"), "row_no", "serial", F.col("length").cast("long"))
+    plan = _plan(dealt, capacity, shard_pieces)
     return stored.join(plan, "serial").select("row.*", "sequence_id", "offset")
 
 
@@ -100,21 +102,56 @@ def _pieces(doc_ids: pa.Array, tokens: Tokens, capacity: int, id_bytes: int) ->
     )
 
 
-def _pack_shard(pieces: pa.Table, capacity: int) -> pa.Table:
-    """A sequence is named by the row number of its longest piece, which no other shard has."""
+def _plan(dealt: DataFrame, capacity: int, shard_pieces: int) -> DataFrame:
+    """Pack the shards, then what they offer, in a tree whose every level at least halves the number of shards."""
+
+    def pack(shard_rows: pa.Table) -> pa.Table:
+        return _pack_shard(shard_rows.sort_by("row_no"), capacity, shard_pieces // 2)
+
+    room = F.count_if(F.col("offset") == 0) * capacity - F.sum("length")
+    settled = []
+    while True:
+        plan = materialize(dealt.groupBy("shard").applyInArrow(pack, _PLAN_SCHEMA))
+        offered = plan.where("is_offered")
+        offers = offered.groupBy("shard").agg(F.count("*").alias("pieces"), room.alias("room"))
+        found = single_row(offers.agg(F.count("*"), F.max("pieces"), F.sum("room")).toDF("shards", "largest", "room"))
+        if found["shards"] < 2 or found["room"] < capacity:
+            return reduce(DataFrame.union, settled, plan)
+        settled.append(plan.where(~F.col("is_offered")))
+        dealt = offered.withColumn("shard", F.floor(F.col("shard") / max(2, shard_pieces // found["largest"])))
+
+
+def _pack_shard(pieces: pa.Table, capacity: int, offered_pieces: int) -> pa.Table:
+    """The search starts from the sequences that the pieces are in, if any, so it never adds one.
+
+    A sequence is named by the row number of its longest piece, which no other shard has.
+    """
     lengths = pieces["length"].fill_null(0).to_numpy()
     if not 0 < lengths.min() <= lengths.max() <= capacity:
         raise ValueError(f"Every piece must have between 1 and {capacity} tokens")
     listed = lengths.tolist()
-    bins = improve(best_fit(listed, capacity), listed, capacity)
+    if "sequence_id" in pieces.column_names:
+        start = [members.tolist() for _, members in positions_by_value(pieces["sequence_id"].to_numpy())]
+    else:
+        start = best_fit(listed, capacity)
+    bins = improve(start, listed, capacity)
     items = np.array([item for members in bins for item in sorted(members)])
-    counts = [len(members) for members in bins]
+    counts = np.array([len(members) for members in bins])
     firsts = np.repeat(bounds_of(counts)[:-1], counts)
     before = bounds_of(lengths[items])
+    rooms = capacity - np.diff(before[bounds_of(counts)])
     return pa.table(
         {
-            "serial": pieces["serial"].take(items),
+            **{name: pieces[name].take(items) for name in ("shard", "row_no", "serial", "length")},
             "sequence_id": pieces["row_no"].take(items[firsts]),
             "offset": before[:-1] - before[firsts],
+            "is_offered": np.repeat(_emptiest(rooms, counts, offered_pieces), counts),
         }
     )
+
+
+def _emptiest(rooms: np.ndarray, counts: np.ndarray, pieces: int) -> np.ndarray:
+    """Mark the underfull bins with the most room, as many as hold so many `pieces`, and the emptiest in any case."""
+    order = np.argsort(-rooms, kind="stable")
+    taken = max(1, np.searchsorted(counts[order].cumsum(), pieces, side="right"))
+    return (order.argsort() < taken) & (rooms > 0)

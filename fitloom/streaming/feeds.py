@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.vectors import softmax
 from fitloom.operators.timeseries import daily_sequences
 from fitloom.plans.catalog import job
-from fitloom.plans.image_networks import stored_network
+from fitloom.plans.image_networks import stored_classifier
 from fitloom.plans.power import DAY_KEY, clean_hours
 from fitloom.sources.images import is_whole
 from fitloom.sources.outputs import JobOutput
@@ -29,7 +29,7 @@ def stream_network_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     whole = is_whole("digits28")
     checked = digits.select("image_id", whole.alias("is_scored"), F.when(whole, F.col("pixels")).alias("pixels"))
     verdicts = F.col("prediction").alias("predicted"), F.array_max(softmax(F.col("scores"))).alias("confidence")
-    scored = stored_network(spark, data_dir).transform(checked).select("image_id", "is_scored", *verdicts)
+    scored = stored_classifier(spark, data_dir).with_scores(checked).select("image_id", "is_scored", *verdicts)
     return append_stream(scored, JobOutput(spark, output_dir), "predictions")
 
 

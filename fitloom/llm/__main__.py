@@ -14,6 +14,9 @@ JOBS = (
     jobs.section_token_counts,
     jobs.repeated_passage_removal,
     jobs.chat_perspectives,
+    jobs.conversation_repairs,
+    jobs.spelling_variants,
+    jobs.document_licenses,
 )
 
 if __name__ == "__main__":

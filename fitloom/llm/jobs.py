@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.chat import rotate_perspectives
+from fitloom.llm.conversation_repair import repair_conversations
 from fitloom.llm.decontamination import find_contamination
 from fitloom.llm.exact_dedup import find_exact_copies
 from fitloom.llm.language import LanguageIdentifier
+from fitloom.llm.licenses import scan_licenses
 from fitloom.llm.near_dedup import find_near_duplicates
 from fitloom.llm.packing import assign_sequences, cut_pieces
 from fitloom.llm.quality import fit_quality_model
 from fitloom.llm.repeated_passages import remove_repeated_passages
+from fitloom.llm.spelling import group_spelling_variants, letter_runs
 from fitloom.llm.tables import read_corpus_table, tokenizer_file
 from fitloom.llm.token_counts import count_section_tokens, lead_and_paragraphs
 from fitloom.llm.token_files import read_token_files, write_token_files
@@ -22,6 +25,10 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 1024
 PACKED_END_ID = 2
 STORED_END_ID = 1
+SHORTEST_VARIANT = 6
+
+# The templates whose places the licence report counts apart from all others.
+BASE_TEMPLATES = ("mit-notice", "apache-2-notice", "cc-by-nc-notice")
 
 # The branches of the languages most often met on the web, by their two-letter codes.
 LANGUAGE_FAMILIES = {
@@ -115,3 +122,32 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation once for each participant as the assistant, with the matching loss mask."""
     return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every conversation with its roles in turn and without blank or repeated messages, and report the edits."""
+    repair = repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    JobOutput(spark, output_dir).table("conversations", repair.messages())
+    return repair.report()
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link every recurring word of six letters or more to the far more frequent spelling that is one edit away."""
+    runs = letter_runs(spread(read_corpus_table(spark, data_dir, "documents")), SHORTEST_VARIANT)
+    return group_spelling_variants(runs, SHORTEST_VARIANT)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it names, and say where the three most common notices stand."""
+    scanned = scan_licenses(spread(read_corpus_table(spark, data_dir, "documents")))
+    base = F.filter("notices", lambda notice: notice.template.isin(*BASE_TEMPLATES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -135,26 +135,38 @@ class CachedRows:
         """One pass that sums keyed arrays over all rows."""
         return reduce_partitions(self.df, summarize, partitions=self.partitions)
 
+    def conclude[R](self, summarize: Summarizer, merge: Merger, finish: Callable[[int, np.ndarray], R]) -> dict[int, R]:
+        """One pass for keyed arrays too large to collect: tasks `finish` each merged one into something small."""
+
+        def finished(key: int, partials: Iterator[np.ndarray]) -> pa.RecordBatch:
+            return _encode(key, 0, finish(key, reduce(merge, partials)))
+
+        results = self.regroup(summarize, finished, _PARTIAL_SCHEMA, merge).toArrow()
+        return {result.key: result.values for result in _decode(results.to_batches())}
+
     def regroup(
         self,
         summarize: Summarizer,
-        finish: Callable[[int, Iterator[np.ndarray]], pa.RecordBatch],
+        finish: Callable[[int, Iterator[np.ndarray]], pa.RecordBatch | Iterator[pa.RecordBatch]],
         schema: str,
         merge: Merger | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """One pass for keyed arrays that are too many to collect: `finish` turns those of each key into rows.
 
         With `merge`, they are first merged in a tree, so that `finish` hears from at most `FAN_IN` tasks per key.
+        The keys are dealt to `tasks` tasks, or else to as many as the rows have partitions.
         """
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for key, partials in groupby(_decode(batches), attrgetter("key")):
-                yield finish(key, (partial.values for partial in partials))
+                rows = finish(key, (partial.values for partial in partials))
+                yield from [rows] if isinstance(rows, pa.RecordBatch) else rows
 
         partials = _partial_table(self.df, summarize)
         if merge:
             partials = _merge_to_fan_in(partials, self.partitions, merge)
-        by_key = partials.repartitionById(self.partitions, F.col("key").cast("int"))
+        by_key = partials.repartitionById(tasks or self.partitions, F.col("key").cast("int"))
         return by_key.sortWithinPartitions("key", "origin").mapInArrow(gather, schema)
 
 

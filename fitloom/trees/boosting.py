@@ -23,9 +23,6 @@ from fitloom.trees.binning import Histogram, bin_matrix, binned, midpoints
 from fitloom.trees.forest import DecisionTrees
 from fitloom.trees.splits import NO_FEATURE, ROWS, TARGETS, Examples, SplitRule
 
-# A stump chooses between at most this many bins of a feature, so that a value takes one byte.
-STUMP_BINS = 256
-
 _HISTOGRAM, _CHECKS = 0, 1
 _ROOT = np.array([1])
 
@@ -98,10 +95,13 @@ class AdaBoost(Learner):
     Row weights are never stored. All stumps on one feature add up to a table by bin, so each pass
     works a row's weight out afresh at a fixed cost, and the cached rows never change. Rows marked by
     the boolean column `held_out` are not learnt from; they measure the accuracy after each stump.
+
+    A stump chooses between at most `bins` bins of a feature. It is exact for one with no more values than that.
     """
 
     stumps: int = 100
     held_out: str | None = None
+    bins: int = 256
     features: str = "features"
     label: str = "label"
     output: str = "prediction"
@@ -110,7 +110,7 @@ class AdaBoost(Learner):
         held_out = column(self.held_out) if self.held_out else F.lit(False)
         labelled = dataset.where(column(self.label).isNotNull())
         classes = class_labels(labelled, self.label)
-        thresholds = _candidate_thresholds(labelled.where(~held_out).select(column(self.features)))
+        thresholds = _candidate_thresholds(labelled.where(~held_out).select(column(self.features)), self.bins)
         width = len(thresholds)
         rule = SplitRule("gini", width, len(classes), max_depth=1, min_leaf_rows=1, features_per_split=width, seed=0)
         label = class_index(column(self.label), classes)
@@ -160,17 +160,18 @@ class StumpVote(Fitted):
         return voted.withColumn(self.output, top_class(F.col("_support"), self.classes)).drop("_choices", "_support")
 
 
-def _candidate_thresholds(vectors: DataFrame) -> np.ndarray:
+def _candidate_thresholds(vectors: DataFrame, most_bins: int) -> np.ndarray:
     """Per feature, the midpoints between the bins of its values, padded with infinity."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
             values = np.sort(to_matrix(batch[0]).T).ravel()
-            each = Histogram(np.arange(len(values)) // len(batch), values, values, np.ones((len(values), 1)))
-            yield _HISTOGRAM, each.coarsened(STUMP_BINS).packed()
+            feature = np.arange(len(values)) // len(batch)
+            each = Histogram(feature, values, values, np.zeros(len(values)), np.ones((len(values), 1)))
+            yield _HISTOGRAM, each.coarsened(most_bins).packed()
 
     def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return Histogram.unpacked(one).merged(Histogram.unpacked(other), STUMP_BINS).packed()
+        return Histogram.unpacked(one).merged(Histogram.unpacked(other), most_bins).packed()
 
     found = reduce_partitions(vectors, summarize, merge)
     if not found:
@@ -189,7 +190,7 @@ def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float) -> Summarize
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
-            bins = bin_matrix(batch["bins"], len(tally))
+            bins = bin_matrix(batch["bins"], *tally.shape[:2])
             labels = batch["label"].to_numpy()
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             support = sum(by_bin.take(values, axis=0) for by_bin, values in zip(tally, bins.T))
@@ -207,7 +208,7 @@ def _weighing(rule: SplitRule, tally: np.ndarray, log_scale: float) -> Summarize
 def _best_stump(rule: SplitRule, totals: np.ndarray, thresholds: np.ndarray) -> tuple[Stump, int, float]:
     """The best stump, the last bin on its left side, and the total weight of the rows."""
     slots, bins = np.nonzero(totals[..., ROWS])
-    histogram = Histogram(slots, bins, bins, totals[slots, bins])
+    histogram = Histogram(slots, bins, bins, np.zeros(len(bins)), totals[slots, bins])
     feature, between_bins, left, right = (values[0] for values in rule.choose(_ROOT, histogram))
     last_bin = int(between_bins)
     sides = np.array([left[TARGETS], right[TARGETS]])

@@ -174,3 +174,12 @@ def test_a_perfect_learner_ends_boosting(spark):
 
 def test_a_stump_no_better_than_chance_is_not_taken(spark):
     assert AdaBoost().fit(examples(spark, np.ones((4, 1)), [0, 1, 1, 0])).stumps == []
+
+
+def test_more_bins_let_a_stump_find_a_threshold_that_few_would_hide(spark):
+    values = np.arange(1000.0)[:, None]
+    rows = examples(spark, values, (values[:, 0] > 700).astype(int))
+    coarse, fine = (AdaBoost(stumps=1, bins=bins).fit(rows).stumps[0] for bins in (256, 1000))
+
+    assert coarse["error"] > 0
+    assert (fine["threshold"], fine["error"]) == (700.5, 0)

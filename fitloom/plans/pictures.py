@@ -1,4 +1,4 @@
-"""Preparing pictures for training: validation, resizing, filters, pooling, augmentation and batching."""
+"""Preparing pictures for training: validation, resizing, filters, pooling, augmentation, batching, compression."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from fitloom.functions.vectors import label_vector
 from fitloom.operators import images
 from fitloom.operators.sampling import assign_batches
 from fitloom.operators.splitting import part
+from fitloom.operators.wide_pca import LeadingComponents
 from fitloom.plans.catalog import job
 from fitloom.runtime.batches import spread
 from fitloom.sources.images import CLASSES, pixel_status, read_images
@@ -106,3 +107,13 @@ def minibatch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_images(spark, data_dir, "photos32"))
+
+
+@job
+def photo_principal_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the leading components that hold 85% of the standardised photos' variance, and store each photo's scores."""
+    output = JobOutput(spark, output_dir)
+    photos = read_images(spark, data_dir, "photos32")
+    model = LeadingComponents(keep=0.85, features="pixels").fit(photos)
+    output.table("scores", model.transform(photos).select(KEY, "scores"))
+    return output.table("components", model.component_table(spark)).drop("error")

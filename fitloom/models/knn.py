@@ -53,6 +53,14 @@ class NearestNeighbours(Learner):
             scores[row["metric"], row["k"], row["weighting"]].append(row["accuracy"])
         return [Trial(settings, scores[tuple(settings.values())]) for settings in candidates]
 
+    def cross_validate_each(self, folded: DataFrame, candidates: Sequence[dict]) -> list[Trial]:
+        """The same for a list of candidates that need not be a whole grid."""
+        own = {"metric": self.metric, "k": self.k, "weighting": self.weighting}
+        wanted = [tuple((own | settings).values()) for settings in candidates]
+        trials = self.cross_validate(folded, *[sorted(set(choices)) for choices in zip(*wanted)])
+        scores = {tuple(trial.settings.values()): trial.scores for trial in trials}
+        return [Trial(settings, scores[combination]) for settings, combination in zip(candidates, wanted)]
+
 
 @dataclass
 class NeighbourModel(Fitted):

@@ -4,16 +4,18 @@ import json
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.models.bayes import GaussianBayes
 from fitloom.models.knn import NearestNeighbours
 from fitloom.models.labels import MAX_CLASSES
 from fitloom.models.logistic import LogisticRegression
+from fitloom.models.resumable import Family, run_search
 from fitloom.models.selection import Trial, best_trial, configure, grid
 from fitloom.operators.encoding import OneHotEncoder, OrdinalEncoder, PolynomialTerms, feature_name_table
 from fitloom.operators.imputation import Imputer
-from fitloom.operators.metrics import binary_metrics
+from fitloom.operators.metrics import accuracy, binary_metrics
 from fitloom.operators.profiling import class_balance, value_counts
 from fitloom.operators.projection import assemble_features, drop_columns, require_columns
 from fitloom.operators.scaling import StandardScaler
@@ -21,6 +23,7 @@ from fitloom.operators.splitting import assign_folds, halved_holdout_split, part
 from fitloom.plans.catalog import job
 from fitloom.runtime.bounded import collect_bounded, join_local, local_table, single_row
 from fitloom.runtime.concurrency import run_concurrently
+from fitloom.runtime.storage import exists, materialize, unique_name
 from fitloom.sources.outputs import JobOutput
 from fitloom.sources.tables import read_table
 
@@ -29,6 +32,10 @@ LABEL = "is_legendary"
 FILL_STRATEGIES = {"height_m": "mean", "weight_kg": "mean", "percentage_male": "median"}
 NUMERIC = ("hp", "attack", "defense", "sp_attack", "sp_defense", "speed", *FILL_STRATEGIES)
 FOLDS = 8
+PENALTIES = grid(cost=[0.01, 0.1, 1, 10, 100, 1000], l1_ratio=[1, 0])
+DISTANCES = ("euclidean", "manhattan")
+NEIGHBOUR_COUNTS = range(2, 20)
+SMOOTHINGS = grid(smoothing=[10.0**power for power in range(-9, 1)])
 
 _SCORES = ("accuracy", "precision_score", "recall_score", "f1_score")
 
@@ -112,17 +119,63 @@ def creature_tuned_comparison(spark: SparkSession, data_dir: str, output_dir: st
     return local_table(spark, run_concurrently(spark, tune, searches), schema)
 
 
+@job
+def resumable_model_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the search of the three classifiers in two sittings that share only a store, and list every trial.
+
+    The first sitting stops after half of the trials. Each family's winner is then refitted and saved. The store is
+    `trials` in the output folder, so a job that was stopped goes on where it was when given the same folder.
+    """
+    output = JobOutput(spark, output_dir)
+    prepared, _ = prepare_creatures(read_table(spark, data_dir, "creatures"))
+    folded = materialize(assign_folds(part(prepared, "train"), KEY, FOLDS, stratify=[LABEL]))
+    families = classifier_families()
+    half = FOLDS * sum(len(family.candidates) for family in families.values()) // 2
+    for max_trials in (half, None):
+        search = run_search(folded, families, accuracy(LABEL), output.path("trials"), max_trials=max_trials)
+
+    winners = dict(zip(families, run_concurrently(spark, search.refit, families)))
+    rows = [(family, json.dumps(best.settings), best.mean) for family, (_, best) in winners.items()]
+    results = output.section(unique_name("best") if exists(spark, output.path("best")) else "best")
+    results.save(**{family: model for family, (model, _) in winners.items()})
+    results.report(candidates=local_table(spark, rows, "model string, settings string, cv_accuracy double"))
+
+    fields = "cost double, l1_ratio int, k int, metric string, smoothing double"
+    trials = search.table().withColumn("settings", F.from_json("settings", fields)).select("*", "settings.*")
+    penalty = F.when(F.col("l1_ratio") == 1, "l1").when(F.col("l1_ratio") == 0, "l2")
+    return trials.select(
+        "model",
+        "candidate",
+        "fold",
+        F.coalesce("cost", "k", "smoothing").alias("setting"),
+        F.coalesce(penalty, "metric", F.lit("gaussian")).alias("variant"),
+        "n_rows",
+        F.col("score").alias("accuracy"),
+        F.col("run").alias("finished_in"),
+    )
+
+
+def classifier_families() -> dict[str, Family]:
+    """The three classifiers, each with its candidates by rising setting."""
+    logistic, bayes = LogisticRegression(label=LABEL), GaussianBayes(label=LABEL)
+    neighbours = NearestNeighbours(KEY, weighting="distance", label=LABEL)
+    return {
+        "logistic": Family(logistic, PENALTIES, lambda folded, some: logistic.cross_validate(folded, FOLDS, some)),
+        "knn": Family(neighbours, grid(k=NEIGHBOUR_COUNTS, metric=DISTANCES), neighbours.cross_validate_each),
+        "bayes": Family(bayes, SMOOTHINGS, bayes.cross_validate),
+    }
+
+
 def _search_logistic(folded: DataFrame) -> tuple[Estimator, list[Trial]]:
     estimator = LogisticRegression(label=LABEL)
-    candidates = grid(cost=[0.01, 0.1, 1, 10, 100, 1000], l1_ratio=[1, 0])
-    return estimator, estimator.cross_validate(folded, FOLDS, candidates)
+    return estimator, estimator.cross_validate(folded, FOLDS, PENALTIES)
 
 
 def _search_neighbours(folded: DataFrame) -> tuple[Estimator, list[Trial]]:
     estimator = NearestNeighbours(KEY, label=LABEL)
-    return estimator, estimator.cross_validate(folded, ["euclidean", "manhattan"], range(2, 20), ["distance"])
+    return estimator, estimator.cross_validate(folded, DISTANCES, NEIGHBOUR_COUNTS, ["distance"])
 
 
 def _search_bayes(folded: DataFrame) -> tuple[Estimator, list[Trial]]:
     estimator = GaussianBayes(label=LABEL)
-    return estimator, estimator.cross_validate(folded, grid(smoothing=[10.0**power for power in range(-9, 1)]))
+    return estimator, estimator.cross_validate(folded, SMOOTHINGS)

@@ -1,7 +1,8 @@
-"""Loading folders of applicant and housing text files, with an account of every line of every file."""
+"""Loading folders of text files: applicants and housing with an account of every line, and documents as CSV."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fitloom.plans.admissions import ingest_applicants
 from fitloom.plans.catalog import job
@@ -10,6 +11,13 @@ from fitloom.runtime.concurrency import run_concurrently
 from fitloom.runtime.storage import materialize
 from fitloom.sources.lines import Parsed, read_lines
 from fitloom.sources.outputs import JobOutput
+from fitloom.sources.quoted_csv import read_quoted_csv
+
+DOCUMENT_SCHEMA = StructType(
+    [StructField("doc_id", LongType())]
+    + [StructField(name, StringType()) for name in ("text", "lang", "source")]
+    + [StructField("n_chars", LongType())]
+)
 
 
 @job
@@ -33,6 +41,19 @@ def text_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return DataFrame.union(*run_concurrently(spark, ingest, ("admissions", "housing")))
 
 
+@job
+def multiline_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the records of the CSV files in `documents/`, whose quoted texts hold commas, quotes and line breaks.
+
+    Each has its file's path as `file_id`, and its `first_line` there. What cannot be read, such as a quote that never
+    closes, is stored under `rejects` with its file and line.
+    """
+    output = JobOutput(spark, output_dir)
+    parsed = read_quoted_csv(spark, f"{data_dir}/documents", DOCUMENT_SCHEMA)
+    output.table("rejects", parsed.rejects)
+    return output.table("documents", parsed.records)
+
+
 def _account(lines: DataFrame, parsed: Parsed, fields: list[Column], lines_per_record: int) -> DataFrame:
     sizes = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
     rejected = parsed.rejects.groupBy("file_id").agg(

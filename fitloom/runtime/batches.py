@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,14 +172,24 @@ class CachedRows:
 
 @contextmanager
 def shared(spark: SparkSession, model_state: object) -> Iterator[Broadcast]:
-    """Broadcast model-sized arrays for one pass and free them afterwards."""
-    broadcast = spark.sparkContext.broadcast(model_state)
+    """Broadcast model-sized state for one pass and free it afterwards."""
+    broadcast = spark.sparkContext.broadcast(_WithCode(model_state))
     try:
         yield broadcast
     finally:
         broadcast.destroy()
 
 
+class _WithCode:
+    """Unpickles as the value that it holds. Like a task, it brings along the code of this library's classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 class _Partial(NamedTuple):
     key: int
     origin: int

@@ -1,6 +1,7 @@
 """The session and the input folders that all tests share."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -27,7 +28,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
     # Tasks get a second attempt, for the tests that make the first one fail.
-    session = build_session("local[*,2]", settings)
+    # They start outside the repository, because executors must not need this package.
+    with chdir(tmp_path_factory.mktemp("executor")):
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

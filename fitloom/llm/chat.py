@@ -1,7 +1,8 @@
 """Chat examples from conversations of any number of parties, one for each participant's point of view.
 
 The participant speaks as the assistant, everyone else as a named user, and only the participant's words carry
-loss. No Python runs on the executors.
+loss. A long conversation is rendered in blocks, spread over tasks by block and participant, and only the finished
+texts are put together. No Python runs on the executors.
 """
 
 from dataclasses import dataclass
@@ -10,16 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, columns
+from fitloom.llm.joins import salted_join
 from fitloom.operators.ranking import with_running_totals
 from fitloom.runtime.bounded import lookup
 from fitloom.runtime.storage import materialize
 
 SYSTEM = "system"
-UNKNOWN_SPEAKER = "unknown"
 
-# What a message adds to the size of a part beside its text, so that a part also has a bounded number of them.
+# One task renders about this much of a conversation at a time.
+BLOCK_CHARS = 1 << 17
+
+# What a message adds to the size of a block beside its text, so that a block also has a bounded number of them.
 MESSAGE_CHARS = 128
 
+_VIEW = ["conversation", "perspective"]
+_EXAMPLE = ["conversation.conv_id", "perspective", "text", "n_turns", "mask", "n_masked_chars"]
+_BLOCKS_PER_WINDOW = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -34,75 +42,110 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return text
 
+    def user_header(self, speaker: Column) -> Column:
+        """`user` and the speaker's name, if any. One that is not a plain word is quoted as in JSON."""
+        quoted = F.btrim(F.to_json(F.array(speaker)), F.lit("[]"))
+        name = F.when(speaker.rlike(r"^[\p{L}\p{N}_.-]+\z"), speaker).otherwise(quoted)
+        return F.concat_ws(" name=", F.lit("user"), self.defused(F.when(speaker.isNotNull(), name)))
+
 
 def rotate_perspectives(
-    messages: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 17
+    messages: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int | None = None
 ) -> DataFrame:
-    """Render each conversation (`conv_id`, `turn`, `speaker`, `text`) once for each participant.
-
-    A row has the `conv_id`, the `part`, the participant as `perspective`, the rendered `text`, `n_turns`, the loss
-    `mask` as half-open character spans over the participant's texts and closing markers, and `n_masked_chars`. The
-    speaker `system` keeps its role and is no participant. A conversation beyond `part_chars` is cut between messages
-    into parts, numbered in order. Every part is rendered for every participant of the conversation, with an empty mask
-    where they are silent, so a perspective's parts joined in order are the whole conversation. Spans count from the
-    start of their part.
-
-    A null text is empty, a null speaker is `unknown`, and the null `conv_id` is one conversation. Messages are ordered
-    by turn with nulls last, then by speaker and text. A repeated row is rendered once. A conversation in which only
-    the system speaks has a null perspective and an empty mask. White space in a speaker's name reads as `_`, so that
-    it fits the header line. No messages give no rows.
+    """Render each conversation (`conv_id`, `turn`, `speaker`, `text`) as one row for each participant, however long.
+
+    A row has the `conv_id`, the participant as `perspective`, the rendered `text`, `n_turns`, the loss `mask` as
+    half-open character spans over the participant's texts and closing markers, and `n_masked_chars`. The speaker
+    `system` keeps its role and is no participant.
+
+    For conversations too long for any row, `part_chars` cuts them between messages into parts of about that size. A
+    row then also has its `part` from 0, `n_parts`, and the `char_start` in the whole text from which its spans count.
+    Only a row whose `n_parts` is 1 is an example on its own.
+
+    A null text is empty, the null speaker is a participant without a name, and the null `conv_id` is one conversation.
+    Messages are ordered by turn with nulls last, and tied ones by speaker and text. A repeated row is rendered once. A
+    conversation in which only the system speaks has a null perspective and an empty mask. Other columns are ignored,
+    whatever their names. No messages give no rows.
     """
-    name = F.regexp_replace(F.coalesce(column(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)), r"\s", "_")
     rows = messages.select(
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
-        template.defused(name).alias("speaker"),
+        column(speaker).cast("string").alias("speaker"),
         template.defused(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    participants = F.array_remove("speakers", SYSTEM)
-    views = _parts(rows, part_chars).select("*", F.explode_outer(participants).alias("perspective"))
+    block_chars = part_chars or BLOCK_CHARS
+    sizes = rows.groupBy("conversation").agg(F.sum(_size()).alias("size"))
+    long_ones = materialize(sizes.where(F.col("size") > block_chars).withColumn("is_long", F.lit(True)))
+    marked = lookup(rows, long_ones, "conversation", frequency="size")
+
+    short = marked.where(F.isnull("is_long")).groupBy("conversation").agg(_in_order())
+    participant = F.explode_outer(F.array_remove(F.array_distinct("messages.speaker"), SYSTEM))
+    alone = {"part": 0, "n_parts": 1, "char_start": 0} if part_chars else {}
+    place = {name: F.lit(value).cast("long") for name, value in alone.items()}
+    examples = _rendered(short.withColumn("perspective", participant), template).select(_EXAMPLE).withColumns(place)
+    if long_ones.isEmpty():
+        return examples
+    parts = _rendered_parts(marked.where("is_long").select(rows.columns), template, block_chars)
+    return examples.unionByName((parts if part_chars else _joined(parts)).select(*_EXAMPLE, *place))
+
+
+def _size() -> Column:
+    return F.length("text").cast("long") + MESSAGE_CHARS
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_set(F.struct("unnumbered", "turn", "speaker", "text"))).alias("messages")
+
+
+def _rendered_parts(rows: DataFrame, template: ChatTemplate, block_chars: int) -> DataFrame:
+    """Every block of the given conversations for every participant, with its `part`, `n_parts` and `char_start`."""
+    totalled = with_running_totals(rows.distinct(), columns(rows.columns[1:]), {"reached": _size()}, ["conversation"])
+    numbered = materialize(totalled.withColumn("block", F.floor((F.col("reached") - _size()) / block_chars)))
+    blocks = numbered.groupBy("conversation", "block").agg(_in_order())
 
-    def rendered(message: Column) -> Column:
+    is_system = F.col("speaker").eqNullSafe(SYSTEM)
+    last_block = F.max(F.floor(F.col("reached_total") / block_chars)).alias("last_block")
+    participants = numbered.where(~is_system).groupBy("conversation", "speaker").agg(last_block)
+    silent = numbered.groupBy("conversation").agg(last_block, F.bool_and(is_system).alias("silent")).where("silent")
+    views = participants.unionByName(silent.drop("silent"), allowMissingColumns=True).toDF(*_VIEW, "last_block")
+    wanted = views.select(*_VIEW, F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
+    paired = salted_join(wanted, blocks, ["conversation", "block"], F.col("perspective")).dropna(subset="messages")
+
+    amounts = {"parts": F.lit(1), "chars": F.length("text")}
+    window = F.floor(F.col("block") / _BLOCKS_PER_WINDOW)
+    placed = with_running_totals(materialize(_rendered(paired, template)), [F.col("block")], amounts, _VIEW, window)
+    starts = {"part": F.col("parts") - 1, "char_start": F.col("chars") - F.length("text")}
+    return placed.withColumns(starts).withColumnRenamed("parts_total", "n_parts")
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    def shifted(span: Column) -> Column:
+        return F.struct(*[(span[side] + F.col("char_start")).cast("int").alias(side) for side in ("start", "end")])
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", F.transform("mask", shifted).alias("mask"))))
+    sums = [F.sum(name).cast("int").alias(name) for name in ("n_turns", "n_masked_chars")]
+    gathered = parts.groupBy(_VIEW).agg(in_order.alias("parts"), *sums)
+    return gathered.withColumns({"text": F.array_join("parts.text", ""), "mask": F.flatten("parts.mask")})
+
+
+def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Replace the `messages` by their text and mask from the row's `perspective`."""
+
+    def turn(message: Column) -> Column:
         is_own = message.speaker.eqNullSafe(F.col("perspective"))
         role = F.when(is_own, "assistant").when(message.speaker == SYSTEM, SYSTEM)
-        header = role.otherwise(F.concat(F.lit("user name="), message.speaker))
+        header = role.otherwise(template.user_header(message.speaker))
         text = F.concat(F.lit(template.opening), header, F.lit("\n"), message.text, F.lit(template.closing + "\n"))
         return F.struct(text.alias("text"), F.when(is_own, F.length(message.text) + len(template.closing)).alias("own"))
 
-    turns = views.withColumn("turns", F.transform("messages", rendered)).withColumn("mask", _mask(F.col("turns")))
-    return turns.select(
-        "conversation.conv_id",
-        "part",
-        "perspective",
-        F.array_join("turns.text", "").alias("text"),
-        F.size("turns").alias("n_turns"),
-        "mask",
-        F.aggregate("mask", F.lit(0), lambda total, span: total + span.end - span.start).alias("n_masked_chars"),
-    )
-
-
-def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
-    """One row per `conversation` and `part`, with its ordered `messages` and the `speakers` of the whole conversation.
-
-    Only the few long conversations need running totals, which are taken over many tasks.
-    """
-    size = (F.length("text") + MESSAGE_CHARS).cast("long")
-    sizes = rows.groupBy("conversation").agg(F.sum(size).alias("size"))
-    long_ones = materialize(sizes.where(F.col("size") > part_chars).withColumn("is_long", F.lit(True)))
-    marked = lookup(rows, long_ones, "conversation", frequency="size")
-    short = marked.where(F.isnull("is_long")).select(*rows.columns, F.lit(0).alias("part"))
-    long = marked.where("is_long").select(rows.columns).distinct()
-    totalled = with_running_totals(long, columns(rows.columns[1:]), {"reached": size}, ["conversation"])
-    part = F.floor((F.col("reached") - size) / part_chars)
-    numbered = short.unionByName(totalled.select(*rows.columns, part.alias("part")))
-    in_order = F.sort_array(F.collect_set(F.struct(rows.columns[1:])))
-    parts = numbered.groupBy("conversation", "part").agg(in_order.alias("messages"))
-
-    roster = F.collect_set("speaker").alias("speakers"), F.count("*").alias("n_messages")
-    rosters = materialize(marked.where("is_long").groupBy("conversation").agg(*roster))
-    speakers = F.coalesce("speakers", F.array_distinct("messages.speaker"))
-    return lookup(parts, rosters, "conversation", frequency="n_messages").withColumn("speakers", speakers)
+    turns = views.withColumn("turns", F.transform("messages", turn)).withColumn("mask", _mask(F.col("turns")))
+    figures = {
+        "text": F.array_join("turns.text", ""),
+        "n_turns": F.size("turns"),
+        "n_masked_chars": F.aggregate("mask", F.lit(0), lambda total, span: total + span.end - span.start),
+    }
+    return turns.withColumns(figures).drop("messages", "turns")
 
 
 def _mask(turns: Column) -> Column:

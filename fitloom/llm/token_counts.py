@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import column
 from fitloom.llm.ragged import bounds_of, list_column, owners, ranges, run_openings, struct_column
 from fitloom.llm.texts import Texts, map_texts
-from fitloom.llm.tokenization import Tokens, encodable, ship_encoder
+from fitloom.llm.tokenization import MEMORY_BYTES, Tokens, encodable, ship_encoder
 from fitloom.runtime.batches import spread
 
 Rule = Literal["largest_overlap", "first_character", "last_character"]
@@ -30,20 +30,24 @@ def count_section_tokens(
     tokenizer_file: str,
     rule: Rule = "largest_overlap",
     text: Column | str = "text",
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """One row per section: `doc_id`, `section` from 0, `name`, `char_start`, `char_end`, `n_tokens`, `n_crossing`.
 
     `sections` lists the consecutive parts of `text` as structs of a `name` and a `length` in characters. A token
     that overlaps several goes to just one, which also counts it in `n_crossing`. The `rule` picks the section of its
-    first character, of its last, or of most of its characters, and then the earlier one on a tie.
+    first character, of its last, or of most of its characters, and then the earlier one on a tie. Where the
+    vocabulary allows it, a task remembers `memory_bytes` of encoded words; 0 hands it each text whole, to the same
+    effect but several times slower.
 
     Text beyond the listed sections is one more section without a name, and sections beyond the text are empty. A null
     or negative length is 0. A null text is empty, and gives at least one row, of no tokens. Each row is counted by
-    itself, so null and repeated ids come back as they are. No documents give no rows.
+    itself, so null and repeated ids come back as they are. A very long text is encoded in full. Other columns are
+    ignored, whatever their names. No documents give no rows.
     """
     if rule not in Rule.__args__:
         raise ValueError(f"Unknown rule {rule!r}")
-    encoder = ship_encoder(documents.sparkSession, tokenizer_file, with_spans=True)
+    encoder = ship_encoder(documents.sparkSession, tokenizer_file, with_spans=True, memory_bytes=memory_bytes)
 
     def count(texts: Texts, listed: pa.ListArray, characters: pa.Array) -> pa.Array:
         return _count(encoder().encode(texts), listed, characters.fill_null(0).to_numpy(), rule)

@@ -1,10 +1,12 @@
 """Encoding whole documents with a `tokenizers` vocabulary file, several times faster than text by text.
 
-Most tokenizers never join a word to the space or the punctuation that follows it. Texts are cut at those places,
-the library encodes each distinct word once, and the ids are gathered with array operations. The result is exactly
-that of encoding each text whole, without special tokens. Their names inside a text count as ordinary text.
+Some tokenizers never join a word to the space or the punctuation that follows it. If a vocabulary's definition shows
+that it is one of these, texts are cut at those places, the library encodes each distinct word once, and the ids are
+gathered with array operations. Any other gets whole texts. Either way the result is that of encoding each text whole,
+without special tokens. Their names inside a text count as ordinary text.
 """
 
+import json
 import re
 from array import array
 from collections.abc import Callable
@@ -27,8 +29,20 @@ ENCODE_BYTES = 3 << 20
 # An encoder stops remembering new words at this size, by which time it knows the common ones.
 MEMORY_BYTES = 48 << 20
 
-# Each kind of cut in each kind of surrounding. A tokenizer that joins across any of them gets whole texts.
-_PROBE = "It's one, two.\nThree...  four,5 six.7 8 90,\n\n\tcafé  é\n x.) (Y.'s, \"z\" !\r\nend.\n"
+# The normaliser steps and the pre-tokenizers that are known to treat the two sides of every cut apart.
+_WORDWISE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_PRE_TOKENIZERS = (
+    [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}],
+    [
+        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+)
 
 # The Latin, Greek and Cyrillic letters. No Unicode normal form joins two of them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
@@ -48,7 +62,7 @@ class Tokens:
 
 
 class Encoder:
-    """A tokenizer that remembers the tokens of the words that it has seen."""
+    """A tokenizer that remembers the tokens of the words it has seen. Without `memory_bytes` it takes texts whole."""
 
     def __init__(self, definition: str, with_spans: bool = False, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -57,7 +71,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._with_spans, self._memory_bytes = with_spans, memory_bytes
         self._words = self._tokens = pa.array([], pa.binary())
-        self._may_cut = self._survives_cuts(_PROBE)
+        self._may_cut = memory_bytes > 0 and _works_by_word(json.loads(definition))
         self._spelling = self._learn_spelling() if self._may_cut and not with_spans else {}
         self._plain_word = re.compile(f" [a{''.join(map(chr, self._spelling)).strip()}]+")
 
@@ -118,38 +132,22 @@ class Encoder:
             parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
             return found[1] if len(parts) == 1 and (found := re.fullmatch(pattern, parts[0][0])) else None
 
-        has_added_words = not all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        if has_added_words or (space := spelt(" a", "(.*)a")) is None:
+        if (space := spelt(" a", "(.*)a")) is None:
             return {}
         letters = {ord(letter): spelt(f" {letter}a{letter}", rf"{re.escape(space)}(.+)a\1") for letter in _LETTERS}
         return {ord(" "): space} | {code: spelling for code, spelling in letters.items() if spelling}
 
-    def _survives_cuts(self, text: str) -> bool:
-        """Whether the words of a text, encoded one by one, give the tokens, spans and pre-tokens of the whole."""
 
-        def described(parts: list[str]) -> list[tuple]:
-            tokens, before = [], 0
-            for part in parts:
-                encoding = self._tokenizer.encode(part, add_special_tokens=False)
-                opens = run_openings(np.array(encoding.word_ids))
-                spans = [(before + start, before + end) for start, end in encoding.offsets]
-                tokens += zip(encoding.ids, spans, opens.tolist())
-                before += len(part)
-            return tokens
-
-        texts = Texts.of(pa.array([text]))
-        words = binary_column(texts.data, _word_cuts(texts)).view(pa.string())
-        return described(words.to_pylist()) == described([text])
-
-
-def ship_encoder(spark: SparkSession, tokenizer_file: str, with_spans: bool = False) -> Callable[[], Encoder]:
+def ship_encoder(
+    spark: SparkSession, tokenizer_file: str, with_spans: bool = False, memory_bytes: int = MEMORY_BYTES
+) -> Callable[[], Encoder]:
     """Send a vocabulary file to the executors. The function gives a task the encoder of its worker process."""
     sent = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encoder() -> Encoder:
         # A worker keeps a broadcast's value between tasks, and so what the encoder remembers.
         if "encoder" not in sent.value:
-            sent.value["encoder"] = Encoder(sent.value["definition"], with_spans)
+            sent.value["encoder"] = Encoder(sent.value["definition"], with_spans, memory_bytes)
         return sent.value["encoder"]
 
     return encoder
@@ -160,6 +158,21 @@ def encodable(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(text)
 
 
+def _works_by_word(definition: dict) -> bool:
+    """Whether every step of a tokenizer is known to give the words of a text the tokens that the whole would get."""
+
+    def steps(stage: str, members: str) -> list[dict]:
+        return definition[stage].get(members, [definition[stage]]) if definition.get(stage) else []
+
+    return (
+        all(token["special"] for token in definition.get("added_tokens", []))
+        and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and steps("pre_tokenizer", "pretokenizers") in _WORDWISE_PRE_TOKENIZERS
+        and not definition.get("post_processor")
+        and not definition["model"].get("dropout")
+    )
+
+
 def _word_cuts(texts: Texts) -> np.ndarray:
     """The texts' bounds, each space or line feed after a visible character, and each `.` or `,` after a-z."""
     data = np.pad(texts.data, (2, 1))

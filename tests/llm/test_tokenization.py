@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import pre_tokenizers
+from tokenizers import normalizers, pre_tokenizers, processors
 
+from fitloom.llm import tokenization
 from fitloom.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from fitloom.llm.texts import Texts
 from fitloom.llm.tokenization import Encoder
@@ -49,3 +50,28 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts(options):
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(**options)
 
     assert_same_tokens(tokenizer, Encoder(tokenizer.to_str(), True), ["One, two.\nThree", "", None, "four five"])
+
+
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
+@pytest.mark.parametrize("change", ["added tokens", "normaliser", "post-processor"])
+def test_steps_that_may_reach_across_words_get_whole_texts(name, change):
+    tokenizer = plain_tokenizer(name)
+    if change == "added tokens":
+        tokenizer.add_tokens(["New York", "node.js"])
+    elif change == "normaliser":
+        tokenizer.normalizer = normalizers.Replace("New York", "NYC")
+    else:
+        tokenizer.post_processor = processors.ByteLevel(trim_offsets=True)
+
+    for with_spans in (False, True):
+        assert_same_tokens(tokenizer, Encoder(tokenizer.to_str(), with_spans), ["in New York use node.js", None])
+
+
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
+@pytest.mark.parametrize(("memory_bytes", "cuts"), [(1 << 20, 1), (0, 0)])
+def test_the_usual_vocabularies_are_cut_into_words_unless_told_not_to(monkeypatch, name, memory_bytes, cuts):
+    calls, word_cuts = [], tokenization._word_cuts
+    monkeypatch.setattr(tokenization, "_word_cuts", lambda texts: calls.append(1) or word_cuts(texts))
+
+    assert_same_tokens(*both(name, True, memory_bytes), ["one two", ""])
+    assert len(calls) == cuts

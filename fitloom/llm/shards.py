@@ -1,10 +1,13 @@
 """Counting billions of 64-bit keys over a corpus, and telling each shard of the corpus the counts of its own.
 
 A corpus has far more shingles or anchors than Spark should handle as rows. Each shard therefore counts its own
-keys and sends them as one packed row per bucket of the key space. However common a key is, a task hears of
-it from a bounded number of senders, once each. Only the counts above one travel back.
+keys and sends them as one packed row per bucket of the key space. With too many shards for that, keys are routed in
+levels: a region of senders sums each of a few wide buckets, and packs it anew for narrower ones. So no task sends more
+than `FAN_IN` rows or hears from more senders, however large the corpus or common a key. Only the counts above one
+travel back.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 from typing import Protocol
@@ -22,16 +25,14 @@ from fitloom.llm.texts import Texts
 SHARD_BYTES = 4 << 20
 MIN_SHARDS = 8
 
-# A task hears from at most this many shards. More are merged in a tree.
-FAN_IN = 1 << 16
+# A task hears from at most this many senders, and sends to at most this many buckets.
+FAN_IN = 1 << 13
 
 # What a row adds to the size of a shard beside its text, so that empty texts also fill shards.
 ROW_BYTES = 64
 
-# A key's upper bits choose its bucket and are not sent. Two of a bucket's keys agree in the lower bytes about once
-# in a million keys, at any size of corpus; both are then counted too high.
+# Where keys go straight to their last bucket, the upper bits that choose it are not sent, but only this many bytes.
 _TAIL_BYTES = 5
-_TAIL_BITS = 8 * _TAIL_BYTES
 _MOST_PER_TASK = 256
 
 # A sender's keys are sorted, and `first` is the place of a bucket's first. Counts other than one are listed by place.
@@ -74,52 +75,66 @@ def with_corpus_counts[K: Keyed](
 
     The rows of `shards` have been `deal`t by their column `shard`, of `count`. `derive` runs twice on each shard,
     and must give the same keys in whatever order the rows arrive.
+
+    Up to `fan_in` shards, a key is known by its bucket and its lowest five bytes. About one key in a million shares
+    these with another, and both are then counted too high. Keys that are routed in levels travel whole.
     """
-    buckets = math.ceil(count / shards_per_bucket)
+    levels = next(level for level in itertools.count(1) if fan_in**level >= count)
+    fan = next(size for size in range(1, fan_in + 1) if size**levels >= count)
+    buckets, key_bytes = math.ceil(fan / shards_per_bucket), _TAIL_BYTES if levels == 1 else 8
 
     def report(shard: pa.Table) -> pa.Table:
-        return _shard_report(derive(shard).keys, shard["shard"][0].as_py(), buckets)
+        distinct, counts = np.unique(derive(shard).keys, return_counts=True)
+        return _report(shard["shard"][0].as_py(), distinct, counts, buckets, key_bytes)
 
     def conclude(shard: pa.Table, replies: pa.Table) -> pa.Table:
         derived = derive(shard)
         return finish(derived, _counts(derived.keys, replies))
 
     reports = shards.groupBy("shard").applyInArrow(report, _REPORTS)
-    replies = deal(_replies(reports, buckets, count, fan_in).drop("bucket"), "shard", count)
+    replies = deal(_replies(reports, buckets, count, fan, key_bytes).drop("bucket"), "shard", count)
     return shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(conclude, schema)
 
 
-def _replies(reports: DataFrame, buckets: int, senders: int, fan_in: int) -> DataFrame:
-    """Answer the reports of so many shards. Too many for one task are summed by region, and regions report in turn."""
-    if senders <= fan_in:
-        return deal(reports, "bucket", buckets).groupBy("bucket").applyInArrow(_reply, _REPLIES)
-    regions = reports.withColumn("region", F.expr(f"int(shard div {fan_in})")).groupBy("bucket", "region")
-    from_above = _replies(regions.applyInArrow(_region_report, _REPORTS), buckets, math.ceil(senders / fan_in), fan_in)
-    return regions.cogroup(from_above.groupBy("bucket", "shard")).applyInArrow(_pass_down, _REPLIES)
+def _replies(reports: DataFrame, buckets: int, senders: int, fan: int, key_bytes: int) -> DataFrame:
+    """Answer the reports of so many senders. Too many for one task are summed by region, and regions report in turn."""
+    regions = math.ceil(senders / fan)
+    narrower = min(fan, regions)
 
+    def reply(reports: pa.Table) -> pa.Table:
+        codes, _, totals = _tally(reports, key_bytes, in_order=False)
+        return _answer(reports, totals[codes], key_bytes)
 
-def _shard_report(keys: np.ndarray, shard: int, buckets: int) -> pa.Table:
-    distinct, counts = np.unique(keys, return_counts=True)
-    bucket = ((distinct >> _TAIL_BITS) * buckets >> (64 - _TAIL_BITS)).astype(np.int32)
-    firsts = np.flatnonzero(run_openings(bucket))
-    return _report(bucket[firsts], shard, firsts, distinct, counts)
+    def pass_up(reports: pa.Table) -> pa.Table:
+        return _report(reports["region"][0].as_py(), *_tally(reports, key_bytes)[1:], buckets * narrower, key_bytes)
 
+    def pass_down(reports: pa.Table, from_above: pa.Table) -> pa.Table:
+        codes, _, totals = _tally(reports, key_bytes)
+        places, everywhere = _listed(from_above)
+        totals[places] = everywhere
+        return _answer(reports, totals[codes], key_bytes)
 
-def _region_report(reports: pa.Table) -> pa.Table:
-    _, distinct, totals = _tally(reports)
-    return _report(reports["bucket"][:1].to_numpy(), reports["region"][0].as_py(), np.zeros(1, int), distinct, totals)
+    if regions == 1:
+        return deal(reports, "bucket", buckets).groupBy("bucket").applyInArrow(reply, _REPLIES)
+    by_region = reports.withColumn("region", F.expr(f"int(shard div {fan})")).groupBy("bucket", "region")
+    from_above = _replies(by_region.applyInArrow(pass_up, _REPORTS), buckets * narrower, regions, fan, key_bytes)
+    widened = from_above.withColumn("bucket", F.expr(f"int(bucket div {narrower})"))
+    return by_region.cogroup(widened.groupBy("bucket", "shard")).applyInArrow(pass_down, _REPLIES)
 
 
-def _report(buckets: np.ndarray, sender: int, firsts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _report(sender: int, keys: np.ndarray, counts: np.ndarray, buckets: int, key_bytes: int) -> pa.Table:
+    """One row for each bucket of some sorted, distinct keys."""
+    bucket = ((keys >> 32) * buckets >> 32).astype(np.int32)
+    firsts = np.flatnonzero(run_openings(bucket))
     bounds = np.append(firsts, len(keys))
-    tails = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES].ravel()
+    tails = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
     several = np.flatnonzero(counts > 1)
     return pa.table(
         {
-            "bucket": buckets,
+            "bucket": bucket[firsts],
             "shard": np.full(len(firsts), sender, np.int32),
             "first": firsts,
-            "tails": binary_column(tails, bounds * _TAIL_BYTES),
+            "tails": binary_column(tails, bounds * key_bytes),
             **_above_one(several, counts[several], np.searchsorted(several, bounds)),
         }
     )
@@ -133,32 +148,20 @@ def _listed(rows: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(rows[name].combine_chunks().flatten().to_numpy() for name in ("places", "totals"))
 
 
-def _tally(reports: pa.Table, in_order: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tally(reports: pa.Table, key_bytes: int, in_order: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each reported key's place among the distinct ones, those keys, and their totals."""
     tails = Texts.of(reports["tails"])
-    keys = np.pad(tails.data.reshape(-1, _TAIL_BYTES), ((0, 0), (0, 8 - _TAIL_BYTES))).view("<u8").ravel()
+    keys = np.pad(tails.data.reshape(-1, key_bytes), ((0, 0), (0, 8 - key_bytes))).view("<u8").ravel()
     places, totals = _listed(reports)
-    shifts = tails.bounds[:-1] // _TAIL_BYTES - reports["first"].to_numpy()
+    shifts = tails.bounds[:-1] // key_bytes - reports["first"].to_numpy()
     counts = np.ones(len(keys))
     counts[places + np.repeat(shifts, pc.list_value_length(reports["places"]))] = totals
     codes, distinct = pd.factorize(keys, sort=in_order)
     return codes, distinct, np.bincount(codes, counts)
 
 
-def _reply(reports: pa.Table) -> pa.Table:
-    codes, _, totals = _tally(reports, in_order=False)
-    return _answer(reports, totals[codes])
-
-
-def _pass_down(reports: pa.Table, from_above: pa.Table) -> pa.Table:
-    codes, _, totals = _tally(reports)
-    places, everywhere = _listed(from_above)
-    totals[places] = everywhere
-    return _answer(reports, totals[codes])
-
-
-def _answer(reports: pa.Table, totals: np.ndarray) -> pa.Table:
-    sizes = pc.binary_length(reports["tails"]).to_numpy() // _TAIL_BYTES
+def _answer(reports: pa.Table, totals: np.ndarray, key_bytes: int) -> pa.Table:
+    sizes = pc.binary_length(reports["tails"]).to_numpy() // key_bytes
     repeated = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(repeated, bounds_of(sizes))
     found = _above_one(ranges(reports["first"].to_numpy(), sizes)[repeated], totals[repeated], bounds)

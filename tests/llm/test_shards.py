@@ -5,18 +5,28 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fitloom.llm import shards
 from fitloom.llm.joins import salted_join
 from fitloom.llm.shards import deal, with_corpus_counts
 from tests.llm.corpus import rows_of
 
 
-@pytest.mark.parametrize("fan_in", [100, 2])
-def test_every_shard_learns_the_corpus_counts_of_its_keys(spark, fan_in):
-    rows = spark.range(3000).selectExpr("int(id % 7) AS shard", "xxhash64(if(id % 3 = 0, 0, id % 1700)) AS key")
+@pytest.mark.parametrize(("count", "fan_in"), [(7, 100), (7, 2), (1_000_000, 100)])
+def test_every_shard_learns_the_corpus_counts_of_its_keys_from_few_rows(spark, monkeypatch, count, fan_in):
+    def bounded_report(*arguments):
+        assert (sent := report(*arguments)).num_rows <= fan_in
+        return sent
+
+    report = shards._report
+    monkeypatch.setattr(shards, "_report", bounded_report)
+    monkeypatch.setattr(shards, "_MOST_PER_TASK", count)
+    shard = f"int(id % 7 * {count // 7}) AS shard"
+    rows = spark.range(600).selectExpr(shard, "xxhash64(if(id % 3 = 0, 0, id % 340)) AS key")
+    rows = rows.union(spark.range(300).selectExpr("1", "xxhash64(id)"))
 
     found = with_corpus_counts(
-        deal(rows, "shard", 7),
-        7,
+        deal(rows, "shard", count),
+        count,
         lambda shard: SimpleNamespace(keys=shard["key"].to_numpy().view("u8")),
         lambda derived, counts: pa.table({"key": derived.keys.view("i8"), "count": counts}),
         "key long, count long",

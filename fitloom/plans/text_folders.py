@@ -8,7 +8,7 @@ from fitloom.plans.admissions import ingest_applicants
 from fitloom.plans.catalog import job
 from fitloom.plans.housing import TOKENS_PER_LINE, ingest_districts
 from fitloom.runtime.concurrency import run_concurrently
-from fitloom.runtime.storage import materialize
+from fitloom.runtime.storage import materialize, release, scratch_scope
 from fitloom.sources.lines import Parsed, read_lines
 from fitloom.sources.outputs import JobOutput
 from fitloom.sources.quoted_csv import read_quoted_csv
@@ -49,9 +49,12 @@ def multiline_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     closes, is stored under `rejects` with its file and line.
     """
     output = JobOutput(spark, output_dir)
-    parsed = read_quoted_csv(spark, f"{data_dir}/documents", DOCUMENT_SCHEMA)
+    with scratch_scope() as intermediate:
+        parsed = read_quoted_csv(spark, f"{data_dir}/documents", DOCUMENT_SCHEMA)
     output.table("rejects", parsed.rejects)
-    return output.table("documents", parsed.records)
+    documents = output.table("documents", parsed.records)
+    release(*intermediate)
+    return documents
 
 
 def _account(lines: DataFrame, parsed: Parsed, fields: list[Column], lines_per_record: int) -> DataFrame:

@@ -23,6 +23,7 @@ from fitloom.sources.lines import Parsed
 
 # The pieces of a file's records are numbered in blocks of this many lines.
 _LINES_PER_BLOCK = 1 << 28
+_CHUNK_BYTES = 1 << 19
 
 _SPLIT = ["file_id", "split_start"]
 _PLACE = ["file_id", "first_line"]
@@ -81,7 +82,8 @@ def _chunks(spark: SparkSession, path: str) -> DataFrame:
         split, before = None, (0, 0)
         for batch in batches:
             changes = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT])
-            bounds = np.r_[0, np.flatnonzero(changes) + 1, len(batch)].astype(np.int32)
+            is_full = np.diff(np.cumsum(pc.binary_length(batch["line"])) // _CHUNK_BYTES) > 0
+            bounds = np.r_[0, np.flatnonzero(is_full | np.asarray(changes)) + 1, len(batch)].astype(np.int32)
             data = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), b"")
             splits, sizes = batch.select(_SPLIT).take(bounds[:-1]), (np.diff(bounds), pc.count_substring(data, '"'))
             offsets = []

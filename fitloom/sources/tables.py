@@ -32,7 +32,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
     """Read headered CSV files. Without a schema the types are inferred, at the cost of one more scan.
 
     With a schema, columns are matched by name. An absent column, a file with a different header
-    and a value of the wrong type are errors. An empty field is null, quoted or not.
+    and a value of the wrong type are errors. An empty field is null, quoted or not. For files with line
+    breaks inside quotes, use `quoted_csv.read_quoted_csv`.
     """
     options = {"header": True, "sep": sep, "escape": '"', "timeZone": "UTC", "enforceSchema": False}
     if schema is None:

@@ -53,10 +53,11 @@ class WideClassifier(Learner):
         if indicators.size > self.max_coefficients:
             raise ValueError(f"{indicators.size} coefficients exceed max_coefficients, {self.max_coefficients}")
 
-        examples = indicators.transform(labelled).select("_sparse", (column(self.label) == 1).cast("double"))
+        encoded = indicators.transform(labelled).select("_sparse", (column(self.label) == 1).cast("double"))
+        examples = materialize(encoded.toDF("features", "label"))
         settings = {"standardization": False, "maxIter": self.max_iterations, "tol": self.tolerance}
         solver = _SOLVERS[self.loss](regParam=1 / (self.cost * rows), **settings)
-        fitted = solver.fit(examples.toDF("features", "label"))
+        fitted = solver.fit(examples)
         summary = fitted.summary() if self.loss == "hinge" else fitted.summary
         if summary.totalIterations >= self.max_iterations:
             raise NotConvergedError(f"The {self.loss} fit did not converge in {self.max_iterations} iterations")
@@ -64,7 +65,7 @@ class WideClassifier(Learner):
         weights = fitted.coefficients.toArray()
         placed = pa.table({"position": np.arange(len(weights)), "coefficient": weights})
         table = materialize(indicators.categories.join(dataset.sparkSession.createDataFrame(placed), "position"))
-        release(labelled, indicators.categories)
+        release(labelled, examples, indicators.categories)
         dense = weights[: indicators.dense].tolist()
         return WideModel(table, list(self.categorical), dense, fitted.intercept, self.loss, self.features, self.output)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom.errors import NotConvergedError
 from fitloom.functions.vectors import linear_score
+from fitloom.runtime.algebra import solve
 from fitloom.runtime.bounded import local_table
 from fitloom.runtime.stages import Fitted
 
@@ -52,13 +53,13 @@ def minimize_quadratic(
     slope = slope / scale
     penalties = l1_penalties / scale
     if not penalties.any():
-        return start - np.linalg.solve(matrix, slope) / scale
+        return start - solve(matrix, slope) / scale
     point, signs = origin.copy(), np.sign(origin)
     for _ in range(STEPS_PER_VALUE * len(scale)):
         free = (signs != 0) | (penalties == 0)
         step = np.zeros(len(scale))
         pull = slope + matrix @ (point - origin) + penalties * signs
-        step[free] = -np.linalg.solve(matrix[np.ix_(free, free)], pull[free])
+        step[free] = -solve(matrix[np.ix_(free, free)], pull[free])
         crossing = np.flatnonzero((penalties > 0) & ((point + step) * signs < 0))
         if len(crossing):
             first = crossing[np.argmin(-point[crossing] / step[crossing])]

@@ -4,6 +4,8 @@ from collections import Counter
 
 import numpy as np
 
+from fitloom.runtime.algebra import solve
+
 
 def standardize(fit: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
     deviation = np.where(np.ptp(fit, axis=0) > 0, fit.std(axis=0), 1)
@@ -31,7 +33,7 @@ def logistic(x: np.ndarray, y: np.ndarray, cost: float = 1.0) -> np.ndarray:
     for step in range(80):
         p = probability(x, weights)
         hessian = cost * design.T * (p * (1 - p)) @ design + np.diag(penalised)
-        weights -= min(1, 0.1 + step / 40) * np.linalg.solve(hessian, cost * design.T @ (p - y) + penalised * weights)
+        weights -= min(1, 0.1 + step / 40) * solve(hessian, cost * design.T @ (p - y) + penalised * weights)
     return weights
 
 
@@ -53,7 +55,7 @@ def penalised_line(x: np.ndarray, y: np.ndarray, penalty: str, alpha: float) ->
     centred = x - x.mean(axis=0)
     gram = centred.T @ centred
     moment = centred.T @ y
-    weights = np.linalg.solve(gram + alpha * np.eye(len(gram)), moment)
+    weights = solve(gram + alpha * np.eye(len(gram)), moment)
     for j in np.tile(np.arange(len(gram)), 2000) if penalty == "lasso" else ():
         pull = moment[j] - gram[j] @ weights + gram[j, j] * weights[j]
         weights[j] = np.sign(pull) * max(abs(pull) - alpha * len(x), 0) / (gram[j, j] or 1)
@@ -111,7 +113,7 @@ def softmax_chances(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> np.nda
         within = np.kron(np.eye(len(weights)), np.ones((design.shape[1],) * 2))
         curvature = within * (spread.T @ np.tile(design, len(weights))) - spread.T @ spread + np.diag(penalised)
         slope = ((p - wanted).T @ design).ravel() + penalised * weights.ravel()
-        weights -= share * np.linalg.solve(curvature, slope).reshape(weights.shape)
+        weights -= share * solve(curvature, slope).reshape(weights.shape)
     return chances(queries)
 
 

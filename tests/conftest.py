@@ -4,7 +4,9 @@ import os
 from contextlib import chdir
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from fitloom.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -28,7 +30,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
     # Tasks get a second attempt, for the tests that make the first one fail.
-    # They start outside the repository, because executors must not need this package.
+    # They start outside the repository, because executors must not need this package. Nor can they import the tests.
+    cloudpickle.register_pickle_by_value(tests)
     with chdir(tmp_path_factory.mktemp("executor")):
         session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,8 @@
 """Shared storage, size checks, tree reduction and saved stages."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -95,3 +98,15 @@ def test_ragged_or_incomplete_vectors_are_refused(vectors):
 
 def test_an_empty_local_table_keeps_its_schema(spark):
     assert local_table(spark, [], "a int, b array<double>").dtypes == [("a", "int"), ("b", "array<double>")]
+
+
+@pytest.mark.parametrize("order", [110, 200, 230])
+def test_solving_right_after_a_fork_does_not_hang(order):
+    program = f"""
+import subprocess, sys
+import numpy as np
+from fitloom.runtime.algebra import solve
+subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None)
+solve(np.random.default_rng(0).random(({order}, {order})), np.eye({order}))
+"""
+    subprocess.run([sys.executable, "-c", program], check=True, timeout=60, cwd=Path(__file__).parents[1])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column
-from fitloom.functions.vectors import argmax, relu, reshape, total
+from fitloom.functions.vectors import argmax
 from fitloom.neural import convolutional
 from fitloom.neural.architectures import ConvolutionalLayout, Input
 from fitloom.neural.network import Network, scoring_chunks
@@ -15,13 +15,13 @@ from fitloom.runtime.batches import map_vectors
 
 
 class StoredClassifier:
-    """Each convolutional block is one Arrow step. The dense layers are Spark expressions over the weight `table`.
+    """Each block and dense layer of the weight `table` is one Arrow step. Spark runs the chain as one plan node.
 
     An absent, repeated or misshapen tensor is an error, and so is a picture of the wrong size. A null one gives nulls.
     """
 
     def __init__(self, layout: ConvolutionalLayout, source: Input, classes: int, table: DataFrame):
-        self._architecture, self._table = layout.build(source, classes), table
+        self._architecture = layout.build(source, classes)
         weights = Network.from_weight_table(self._architecture, table).weights
         self._tensors = self._architecture.views(np.asarray(weights, np.float64))
 
@@ -36,10 +36,9 @@ class StoredClassifier:
     def with_scores(self, pictures: DataFrame, pixels: str = "pixels") -> DataFrame:
         """Add `features`, the raw `scores` and the `prediction`: the top class, the smaller on ties."""
         rows = self.with_features(pictures, pixels).withColumn("scores", F.col("features"))
-        *hidden, last = self._architecture.dense_names
-        for name in hidden:
-            rows = self._through_dense(rows, name).withColumn("scores", F.transform("scores", lambda x: relu(x)))
-        return self._through_dense(rows, last).withColumn("prediction", argmax(F.col("scores")))
+        for name in self._architecture.dense_names:
+            rows = rows.withColumn("scores", self._dense(F.col("scores"), name))
+        return rows.withColumn("prediction", argmax(F.col("scores")))
 
     def _convolved(self, maps: Column, source: Input, block: int) -> tuple[Column, Input]:
         """A block's values, and how the next block reads them."""
@@ -56,17 +55,8 @@ class StoredClassifier:
         _, channels, height, width = convolve(np.zeros((1, math.prod(source.shape)))).shape
         return map_vectors(maps, convolve), Input((height, width, channels), channels_first=True)
 
-    def _through_dense(self, rows: DataFrame, name: str) -> DataFrame:
-        """Replace `scores` by the named layer's sums over them."""
-        # Array functions take no subquery as an argument, so the tensors become columns first.
-        rows = rows.withColumns({f"_{role}": self._tensor(f"{name}_{role}") for role in ("weight", "bias")})
-        sums = F.zip_with("_weight", "_bias", lambda unit, bias: _dot(unit, F.col("scores")) + bias)
-        return rows.withColumn("scores", F.when(F.isnotnull("scores"), sums)).drop("_weight", "_bias")
-
-    def _tensor(self, name: str) -> Column:
-        nested = reshape(F.col("weights"), self._tensors[name].shape)
-        return self._table.where(F.col("tensor") == name).select(nested).scalar()
-
-
-def _dot(one: Column, other: Column) -> Column:
-    return total(F.zip_with(one, other, lambda a, b: a * b))
+    def _dense(self, values: Column, name: str) -> Column:
+        """A dense layer's values: rectified, unless it is the last."""
+        weight, bias = (self._tensors[f"{name}_{role}"] for role in ("weight", "bias"))
+        floor = -np.inf if name == self._architecture.dense_names[-1] else 0
+        return map_vectors(values, lambda rows: np.maximum(rows @ weight.T + bias, floor))

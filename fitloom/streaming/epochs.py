@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ def block_totals(log: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> Data
         F.floor(F.col("epoch") / EPOCHS_PER_PAGE).alias("page"),
         F.pmod("step", steps_per_block).alias("place"),
         F.unix_micros("logged_at").alias("micros"),
-        F.array(*[F.zeroifnull(amounts[name].cast("double")) for name in _SUMS]).alias("amounts"),
+        *[F.zeroifnull(amounts[name].cast("double")).alias(name) for name in _SUMS],
     )
-    schema = lines.select(*BLOCK_KEY, "micros", "amounts").schema
+    schema = lines.select(*BLOCK_KEY, "micros", F.array(*_SUMS).alias("amounts")).schema
     totals = lines.groupBy("run_id", "page", "block").applyInPandasWithState(
         _count_once, schema, _STATE, "update", GroupStateTimeout.NoTimeout
     )
@@ -56,20 +57,51 @@ def metrics_of_blocks(totals: DataFrame) -> DataFrame:
     )
 
 
+class _Page:
+    """The state of some epochs as arrays with a row for each: its bits, its latest time and its sums."""
+
+    def __init__(self, epochs: list, phases: list, bitmaps: list, micros: list, sums: list):
+        self.rows = {epoch: row for row, epoch in enumerate(zip(epochs, phases))}
+        width = max(map(len, bitmaps), default=0)
+        low_bits_first = b"".join(bytes(bitmap)[::-1].ljust(width, b"\0") for bitmap in bitmaps)
+        self.seen = np.frombuffer(low_bits_first, np.uint8).reshape(len(bitmaps), width)
+        self.micros, self.sums = np.array(micros, np.int64), np.reshape(sums, (-1, len(_SUMS)))
+
+    def count(self, lines: pd.DataFrame) -> np.ndarray:
+        """Add the first line of each step that has not been counted. Returns the rows that changed."""
+        phase, phases = pd.factorize(lines["phase"].to_numpy())
+        codes, code = np.unique(lines["epoch"].to_numpy(np.int64) * len(phases) + phase, return_inverse=True)
+        epochs = zip((codes // len(phases)).tolist(), phases[codes % len(phases)])
+        row = np.array([self.rows.setdefault(epoch, len(self.rows)) for epoch in epochs])[code]
+        place = lines["place"].to_numpy()
+        self._make_room(place.max() // 8 + 1)
+
+        _, first = np.unique(row * (place.max() + 1) + place, return_index=True)
+        bit = (1 << place % 8).astype(np.uint8)
+        new = first[self.seen[row[first], place[first] // 8] & bit[first] == 0]
+        np.bitwise_or.at(self.seen, (row[new], place[new] // 8), bit[new])
+        np.maximum.at(self.micros, row[new], lines["micros"].to_numpy()[new])
+        np.add.at(self.sums, row[new], np.column_stack([lines[name].to_numpy()[new] for name in _SUMS]))
+        return np.unique(row[new])
+
+    def stored(self) -> tuple[list, ...]:
+        """The arguments that make this page again."""
+        bitmaps = [bits.tobytes().rstrip(b"\0")[::-1] for bits in self.seen]
+        return *map(list, zip(*self.rows)), bitmaps, self.micros.tolist(), self.sums.tolist()
+
+    def _make_room(self, width: int) -> None:
+        added = len(self.rows) - len(self.seen)
+        self.seen = np.pad(self.seen, [(0, added), (0, max(width - self.seen.shape[1], 0))])
+        self.micros = np.append(self.micros, np.full(added, np.iinfo(np.int64).min))
+        self.sums = np.concatenate([self.sums, np.zeros((added, len(_SUMS)))])
+
+
 def _count_once(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     run_id, _, block = key
-    stored = zip(*state.get) if state.exists else ()
-    tallies = {(epoch, phase): (int.from_bytes(seen), *totals) for epoch, phase, seen, *totals in stored}
-    changed = set()
-    for frame in frames:
-        lines = zip(*(frame[name].tolist() for name in ("epoch", "phase", "place", "micros", "amounts")))
-        for epoch, phase, place, micros, amounts in lines:
-            seen, latest, sums = tallies.get((epoch, phase), (0, micros, 0.0))
-            if not seen >> place & 1:
-                tallies[epoch, phase] = seen | 1 << place, max(latest, micros), (amounts + sums).tolist()
-                changed.add((epoch, phase))
-    rows = [(*epoch, seen.to_bytes(seen.bit_length() // 8 + 1), *totals) for epoch, (seen, *totals) in tallies.items()]
-    state.update(tuple(map(list, zip(*rows))))
-    if changed:
-        updates = [(run_id, *epoch, block, *tallies[epoch][1:]) for epoch in changed]
-        yield pd.DataFrame(updates, columns=[*BLOCK_KEY, "micros", "amounts"])
+    page = _Page(*(state.get if state.exists else [[]] * 5))
+    changed = np.unique(np.concatenate([page.count(frame) for frame in frames if len(frame)]))
+    state.update(page.stored())
+    if len(changed):
+        epochs, phases = (np.array(values, object)[changed] for values in zip(*page.rows))
+        totals = {"micros": page.micros[changed], "amounts": list(page.sums[changed])}
+        yield pd.DataFrame({**dict(zip(BLOCK_KEY, (run_id, epochs, phases, block))), **totals})

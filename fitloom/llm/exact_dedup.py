@@ -1,8 +1,8 @@
 """Exact duplicates, found by merging sorted runs of digests in a binomial tree. No Python runs on the executors.
 
 Each input partition becomes one run, sorted by digest. In every step, each `fan_in` neighbouring runs pass to the
-first of them and merge. A merged run is striped by digest over as many tasks as it has absorbed runs, so a task's
-share stays the same up to the root. A group of copies, however large, is one entry of each run.
+first of them and merge. The shuffle spreads a merged run over the tasks by digest, so none holds it
+whole. A group of copies, however large, is one entry of each run.
 """
 
 from typing import Literal
@@ -16,7 +16,6 @@ from fitloom.runtime.bounded import single_row
 from fitloom.runtime.storage import materialize
 
 _ENTRY = ("digest", "witness")
-_STRIPE_BITS = 31
 
 
 def find_exact_copies(
@@ -32,7 +31,8 @@ def find_exact_copies(
     by length and SHA-256, or, at the price of shuffling them, by the texts themselves. The `keep` id survives.
 
     A null text equals the empty text. Exactly one row of each group is `kept`, also among repeated rows, which all
-    count in `group_size`. A null id is kept only if its group has no other. No documents give no rows.
+    count in `group_size`. A null id is kept only if its group has no other. A very long text is hashed whole. Other
+    columns are ignored, whatever their names. No documents give no rows.
     """
     if fan_in < 2:
         raise ValueError("A merge needs a fan-in of at least 2")
@@ -72,11 +72,9 @@ def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:
     absorbed = 1
     while True:
         absorbed = min(absorbed * fan_in, runs)
-        leading_bits = F.shiftright("digest", 64 - _STRIPE_BITS) + (1 << (_STRIPE_BITS - 1))
-        stripe = F.shiftright(leading_bits * absorbed, _STRIPE_BITS)
         # The least of structs is a sort-based aggregate: senders sort and combine, and receivers merge.
-        entries = entries.groupBy(F.expr(f"run div {fan_in}").alias("run"), stripe.alias("stripe"), *_ENTRY).agg(
+        entries = entries.groupBy(F.expr(f"run div {fan_in}").alias("run"), *_ENTRY).agg(
             F.min("keeper").alias("keeper"), F.sum("group_size").alias("group_size")
         )
         if absorbed == runs:
-            return entries.drop("run", "stripe")
+            return entries.drop("run")

@@ -37,8 +37,6 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 
-_CUES_READ = 3
-
 
 @dataclass
 class QualityModel(Fitted):
@@ -50,12 +48,14 @@ class QualityModel(Fitted):
     cues: dict[str, Lexicon]
     weights: dict[str, list[float]]
     base_rates: dict[str, float]
+    cues_read: int = 3
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cues, weights = self.cues, np.array([self.weights[trait] for trait in TRAITS])
+        cues, cues_read = self.cues, self.cues_read
+        weights = np.array([self.weights[trait] for trait in TRAITS])
 
         def score(texts: Texts) -> pa.Array:
-            return to_lists(_features(texts, cues) @ weights[:, :-1].T + weights[:, -1])
+            return to_lists(_features(texts, cues, cues_read) @ weights[:, :-1].T + weights[:, -1])
 
         names = [f"{trait}_logit" for trait in TRAITS]
         scored = dataset.withColumn(names[0], map_texts(score, "array<double>", F.make_valid_utf8("text")))
@@ -64,10 +64,10 @@ class QualityModel(Fitted):
     def assess(self, documents: DataFrame, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
         """One row per document: `doc_id`, `keep`, `host`, `path`, and each trait's posterior, prior and log odds.
 
-        A document is kept if its `quality` reaches the threshold and it is less likely `toxic` than not. A text that
-        is null, empty or all white space is scored as empty, and never kept. Null hosts and paths are sites of their
-        own. Null and repeated ids come back as they are, and every row counts towards its site. No documents give no
-        rows.
+        A document is kept if its `quality` reaches the threshold and it is less likely `toxic` than not. A text that is
+        null, empty or all white space is scored as empty, and never kept. Null hosts and paths are sites of their own.
+        Null and repeated ids come back as they are, and every row counts towards its site. A very long text is read
+        whole. Other columns are ignored, whatever their names. No documents give no rows.
         """
         sited = spread(documents.select("doc_id", "text", host.alias("host"), path.alias("path")))
         marks = {"text_sha256": text_sha256(), "has_text": F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))}
@@ -83,33 +83,39 @@ class QualityModel(Fitted):
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 2000, cost: float = 3.0
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 10_000,
+    max_cues: int = 2000,
+    cost: float = 3.0,
+    cues_read: int = 3,
 ) -> QualityModel:
     """Learn from at most `max_examples` of the documents that `labels` (`doc_id`, `quality`, `toxic`) marks 0 or 1.
 
     The examples are chosen by the hash of their ids, and equal texts count once. Up to `max_cues` telling words and
-    stems are kept per trait. A null label says nothing about its trait, and of labels that disagree 1 wins. A trait
-    with examples of only one kind, or of none, cannot be learnt: every text then counts as good in it.
+    stems are kept per trait, and the `cues_read` strongest that a text holds are among its features. A null label says
+    nothing about its trait, and of labels that disagree 1 wins. A trait with examples of only one kind, or of none,
+    cannot be learnt: every text then counts as good in it.
     """
     examples = materialize(_examples(documents, labels, max_examples))
     tallies = [F.array(F.count_if(F.col(trait) == 0), F.count_if(F.col(trait) == 1)).alias(trait) for trait in TRAITS]
     counts = single_row(examples.agg(*tallies))
     learnable = {trait: counts[trait] for trait in TRAITS if min(counts[trait])}
     cues = learn_lexicons(examples, learnable, max_cues)
-    features = map_texts(lambda texts: to_lists(_features(texts, cues)), "array<double>", "text")
+    features = map_texts(lambda texts: to_lists(_features(texts, cues, cues_read)), "array<double>", "text")
     vectors = materialize(spread(examples).select(*TRAITS, features.alias("features")))
 
     def fit(trait: str) -> tuple[list[float], float]:
         if trait not in learnable:
             rate = 0.99 if trait == "quality" else 0.01
-            width = _features(Texts.of(pa.array([""])), cues).shape[1]
+            width = _features(Texts.of(pa.array([""])), cues, cues_read).shape[1]
             return [0.0] * width + [math.log(rate / (1 - rate))], rate
         model = LogisticRegression(cost, l1_ratio=0.9, label=trait).fit(vectors)
         return [*model.coefficients, model.intercept], counts[trait][1] / sum(counts[trait])
 
     weights, rates = zip(*run_concurrently(documents.sparkSession, fit, TRAITS))
     release(examples, vectors)
-    return QualityModel(cues, dict(zip(TRAITS, weights)), dict(zip(TRAITS, rates)))
+    return QualityModel(cues, dict(zip(TRAITS, weights)), dict(zip(TRAITS, rates)), cues_read)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -121,10 +127,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return one_per_id.groupBy("text").agg(*verdicts)
 
 
-def _features(texts: Texts, cues: dict[str, Lexicon]) -> np.ndarray:
+def _features(texts: Texts, cues: dict[str, Lexicon], cues_read: int) -> np.ndarray:
     """Per text, its style, and then for each trait the lifts of the most telling words that it holds."""
     words = texts.words()
-    lifts = [strongest_lifts(words, lexicon, _CUES_READ) for lexicon in cues.values()]
+    lifts = [strongest_lifts(words, lexicon, cues_read) for lexicon in cues.values()]
     return np.column_stack([_style(texts, words), *lifts])
 
 

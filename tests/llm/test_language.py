@@ -1,5 +1,8 @@
 import random
+import re
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +91,38 @@ def test_job_is_accurate_on_held_out_documents_whatever_their_labels(spark, data
 
     assert (found.lang_pred == truth.lang)[found.held_out].mean() > 0.98
     assert collect(jobs.document_languages(spark, out), "doc_id").lang_pred.equals(found.lang_pred)
+
+
+def predicted_plainly(model, text):
+    counts = np.zeros(1 << model.feature_bits)
+    for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()):
+        for start in range(len(word)):
+            trigram = int.from_bytes((b"\0" + word + b"\0")[start : start + 3], "little")
+            counts[trigram * 0x9E3779B1 % 2**32 >> 32 - model.feature_bits] += 1
+    decisions = iter(np.array(model.machines) @ np.sqrt([0.01, *counts[1:] / counts[1:].sum()]))
+
+    def winner(count):
+        margins = [[] for _ in range(count)]
+        for one, other in combinations(range(count), 2):
+            margins[one].append(next(decisions))
+            margins[other].append(-margins[one][-1])
+        return max(range(count), key=lambda own: (sum(margin > 0 for margin in margins[own]), sum(margins[own])))
+
+    family, *members = map(winner, [len(model.families), *map(len, model.families)])
+    return model.families[family][members[family]]
+
+
+def test_mixed_texts_get_the_languages_of_a_plain_vote(spark, model):
+    draws, syllables = random.Random(5), " ".join(SYLLABLES.values()).upper().split()
+    rows = [(number, "".join(draws.choices([*syllables, *" ,7" * 4], k=20))) for number in range(300)]
+    found = dict(rows_of(model.transform(documents(spark, rows)), "doc_id", "lang_pred"))
+
+    assert found == {number: predicted_plainly(model, text) for number, text in rows}
+    assert len(set(found.values())) == 6
+
+
+@pytest.mark.parametrize(("margins", "expected"), [((1, -3, 1), "c"), ((1, -1, 3), "b"), ((1, -1, 1), "a")])
+def test_a_tied_vote_goes_to_the_larger_margins_and_then_to_the_first(spark, margins, expected):
+    circular = LanguageModel([["a", "b", "c"]], [[float(margin), 0.0, 0.0, 0.0] for margin in margins], 2)
+
+    assert rows_of(circular.transform(documents(spark, [(1, "word")])), "lang_pred") == [(expected,)]

@@ -46,3 +46,11 @@ def test_a_stem_is_learnt_from_forms_that_each_occur_once(spark):
     assert set(lexicon) == {"grüm-", "grümb-", "grümbl-", "grümble-"}
     assert unseen_form > 4
     assert clean == 0
+
+
+def test_a_lexicon_of_limited_size_keeps_the_best_attested_cues(spark):
+    rude = [(f"{prose(n, 40)} ugh {'bah' * (n < 15)}", 1) for n in range(20)]
+    examples = local_table(spark, [*rude, *[(prose(n, 40), 0) for n in range(20, 200)]], "text string, toxic int")
+    lexicons = [learn_lexicons(examples, {"toxic": [180, 20]}, max_cues)["toxic"] for max_cues in (1, 100)]
+
+    assert list(map(set, lexicons)) == [{"ugh"}, {"ugh", "bah"}]

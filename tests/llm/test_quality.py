@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from fitloom.llm import jobs
@@ -40,6 +41,27 @@ def test_priors_are_close_to_those_of_the_true_strengths(spark):
     assert np.mean((found.good_prior - rates) ** 2) < 0.8 * np.mean((on_path / 19 - rates) ** 2)
 
 
+def test_posteriors_equal_a_plain_hierarchy_over_uneven_sites(spark):
+    def strength(sites, parents):
+        size, rate = sites.transform("size"), sites.transform("mean")
+        parent_size, above = parents.transform("size"), parents.transform("mean")
+        variance = above * (1 - above) * (1 - size / parent_size)
+        by_chance = (variance / size).sum()
+        return (variance.sum() - by_chance) / (((rate - above) ** 2).sum() - by_chance) - 1
+
+    draws = np.random.default_rng(1)
+    rows = [(*site, logit * draws.uniform(0.05, 0.2)) for *site, logit in simulated(6, 4)[0] if draws.random() < 0.4]
+    found = posteriors(spark, rows)
+    chance = 1 / (1 + np.exp(-found.good_logit))
+    corpus, hosts, paths = (chance.groupby(site) for site in (found.id * 0, found.host, found.host + found.path))
+    prior = chance.mean()
+    for sites, weight in ((hosts, strength(hosts, corpus)), (paths, strength(paths, hosts))):
+        prior = (sites.transform("sum") - chance + weight * prior) / (sites.transform("size") - 1 + weight)
+
+    assert_allclose(found.good_prior, prior)
+    assert_allclose(found.good, chance * prior / (chance * prior + (1 - chance) * (1 - prior)))
+
+
 def test_sites_that_differ_only_by_chance_stay_at_the_global_rate(spark):
     assert posteriors(spark, simulated(1e6, 1e6)[0]).good_prior.std() < 0.02
 

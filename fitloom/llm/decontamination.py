@@ -46,9 +46,10 @@ def find_contamination(
     sorted distinct `item_ids`, the merged removal `spans` (half-open, in words and in UTF-8 bytes), and the
     `clean_text` that is left without them.
 
-    A null or empty text has no words and stays as it is. Each row is judged alone, so null and repeated ids come
-    back as they are. Items that share an id count as one; an item without an id hits words but is not listed. An
-    empty benchmark hits nothing, and no documents give no rows.
+    A null or empty text has no words and stays as it is. Each row is judged alone, so null and repeated ids come back
+    as they are. Items that share an id count as one; an item without an id hits words but is not listed. An empty
+    benchmark hits nothing, and no documents give no rows. A very long text is indexed whole. Other columns are ignored,
+    whatever their names.
     """
     hits = _with_hits(documents.select("doc_id", "text"), benchmark, phrase_words, shard_bytes, block_bytes)
     hit_words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)

@@ -58,8 +58,9 @@ def find_near_duplicates(documents: DataFrame, search: MinHashSearch = MinHashSe
     """One row per document: `doc_id`, `class_id` (its class's least id), `class_size`, `kept`, `text_sha256`.
 
     A null text equals the empty one. Equal texts always share a class, and a text without words shares one with no
-    other. `kept` marks the least id and, of its texts, the least hash; so repeated rows get the same answer, and
-    all count in `class_size`. A null id is kept only if its class has no other. No documents give no rows.
+    other. `kept` marks the least id and, of its texts, the least hash; so repeated rows get the same answer, and all
+    count in `class_size`. A null id is kept only if its class has no other. A very long text is shingled whole. Other
+    columns are ignored, whatever their names. No documents give no rows.
     """
     node = F.unhex(text_sha256()).alias("node")
     with scratch_scope() as intermediate:

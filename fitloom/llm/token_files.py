@@ -54,7 +54,8 @@ def write_token_files(
     and must not hold a dataset yet.
 
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all written, in the order
-    of their texts' hashes. No documents give an empty manifest.
+    of their texts' hashes. A very long text is written whole. Other columns are ignored, whatever their names. No
+    documents give an empty manifest.
     """
     spark = documents.sparkSession
     if exists(spark, f"{folder}/manifest"):

@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: quality, exact and near duplicates, benchmark leaks, packing.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder, which holds the
-`labels` and the `benchmark`. All but the last return the documents that stay, with all their columns unchanged. No
-documents give no rows.
+`labels` and the `benchmark`. All but the last return the documents that stay, with all their columns unchanged,
+whatever their names. Every stage reads very long texts whole, and the last cuts them into pieces. No documents give
+no rows.
 
 Run it as `python corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """

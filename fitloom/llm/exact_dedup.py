@@ -64,7 +64,7 @@ def find_exact_copies(
 
 def drop_exact_copies(documents: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
     """The one row of each distinct text that `find_exact_copies` keeps, with all its columns."""
-    return keep_documents(documents, find_exact_copies(documents, keep).where("kept"), once=True)
+    return keep_documents(documents, find_exact_copies(documents, keep), "kept", once=True)
 
 
 def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:

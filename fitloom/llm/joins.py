@@ -1,6 +1,7 @@
 """Joins that bring a group's result back to its rows, however many rows the group has."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,15 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import columns
 from fitloom.llm.texts import text_sha256
 from fitloom.operators.ranking import top_per_group
+from fitloom.runtime.bounded import single_row
+from fitloom.runtime.storage import materialize
+
+# Either broadcast stays within about 64 MB: a listed key is an id and a hash, and a word of the screen two longs.
+MAX_LISTED_KEYS = 500_000
+MAX_SCREEN_WORDS = 1 << 21
 
 _MIN_SALTS = 64
+_BITS_PER_ID = 3
 
 
 def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
@@ -26,14 +34,54 @@ def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: C
     return salted.join(copies.hint("merge"), ["_key", "_salt"], "left").drop("_key", "_salt")
 
 
-def keep_documents(documents: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` and `text_sha256` are those of a row of `chosen`.
+def keep_documents(
+    documents: DataFrame,
+    verdicts: DataFrame,
+    kept: str,
+    once: bool = False,
+    max_listed: int = MAX_LISTED_KEYS,
+    max_screen_words: int = MAX_SCREEN_WORDS,
+) -> DataFrame:
+    """The documents that stay, with all their columns, whatever their names.
+
+    `verdicts` has a row for every document, with its `doc_id`, its `text_sha256` and the boolean column `kept`, in
+    which null means no. Rows that agree in id and text stay if any of them is kept; with `once`, they are reduced to
+    the one whose other columns come first as text. Null ids match each other. No documents give no rows.
 
-    With `once`, rows that agree in both are reduced to the one whose other columns come first as text.
+    Up to `max_listed` keys that lose a row are broadcast, so the texts are filtered where they lie. Beyond that, a
+    Bloom filter of at most `max_screen_words` words is, and only the texts that it suspects are shuffled to an exact
+    join. The result is the same either way.
     """
-    key = F.struct("doc_id", text_sha256().alias("text_sha256"))
-    rows = documents.select(key.alias("key"), F.struct(columns(documents.columns)).alias("row"))
-    if once:
-        rows = top_per_group(rows, [F.col("row").dropFields("text").cast("string")], ["key"], 1)
-    keys = chosen.select(F.struct("doc_id", "text_sha256").alias("key")).distinct()
-    return rows.join(keys.hint("merge"), "key").select("row.*")
+    stays = F.count_if(kept) > 0
+    tallies = verdicts.groupBy(_key(F.col("text_sha256"))).agg(stays.alias("stays"), F.count("*").alias("copies"))
+    losing = materialize(tallies.where(~F.col("stays") | (F.lit(once) & (F.col("copies") > 1))).drop("copies"))
+    sizes = single_row(losing.agg(F.count("*").alias("keys"), F.count_if("stays").alias("repeated")))
+    rows = documents.select(_key(text_sha256()), F.struct(columns(documents.columns)).alias("row"))
+
+    def without_repeats(some: DataFrame) -> DataFrame:
+        order = [F.col("row").dropFields("text").cast("string")]
+        return top_per_group(some, order, ["key"], 1).select("key", "row") if sizes["repeated"] else some
+
+    if sizes["keys"] <= max_listed:
+        parts = [rows.join(F.broadcast(losing), "key", "left_anti")]
+        if sizes["repeated"]:
+            parts.append(without_repeats(rows.join(F.broadcast(losing.where("stays")), "key", "left_semi")))
+    else:
+        cleared, suspects = _screen(rows, losing, min(sizes["keys"], max_screen_words))
+        parts = [cleared, without_repeats(suspects).join(losing.where("NOT stays").hint("merge"), "key", "left_anti")]
+    return reduce(DataFrame.union, parts).select("row.*")
+
+
+def _key(sha256: Column) -> Column:
+    return F.struct("doc_id", F.unhex(sha256).alias("digest")).alias("key")
+
+
+def _screen(rows: DataFrame, keys: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is certainly in none of the `keys`, and all others. An id's bits share one 64-bit word."""
+    word = F.pmod(F.xxhash64("key.doc_id"), words).alias("word")
+    bits = [F.expr(f"shiftleft(1L, hash(key.doc_id, {seed}) & 63)") for seed in range(_BITS_PER_ID)]
+    mask = reduce(Column.bitwiseOR, bits)
+    screen = keys.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(screen), "word", "left")
+    is_suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(~is_suspect).select(rows.columns), probed.where(is_suspect).select(rows.columns)

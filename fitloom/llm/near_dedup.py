@@ -83,7 +83,7 @@ def find_near_duplicates(documents: DataFrame, search: MinHashSearch = MinHashSe
 
 def drop_near_duplicates(documents: DataFrame, search: MinHashSearch = MinHashSearch()) -> DataFrame:
     """Exactly one document of each class, with all its columns: the one that `find_near_duplicates` keeps."""
-    return keep_documents(documents, find_near_duplicates(documents, search).where("kept"), once=True)
+    return keep_documents(documents, find_near_duplicates(documents, search), "kept", once=True)
 
 
 def _vectors(documents: DataFrame, rows: DataFrame, search: MinHashSearch) -> DataFrame:

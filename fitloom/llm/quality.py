@@ -79,7 +79,7 @@ class QualityModel(Fitted):
 
     def drop_rejected(self, documents: DataFrame, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
         """The documents that `assess` keeps, with all their columns. Rows alike in id and text stay or go together."""
-        return keep_documents(documents, self.assess(documents, host, path, threshold).where("keep"))
+        return keep_documents(documents, self.assess(documents, host, path, threshold), "keep")
 
 
 def fit_quality_model(

@@ -1,3 +1,8 @@
+import random
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -8,6 +13,7 @@ from fitloom.llm.quality import QualityModel, fit_quality_model
 from fitloom.llm.site_priors import site_of, with_site_posteriors
 from fitloom.llm.tables import SCHEMAS, read_corpus_table
 from fitloom.runtime.bounded import local_table
+from tests.brute_force import logistic_violation, with_ones
 from tests.llm.corpus import documents, odd_rows, prose, rows_of
 from tests.support import collect, read_frame
 
@@ -95,6 +101,48 @@ def test_held_out_accuracy_after_saving(spark, data_dir, out):
     assert (judged.keep == (judged.quality_label > judged.toxic_label)).mean() > 0.95
 
 
+def plain_features(text, cues):
+    data = text.encode()
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", data.lower())
+    kinds = [rb"[A-Z]", rb"[0-9]", rb"[-.,;:'\"()]", rb"[!?]", rb"[ \t\r]", rb"\n"]
+    of_bytes = [len(re.findall(kind, data)) for kind in kinds]
+    of_bytes.append(len(re.findall(rb"[^a-z\x80-\xff]", data)) - sum(of_bytes))
+    of_words = [
+        len(words) - len(set(words)),
+        len(words[1:]) - len(set(pairwise(words))),
+        sum(uses * (uses - 1) for uses in Counter(words).values()) ** 0.5,
+        sum(len(word) <= 3 for word in words),
+        sum(len(word) > 20 for word in words),
+    ]
+    shares = np.r_[np.divide(of_bytes, len(data) + 30), np.divide(of_words, len(words) + 5)]
+    features = [np.log1p(len(words)) / 5, np.log((len(data) + 30) / (len(words) + 5)), *4 * shares, *4 * shares**0.5]
+    forms = [[word, *(f"{word[:end]}-" for end in reversed(range(len(word))))] for word in map(bytes.decode, {*words})]
+    for lexicon in cues.values():
+        lifts = [next((lexicon[cue] for cue in own if cue in lexicon), 0) for own in forms]
+        features += sorted([*lifts, 0, 0, 0], reverse=True)[:3]
+    return features
+
+
+def test_classifiers_are_the_optimum_on_plainly_counted_features(spark):
+    # The poor and rude texts are made up for the test, and every tenth label is wrong.
+    draws, texts, marks = random.Random(0), [], []
+    for number in range(150):
+        poor, rude = draws.random() < 0.4, draws.random() < 0.3
+        text = prose(number, draws.randint(5, 80)).replace(" ", " BUY NOW!! #7\n", 4 * poor)
+        texts.append(f"{text} grümble{number}x" if rude else text)
+        marks.append((number, int(poor == (number % 10 == 0)), int(rude != (number % 10 == 5))))
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_quality_model(docs, local_table(spark, marks, SCHEMAS["labels"]), cost=3.0)
+    features = np.array([plain_features(text, model.cues) for text in texts])
+    found = collect(model.transform(docs), "doc_id")
+
+    for trait, labels in zip(("quality", "toxic"), np.array(marks).T[1:]):
+        weights = np.array(model.weights[trait])
+        assert model.cues[trait]
+        assert logistic_violation(features, labels, weights, cost=3.0, l1_ratio=0.9) < 1e-3
+        assert_allclose(found[f"{trait}_logit"], with_ones(features) @ weights, atol=1e-9)
+
+
 def test_odd_rows_and_odd_labels(spark):
     # The poor texts are made up by strewing symbols through prose.
     rows = [(100 + n, prose(n, 60).replace(" ", " ### " if n % 2 else " ")) for n in range(40)]

@@ -5,24 +5,20 @@ settings, the measure, and the fold. So a wider grid reuses what a narrower one
 """
 
 import dataclasses
-import hashlib
-import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import batched, groupby
 from typing import NamedTuple
 
-from pyspark import cloudpickle
-from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.param import Params
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import NoRowsError
-from fitloom.functions.columns import columns
 from fitloom.models.selection import MAX_FOLDS, Trial, best_trial, configure
 from fitloom.models.trial_store import StoredTrial, TrialStore
 from fitloom.runtime.batches import CachedRows
 from fitloom.runtime.bounded import collect_bounded, local_table, single_row
+from fitloom.runtime.commits import as_json, digest, rows_checksum
 from fitloom.runtime.concurrency import run_concurrently
 
 
@@ -63,7 +59,7 @@ class SearchState:
     def table(self) -> DataFrame:
         """One row per stored trial, with its `settings` as JSON and the number of the `run` that stored it."""
         found = [(one, self.stored.get((one.recipe, fold))) for one in self.candidates for fold in self.folds]
-        rows = [(c.model, c.number, t.fold, _as_json(c.settings), t.n_rows, t.score, t.run) for c, t in found if t]
+        rows = [(c.model, c.number, t.fold, as_json(c.settings), t.n_rows, t.score, t.run) for c, t in found if t]
         schema = "model string, candidate int, fold int, settings string, n_rows bigint, score double, run int"
         return local_table(self.folded.sparkSession, rows, schema)
 
@@ -103,7 +99,7 @@ def run_search(
     for model, family in families.items():
         for number, settings in enumerate(family.candidates, 1):
             estimator = configure(family.estimator, settings)
-            candidates.append(_Candidate(model, number, settings, estimator, _digest([estimator, str(score)])))
+            candidates.append(_Candidate(model, number, settings, estimator, digest([estimator, str(score)])))
 
     with CachedRows(folded) as rows:
         data, sizes = _fingerprint(rows.df)
@@ -121,7 +117,7 @@ def run_search(
                 scores = [each for t in families[task[0][0].model].together(rows.df, wanted) for each in t.scores]
             trial_store.add(
                 [
-                    StoredTrial(data, one.recipe, fold, run, _as_json(one.settings), sizes[fold], reached)
+                    StoredTrial(data, one.recipe, fold, run, as_json(one.settings), sizes[fold], reached)
                     for (one, fold), reached in zip(task, scores, strict=True)
                 ]
             )
@@ -152,30 +148,9 @@ def _score_alone(folded: DataFrame, candidate: _Candidate, fold: int, score: Col
 
 def _fingerprint(folded: DataFrame) -> tuple[str, dict[int, int]]:
     """A digest of the rows that does not depend on their order or partitioning, and the size of each fold."""
-    values = columns(folded.columns)
-    # A hash skips nulls, so it is also told where they are.
-    hashed = F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(38)")
-    per_fold = folded.groupBy("fold").agg(F.count("*").alias("n_rows"), F.sum(hashed).cast("string"))
+    per_fold = folded.groupBy("fold").agg(F.count("*").alias("n_rows"), rows_checksum(folded))
     summaries = collect_bounded(per_fold, MAX_FOLDS, "folds")
     if any(summary["fold"] is None for summary in summaries):
         raise ValueError("Every row needs a fold")
     summaries = sorted(list(summary.values()) for summary in summaries)
-    return _digest([folded.dtypes, summaries]), {fold: n_rows for fold, n_rows, _ in summaries}
-
-
-def _digest(value: object) -> str:
-    return hashlib.sha256(_as_json(value).encode()).hexdigest()
-
-
-def _as_json(value: object) -> str:
-    def described(part: object) -> object:
-        kind = f"{type(part).__module__}.{type(part).__qualname__}"
-        if isinstance(part, Pipeline):
-            return part.getStages()
-        if dataclasses.is_dataclass(part):
-            return {kind: {field.name: getattr(part, field.name) for field in dataclasses.fields(part)}}
-        if isinstance(part, Params):
-            return {kind: {param.name: part.getOrDefault(param) for param in part.params if part.isSet(param)}}
-        return {kind: hashlib.sha256(cloudpickle.dumps(part)).hexdigest()}
-
-    return json.dumps(value, default=described, sort_keys=True)
+    return digest([folded.dtypes, summaries]), {fold: n_rows for fold, n_rows, _ in summaries}

@@ -7,12 +7,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.runtime.bounded import collect_bounded, local_table
-from fitloom.runtime.storage import exists, hadoop_path, unique_name
+from fitloom.runtime.commits import commit, commits_in
 
 MAX_TRIALS = 1_000_000
 
 _SCHEMA = "data string, recipe string, fold int, run int, settings string, n_rows bigint, score double"
-_MARKER = "_COMMITTED"
 
 
 class StoredTrial(NamedTuple):
@@ -39,16 +38,11 @@ class TrialStore:
 
     def add(self, trials: Sequence[StoredTrial]) -> None:
         """Store all of the trials or, if this is interrupted, none."""
-        commit = f"{self._folder}/{unique_name('commit')}"
-        local_table(self._spark, trials, _SCHEMA).coalesce(1).write.parquet(commit)
-        files, marker = hadoop_path(self._spark, f"{commit}/{_MARKER}")
-        files.create(marker).close()
+        commit(local_table(self._spark, trials, _SCHEMA), self._folder)
 
     def load(self, data: str) -> dict[tuple[str, int], StoredTrial]:
         """The trials on the given data, by recipe and fold."""
-        files, folder = hadoop_path(self._spark, self._folder)
-        listed = [status.getPath().toString() for status in files.listStatus(folder)] if files.exists(folder) else []
-        commits = [commit for commit in listed if exists(self._spark, f"{commit}/{_MARKER}")]
+        commits = commits_in(self._spark, self._folder)
         if not commits:
             return {}
         stored = self._spark.read.schema(_SCHEMA).parquet(*commits).where(F.col("data") == data)

@@ -7,7 +7,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.runtime.concurrency import run_concurrently
-from fitloom.runtime.storage import fresh_path, write_table
+from fitloom.runtime.storage import exists, fresh_path, unique_name, write_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -46,3 +46,8 @@ class JobOutput:
     def section(self, name: str) -> "JobOutput":
         """A subfolder for one part of a larger job."""
         return JobOutput(self._spark, self.path(name))
+
+    def attempt(self, *first_outputs: str) -> "JobOutput":
+        """This folder or, if an earlier attempt has left any of the named outputs here, a new subfolder."""
+        is_used = any(exists(self._spark, self.path(name)) for name in first_outputs)
+        return self.section(unique_name("attempt")) if is_used else self

@@ -12,7 +12,7 @@ from fitloom.operators.ranking import top_per_group
 from fitloom.runtime.bounded import single_row
 from fitloom.runtime.storage import materialize
 
-# Either broadcast stays within about 64 MB: a listed key is an id and a hash, and a word of the screen two longs.
+# Either broadcast stays within about 100 MB: a listed key is an id and a hash, and a word of the screen two longs.
 MAX_LISTED_KEYS = 500_000
 MAX_SCREEN_WORDS = 1 << 21
 

@@ -6,7 +6,7 @@ takes the ten to twenty-five passes of a single fit, and badly scaled features t
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -27,6 +27,10 @@ HESSIAN_VALUES = 6_000_000
 
 # The shares of a proposed step at which a pass measures the loss.
 _STEP_SHARES = np.r_[0.5 ** np.arange(7), 0.0]
+_VALUES_AT_ONCE = 1 << 22
+
+# Turns a matrix of stored rows into the features that are fitted, row by row.
+FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -100,15 +104,20 @@ class HingeLoss:
         return np.sqrt((1 - margins) ** 2 + smoothing**2)
 
 
-def fit_separators(rows: CachedRows, problems: int, objectives: Sequence[Objective], loss: Loss) -> np.ndarray:
+def fit_separators(
+    rows: CachedRows, problems: int, objectives: Sequence[Objective], loss: Loss, expand: FeatureMap = np.asarray
+) -> np.ndarray:
     """Minimise every objective on every problem, leaving the intercepts unpenalised.
 
     `rows` has `problem` (from 0), `fold`, `sign` (1 or -1) and `features`. The result is indexed by
     problem and objective, and holds the weights followed by the intercept.
+
+    Every pass applies `expand` to a few rows at a time, so features that are far wider than the rows are never stored.
     """
     if not rows.count:
         raise NoRowsError
-    size = single_row(rows.df.selectExpr("max(size(features)) + 1 AS size"))["size"]
+    width = single_row(rows.df.selectExpr("max(size(features)) AS width"))["width"]
+    size = expand(np.zeros((1, width))).shape[1] + 1
     fits = [_Fit(problem, objective, loss, size) for problem in range(problems) for objective in objectives]
     per_pass = max(1, 2 * HESSIAN_VALUES // size**2)
     while running := [fit for fit in fits if not fit.done][:per_pass]:
@@ -116,7 +125,7 @@ def fit_separators(rows: CachedRows, problems: int, objectives: Sequence[Objecti
         for fit in running:
             by_problem[fit.problem].append(fit)
         probes = {problem: np.array([fit.probe() for fit in group]) for problem, group in by_problem.items()}
-        measured = rows.reduce(_measuring(probes, loss))
+        measured = rows.reduce(_measuring(probes, loss, expand, _VALUES_AT_ONCE // size))
         for problem, group in by_problem.items():
             for fit, figures in zip(group, measured[problem], strict=True):
                 fit.advance(figures)
@@ -179,14 +188,16 @@ class _Fit:
         return np.abs(weights) @ self._l1 + weights**2 @ self._l2 / 2
 
 
-def _measuring(probes: dict[int, np.ndarray], loss: Loss) -> Summarizer:
+def _measuring(probes: dict[int, np.ndarray], loss: Loss, expand: FeatureMap, rows_at_once: int) -> Summarizer:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
-            signed = np.c_[to_matrix(batch["features"]), np.ones(len(batch))] * batch["sign"].to_numpy()[:, None]
-            folds = batch["fold"].to_numpy()
+            stored, signs, folds = to_matrix(batch["features"]), batch["sign"].to_numpy(), batch["fold"].to_numpy()
             for problem, members in positions_by_value(batch["problem"].to_numpy()):
-                if problem in probes:
-                    yield problem, _measure(signed[members], folds[members], probes[problem], loss)
+                if problem not in probes:
+                    continue
+                for rows in np.split(members, range(rows_at_once, len(members), rows_at_once)):
+                    signed = np.c_[expand(stored[rows]), np.ones(len(rows))] * signs[rows, None]
+                    yield problem, _measure(signed, folds[rows], probes[problem], loss)
 
     return summarize
 

@@ -29,13 +29,15 @@ _SOLVERS = {"logistic": classification.LogisticRegression, "hinge": classificati
 class WideClassifier(Learner):
     """Tells label 1 from the rest by any dense `features` and one unscaled indicator per value of each `categorical`.
 
-    It minimises `cost * summed loss + sum(w²) / 2`, with the intercept unpenalised. Each step broadcasts the
-    coefficients, so more than `max_coefficients` are an error; no category is ever dropped or merged.
+    It minimises `cost * summed loss + r * sum(|w|) + (1 - r) * sum(w²) / 2`, with the intercept unpenalised. The
+    `l1_ratio` r, which needs the logistic loss, gives categories that tell too little a coefficient of exactly 0. Each
+    step broadcasts the coefficients, so more than `max_coefficients` are an error; no category is dropped or merged.
     """
 
     categorical: Sequence[str]
     loss: Literal["logistic", "hinge"] = "logistic"
     cost: float = 1.0
+    l1_ratio: float = 0.0
     tolerance: float = 1e-9
     max_iterations: int = 5000
     max_coefficients: int = BROADCAST_BYTES // 8
@@ -44,6 +46,8 @@ class WideClassifier(Learner):
     output: str = "prediction"
 
     def _fit(self, dataset: DataFrame) -> "WideModel":
+        if not 0 <= self.l1_ratio <= 1 or (self.l1_ratio and self.loss != "logistic"):
+            raise ValueError("l1_ratio must lie between 0 and 1, and be 0 unless the loss is logistic")
         inputs = dict.fromkeys(filter(None, [self.label, self.features, *self.categorical]))
         labelled = materialize(dataset.where(column(self.label).isNotNull()).select(columns(inputs)))
         rows = labelled.count()
@@ -56,6 +60,7 @@ class WideClassifier(Learner):
         encoded = indicators.transform(labelled).select("_sparse", (column(self.label) == 1).cast("double"))
         examples = materialize(encoded.toDF("features", "label"))
         settings = {"standardization": False, "maxIter": self.max_iterations, "tol": self.tolerance}
+        settings |= {"elasticNetParam": self.l1_ratio} if self.l1_ratio else {}
         solver = _SOLVERS[self.loss](regParam=1 / (self.cost * rows), **settings)
         fitted = solver.fit(examples)
         summary = fitted.summary() if self.loss == "hinge" else fitted.summary

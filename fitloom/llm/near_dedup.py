@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from fitloom.llm.components import connected_components
 from fitloom.llm.joins import keep_documents, salted_join
 from fitloom.llm.ragged import binary_column, bounds_of, list_column, owners
-from fitloom.llm.shards import MIN_SHARDS, ROW_BYTES, SHARD_BYTES, deal, shard_count, shard_of, with_corpus_counts
+from fitloom.llm.shards import (
+    MIN_SHARDS,
+    ROW_BYTES,
+    SHARD_BYTES,
+    TAIL_BYTES,
+    deal,
+    shard_count,
+    shard_of,
+    with_corpus_counts,
+)
 from fitloom.llm.texts import Texts, text_bytes, text_sha256
 from fitloom.llm.weighted_jaccard import verified_links
 from fitloom.llm.weighted_minhash import Shingles, band_keys, signature, tf_idf
@@ -45,6 +54,9 @@ class MinHashSearch:
 
     With the default 24 `bands` of 5 `band_rows`, a pair at 0.8 shares a bucket in 99.99% of cases. A task works on
     about `shard_bytes` of text at a time. Words are as `Texts.words` gives them, and weights as `tf_idf` does.
+
+    Document frequencies are counted on `tail_bytes` of each shingle's hash. With five, about one shingle in a million
+    weighs too little; eight make the counts exact, for three more shuffled bytes per shingle.
     """
 
     threshold: float = 0.8
@@ -52,6 +64,7 @@ class MinHashSearch:
     bands: int = 24
     band_rows: int = 5
     shard_bytes: int = SHARD_BYTES
+    tail_bytes: int = TAIL_BYTES
 
 
 def find_near_duplicates(documents: DataFrame, search: MinHashSearch = MinHashSearch()) -> DataFrame:
@@ -103,7 +116,7 @@ def _vectors(documents: DataFrame, rows: DataFrame, search: MinHashSearch) -> Da
 
     texts = documents.select(text_bytes().alias("text")).mapInArrow(once_per_batch, "text binary")
     shards = deal(texts.withColumn("shard", shard_of(count, "text")), "shard", count).distinct()
-    vectors = with_corpus_counts(shards, count, shingle, sign, _VECTORS)
+    vectors = with_corpus_counts(shards, count, shingle, sign, _VECTORS, tail_bytes=search.tail_bytes)
     return vectors.withColumn("bytes", F.length("features") + F.length("weights") + ROW_BYTES * search.bands)
 
 

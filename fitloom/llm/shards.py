@@ -32,7 +32,8 @@ FAN_IN = 1 << 13
 ROW_BYTES = 64
 
 # Where keys go straight to their last bucket, the upper bits that choose it are not sent, but only this many bytes.
-_TAIL_BYTES = 5
+TAIL_BYTES = 5
+
 _MOST_PER_TASK = 256
 
 # A sender's keys are sorted, and `first` is the place of a bucket's first. Counts other than one are listed by place.
@@ -70,18 +71,22 @@ def with_corpus_counts[K: Keyed](
     schema: str,
     shards_per_bucket: int = 1,
     fan_in: int = FAN_IN,
+    tail_bytes: int = TAIL_BYTES,
 ) -> DataFrame:
     """The rows that `finish` makes of each shard's `derive`d keys and how often each occurs in all shards.
 
     The rows of `shards` have been `deal`t by their column `shard`, of `count`. `derive` runs twice on each shard,
     and must give the same keys in whatever order the rows arrive.
 
-    Up to `fan_in` shards, a key is known by its bucket and its lowest five bytes. About one key in a million shares
-    these with another, and both are then counted too high. Keys that are routed in levels travel whole.
+    Up to `fan_in` shards, a key is known by its bucket and its lowest `tail_bytes`. With five, about one key in a
+    million shares these with another, and both are then counted too high. With eight, counts are exact at every size.
+    Keys that are routed in levels always travel whole.
     """
+    if not 1 <= tail_bytes <= 8:
+        raise ValueError("Between 1 and 8 bytes of a key can be sent")
     levels = next(level for level in itertools.count(1) if fan_in**level >= count)
     fan = next(size for size in range(1, fan_in + 1) if size**levels >= count)
-    buckets, key_bytes = math.ceil(fan / shards_per_bucket), _TAIL_BYTES if levels == 1 else 8
+    buckets, key_bytes = math.ceil(fan / shards_per_bucket), tail_bytes if levels == 1 else 8
 
     def report(shard: pa.Table) -> pa.Table:
         distinct, counts = np.unique(derive(shard).keys, return_counts=True)

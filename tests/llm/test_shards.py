@@ -11,6 +11,22 @@ from fitloom.llm.shards import deal, with_corpus_counts
 from tests.llm.corpus import rows_of
 
 
+def counted(rows, count, **options):
+    found = with_corpus_counts(
+        deal(rows, "shard", count),
+        count,
+        lambda shard: SimpleNamespace(keys=shard["key"].to_numpy().view("u8")),
+        lambda derived, counts: pa.table({"key": derived.keys.view("i8"), "count": counts}),
+        "key long, count long",
+        **options,
+    )
+    return rows_of(found)
+
+
+def counted_by_window(rows, *same):
+    return rows_of(rows.select("key", F.count("*").over(Window.partitionBy(*same))))
+
+
 @pytest.mark.parametrize(("count", "fan_in"), [(7, 100), (7, 2), (1_000_000, 100)])
 def test_every_shard_learns_the_corpus_counts_of_its_keys_from_few_rows(spark, monkeypatch, count, fan_in):
     def bounded_report(*arguments):
@@ -24,16 +40,17 @@ def test_every_shard_learns_the_corpus_counts_of_its_keys_from_few_rows(spark, m
     rows = spark.range(600).selectExpr(shard, "xxhash64(if(id % 3 = 0, 0, id % 340)) AS key")
     rows = rows.union(spark.range(300).selectExpr("1", "xxhash64(id)"))
 
-    found = with_corpus_counts(
-        deal(rows, "shard", count),
-        count,
-        lambda shard: SimpleNamespace(keys=shard["key"].to_numpy().view("u8")),
-        lambda derived, counts: pa.table({"key": derived.keys.view("i8"), "count": counts}),
-        "key long, count long",
-        fan_in=fan_in,
-    )
+    assert counted(rows, count, fan_in=fan_in) == counted_by_window(rows, "key")
+
+
+def test_short_tails_add_up_the_keys_that_share_them_and_whole_ones_do_not(spark):
+    rows = spark.range(900).selectExpr("int(id % 2) AS shard", "xxhash64(id % 700) AS key")
+    by_last_byte = counted_by_window(rows, F.expr("key < 0"), F.expr("key & 255"))
 
-    assert rows_of(found) == rows_of(rows.select("key", F.count("*").over(Window.partitionBy("key"))))
+    assert counted(rows, 2, tail_bytes=8) == counted_by_window(rows, "key") != by_last_byte
+    assert counted(rows, 2, tail_bytes=1) == by_last_byte
+    with pytest.raises(ValueError, match="1 and 8 bytes"):
+        counted(rows, 2, tail_bytes=9)
 
 
 def test_a_salted_join_spreads_a_hot_key_and_matches_null(spark):

@@ -66,8 +66,12 @@ _WORDINGS = (
     ("gpl-2-identifier", "gpl-2", "{SPDX-License-Identifier: GPL-2.0}"),
     ("gpl-3-identifier", "gpl-3", "{SPDX-License-Identifier: GPL-3.0}"),
     ("lgpl-notice", "lgpl", "under the terms of the {GNU Lesser General Public License}"),
+    ("lgpl-identifier", "lgpl", "{SPDX-License-Identifier: LGPL}"),
     ("agpl-notice", "agpl", "under the terms of the {GNU Affero General Public License}"),
+    ("agpl-identifier", "agpl", "{SPDX-License-Identifier: AGPL}"),
+    ("gfdl-notice", "gfdl", "under the terms of the {GNU Free Documentation License}"),
     ("mpl-2-notice", "mpl-2", "Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}."),
+    ("mpl-2-identifier", "mpl-2", "{SPDX-License-Identifier: MPL-2.0}"),
     ("epl-notice", "epl", "made available under the terms of the {Eclipse Public License}"),
     (
         "bsd-grant",
@@ -75,19 +79,25 @@ _WORDINGS = (
         "{Redistribution and use in source and binary forms}, with or without modification, {are permitted} provided "
         "that the following conditions are met",
     ),
+    ("bsd-identifier", "bsd", "{SPDX-License-Identifier: BSD}"),
     (
         "isc-grant",
         "isc",
         "{Permission to use, copy, modify}, and/or distribute this software for any purpose {with or without fee} is "
         "hereby granted, {provided that} the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("isc-identifier", "isc", "{SPDX-License-Identifier: ISC}"),
     ("unlicense-grant", "unlicense", "This is {free and unencumbered software} released into the {public domain}."),
     ("cc0-notice", "cc0", "Marked with {CC0 1.0} Universal."),
     ("cc-by-notice", "cc-by", "Licensed under {CC BY 4.0}."),
     ("cc-by-sa-notice", "cc-by-sa", "Licensed under {CC BY-SA} 4.0."),
     ("cc-by-nd-notice", "cc-by-nd", "Licensed under {CC BY-ND} 4.0."),
     ("cc-by-nc-notice", "cc-by-nc", "Licensed under {CC BY-NC} 4.0."),
+    ("cc-by-nc-sa-notice", "cc-by-nc-sa", "Licensed under {CC BY-NC-SA} 4.0."),
+    ("cc-by-nc-nd-notice", "cc-by-nc-nd", "Licensed under {CC BY-NC-ND} 4.0."),
+    ("cc-by-name", "cc-by", "under a {Creative Commons Attribution 4.0} International License"),
     ("cc-by-sa-name", "cc-by-sa", "under a {Creative Commons Attribution-ShareAlike} 4.0 International License"),
+    ("cc-by-nd-name", "cc-by-nd", "under a {Creative Commons Attribution-NoDerivatives} 4.0 International License"),
     ("cc-by-nc-name", "cc-by-nc", "under a {Creative Commons Attribution-NonCommercial} 4.0 International License"),
     ("reservation", "all-rights-reserved", "{All rights reserved}."),
 )

@@ -9,11 +9,12 @@ words are mandatory, so no notice is missed. No text is shuffled, and no Python
 import json
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import columns
 from fitloom.llm.license_templates import TEMPLATES, LicenseTemplate
 from fitloom.llm.words import word_list
 
@@ -38,9 +39,44 @@ def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] = T
     one is read whole. Every row gives one row, also with a null or repeated `doc_id`, and counts in the IDF. Other
     columns are ignored, whatever their names. No documents give no rows.
     """
+    return _with_notices(documents, F.col("doc_id"), templates, slack).select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        "notices",
+        F.sort_array(F.array_distinct("notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def keep_licensed(
+    documents: DataFrame,
+    allowed: Collection[str],
+    keep_unlabelled: bool = True,
+    min_score: float = 0.0,
+    templates: Sequence[LicenseTemplate] = TEMPLATES,
+    slack: int = 3,
+) -> DataFrame:
+    """The documents in which every notice that `scan_licenses` scores at least `min_score` has an `allowed` label.
+
+    A document without such notices, as one with a null or empty text is, stays only with `keep_unlabelled`. Each row is
+    judged where it lies, also a repeated one or one with a null id, and a very long text is read whole. All columns
+    stay as they are, whatever their names. No documents give no rows. A label that no template has is an error.
+    """
+    if unknown := set(allowed) - {template.label for template in templates}:
+        raise ValueError(f"No template has the label {', '.join(sorted(unknown))}")
+    scanned = _with_notices(documents, F.struct(columns(documents.columns)).alias("row"), templates, slack)
+    labelled = scanned.withColumn("labels", F.filter("notices", lambda notice: notice.score >= min_score).label)
+    all_allowed = F.forall("labels", lambda label: label.isin(list(allowed)))
+    stays = F.when(F.size("labels") > 0, all_allowed).otherwise(keep_unlabelled)
+    # A filter would be pushed below the words, and then split the text again wherever they are used.
+    return labelled.select(F.inline(F.when(stays, F.array("row"))))
+
+
+def _with_notices(documents: DataFrame, carried: Column, templates: Sequence[LicenseTemplate], slack: int) -> DataFrame:
+    """One `carried` column of each document, beside its `words` and `notices`."""
     if not 0 < sum(len(template.words) for template in templates) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"The templates must hold between 1 and {MAX_TEMPLATE_WORDS} words")
-    split = documents.select("doc_id", word_list(F.col("text")).alias("words"))
+    split = documents.select(carried, word_list(F.col("text")).alias("words"))
     idf = inverse_frequencies(split, sorted({word for template in templates for word in template.words}))
     postings = rare_word_postings(templates, idf)
     catalog = _constant([_described(template, idf) for template in templates], _CATALOG)
@@ -58,13 +94,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] = T
 
     looked_up = split.withColumn("hits", _hits(postings, len(templates)))
     verified = F.filter(_agreeing("hits"), lambda c: _has_key_phrases(template_of(c).phrases, start_of(c), slack))
-    return looked_up.withColumn("notices", F.sort_array(F.transform(verified, notice))).select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        "notices",
-        F.sort_array(F.array_distinct("notices.label")).alias("labels"),
-        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
-    )
+    return looked_up.withColumn("notices", F.sort_array(F.transform(verified, notice)))
 
 
 def inverse_frequencies(split: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:

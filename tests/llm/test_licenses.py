@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import jobs, licenses
 from fitloom.llm.license_templates import TEMPLATES, LicenseTemplate
-from fitloom.llm.licenses import rare_word_postings, scan_licenses
+from fitloom.llm.licenses import keep_licensed, rare_word_postings, scan_licenses
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose, rows_of, stored_rows
 from tests.llm.plain import LOWERED
 from tests.support import physical_plan
@@ -76,7 +76,26 @@ def test_notices_by_hand(spark):
     assert whole == (0, 7, [(3, "own", "house", 1.0)])
     assert [(start, 0 < score < 0.5) for start, _, _, score in shifted[2]] == [(0, True)]
     assert [notices for _, _, notices in others] == [[], [], []]
-    assert scanned(spark, []) == []
+    assert scanned(spark, []) == rows_of(keep_licensed(documents(spark, []), ["mit"])) == []
+
+
+@pytest.mark.parametrize(
+    ("allowed", "keep_unlabelled", "min_score"),
+    [({"mit", "cc-by-nc"}, True, 0), ({"mit"}, False, 0.7), (set(), True, 0)],
+)
+def test_a_policy_keeps_whole_rows_without_a_shuffle(spark, allowed, keep_unlabelled, min_score):
+    texts = ["Released under the MIT License.", "Released under the MIT License; cc by nc", "Under CC BY-NC-ND 4.0"]
+    rows = [*odd_rows(), *enumerate(texts, 100), *[(None, texts[0])] * 2]
+    table = documents(spark, rows, clashing=True).withColumns(dict.fromkeys(["words", "row", "labels"], F.lit(1)))
+    judged = zip(rows, sorted(scanned_at_every_place([(place, text) for place, (_, text) in enumerate(rows)])))
+    labels = {text: {n[2] for n in notices if n[3] >= min_score} for (_, text), (_, _, notices) in judged}
+    staying = {text for text, own in labels.items() if (own <= allowed if own else keep_unlabelled)}
+    kept = keep_licensed(table, allowed, keep_unlabelled, min_score)
+    plan = physical_plan(kept)
+
+    assert kept.dtypes == table.dtypes and 0 < len(staying) < len(labels)
+    assert rows_of(kept) == [row for row in rows_of(table) if row[table.columns.index("text")] in staying]
+    assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow|Join|hashpartitioning", plan)
 
 
 def test_only_the_rarest_mandatory_words_are_posted():
@@ -94,6 +113,8 @@ def test_unusable_templates_are_refused(spark, monkeypatch):
 
     with pytest.raises(ValueError, match="key phrases"):
         LicenseTemplate("vague", "vague", "Some rights {!}")
+    with pytest.raises(ValueError, match="label MIT"):
+        keep_licensed(documents(spark, []), ["MIT"])
     with pytest.raises(ValueError, match="between 1 and 10 words"):
         scan_licenses(documents(spark, []))
 

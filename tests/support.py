@@ -100,3 +100,17 @@ def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-10, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return type(a) is type(b) and a == b
+
+
+def watch_collected_bytes(spark, monkeypatch) -> list[int]:
+    """The size of every table that the application collects from now on."""
+    frames, sizes = type(spark.range(0)), []
+    to_arrow = frames.toArrow
+
+    def watched(df):
+        table = to_arrow(df)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frames, "toArrow", watched)
+    return sizes

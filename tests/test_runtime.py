@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fitloom.runtime import bounded
-from fitloom.runtime.batches import CachedRows, reduce_partitions, to_lists, to_matrix
+from fitloom.runtime.batches import CachedRows, reduce_partitions, sum_partitions, to_lists, to_matrix
 from fitloom.runtime.bounded import collect_bounded, local_table, lookup
 from fitloom.runtime.storage import exists, materialize, release, scratch_scope, shared_folder, write_table
 from tests.support import physical_plan
@@ -61,6 +61,21 @@ def test_reduction_is_the_same_for_any_depth_of_tree(spark, partitions):
     assert {key: total.item() for key, total in sums.items()} == {0: 249_500, 1: 250_000}
 
 
+@pytest.mark.parametrize("partitions", [3, 8, 11])
+def test_sums_in_slabs_are_those_of_the_tree_to_the_last_bit(spark, monkeypatch, partitions):
+    def noise(batches):
+        random = np.random.default_rng([TaskContext.get().partitionId(), sum(map(len, batches))])
+        return [(0, random.random((3, 50_000), np.float32)), (7, random.random(3))]
+
+    monkeypatch.setattr("fitloom.runtime.batches.FAN_IN", 3)
+    rows = spark.range(100, numPartitions=partitions)
+    found = sum_partitions(rows, noise, partitions, nbytes=600_000)
+
+    assert set(found) == {0, 7}
+    for key, expected in reduce_partitions(rows, noise, partitions=partitions).items():
+        np.testing.assert_array_equal(found[key], expected, strict=True)
+
+
 def test_a_failed_task_is_not_counted_twice(spark):
     def failing_once(batches):
         yield from sums_by_parity(batches)

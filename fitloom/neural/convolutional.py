@@ -1,5 +1,6 @@
 """The arithmetic of one convolutional block on one mini-batch of (height, channels, width, batch) maps."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,6 +9,11 @@ from numpy.lib.stride_tricks import as_strided
 
 from fitloom.neural.architectures import NORM_TENSORS, ConvolutionalLayout, Tensors
 
+# A matrix product of more multiplications than this is faster in strips, unless its sums are very short.
+SMALL_PRODUCT = 1_000_000
+_LEAST_STRIP_DEPTH = 25
+_STRIP_FILTERS, _STRIP_DEPTH, _STRIP_COLUMNS = 32, 448, 64
+
 
 @dataclass
 class BlockValues:
@@ -138,8 +144,36 @@ def _patch_columns(x: np.ndarray, kernel: tuple[int, int]) -> np.ndarray:
 
 def _correlate(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Apply unflipped filters, indexed by output channel, input channel, y and x, wherever they fit."""
-    filters, channels, tall, wide = weight.shape
+    filters, _, tall, wide = weight.shape
+    matrix = weight.transpose(0, 2, 3, 1).reshape(filters, -1)
     # With the shifts along a row laid out as further channels, each output row is one matrix product.
-    shifts = np.ascontiguousarray(_patch_columns(x, (1, wide)).swapaxes(0, 1))
-    (patches,) = _patch_columns(shifts.reshape(len(x), wide * channels, -1, x.shape[-1]), (tall, 1))
-    return (weight.transpose(0, 2, 3, 1).reshape(filters, -1) @ patches).reshape(len(patches), filters, -1, x.shape[-1])
+    shifts = _patch_columns(x, (1, wide)).swapaxes(0, 1)
+    if matrix.shape[1] < _LEAST_STRIP_DEPTH or shifts.shape[-1] <= max(_STRIP_COLUMNS, SMALL_PRODUCT / matrix.size):
+        y = matrix @ _stacked_rows(shifts, tall)
+    else:
+        y = _product_in_strips(matrix, shifts, tall)
+    return y.reshape(len(y), filters, -1, x.shape[-1])
+
+
+def _stacked_rows(shifts: np.ndarray, tall: int) -> np.ndarray:
+    """Per output row, the matrix of all the shifted values under a kernel."""
+    return _patch_columns(np.ascontiguousarray(shifts).reshape(len(shifts), -1, 1, shifts.shape[-1]), (tall, 1))[0]
+
+
+def _product_in_strips(matrix: np.ndarray, shifts: np.ndarray, tall: int) -> np.ndarray:
+    """`matrix @ _stacked_rows(shifts, tall)`, in pieces that stay in the processor's cache."""
+    filters, depth = matrix.shape
+    columns = shifts.shape[-1]
+    y = np.empty((len(shifts) - tall + 1, filters, columns), shifts.dtype)
+    step = math.ceil(depth / math.ceil(depth / _STRIP_DEPTH))
+    first, *later = (slice(start, start + step) for start in range(0, depth, step))
+    # The last strip overlaps the one before it, so that all are of full width.
+    for start in [*range(0, columns - _STRIP_COLUMNS, _STRIP_COLUMNS), columns - _STRIP_COLUMNS]:
+        strip = slice(start, start + _STRIP_COLUMNS)
+        patches = _stacked_rows(shifts[..., strip], tall)
+        for some in (slice(top, top + _STRIP_FILTERS) for top in range(0, filters, _STRIP_FILTERS)):
+            sums = matrix[some, first] @ patches[:, first]
+            for part in later:
+                sums += matrix[some, part] @ patches[:, part]
+            y[:, some, strip] = sums
+    return y

@@ -51,9 +51,9 @@ def image_resize_normalize(spark: SparkSession, data_dir: str, output_dir: str |
     """Store each photo as the 3 by 224 by 224 tensor that a pretrained network reads, and describe its planes."""
     # Both steps are linear, so normalising the small picture gives the same values for less work.
     normalized = images.normalize_images(_photos(spark, data_dir), PRETRAINED_MEANS, PRETRAINED_DEVIATIONS)
-    resized = images.resize_to_tensors(normalized, PRETRAINED_SIDE, PRETRAINED_SIDE)
-    tensors = resized.select(KEY, "tensor", "diagonals", *images.PLANE_FIGURES)
-    stored = JobOutput(spark, output_dir).table("tensors", tensors)
+    path = JobOutput(spark, output_dir).path("tensors")
+    bare = normalized.drop("dataset", "split", "label")
+    stored = images.resize_to_tensors(bare, PRETRAINED_SIDE, PRETRAINED_SIDE, path)
     planes = stored.select("*", F.posexplode(F.arrays_zip(*images.PLANE_FIGURES)).alias("channel", "figures"))
     diagonal = F.slice("diagonals", F.col("channel") * PRETRAINED_SIDE + 1, PRETRAINED_SIDE)
     return planes.select(KEY, "channel", "figures.*", diagonal.alias("diagonal"))

@@ -9,12 +9,21 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fitloom.runtime import bounded
 from fitloom.runtime.batches import CachedRows, reduce_partitions, sum_partitions, to_lists, to_matrix
 from fitloom.runtime.bounded import collect_bounded, local_table, lookup
-from fitloom.runtime.storage import exists, materialize, release, scratch_scope, shared_folder, write_table
+from fitloom.runtime.storage import (
+    exists,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+    write_batches,
+    write_table,
+)
 from tests.support import physical_plan
 
 
@@ -41,6 +50,23 @@ def test_intermediate_tables_live_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+@pytest.mark.parametrize("arrow_opens_it", [True, False])
+def test_batches_are_stored_once_though_a_task_fails_and_never_overwritten(spark, out, monkeypatch, arrow_opens_it):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().partitionId() == 1 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test")
+
+    if not arrow_opens_it:
+        monkeypatch.setattr("fitloom.runtime.storage.arrow_uri", lambda _, path: f"viewfs://store{path}")
+    rows = spark.range(100, numPartitions=3)
+
+    assert sorted(row.id for row in write_batches(rows, failing_once, rows.schema, out).collect()) == list(range(100))
+    assert len(list(Path(out).glob("part-??????.parquet"))) == 3 * arrow_opens_it
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_batches(rows, failing_once, rows.schema, out)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

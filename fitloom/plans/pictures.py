@@ -10,6 +10,7 @@ from fitloom.operators.splitting import part
 from fitloom.operators.wide_pca import LeadingComponents
 from fitloom.plans.catalog import job
 from fitloom.runtime.batches import spread
+from fitloom.runtime.storage import write_unsorted
 from fitloom.sources.images import CLASSES, pixel_status, read_images
 from fitloom.sources.outputs import JobOutput
 from fitloom.sources.tables import read_table
@@ -41,7 +42,7 @@ def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     checked = raw.withColumns({"status": pixel_status(), "label_vector": label_vector(F.col("label"), CLASSES)})
     tensors = images.to_tensors(spread(checked.where(F.col("status") == "ok")))
     fields = [KEY, "dataset", "split", "status", "shape", "tensor", "label_vector"]
-    sound = output.table("tensors", tensors.select(fields), partition_by=["dataset", "split"])
+    sound = write_unsorted(tensors.select(fields), output.path("tensors"), ["dataset", "split"])
     broken = output.table("quarantine", checked.where(F.col("status") != "ok"))
     return sound.unionByName(broken, allowMissingColumns=True).select(fields)
 

@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from fitloom.plans import pictures
 from tests.brute_force import correlate, resize
-from tests.support import collect, matrix, read_frame, read_pictures
+from tests.support import collect, latest_plans, matrix, read_frame, read_pictures
 
 
 def photos(data_dir):
@@ -102,3 +102,10 @@ def test_ingest_separates_sound_and_broken_pictures(spark, small_dir, out):
     expected = found.query("status == 'ok' and dataset == 'digits8' and split == 'test'")
     assert spark.read.parquet(f"{out}/tensors/dataset=digits8/split=test").count() == len(expected)
     assert set(collect(spark.read.parquet(f"{out}/quarantine")).image_id) == set(found.image_id[found.status != "ok"])
+
+
+def test_ingest_files_its_tensors_without_sorting_them(spark, small_dir, out):
+    pictures.image_ingest(spark, small_dir, out)
+
+    (plan,) = [plan for plan in latest_plans(spark, 5) if f"{out}/tensors" in plan and "WriteFiles" in plan]
+    assert ") Sort" not in plan

@@ -11,16 +11,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.errors import NotConvergedError
 from fitloom.functions.columns import column
 from fitloom.operators.scaling import summarize_vectors
-from fitloom.runtime.batches import CachedRows, Partials, map_vectors, shared, spread, to_lists, to_matrix
-from fitloom.runtime.bounded import BROADCAST_BYTES
+from fitloom.runtime.batches import CachedRows, Partials, core_count, map_vectors, shared, to_lists, to_matrix
+from fitloom.runtime.bounded import BROADCAST_BYTES, single_row
 from fitloom.runtime.stages import Fitted, Learner
 
 MAX_PASSES = 200
 
+# One task's cached vectors hold about this many numbers at most.
+TASK_VALUES = 1 << 25
+
 _FIRST_BLOCK = 64
 _SPARE_DIRECTIONS = 10
 _BLOCKS_KEPT = 3
@@ -53,7 +57,7 @@ class LeadingComponents(Learner):
     def _fit(self, dataset: DataFrame) -> "LeadingAxes":
         if self.keep <= 0 or (isinstance(self.keep, float) and self.keep >= 1):
             raise ValueError("keep must be a positive count, or a share between 0 and 1")
-        with CachedRows(spread(dataset.select(column(self.features).alias("vector")).dropna())) as rows:
+        with CachedRows(_dealt(dataset.select(column(self.features).alias("vector")).dropna())) as rows:
             summary = summarize_vectors(rows.df, "vector")
             varies = summary.high > summary.low
             scales = np.where(varies & self.standardize, np.sqrt(summary.variance), 1.0)
@@ -148,11 +152,18 @@ class LeadingAxes(Fitted):
         return cls(loadings.reshape(len(loadings), len(state["means"])), **state)
 
 
+def _dealt(vectors: DataFrame) -> DataFrame:
+    """The vectors in even shares of bounded size. Files are no guide: a small one can unpack into very many values."""
+    values = single_row(vectors.agg(F.zeroifnull(F.sum(F.size("vector"))).alias("values")))["values"]
+    cores = core_count(vectors.sparkSession)
+    tasks = cores * (1 + values // (cores * TASK_VALUES))
+    return vectors.withColumn("origin", F.spark_partition_id()).repartition(tasks, "vector", "origin").drop("origin")
+
+
 def _covariance_product(rows: CachedRows, means: np.ndarray, scales: np.ndarray) -> _Product:
     """Multiplies the scaled covariance by some directions: in one pass, or one per broadcast's worth of them."""
 
     def one_pass(directions: np.ndarray) -> np.ndarray:
-        slabs = 1 + directions.size // _SLAB_VALUES
         with shared(rows.df.sparkSession, (means, directions / scales[:, None])) as state:
 
             def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
@@ -162,10 +173,9 @@ def _covariance_product(rows: CachedRows, means: np.ndarray, scales: np.ndarray)
                     for start in range(0, len(batch), step):
                         centred = to_matrix(batch["vector"][start : start + step]) - centre
                         sums += centred.T @ (centred @ weights)
-                return enumerate(np.array_split(sums, slabs))
+                yield 0, sums
 
-            summed = rows.conclude(summarize, np.add, lambda _, slab: slab) if slabs > 1 else rows.reduce(summarize)
-        return np.concatenate([summed[slab] for slab in range(slabs)]) / (rows.count * scales[:, None])
+            return rows.reduce(summarize, directions.nbytes)[0] / (rows.count * scales[:, None])
 
     def product(directions: np.ndarray) -> np.ndarray:
         passes = min(1 + directions.nbytes // BROADCAST_BYTES, directions.shape[1])

@@ -81,3 +81,18 @@ def test_impossible_settings_are_refused(spark):
         LeadingComponents(1.0).fit(rows)
     with pytest.raises(ValueError, match="max_block_values"):
         LeadingComponents(2, max_block_values=100).fit(rows)
+
+
+def test_vectors_that_arrive_in_one_file_of_many_are_cached_in_bounded_shares(spark, monkeypatch, out):
+    def watched(rows, *scaling):
+        shares.extend(row["count"] for row in rows.df.groupBy(F.spark_partition_id()).count().collect())
+        return product(rows, *scaling)
+
+    shares, product = [], wide_pca._covariance_product
+    monkeypatch.setattr(wide_pca, "_covariance_product", watched)
+    monkeypatch.setattr(wide_pca, "TASK_VALUES", 100 * 5)
+    rows = examples(spark, np.random.default_rng(0).normal(size=(700, 5)))
+    rows.repartitionById(6, F.least("id", F.lit(5)).cast("int")).write.parquet(out)
+    LeadingComponents(2).fit(spark.read.parquet(out))
+
+    assert sum(shares) == 700 and max(shares) < 130

@@ -9,7 +9,7 @@ from fitloom.operators.sampling import assign_batches
 from fitloom.operators.splitting import part
 from fitloom.operators.wide_pca import LeadingComponents
 from fitloom.plans.catalog import job
-from fitloom.runtime.batches import spread
+from fitloom.runtime.batches import spread_heavy
 from fitloom.runtime.storage import write_unsorted
 from fitloom.sources.images import CLASSES, pixel_status, read_images
 from fitloom.sources.outputs import JobOutput
@@ -40,7 +40,7 @@ def image_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output = JobOutput(spark, output_dir)
     raw = read_table(spark, data_dir, "images")
     checked = raw.withColumns({"status": pixel_status(), "label_vector": label_vector(F.col("label"), CLASSES)})
-    tensors = images.to_tensors(spread(checked.where(F.col("status") == "ok")))
+    tensors = images.to_tensors(spread_heavy(checked.where(F.col("status") == "ok"), KEY))
     fields = [KEY, "dataset", "split", "status", "shape", "tensor", "label_vector"]
     sound = write_unsorted(tensors.select(fields), output.path("tensors"), ["dataset", "split"])
     broken = output.table("quarantine", checked.where(F.col("status") != "ok"))
@@ -79,7 +79,7 @@ def image_filter_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink pictures of any shape by the maxima and the means of 2 by 2 and 3 by 3 squares."""
     sound = read_table(spark, data_dir, "images").where(pixel_status() == "ok").drop("dataset", "split", "label")
-    return images.pool_images(spread(sound), [(2, 2), (3, 3)]).select(
+    return images.pool_images(spread_heavy(sound, KEY), [(2, 2), (3, 3)]).select(
         KEY,
         F.col("window_height").alias("pool_size"),
         F.col("height").alias("out_height"),
@@ -107,7 +107,7 @@ def minibatch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_images(spark, data_dir, "photos32"))
+    return spread_heavy(read_images(spark, data_dir, "photos32"), KEY)
 
 
 @job
@@ -116,5 +116,5 @@ def photo_principal_components(spark: SparkSession, data_dir: str, output_dir: s
     output = JobOutput(spark, output_dir)
     photos = read_images(spark, data_dir, "photos32")
     model = LeadingComponents(keep=0.85, features="pixels").fit(photos)
-    output.table("scores", model.transform(photos).select(KEY, "scores"))
+    output.table("scores", model.transform(spread_heavy(photos, KEY)).select(KEY, "scores"))
     return output.table("components", model.component_table(spark)).drop("error")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import functions as F
 
 from fitloom.plans import pictures
 from tests.brute_force import correlate, resize
@@ -109,3 +110,13 @@ def test_ingest_files_its_tensors_without_sorting_them(spark, small_dir, out):
 
     (plan,) = [plan for plan in latest_plans(spark, 5) if f"{out}/tensors" in plan and "WriteFiles" in plan]
     assert ") Sort" not in plan
+
+
+def test_photos_that_lie_in_one_file_of_many_are_filtered_by_all_cores(spark, out):
+    dataset = "if(id < 100, 'photos32', 'digits8') AS dataset"
+    shape = ["32 AS height", "32 AS width", "3 AS channels", "array_repeat(7S, 3072) AS pixels"]
+    rows = spark.range(800, numPartitions=8).selectExpr("id AS image_id", dataset, "'test' split", "1 label", *shape)
+    rows.write.parquet(f"{out}/images.parquet")
+
+    shares = collect(pictures.image_filter_bank(spark, out).groupBy(F.spark_partition_id()).count())["count"]
+    assert shares.sum() == 700 and shares.max() < 350

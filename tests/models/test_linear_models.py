@@ -20,7 +20,7 @@ from fitloom.operators.metrics import accuracy, overall_accuracy
 from fitloom.trees.boosting import AdaBoost
 from fitloom.trees.forest import DecisionTrees
 from tests import brute_force
-from tests.support import collect, examples, matrix
+from tests.support import collect, examples, matrix, watch_collected_bytes
 
 RANDOM = np.random.default_rng(3)
 X = RANDOM.normal(size=(240, 3)) * [1, 100, 0.01]
@@ -185,3 +185,11 @@ def test_an_unfinished_softmax_fit_is_an_error_unless_it_is_accepted(spark):
         SoftmaxRegression(max_iterations=2).fit(rows)
     assert SoftmaxRegression(max_iterations=2, must_converge=False).fit(rows).classes == [0, 1, 2]
     assert SoftmaxRegression().fit(rows).transform(rows).where("prediction = label").count() > 85
+
+
+def test_the_application_receives_a_large_hessian_once_per_pass(spark, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(400, 200))
+    collected = watch_collected_bytes(spark, monkeypatch)
+    LinearSvm(cost=1e-4).fit(examples(spark, points, np.arange(400) % 2))
+
+    assert 1 < max(collected) / (8 * 201 * 202 / 2) < 1.1

@@ -193,3 +193,12 @@ def test_the_application_receives_a_large_hessian_once_per_pass(spark, monkeypat
     LinearSvm(cost=1e-4).fit(examples(spark, points, np.arange(400) % 2))
 
     assert 1 < max(collected) / (8 * 201 * 202 / 2) < 1.1
+
+
+@pytest.mark.parametrize("fits", [1, 20])
+def test_hessians_are_right_whether_or_not_fits_share_their_products(fits):
+    random = np.random.default_rng(0)
+    rows, curvatures = random.normal(size=(50, 6)), random.random((fits, 50))
+
+    expected = np.einsum("fn,ni,nj->fij", curvatures, rows, rows)[:, *np.triu_indices(6)]
+    assert_allclose(newton._hessians(rows, curvatures), expected, atol=1e-12)

@@ -34,7 +34,7 @@ class Replica:
             return self._learn_convolutional(x, labels, random)
         return self._learn_dense(_flattened(x), labels)[0]
 
-    def _learn_dense(self, x: np.ndarray, labels: np.ndarray, kept: np.ndarray | float = 1.0) -> tuple[np.ndarray, ...]:
+    def _learn_dense(self, x: np.ndarray, labels: np.ndarray, kept: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         """The tally, and the slope in the first layer's sums. The last layer reads its input times `kept`."""
         architecture, names = self.architecture, self.architecture.dense_names
         *inputs, outputs = _dense_values(architecture, self._tensors, x, kept)
@@ -42,13 +42,14 @@ class Replica:
         # Vanishing slopes would turn into subnormal numbers, on which processors are very slow.
         slope = np.where(np.abs(slope) < 1e-10, 0, slope / len(labels)).astype(x.dtype)
         if _ends_rectified(architecture):
-            slope = np.where(outputs > 0, slope, architecture.slope * slope)
+            slope = _through_rectifier(slope, outputs, architecture.slope)
         for layer, name in reversed(list(enumerate(names))):
             np.matmul(slope, inputs[layer].T, out=self._gradients[f"{name}_weight"])
             slope.sum(axis=1, out=self._gradients[f"{name}_bias"])
             if layer:
-                slope = self._tensors[f"{name}_weight"].T @ slope * (kept if name == "out" else 1.0)
-                slope = np.where(inputs[layer] > 0, slope, architecture.slope * slope)
+                slope = _slope_in_inputs(self._tensors[f"{name}_weight"], slope)
+                slope = _thinned(slope, kept if name == "out" else None)
+                slope = _through_rectifier(slope, inputs[layer], architecture.slope)
         return tally, slope
 
     def _learn_convolutional(self, x: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -57,30 +58,46 @@ class Replica:
             values = convolutional.forward(layout, block, self._tensors, x, training=True)
             kept = _dropout(values.output.shape, layout.dropout * (block == min(1, layout.blocks - 1)), random)
             blocks.append((values, kept))
-            x = values.output * kept
+            x = _thinned(values.output, kept)
         head_kept = _dropout((layout.head_units, len(labels)), layout.head_dropout * bool(layout.head_units), random)
         tally, slope = self._learn_dense(_flattened(x), labels, head_kept)
         first_dense = self._tensors[f"{self.architecture.dense_names[0]}_weight"]
         slope = (first_dense.T @ slope).reshape(x.swapaxes(0, 1).shape).swapaxes(0, 1)
         for block, (values, kept) in reversed(list(enumerate(blocks))):
-            dy = np.multiply(slope, kept, order="C")
+            dy = _thinned(np.ascontiguousarray(slope), kept)
             slope = convolutional.backward(layout, block, self._tensors, values, dy, self._gradients)
         return tally
 
 
 def _dense_values(
-    architecture: Architecture, tensors: Tensors, x: np.ndarray, kept: np.ndarray | float = 1.0
+    architecture: Architecture, tensors: Tensors, x: np.ndarray, kept: np.ndarray | None = None
 ) -> list[np.ndarray]:
     """What each dense layer reads, and last the outputs, as (features, batch)."""
     values = []
     for name in architecture.dense_names:
-        values.append(x * kept if name == "out" else x)
-        x = tensors[f"{name}_weight"] @ values[-1] + tensors[f"{name}_bias"][:, None]
+        values.append(_thinned(x, kept) if name == "out" else x)
+        x = tensors[f"{name}_weight"] @ values[-1]
+        x += tensors[f"{name}_bias"][:, None]
         if name != "out" or _ends_rectified(architecture):
-            x = np.maximum(x, architecture.slope * x if architecture.slope else 0)
+            # NumPy is several times slower at taking maxima with a scalar than with an array.
+            np.maximum(x, architecture.slope * x if architecture.slope else np.zeros(x.shape, x.dtype), out=x)
     return [*values, x]
 
 
+def _slope_in_inputs(weight: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """For a single unit this is an outer product, which a matrix product would take far longer for."""
+    return weight.T * slope if len(weight) == 1 else weight.T @ slope
+
+
+def _through_rectifier(slope: np.ndarray, rectified: np.ndarray, leak: float) -> np.ndarray:
+    """Without a leak, multiplying gives what choosing would, and has no branches to mispredict."""
+    return np.where(rectified > 0, slope, leak * slope) if leak else slope * (rectified > 0)
+
+
+def _thinned(x: np.ndarray, kept: np.ndarray | None) -> np.ndarray:
+    return x if kept is None else x * kept
+
+
 def _ends_rectified(architecture: Architecture) -> bool:
     return bool(architecture.slope) and architecture.loss == "squared_error"
 
@@ -90,9 +107,9 @@ def _flattened(x: np.ndarray) -> np.ndarray:
     return x if x.ndim == 2 else x.swapaxes(0, 1).reshape(-1, x.shape[-1])
 
 
-def _dropout(shape: tuple[int, ...], rate: float, random: np.random.Generator) -> np.ndarray | float:
-    """Factors that zero a share of the values and scale up the rest."""
-    return (random.random(shape, np.float32) >= rate) * np.float32(1 / (1 - rate)) if rate else 1.0
+def _dropout(shape: tuple[int, ...], rate: float, random: np.random.Generator) -> np.ndarray | None:
+    """Factors that zero a share of the values and scale up the rest, or None if all are kept."""
+    return (random.random(shape, np.float32) >= rate) * np.float32(1 / (1 - rate)) if rate else None
 
 
 def _loss(name: LossName, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
@@ -14,6 +13,9 @@ SMALL_PRODUCT = 1_000_000
 _LEAST_STRIP_DEPTH = 25
 _STRIP_FILTERS, _STRIP_DEPTH, _STRIP_COLUMNS = 32, 448, 64
 
+# Pooling works on about this many windows at a time.
+BAND_VALUES = 1 << 15
+
 
 @dataclass
 class BlockValues:
@@ -33,11 +35,7 @@ def forward(layout: ConvolutionalLayout, block: int, tensors: Tensors, x: np.nda
     y += _per_channel(tensors[f"conv{block + 1}_bias"])
     if layout.batch_norm == "before":
         y, normalized = _normalize(y, _norm_tensors(tensors, block), training)
-    if layout.pooling == "max":
-        # Taking maxima commutes with the rectifier, and leaves it fewer values to work on.
-        output = pooled = reduce(np.maximum, [*_cells(y, layout.window(block)), 0])
-    else:
-        output = pooled = np.mean(_cells(np.maximum(y, 0), layout.window(block)), axis=0)
+    output = pooled = _pool(y, layout.window(block), layout.pooling)
     if layout.batch_norm == "after":
         output, normalized = _normalize(pooled, _norm_tensors(tensors, block), training)
     return BlockValues(padded, y, pooled, normalized, output)
@@ -113,15 +111,48 @@ def _cells(x: np.ndarray, window: tuple[int, int]) -> list[np.ndarray]:
     return [covered[row::tall, :, col::wide] for row in range(tall) for col in range(wide)]
 
 
+def _bands(x: np.ndarray) -> list[slice]:
+    """Runs of a map's rows that stay in the processor's cache through several steps."""
+    step = max(1, BAND_VALUES * len(x) // x.size)
+    return [slice(start, start + step) for start in range(0, len(x), step)]
+
+
+def _pool(x: np.ndarray, window: tuple[int, int], kind: str) -> np.ndarray:
+    """The maximum or the mean of the rectified values in each window."""
+    first, *others = _cells(x, window)
+    pooled = np.empty(first.shape, x.dtype)
+    for band in _bands(pooled):
+        own = np.maximum(first[band], 0, out=pooled[band])
+        for cell in others:
+            if kind == "max":
+                np.maximum(own, cell[band], out=own)
+            else:
+                own += np.maximum(cell[band], 0)
+        if kind != "max":
+            own /= 1 + len(others)
+    return pooled
+
+
 def _through_pooling(dy: np.ndarray, values: BlockValues, window: tuple[int, int], kind: str) -> np.ndarray:
-    """The slope before pooling and the rectifier. Of equal maxima, the first gets it all."""
-    dx = np.zeros(values.unpooled.shape, dy.dtype)
-    unclaimed = dy * (values.pooled > 0)
-    for cell, slope in zip(_cells(values.unpooled, window), _cells(dx, window)):
-        if kind == "max":
-            unclaimed -= np.multiply(unclaimed, cell == values.pooled, out=slope)
-        else:
-            np.multiply(dy / (window[0] * window[1]), cell > 0, out=slope)
+    """The slope before pooling and the rectifier. Of equal maxima, the first gets it all.
+
+    It takes the place of the unpooled values, which are the largest map of a block.
+    """
+    if window == (1, 1):
+        return dy * (values.pooled > 0)
+    dx = np.ascontiguousarray(values.unpooled)
+    dx[len(dy) * window[0] :] = dx[:, :, dy.shape[2] * window[1] :] = 0
+    cells = _cells(dx, window)
+    for band in _bands(dy):
+        pooled, shares = values.pooled[band], dy[band] if kind == "max" else dy[band] / len(cells)
+        unclaimed = pooled > 0
+        for cell in cells:
+            own = cell[band].copy()
+            claims = (own == pooled) & unclaimed if kind == "max" else own > 0
+            unclaimed ^= claims
+            own[:] = claims
+            own *= shares
+            cell[band] = own
     return dx
 
 

@@ -4,14 +4,20 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fitloom.errors import NoRowsError
-from fitloom.functions.columns import column, columns, settled
+from fitloom.functions.columns import column, columns
 from fitloom.models.selection import MAX_FOLDS, Trial, grid
+from fitloom.operators.distances import DECIMALS
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.neighbours import NeighbourJoin
+from fitloom.operators.tiles import LIST_KEY
 from fitloom.runtime.bounded import collect_bounded
 from fitloom.runtime.stages import Fitted, Learner
 
@@ -42,7 +48,7 @@ class NearestNeighbours(Learner):
     ) -> list[Trial]:
         """The accuracy per `fold` of every combination, from one neighbour search."""
         join = NeighbourJoin(self.key, max(ks), metrics, self.features, self.label, "fold")
-        votes = neighbour_votes(join.exact(folded, folded), max(ks), weightings).where(F.col("k").isin(*ks))
+        votes = neighbour_votes(join.exact_lists(folded, folded), max(ks), weightings).where(F.col("k").isin(*ks))
         accuracies = votes.groupBy("metric", "k", "weighting", "fold").agg(accuracy().alias("accuracy"))
         candidates = grid(metric=metrics, k=ks, weighting=weightings)
         scores = defaultdict(list)
@@ -74,30 +80,47 @@ class NeighbourModel(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         key, features, label = self.examples.columns
-        neighbours = NeighbourJoin(key, self.k, [self.metric], features, label).exact(dataset, self.examples)
+        neighbours = NeighbourJoin(key, self.k, [self.metric], features, label).exact_lists(dataset, self.examples)
         winners = neighbour_votes(neighbours, self.k, [self.weighting]).where(F.col("k") == self.k)
         return dataset.join(winners.select("id", "prediction").toDF(key, self.output), key, "left")
 
 
-def neighbour_votes(neighbours: DataFrame, max_k: int, weightings: Sequence[str]) -> DataFrame:
-    """The `prediction` for each query, `metric`, `weighting` and `k` up to `max_k`.
+def neighbour_votes(lists: DataFrame, max_k: int, weightings: Sequence[str]) -> DataFrame:
+    """The `prediction` for each query, `metric`, `weighting` and `k` up to `max_k`, from its list of `neighbours`."""
+    label_type = lists.schema["neighbours"].dataType.elementType["neighbour_label"].dataType
 
-    Tallies only grow as neighbours are added, so the winner at `k` is the highest tally seen so far.
-    No window here spans more than one query's neighbours.
+    def verdicts(weighting: str) -> Column:
+        @F.arrow_udf(ArrayType(label_type))
+        def vote(labels: pa.Array, distances: pa.Array) -> pa.Array:
+            return _winners(labels, distances, max_k, weighting)
+
+        return vote("neighbours.neighbour_label", "neighbours.rounded").alias(weighting)
+
+    voted = lists.select(*LIST_KEY, *map(verdicts, weightings))
+    stacked = voted.unpivot(list(LIST_KEY), list(weightings), "weighting", "verdicts")
+    per_k = stacked.select(*LIST_KEY, "weighting", F.posexplode_outer("verdicts").alias("place", "prediction"))
+    return per_k.select(*LIST_KEY, (F.col("place") + 1).alias("k"), "weighting", "prediction")
+
+
+def _winners(labels: pa.ListArray, distances: pa.ListArray, max_k: int, weighting: str) -> pa.ListArray:
+    """Tallies only grow as neighbours are added, so the winner at `k` is the highest tally seen so far.
+
+    A query with fewer than `max_k` neighbours keeps its last verdict for every larger `k`.
     """
-    rank = F.col("neighbour_rank")
-    distance = settled(F.col("distance"))
-    query = Window.partitionBy("id", "metric").orderBy(rank)
-    so_far = query.rowsBetween(Window.unboundedPreceding, 0)
-    same_label = Window.partitionBy("id", "metric", "neighbour_label").orderBy(rank)
-    # A query with fewer than max_k neighbours keeps its last verdict for every larger k.
-    last_k = F.lead(rank, 1, max_k + 1).over(query) - 1
-    marked = neighbours.withColumns({"has_match": F.min(distance).over(so_far) == 0, "last_k": last_k})
-    weights = {
-        "uniform": F.lit(1.0),
-        "distance": F.when(F.col("has_match"), (distance == 0).cast("double")).otherwise(1 / distance),
-    }
-    tallied = marked.withColumns({name: settled(F.sum(weights[name]).over(same_label)) for name in weightings})
-    winners = {n: F.min(F.struct(-F.col(n), "neighbour_label")).over(so_far)["neighbour_label"] for n in weightings}
-    per_k = tallied.withColumns(winners).withColumn("k", F.explode(F.sequence(rank, "last_k")))
-    return per_k.unpivot(["id", "fold", "label", "metric", "k"], list(weightings), "weighting", "prediction")
+    sizes, ranks = labels.value_lengths().to_numpy(), np.arange(max_k)[:, None]
+    places = sizes.cumsum() - sizes + np.minimum(ranks, sizes - 1)
+    codes = pc.rank(labels.flatten(), null_placement="at_start", tiebreaker="dense").to_numpy()[places]
+    gaps = distances.flatten().to_numpy()[places]
+    inverses = np.divide(1, gaps, out=1.0 * (gaps == 0), where=gaps[0] != 0)
+    weights = {"uniform": 1.0, "distance": inverses}[weighting] * (ranks < sizes)
+    tallies = np.zeros(places.shape)
+    for rank in range(max_k):
+        tallies[rank:] += weights[rank] * (codes[rank:] == codes[rank])
+    tallies = tallies.round(DECIMALS)
+    for rank in range(1, max_k):
+        lead = tallies[rank - 1] - tallies[rank]
+        stays = (lead > 0) | ((lead == 0) & (codes[rank - 1] < codes[rank]))
+        for values in (tallies, codes, places):
+            np.copyto(values[rank], values[rank - 1], where=stays)
+    offsets = np.arange(len(sizes) + 1, dtype=np.int32) * max_k
+    return pa.ListArray.from_arrays(offsets, labels.flatten().take(places.T.ravel()))

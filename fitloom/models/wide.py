@@ -1,7 +1,8 @@
 """Linear classifiers with a coefficient for each of up to millions of categories.
 
-MLlib's quasi-Newton solvers work on the sparse rows and keep a few vectors of coefficients, never a Hessian. The fitted
-coefficients become a table, and scoring joins it, so a row costs as many operations as it has columns.
+Under the logistic loss with a squared penalty, most coefficients are fitted where their rows lie. Other fits use
+MLlib's quasi-Newton solvers, which keep a few vectors of all coefficients in the application. The fitted coefficients
+become a table, and scoring joins it, so a row costs as many operations as it has columns.
 """
 
 from collections.abc import Sequence
@@ -17,21 +18,25 @@ from pyspark.sql import functions as F
 from fitloom.errors import NoRowsError, NotConvergedError
 from fitloom.functions.columns import column, columns
 from fitloom.functions.vectors import linear_score, sigmoid, total
-from fitloom.operators.sparse_encoding import SparseEncoder, with_category_values
-from fitloom.runtime.bounded import BROADCAST_BYTES, local_table
+from fitloom.models.sparse_logistic import MAX_COMMON, fit_sparse_logistic
+from fitloom.operators.sparse_encoding import SparseEncoder, SparseIndicators, with_category_values
+from fitloom.runtime.bounded import local_table, single_row
 from fitloom.runtime.stages import Fitted, Learner
 from fitloom.runtime.storage import materialize, release
 
 _SOLVERS = {"logistic": classification.LogisticRegression, "hinge": classification.LinearSVC}
 
+# Slopes are sums over all rows, and so cannot be brought as near to zero as a relative change can.
+_SLOPE_TOLERANCES = 100
+
 
 @dataclass
 class WideClassifier(Learner):
     """Tells label 1 from the rest by any dense `features` and one unscaled indicator per value of each `categorical`.
 
     It minimises `cost * summed loss + r * sum(|w|) + (1 - r) * sum(w²) / 2`, with the intercept unpenalised. The
-    `l1_ratio` r, which needs the logistic loss, gives categories that tell too little a coefficient of exactly 0. Each
-    step broadcasts the coefficients, so more than `max_coefficients` are an error; no category is dropped or merged.
+    `l1_ratio` r, which needs the logistic loss, gives categories that tell too little a coefficient of exactly 0. More
+    than `max_coefficients` are an error, as are more than a step can broadcast; no category is dropped or merged.
     """
 
     categorical: Sequence[str]
@@ -40,7 +45,7 @@ class WideClassifier(Learner):
     l1_ratio: float = 0.0
     tolerance: float = 1e-9
     max_iterations: int = 5000
-    max_coefficients: int = BROADCAST_BYTES // 8
+    max_coefficients: int | None = None
     features: str | None = "features"
     label: str = "label"
     output: str = "prediction"
@@ -50,13 +55,27 @@ class WideClassifier(Learner):
             raise ValueError("l1_ratio must lie between 0 and 1, and be 0 unless the loss is logistic")
         inputs = dict.fromkeys(filter(None, [self.label, self.features, *self.categorical]))
         labelled = materialize(dataset.where(column(self.label).isNotNull()).select(columns(inputs)))
-        rows = labelled.count()
+        rows, positives = single_row(labelled.agg(F.count("*"), F.count_if(column(self.label) == 1))).values()
         if not rows:
             raise NoRowsError
         indicators = SparseEncoder(self.categorical, self.features, "_sparse").fit(labelled)
-        if indicators.size > self.max_coefficients:
-            raise ValueError(f"{indicators.size} coefficients exceed max_coefficients, {self.max_coefficients}")
-
+        fits_in_tasks = self.loss == "logistic" and not self.l1_ratio and 0 < positives < rows
+        most = self.max_coefficients or (np.inf if fits_in_tasks else MAX_COMMON)
+        if indicators.size > most:
+            raise ValueError(f"{indicators.size} coefficients exceed max_coefficients, {most}")
+
+        if fits_in_tasks:
+            tolerance = _SLOPE_TOLERANCES * self.tolerance
+            fit = fit_sparse_logistic(labelled, indicators, self.label, self.cost, tolerance, self.max_iterations)
+        else:
+            fit = self._fit_by_mllib(labelled, indicators, rows)
+        release(labelled, indicators.categories)
+        table, dense, intercept = fit
+        return WideModel(table, list(self.categorical), dense, intercept, self.loss, self.features, self.output)
+
+    def _fit_by_mllib(
+        self, labelled: DataFrame, indicators: SparseIndicators, rows: int
+    ) -> tuple[DataFrame, list[float], float]:
         encoded = indicators.transform(labelled).select("_sparse", (column(self.label) == 1).cast("double"))
         examples = materialize(encoded.toDF("features", "label"))
         settings = {"standardization": False, "maxIter": self.max_iterations, "tol": self.tolerance}
@@ -69,10 +88,9 @@ class WideClassifier(Learner):
 
         weights = fitted.coefficients.toArray()
         placed = pa.table({"position": np.arange(len(weights)), "coefficient": weights})
-        table = materialize(indicators.categories.join(dataset.sparkSession.createDataFrame(placed), "position"))
-        release(labelled, examples, indicators.categories)
-        dense = weights[: indicators.dense].tolist()
-        return WideModel(table, list(self.categorical), dense, fitted.intercept, self.loss, self.features, self.output)
+        table = materialize(indicators.categories.join(labelled.sparkSession.createDataFrame(placed), "position"))
+        release(examples)
+        return table, weights[: indicators.dense].tolist(), fitted.intercept
 
 
 @dataclass

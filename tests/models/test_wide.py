@@ -7,11 +7,12 @@ from numpy.testing import assert_allclose
 from pyspark.ml.linalg import Vectors
 
 from fitloom.errors import NoRowsError, NotConvergedError
+from fitloom.models import sparse_logistic
 from fitloom.models.wide import WideClassifier, WideModel
 from fitloom.operators.sparse_encoding import SparseEncoder
 from fitloom.plans import passengers
 from tests import brute_force
-from tests.support import collect, examples, matrix, read_frame, read_report
+from tests.support import collect, examples, matrix, read_frame, read_report, watch_collected_bytes
 
 RANDOM = np.random.default_rng(8)
 X = RANDOM.normal(size=(200, 2))
@@ -111,3 +112,23 @@ def test_passenger_model_equals_a_dense_fit(spark, small_dir, out):
     assert (found.predicted == (found.probability > 0.5)).all()
     assert set(indicators.columns) < set(collect(spark.read.parquet(f"{out}/coefficients")).feature)
     assert_allclose(read_report(out, "test_metrics").accuracy, (labels == found.predicted)[~is_train].mean())
+
+
+def test_only_categories_of_several_parts_are_fitted_by_the_application(spark, monkeypatch):
+    monkeypatch.setattr(sparse_logistic, "PART_VALUES", 100_000)
+    monkeypatch.setattr(sparse_logistic, "MAX_COMMON", 4)
+    random = np.random.default_rng(2)
+    person, deck, x = random.integers(20_000, size=30_000), random.integers(3, size=30_000), random.normal(size=30_000)
+    family = np.maximum(person // 10, 600)
+    labels = (x + family % 2 + deck + 2 * random.normal(size=30_000) > 2).astype(int)
+    columns = {"person": person, "family": family, "deck": deck}
+    collected = watch_collected_bytes(spark, monkeypatch)
+    model = WideClassifier(list(columns)).fit(examples(spark, x[:, None], labels, **columns))
+    assert sum(collected) < 8 * model.feature_count() / 2
+
+    table, weights = collect(model.categories), np.zeros((3, 20_000))
+    weights[table.column_no, table.category.astype(int)] = table.coefficient
+    decisions = model.intercept + model.dense_coefficients * x + sum(map(np.take, weights, columns.values()))
+    errors = 1 / (1 + np.exp(-decisions)) - labels
+    assert_allclose([np.bincount(codes, errors, 20_000) for codes in columns.values()], -weights, atol=1e-5)
+    assert_allclose([errors.sum(), errors @ x + model.dense_coefficients[0]], 0, atol=1e-5)
